@@ -28,6 +28,11 @@ ACCOUNT = "account_no"
 TRACKED = ("search_name", "account_category", "account_type")
 
 
+def current_accounts(staged: DataFrame) -> DataFrame:
+    """Each company's account versions that are newest in both change time and load time."""
+    return current_versions(timed_versions(staged, ACCOUNT), ACCOUNT)
+
+
 def exclude_higher_priority(key_registry: DataFrame, ranking: Sequence[Company]) -> DataFrame:
     """Per account number, only the entry of the first company in `ranking` that registers it."""
     rank = F.array_position(F.lit([company.name for company in ranking]), F.col("company"))
@@ -48,9 +53,9 @@ def union_companies(
     where_to_look = F.array_compact(F.array(F.lit(first), owner("account", companies[1:])))
     lookups = entries.select("key_no", "source").distinct()
     lookups = lookups.select("*", F.explode(where_to_look).alias("company"))
-    current = current_versions(timed_versions(staged, ACCOUNT), ACCOUNT)
+    current = current_accounts(staged).withColumnRenamed(ACCOUNT, "key_no")
     return (
-        lookups.join(current.withColumnRenamed(ACCOUNT, "key_no"), ["key_no", "company"], "left")
+        lookups.join(current, ["key_no", "company"], "left")
         .where(F.col("changed_at").isNotNull() | (F.col("company") != first))
         .drop("company")
         .distinct()

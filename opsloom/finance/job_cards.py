@@ -43,6 +43,11 @@ DIMENSION_NAMES = {
 NULL_IF_BLANK = ("job_description", "job_status", "created_at", "ended_at")
 
 
+def current_job_cards(staged: DataFrame) -> DataFrame:
+    """Each company's job-card versions that are newest in both change time and load time."""
+    return current_versions(timed_versions(staged, JOB), JOB)
+
+
 def lookup_roles(
     cards: DataFrame, key_registry: DataFrame, companies: Sequence[Company] = COMPANIES
 ) -> DataFrame:
@@ -92,8 +97,8 @@ def job_card_dimension(
 
     Equal rows collapse before blanks become null, so the result may still repeat a row.
     """
-    cards = current_versions(timed_versions(staged, JOB), JOB)
-    cards = lookup_typed_dimension(lookup_roles(cards, key_registry, companies), dimension_codes)
+    cards = lookup_roles(current_job_cards(staged), key_registry, companies)
+    cards = lookup_typed_dimension(cards, dimension_codes)
     jobs = registry_left_join(key_registry, cards, companies)
     jobs = jobs.fillna(NOT_AVAILABLE, [*CUSTOMER_COLUMNS, *CODE_COLUMNS])
     modified_at, offset = split_modified_at(F.col("last_modified_at"))

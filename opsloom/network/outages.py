@@ -21,24 +21,23 @@ from opsloom.operators.projection import project
 from opsloom.operators.timeline import running_sum
 
 
-def status_label(down: Column) -> Column:
-    """`Down` or `Up`."""
-    return F.when(down, "Down").otherwise("Up")
-
-
 def order_samples(status: DataFrame) -> DataFrame:
-    """Number each device's samples from 1 across pages, and mark where the status `changed`."""
-    ordered = sample_timeline("device_id").scan(
+    """Add each sample's `seq` in its device, from 1 across pages, and if the one before `was_down`."""
+    return sample_timeline("device_id").scan(
         status,
         behind={"was_down": lambda window: F.lag("down").over(window)},
         running={"seq": running_sum(F.lit(1))},
     )
+
+
+def status_timeline(status: DataFrame) -> DataFrame:
+    """Each device's samples in order as `Up` or `Down`, marking where the status `changed`."""
     return project(
-        ordered,
+        order_samples(status),
         "device_id",
         "seq",
         sample_at=times.millis_to_time(F.col("time_ms")),
-        status=status_label(F.col("down")),
+        status=F.when(F.col("down"), "Down").otherwise("Up"),
         changed=F.coalesce(F.col("down") != F.col("was_down"), F.lit(False)),
     )
 

@@ -31,6 +31,8 @@ from opsloom.sinks.definition import TableDefinition, define_table
 from opsloom.sinks.loading import upsert
 from opsloom.sinks.table import Load, Table
 
+REPORTED_SOURCES = (HOST_STATUS, PING, PORTS_64_BIT, PORTS_32_BIT)
+
 # The figures that the report shows as 0 without data. Availability stays null.
 ZERO_WITHOUT_DATA = (
     "average_packet_loss",
@@ -68,7 +70,7 @@ class Monitoring:
 
 def reported_instances(sources: DataFrame) -> DataFrame:
     """The status probes, ping probes and ports that a report draws on."""
-    return prefer_source(resolve_instances(sources, HOST_STATUS, PING, PORTS_64_BIT, PORTS_32_BIT))
+    return prefer_source(resolve_instances(sources, *REPORTED_SOURCES))
 
 
 def sample_kpis(pages: DataFrame, instances: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -107,15 +109,15 @@ def report_id(month: date, device_name: Column) -> Column:
     return F.concat(F.lit(f"{month:%d_%m_%Y}_"), F.coalesce(device_name, F.lit("")))
 
 
-def device_figures(data: Monitoring, months: Sequence[date]) -> DataFrame:
-    """The figures of every device in each of `months`, with its customer."""
+def raw_figures(data: Monitoring, months: Sequence[date]) -> DataFrame:
+    """The customer and figures of every device in each of `months`; null where there is no data."""
     report = join_device_kpis(
         customer_codes(data.devices),
         months,
         sample_kpis(data.pages, reported_instances(data.sources), months),
         alert_count(data.alerts, months),
     )
-    return kpi_to_double(report).select("device_id", "month_start", "customer_code", *FIGURES)
+    return report.select("device_id", "month_start", "customer_code", *FIGURES)
 
 
 def customer_report(
@@ -168,7 +170,7 @@ def backfill_reports(
     table: Table,
     months_per_scan: int = 3,
 ) -> DataFrame:
-    """Rebuild `months` of `device_figures`, each replaced whole, and return them as stored.
+    """Rebuild all devices' figures for `months`, each replaced whole, and return them as stored.
 
     A month is committed together with the run that built it. A restart with the same `run_at`
     skips the finished months, while a later `run_at` rebuilds them. A greater `months_per_scan`
@@ -177,7 +179,7 @@ def backfill_reports(
     loads = {month: Load(f"backfill {month}", epoch_millis(run_at)) for month in months}
     unfinished = [month for month in months if not table.includes(loads[month])]
     for group in batched(unfinished, months_per_scan):
-        figures = device_figures(data, group)
+        figures = kpi_to_double(raw_figures(data, group))
         table.create(TableDefinition(figures.schema, partition="month_start"))
         table.replace_partitions(figures, group, [loads[month] for month in group])
     return table.read().where(F.col("month_start").isin(*months))

@@ -53,4 +53,5 @@ def rows_at_maxima(
     """
     if maxima is None:
         maxima = maxima_per_key(rows, keys, columns)
-    return rows.join(maxima, [*keys, *columns], "left_semi").distinct()
+    matching = rows.join(maxima, [*keys, *columns], "left_semi")
+    return matching.selectExpr(*map(quoted, rows.columns)).distinct()

@@ -134,7 +134,7 @@ def approx_noisy_devices(spark: SparkSession, data_dir: str, *, share: float = 0
 
 def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's up and down samples in time order, marking where the status changes."""
-    return outages.order_samples(read_status(spark, data_dir))
+    return outages.status_timeline(read_status(spark, data_dir))
 
 
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.text import blank_to_null
@@ -33,10 +34,10 @@ from opsloom.session import stage
 PAGE_SIZE = 20_000
 
 
-def _periods(records: DataFrame, **tracked: Column) -> DataFrame:
+def _periods(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Each task's periods of unchanged values. A day's slice holds at most 86,400 versions."""
     timeline = Timeline([KEY], ["updated_at"], time_bucket(F.col("updated_at"), timedelta(days=1)))
-    return timeline.periods(record_versions(records, **tracked), list(tracked))
+    return timeline.periods(versions, tracked)
 
 
 def task_history(records: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def task_history(records: DataFrame) -> DataFrame:
         "assignment_group": group_name(),
         "assigned_to": blank_to_null(value("assigned_to")),
     }
-    return _periods(records, **tracked).select(
+    return _periods(record_versions(records, **tracked), list(tracked)).select(
         KEY,
         F.col("updated_at").alias("valid_from"),
         F.col("next_at").alias("valid_to"),
@@ -58,7 +59,8 @@ def task_history(records: DataFrame) -> DataFrame:
 
 def task_reassignments(records: DataFrame) -> DataFrame:
     """Per pair of groups, the moves between them, the tasks moved, and the moves back."""
-    stays = _periods(records.where(group_name().isNotNull()), to_group=group_name())
+    versions = record_versions(records, to_group=group_name()).dropna(subset=["to_group"])
+    stays = _periods(versions, ["to_group"])
     per_task = stays.groupBy(KEY, F.col("previous.to_group").alias("from_group"), "to_group").agg(
         F.count("*").alias("moves"), F.min("updated_at").alias("first_at")
     )

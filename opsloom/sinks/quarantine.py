@@ -87,6 +87,6 @@ def load_error_summary(
         .agg(
             F.count("*").alias("rejected"),
             F.min(order).alias(f"first_{order}"),
-            F.min_by(key, order).alias("first_key"),
+            F.min_by(blank_to_null(named(key)), order).alias("first_key"),
         )
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.columns import named
+from opsloom.functions.times import SYDNEY, local_day, time_literal
+from opsloom.operators.projection import project
 from opsloom.sinks.folder import Folder
 
 # The label of the source system in snapshot names.
@@ -25,7 +28,11 @@ def json_line(fields: Mapping[str, Column]) -> Column:
 
 def write_ndjson(rows: DataFrame, path: str) -> None:
     """Write `rows` to a new folder as one `json_line` each."""
-    rows.select(json_line({name: named(name) for name in rows.columns})).write.text(path)
+    rows.select(_whole_row(rows)).write.text(path)
+
+
+def _whole_row(rows: DataFrame) -> Column:
+    return json_line({name: named(name) for name in rows.columns})
 
 
 def snapshot_path(day: Column, entity: Column, system: str = SYSTEM) -> Column:
@@ -60,6 +67,15 @@ class SnapshotStore:
             self._folder.make(f"{drafts}/slot={number}")
             self._swap_in(f"{drafts}/slot={number}", name, f"_replaced/{name}/{attempt}")
 
+    def write_daily_snapshot(
+        self, rows: DataFrame, system: str, entity: str, run_at: datetime, zone: str = SYDNEY
+    ) -> str:
+        """Publish any rows as an entity's snapshot of the run's local day, and return its name."""
+        path = snapshot_path(local_day(time_literal(run_at), zone), F.lit(entity), system)
+        (name,) = self._spark.range(1).select(path).first()
+        self.publish(project(rows, snapshot_path=path, line=_whole_row(rows)), [name])
+        return name
+
     def read(self, names: Sequence[str]) -> DataFrame:
         """Each `record` of the named snapshots as a variant, with its `snapshot_path`."""
         if not names:

@@ -1,120 +1,56 @@
 """Landing pages from a running service, in parallel, through a caller's `fetch` routine.
 
-The routine owns the transport: addresses, signing and credentials. It runs on the executors. Every
-attempt becomes a row, failed ones too, in the shape that `OffsetScans` checks for completeness.
+Every attempt becomes a row, failed ones too, so that `OffsetScans` can tell a whole read from a
+broken one.
 """
 
 from __future__ import annotations
 
-import json
-import logging
-import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsloom.operators.joins import without_keys_in
+from opsloom.functions.times import time_literal
+from opsloom.functions.variants import member, parse_whole_json
+from opsloom.operators.joins import with_keys_in, without_keys_in
+from opsloom.operators.projection import project
 from opsloom.operators.ranks import number_rows
 from opsloom.session import stage
 from opsloom.sinks.definition import TableDefinition
 from opsloom.sinks.table import Table
+from opsloom.sources import client
+from opsloom.sources.client import Attempt, Service
 from opsloom.sources.envelopes import FEED_PATHS
 from opsloom.sources.landing import SCHEMAS
 from opsloom.sources.offset_pages import SCAN, OffsetScans
 
-_log = logging.getLogger(__name__)
+# The client travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(client)
 
-_OK, _NOT_FOUND, _TOO_MANY_REQUESTS = 200, 404, 429
-_ATTEMPT_DDL = "step bigint, attempt int, cursor string, http_status int, body string"
+_ATTEMPT_COLUMNS = "step bigint, attempt int, cursor string, http_status int, body string"
 _ATTEMPT_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.string())
 
 
-@dataclass(frozen=True)
-class Request:
-    """One page of one collection. `subject` holds the columns of the row that asked for it."""
-
-    subject: Mapping[str, Any]
-    query: str | None = None
-    fields: Sequence[str] = ()
-    offset: int | None = None
-    limit: int | None = None
-    cursor: str | None = None
-
-
-class Response(NamedTuple):
-    """What the service answered; both parts are None if it did not."""
-
-    status: int | None
-    body: str | None
-
-
-@dataclass(frozen=True)
-class Service:
-    """How to call a service, and how patiently.
-
-    `query` and `fields` are sent with every request, so that the source does the filtering. At
-    most `connections` requests are in flight. Waits are in seconds.
-    """
-
-    fetch: Callable[[Request], Response]
-    query: str | None = None
-    fields: Sequence[str] = ()
-    connections: int = 5
-    attempts: int = 20
-    retry_wait: float = 5.0
-    rate_limit_wait: float = 60.0
-    page_pause: float = 0.3
-
-    def read_page(self, request: Request, path: Sequence[str]) -> tuple[list[Response], Any]:
-        """All responses up to a 404 or one with an array at `path`, and the latter's JSON."""
-        responses: list[Response] = []
-        for _ in range(self.attempts):
-            self._wait_after(responses[-1] if responses else None)
-            try:
-                responses.append(Response(*self.fetch(request)))
-            except OSError as error:
-                _log.warning("No answer to %s: %s", request, error)
-                responses.append(Response(None, None))
-            if responses[-1].status == _NOT_FOUND:
-                break
-            document = _parsed(responses[-1])
-            if isinstance(_at(document, path), list):
-                return responses, document
-        return responses, None
-
-    def _wait_after(self, failure: Response | None) -> None:
-        if failure is None:
-            time.sleep(self.page_pause)
-        else:
-            limited = failure.status == _TOO_MANY_REQUESTS
-            time.sleep(self.rate_limit_wait if limited else self.retry_wait)
-
-
 def fetch_offset_pages(scans: DataFrame, service: Service, lanes: int = 5) -> DataFrame:
     """Read each scan (`feed`, `entity`, `run_at`, `scan_id`, `page_limit`) by limit and offset.
 
-    A scan's length is not known in advance, so lane i reads pages i, i + `lanes`, ... until one is
-    empty, is not found or keeps failing. The last leaves a gap that marks the scan incomplete.
+    A scan's length is not known in advance, so lane i reads its pages i, i + `lanes`, and so on.
+    A page that keeps failing stops its lane and leaves a gap, which marks the scan incomplete.
     """
 
-    def read_lane(scan: dict[str, Any]) -> Iterator[tuple]:
-        path, limit = FEED_PATHS.get(scan["feed"], ()), scan["page_limit"]
-        for page in count(scan["lane"], lanes):
-            request = Request(scan, service.query, service.fields, page * limit, limit)
-            responses, document = service.read_page(request, path)
-            yield from ((page, number, None, *answer) for number, answer in enumerate(responses))
-            if not limit or not _at(document, path):
-                return
+    def read_lane(scan: dict[str, Any]) -> Iterator[Attempt]:
+        path = FEED_PATHS.get(scan["feed"], ())
+        return service.read_by_offset(scan, path, scan["page_limit"], scan.pop("lane"), lanes)
 
     last_lane = F.when(F.col("page_limit") > 0, lanes - 1).otherwise(0)
     in_lanes = scans.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    fetched = _fetch_all(in_lanes, service, read_lane)
+    fetched = _fetch_all(in_lanes, service.connections, read_lane)
     offset = F.col("step") * F.col("page_limit")
     return fetched.withColumn("page_offset", offset).drop("lane", "step", "cursor")
 
@@ -125,46 +61,72 @@ def fetch_cursor_pages(
     times_path: Sequence[str] = ("data", "time"),
     cursor_path: Sequence[str] = ("nextPageParams",),
 ) -> DataFrame:
-    """Read each instance's sample pages, following its cursor until that is empty or comes again.
+    """Read the sample pages of all instances in parallel, each along its own cursor.
 
-    Instances are read in parallel. Each attempt keeps the instance's columns, and adds its `step`
-    in the walk, `attempt` number, the `cursor` that was sent, `http_status` and `body`.
+    Each row has the columns of its instance and of its `Attempt`.
     """
 
-    def walk(instance: dict[str, Any]) -> Iterator[tuple]:
-        cursor, sent = "", set()
-        while cursor not in sent:
-            request = Request(instance, service.query, service.fields, cursor=cursor)
-            responses, document = service.read_page(request, times_path)
-            yield from ((len(sent), n, cursor, *answer) for n, answer in enumerate(responses))
-            sent.add(cursor)
-            cursor = _at(document, cursor_path) or ""
+    def walk(instance: dict[str, Any]) -> Iterator[Attempt]:
+        return service.read_by_cursor(instance, times_path, cursor_path)
 
-    return _fetch_all(instances, service, walk)
+    return _fetch_all(instances, service.connections, walk)
 
 
 def land_scans(scans: DataFrame, service: Service, table: Table, lanes: int = 5) -> DataFrame:
-    """Append the pages of `scans` to a landing table, and return that table.
+    """Append the pages of `scans` to a table in the shape of `api_pages`, and return that table.
 
     Scans that it already holds complete are not fetched again, so a rerun repairs the others.
     """
     table.create(TableDefinition(StructType.fromDDL(SCHEMAS["api_pages"])))
     last_id = table.read().agg(F.max("page_id")).first()[0]
     if last_id is not None:
-        earlier = OffsetScans(table.read().join(scans, list(SCAN), "left_semi"))
+        earlier = OffsetScans(with_keys_in(table.read(), scans, SCAN))
         scans = without_keys_in(scans, earlier.scans().where("complete"), SCAN)
-    fetched, attempt = fetch_offset_pages(scans, service, lanes), [*SCAN, "page_offset", "attempt"]
-    places = number_rows(fetched.select(*attempt), [F.col(name) for name in attempt], "place")
-    page_id = F.col("place") + (last_id or 0) + 1
-    table.append(fetched.join(places, attempt).withColumn("page_id", page_id))
+    fetched = fetch_offset_pages(scans, service, lanes)
+    table.append(_with_page_ids(fetched, [*SCAN, "page_offset", "attempt"], last_id))
+    return table.read()
+
+
+def land_samples(
+    instances: DataFrame, service: Service, table: Table, fetched_at: datetime
+) -> DataFrame:
+    """Append the pages of `instances` to a table in the shape of `sample_pages`, and return it.
+
+    A page that keeps failing is left out, so `CursorWalks` finds its walk broken.
+    """
+    table.create(TableDefinition(StructType.fromDDL(SCHEMAS["sample_pages"])))
+    last_id = table.read().agg(F.max("page_id")).first()[0]
+    attempts = fetch_cursor_pages(instances.select("device_id", "instance_id").distinct(), service)
+    body = F.col("body")
+    pages = project(
+        attempts.where("http_status = 200").withColumn("body", parse_whole_json(body)),
+        "device_id",
+        "instance_id",
+        "step",
+        fetched_at=time_literal(fetched_at),
+        page_params=F.col("cursor"),
+        next_page_params=member(body, ["nextPageParams"], "string"),
+        datapoints=F.coalesce(
+            *[member(body, ["data", name], "array<string>") for name in ("dataPoints", "datapoints")]
+        ),
+        times=member(body, ["data", "time"], "array<bigint>"),
+        cells=member(body, ["data", "values"], "array<array<string>>"),
+    ).where(F.col("times").isNotNull())
+    table.append(_with_page_ids(stage(pages), ["instance_id", "device_id", "step"], last_id))
     return table.read()
 
 
+def _with_page_ids(pages: DataFrame, order: list[str], last_id: int | None) -> DataFrame:
+    """Number pages on from `last_id`. Only their keys are sorted, not their bodies."""
+    places = number_rows(pages.select(*order), [F.col(name) for name in order], "page_id")
+    return pages.join(places, order).withColumn("page_id", F.col("page_id") + (last_id or 0) + 1)
+
+
 def _fetch_all(
-    subjects: DataFrame, service: Service, read: Callable[[dict[str, Any]], Iterator[tuple]]
+    subjects: DataFrame, connections: int, read: Callable[[dict[str, Any]], Iterator[Attempt]]
 ) -> DataFrame:
     """Run `read` for each row. The answers are staged, since asking again may give others."""
-    schema = StructType([*subjects.schema, *StructType.fromDDL(_ATTEMPT_DDL)])
+    schema = StructType([*subjects.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)]).toNullable()
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,17 +135,4 @@ def _fetch_all(
                     added = [pa.array([cell], kind) for cell, kind in zip(attempt, _ATTEMPT_TYPES)]
                     yield pa.record_batch([*batch.take([place]).columns, *added], schema.names)
 
-    return stage(subjects.repartition(service.connections).mapInArrow(read_partition, schema))
-
-
-def _parsed(response: Response) -> Any:
-    try:
-        return json.loads(response.body or "") if response.status == _OK else None
-    except ValueError:
-        return None
-
-
-def _at(document: Any, path: Sequence[str]) -> Any:
-    for name in path:
-        document = document.get(name) if isinstance(document, dict) else None
-    return document
+    return stage(subjects.repartition(connections).mapInArrow(read_partition, schema))

@@ -4,42 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
+DOCUMENT = 0
 
 
-def parse_whole_json(text: Column) -> Column:
-    """`text` as a variant if all of it is one well-formed JSON value, else null.
+def with_parsed_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add a variant that holds `text` at step `DOCUMENT`; null unless all of it is one JSON value.
 
     Spark's parser stops after the first value and overlooks what trails it. So the text is parsed
-    as the first element of an array whose second must be the text's own hash.
+    as the first element of an array whose second must come out as the text's own hash.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    # Spark copies an expression into each filter that uses it, but never through a generator.
+    parsed = F.inline(F.array(F.struct(sealed, seal))).alias(name, "_seal")
+    intact = member(F.col(name), [1], "string") == F.col("_seal")
+    return rows.select("*", parsed).withColumn(name, F.when(intact, F.col(name))).drop("_seal")
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Binding the parsed value to a lambda variable keeps it to one parse.
-    return F.transform(F.array(sealed), unseal)[0]
-
-
-def member(value: Column, path: Sequence[str], as_type: str = "variant") -> Column:
-    """What lies at `path` in nested objects, as `as_type`; null if absent or of another shape.
+def member(value: Column, path: Sequence[str | int], as_type: str = "variant") -> Column:
+    """What lies at a `path` of names and indexes, as `as_type`; null if absent or of another shape.
 
     As a `string`, text is unchanged, JSON null is null and anything else is compact JSON.
     """
     steps = ""
-    for name in path:
-        if '"' in name:
-            # Spark's path syntax cannot escape a quote.
-            value, steps = F.try_variant_get(value, f"${steps}", OBJECT)[name], ""
+    for step in path:
+        if isinstance(step, int):
+            steps += f"[{step}]"
+        elif '"' not in step:
+            steps += f'["{step}"]'
         else:
-            steps += f'["{name}"]'
+            # Spark's path syntax cannot escape a quote.
+            value, steps = F.try_variant_get(value, f"${steps}", OBJECT)[step], ""
     return F.try_variant_get(value, f"${steps}", as_type)
 
 

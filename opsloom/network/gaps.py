@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.times import millis_to_time
-from opsloom.network.samples import explode_samples, sample_timeline
+from opsloom.network.samples import sample_timeline, slice_width
 from opsloom.operators.joins import lookup
 from opsloom.operators.projection import project
 from opsloom.session import stage
@@ -14,11 +14,16 @@ from opsloom.session import stage
 
 def sample_gaps(pages: DataFrame, factor: int = 3) -> DataFrame:
     """The steps between an instance's sample times that exceed `factor` times its median step."""
-    instants = explode_samples(pages).select("instance_id", "time_ms").distinct()
+    widths = pages.groupBy("instance_id").agg(slice_width(F.count("*")).alias("slice_ms"))
+    instants = (
+        lookup(pages.select("instance_id", "times").distinct(), widths, ["instance_id"])
+        .select("instance_id", "slice_ms", F.explode("times").alias("time_ms"))
+        .where(F.col("time_ms").isNotNull())
+    )
     steps = stage(
         sample_timeline("instance_id", order=("time_ms",))
         .scan(instants, behind={"before_ms": lambda window: F.lag("time_ms").over(window)})
-        .where(F.col("before_ms").isNotNull())
+        .where(F.col("before_ms") < F.col("time_ms"))
         .select("instance_id", "time_ms", (F.col("time_ms") - F.col("before_ms")).alias("gap_ms"))
     )
     gaps = lookup(steps, _median_steps(steps), ["instance_id"], "inner").where(

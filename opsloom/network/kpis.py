@@ -35,7 +35,7 @@ def instance_totals(
         samples,
         "instance_id",
         **{period: _PERIODS[period](F.col("time_ms"))},
-        down=is_down(),
+        down=is_down(F.col("cells")),
         **{measure: reading(measure) for measure in measures},
     )
     return values.groupBy("instance_id", period).agg(

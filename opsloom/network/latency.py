@@ -11,19 +11,24 @@ from opsloom.network.samples import (
     SAMPLE_ORDER,
     explode_samples,
     pages_measuring,
-    pages_of_instances,
     reading,
     sample_timeline,
+    sample_values,
+    with_slice_width,
 )
-from opsloom.operators.projection import project
+from opsloom.operators.joins import MeasuredSide
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _ROLLUP_LEVELS = ["customer_day", "customer", "day", "total"]
 
 
-def _latencies(pages: DataFrame) -> DataFrame:
-    samples = explode_samples(pages_measuring(pages, "latency"))
-    return samples.withColumn("latency", reading("latency")).where(F.col("latency").isNotNull())
+def _readings(pages: DataFrame, probes: DataFrame) -> DataFrame:
+    return sample_values(
+        pages_measuring(pages, "latency"),
+        MeasuredSide(probes.drop("source_name"), "instance_id"),
+        "latency",
+        lambda cells: reading("latency", cells),
+    ).where(F.col("latency").isNotNull())
 
 
 def daily_latency_rollup(
@@ -32,9 +37,11 @@ def daily_latency_rollup(
     """Latency by customer and local day, with subtotals for each and a total, told by `level`."""
     day = local_day(millis_to_time(F.col("time_ms")), zone).alias("day")
     per_probe = (
-        _latencies(pages)
+        explode_samples(pages_measuring(pages, "latency"))
+        .withColumn("ms", reading("latency"))
         .groupBy("instance_id", day)
-        .agg(F.count("*").alias("n"), F.sum("latency").alias("sum"), F.max("latency").alias("max"))
+        .agg(F.count("ms").alias("n"), F.sum("ms").alias("sum"), F.max("ms").alias("max"))
+        .where(F.col("n") > 0)
     )
     return (
         per_probe.join(with_customer(resolve_instances(sources, PING), devices), "instance_id")
@@ -56,7 +63,7 @@ def latency_percentiles(
     """Per customer and month, latency percentiles whose rank is off by at most n / `accuracy`."""
     probes = with_customer(resolve_instances(sources, PING), devices)
     sketched = (
-        _latencies(pages_of_instances(pages, probes))
+        _readings(pages, probes)
         .groupBy("customer_code", millis_to_month(F.col("time_ms")).alias("month_start"))
         .agg(
             F.count("*").alias("readings"),
@@ -80,13 +87,13 @@ def latency_anomalies(
     """
 
     def recent_median(window: WindowSpec) -> Column:
-        recent = window.rowsBetween(-history, -1)
-        count = F.count("latency").over(recent)
-        ordered = F.sort_array(F.collect_list("latency").over(recent))
-        return F.when(count >= min_history, F.get(ordered, ((count - 1) / 2).cast("int")))
+        recent = F.array(*[F.lag("latency", back).over(window) for back in range(1, history + 1)])
+        count = F.least(F.row_number().over(window) - 1, F.lit(history))
+        highest_first = F.sort_array(recent, asc=False)
+        return F.when(count >= min_history, F.get(highest_first, (count / 2).cast("int")))
 
-    readings = _latencies(pages_of_instances(pages, resolve_instances(sources, PING)))
-    readings = readings.select("device_id", "instance_id", *SAMPLE_ORDER, "latency")
+    probes = with_slice_width(resolve_instances(sources, PING), pages, "instance_id")
+    readings = _readings(pages, probes)
     return (
         sample_timeline("instance_id")
         .scan(readings, behind={"baseline": recent_median}, reach=history)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opsloom.functions import times
 from opsloom.functions.numbers import floor_div, percent
 from opsloom.network.inventory import with_customer
-from opsloom.network.samples import SAMPLE_ORDER, sample_timeline
+from opsloom.network.samples import SAMPLE_ORDER, sample_slice, sample_timeline
 from opsloom.operators.intervals import count_points_within, peak_overlap
 from opsloom.operators.projection import project
 from opsloom.operators.timeline import running_sum
@@ -71,7 +71,7 @@ def find_outages(status: DataFrame, *, monthly: bool = False, numbered: bool = F
     outages = periods.where("down").withColumns(_outage_columns())
     if numbered:
         outages = outages.withColumn("outage_no", floor_div(F.col("period_no") + 1, 2))
-    return outages.drop("down", "previous", "next_at", "ends_at", "period_no")
+    return outages.drop("slice_ms", "down", "previous", "next_at", "ends_at", "period_no")
 
 
 def outage_intervals(status: DataFrame) -> DataFrame:
@@ -120,15 +120,15 @@ def outage_log(status: DataFrame) -> DataFrame:
 def open_outages(status: DataFrame) -> DataFrame:
     """The devices that are down at their last sample, and their final run of down samples.
 
-    Each hour of a device is reduced to the down samples after its last up sample. The run is made
-    of those remainders from the device's last hour with an up sample onwards.
+    Each slice of a device is reduced to the down samples after its last up sample. The run is made
+    of those remainders from the device's last slice with an up sample onwards.
     """
     time, is_up = F.col("time_ms"), ~F.col("down")
-    backwards = Window.partitionBy("device_id", "hour").orderBy(*map(F.desc, SAMPLE_ORDER))
-    hours = (
-        status.withColumn("hour", floor_div(time, times.HOUR_MS))
+    backwards = Window.partitionBy("device_id", "slice").orderBy(*map(F.desc, SAMPLE_ORDER))
+    slices = (
+        status.withColumn("slice", sample_slice())
         .withColumn("unrecovered", ~F.bool_or(is_up).over(backwards))
-        .groupBy("device_id", "hour")
+        .groupBy("device_id", "slice")
         .agg(
             F.count_if("unrecovered").alias("down_samples"),
             F.min(F.when(F.col("unrecovered"), time)).alias("down_ms"),
@@ -137,7 +137,7 @@ def open_outages(status: DataFrame) -> DataFrame:
         )
     )
     runs = (
-        hours.withColumn("up_ms", F.max("up_ms").over(Window.partitionBy("device_id")))
+        slices.withColumn("up_ms", F.max("up_ms").over(Window.partitionBy("device_id")))
         .where(F.col("up_ms").isNull() | (F.col("last_ms") >= F.col("up_ms")))
         .groupBy("device_id", "up_ms")
         .agg(

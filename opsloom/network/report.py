@@ -25,8 +25,9 @@ from opsloom.network.inventory import (
     resolve_instances,
 )
 from opsloom.network.samples import samples_between
+from opsloom.operators.joins import MeasuredSide
 from opsloom.operators.projection import aliased
-from opsloom.session import stage, stage_and_measure
+from opsloom.session import stage
 from opsloom.sinks.definition import TableDefinition, define_table
 from opsloom.sinks.loading import upsert
 from opsloom.sinks.table import Load, Table
@@ -45,9 +46,6 @@ ZERO_WITHOUT_DATA = (
 )
 FIGURES = ("availability", *ZERO_WITHOUT_DATA)
 
-# The most instance identifiers, at eight bytes each, that are broadcast to skip other pages.
-MAX_BROADCAST_INSTANCES = 2_000_000
-
 
 @dataclass(frozen=True)
 class Customer:
@@ -120,24 +118,17 @@ def raw_figures(data: Monitoring, months: Sequence[date]) -> DataFrame:
     return report.select("device_id", "month_start", "customer_code", *FIGURES)
 
 
-def customer_report(
-    data: Monitoring, customer: Customer, month: date, max_broadcast: int = MAX_BROADCAST_INSTANCES
-) -> DataFrame:
+def customer_report(data: Monitoring, customer: Customer, month: date) -> DataFrame:
     """One row per device of `customer` with its figures for `month`.
 
     If the customer has few enough instances, their list is broadcast and other customers' pages
-    are skipped unread. Otherwise those pages are summed too and dropped by a shuffled join.
+    are never unpacked. Otherwise those pages are summed too and dropped by a shuffled join.
     """
     devices = filter_by_properties(data.devices, customer.code, customer.groups)
-    instances, size = stage_and_measure(
-        reported_instances(data.sources).join(devices, "device_id", "left_semi"), rows=F.count("*")
-    )
-    pages = data.pages
-    if size["rows"] <= max_broadcast:
-        pages = pages.join(F.broadcast(instances.select("instance_id")), "instance_id", "left_semi")
-    report = join_device_kpis(
-        devices, [month], sample_kpis(pages, instances, [month]), alert_count(data.alerts, [month])
-    )
+    own = reported_instances(data.sources).join(devices, "device_id", "left_semi")
+    instances = MeasuredSide(own, "instance_id")
+    measured = sample_kpis(instances.thin_out(data.pages), instances.rows, [month])
+    report = join_device_kpis(devices, [month], measured, alert_count(data.alerts, [month]))
     return kpi_to_double(report).select(
         report_id(month, F.col("name")).alias("report_id"),
         F.lit(customer.name).alias("customer_name"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.numbers import floor_div, to_number
-from opsloom.functions.times import HOUR_MS, epoch_millis, millis_to_time
+from opsloom.functions.times import DAY_MS, epoch_millis, millis_to_time
 from opsloom.network.inventory import HOST_STATUS, is_source, resolve_instances
+from opsloom.operators.joins import MeasuredSide, lookup
 from opsloom.operators.projection import project
 from opsloom.operators.timeline import Timeline
 from opsloom.sinks.definition import TableDefinition
@@ -29,6 +31,10 @@ DOWN_AFTER_SECONDS = 360
 
 SAMPLE_ORDER = ("time_ms", "page_id", "position")
 
+# A device or instance with up to this many pages has its samples sorted a month at a time.
+_ORDINARY_PAGES = 64
+_WIDEST_SLICE_MS = 32 * DAY_MS
+
 
 def explode_samples(pages: DataFrame) -> DataFrame:
     """One row per non-null time of each page: its `position`, `time_ms` and own `cells`."""
@@ -47,63 +53,103 @@ def samples_between(pages: DataFrame, start: date, end: date) -> DataFrame:
     return explode_samples(overlapping).where(F.col("time_ms").between(low, high - 1))
 
 
-def pages_of_instances(pages: DataFrame, instances: DataFrame, how: str = "inner") -> DataFrame:
-    """Give pages the device and data source of their instance, in place of the requested device."""
-    return pages.drop("device_id").join(instances, "instance_id", how)
-
-
 def pages_measuring(pages: DataFrame, *measures: str) -> DataFrame:
     """The pages that name any of `measures`; no others can hold a reading."""
     return pages.where(F.arrays_overlap("datapoints", F.lit([METRICS[name] for name in measures])))
 
 
-def metric_by_name(name: str) -> Column:
+def metric_by_name(name: str, cells: Column | str = "cells") -> Column:
     """A sample's cell at the first position of `name` in its page's `datapoints`, else null."""
-    return F.get("cells", (F.array_position("datapoints", name) - 1).cast("int"))
+    return F.get(cells, (F.array_position("datapoints", name) - 1).cast("int"))
 
 
-def reading(measure: str) -> Column:
+def reading(measure: str, cells: Column | str = "cells") -> Column:
     """One of `METRICS` as a number. A `No Data` or `Infinity` cell is null and affects no other."""
-    return to_number(metric_by_name(METRICS[measure]))
+    return to_number(metric_by_name(METRICS[measure], cells))
 
 
-def idle_cell() -> Column:
+def idle_cell(cells: Column) -> Column:
     """The cell of a status sample that holds its seconds without contact."""
-    return F.get("cells", 1)
+    return F.get(cells, 1)
 
 
-def is_down(threshold: float = DOWN_AFTER_SECONDS) -> Column:
+def is_down(cells: Column, threshold: float = DOWN_AFTER_SECONDS) -> Column:
     """Whether a status sample is down: its cell is present but no number below `threshold`."""
-    return idle_cell().isNotNull() & F.coalesce(to_number(idle_cell()) >= threshold, F.lit(True))
+    idle = idle_cell(cells)
+    return idle.isNotNull() & F.coalesce(to_number(idle) >= threshold, F.lit(True))
 
 
-def classify_status(
-    pages: DataFrame, sources: DataFrame, threshold: float = DOWN_AFTER_SECONDS
+def sample_values(
+    pages: DataFrame, instances: MeasuredSide, name: str, value: Callable[[Column], Column]
 ) -> DataFrame:
-    """Every status sample: its `device_id`, its place in `SAMPLE_ORDER` and whether it is `down`."""
-    samples = explode_samples(pages_of_instances(pages, resolve_instances(sources, HOST_STATUS)))
-    return project(samples, "device_id", *SAMPLE_ORDER, down=is_down(threshold))
+    """Each sample of `instances`: their columns, `SAMPLE_ORDER`, and `value(cells)` as `name`.
 
+    If the instances are too many to broadcast, pages are cut down to that value before the shuffle.
+    """
 
-def sample_timeline(*keys: str, order: tuple[str, ...] = SAMPLE_ORDER) -> Timeline:
-    """Samples in time order per key, sliced by hour.
+    def shrink(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cells", F.transform("cells", lambda cells: value(cells)))
 
-    Over ten weeks, a key with a third of all samples puts one in 5,000 of them into each slice.
+    samples = explode_samples(instances.join_to(pages.drop("device_id"), shrink=shrink))
+    return samples.select(*instances.rows.columns, *SAMPLE_ORDER, F.col("cells").alias(name))
+
+
+def slice_width(page_count: Column) -> Column:
+    """The milliseconds of time that each slice of a key with that many pages covers.
+
+    The number of slices grows with the square root of the key's pages. So does their size, and
+    neither a slice nor the list of slices holds more than a sliver of a hot key.
     """
-    return Timeline(keys, order, floor_div(F.col("time_ms"), HOUR_MS))
+    return F.ceil(_WIDEST_SLICE_MS / F.ceil(F.sqrt(page_count / _ORDINARY_PAGES)))
+
+
+def with_slice_width(instances: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+    """Each instance with the `slice_ms` of its `key`, itself or its device, if that has pages."""
+    sized = instances.join(pages.groupBy("instance_id").count(), "instance_id")
+    if key != "instance_id":
+        totals = sized.groupBy(key).agg(F.sum("count").alias("count"))
+        sized = lookup(instances, totals, [key], "inner")
+    return sized.withColumn("slice_ms", slice_width(F.col("count"))).drop("count")
+
+
+def sample_slice() -> Column:
+    """The number of the slice that holds a sample, given its key's `slice_ms`."""
+    return F.expr("time_ms div slice_ms")
+
+
+def sample_timeline(*keys: str, order: tuple[str, ...] = SAMPLE_ORDER) -> Timeline:
+    """Samples in time order per key."""
+    return Timeline(keys, order, sample_slice())
+
+
+def status_samples(
+    pages: DataFrame, probes: MeasuredSide, threshold: float = DOWN_AFTER_SECONDS
+) -> DataFrame:
+    """Each sample of the status `probes`, and whether it is `down`. One without cells is up."""
+    status = sample_values(pages, probes, "down", lambda cells: is_down(cells, threshold))
+    return status.fillna({"down": False}).drop("instance_id")
+
+
+def classify_status(
+    pages: DataFrame, sources: DataFrame, threshold: float = DOWN_AFTER_SECONDS
+) -> DataFrame:
+    """Every status sample: `device_id`, `slice_ms`, `SAMPLE_ORDER` and whether it is `down`."""
+    probes = resolve_instances(sources, HOST_STATUS).drop("source_name")
+    sliced = MeasuredSide(with_slice_width(probes, pages, "device_id"), "instance_id")
+    return status_samples(pages, sliced, threshold)
 
 
 def metric_facts(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Every sample as a typed row, whether or not its instance and data source are still known."""
     return project(
-        explode_samples(pages_of_instances(pages, sources, "left")),
+        explode_samples(MeasuredSide(sources, "instance_id").join_to(pages.drop("device_id"), "left")),
         "page_id",
         "position",
         "instance_id",
         "device_id",
         "source_name",
         sample_at=millis_to_time(F.col("time_ms")),
-        idle_seconds=F.when(is_source(HOST_STATUS), to_number(idle_cell())),
+        idle_seconds=F.when(is_source(HOST_STATUS), to_number(idle_cell(F.col("cells")))),
         **{measure: reading(measure) for measure in METRICS},
     )
 

@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opsloom.functions.columns import all_of, named
+from opsloom.session import stage_and_measure
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_VALUE = 16
+
+
+class MeasuredSide:
+    """The flat, narrow side of a join, computed once and broadcast only if it proves small.
+
+    Spark cannot foresee the size of a joined or aggregated side, and by the time it has seen it, it
+    has shuffled the large side already.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        texts = [named(name) for name, data_type in rows.dtypes if data_type == "string"]
+        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(rows.columns)
+        self.rows, size = stage_and_measure(rows, bytes=F.sum(row_bytes))
+        self.key, self.is_small = key, (size["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+    def join_to(
+        self,
+        large: DataFrame,
+        how: str = "inner",
+        shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Join `large` to this side. `shrink` runs after a broadcast join but before a shuffle."""
+        if self.is_small:
+            return shrink(large.join(F.broadcast(self.rows), self.key, how))
+        return shrink(large).join(self.rows, self.key, how)
+
+    def thin_out(self, large: DataFrame) -> DataFrame:
+        """Drop the rows of `large` that will find no match, if that takes no shuffle."""
+        return self.join_to(large, "left_semi") if self.is_small else large
 
 
 def lookup(

@@ -13,9 +13,9 @@ from opsloom.functions.numbers import floor_div
 from opsloom.operators.joins import lookup
 from opsloom.session import stage
 
-# Values are binned on a logarithmic scale, each bin about 1.6% wide. All finite doubles fit in
-# some 90,000 bins, which bounds the histogram of any group.
-_BINS_PER_LOG_UNIT = 64
+# Values are binned on a logarithmic scale, each bin about 6% wide. All finite doubles fit in
+# some 23,000 bins, which bounds the histogram of any group.
+_BINS_PER_LOG_UNIT = 16
 
 
 def exact_quantiles(
@@ -28,10 +28,10 @@ def exact_quantiles(
     """
     number = F.col(value)
     value_bin = (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT).cast("int")
-    counts = (
-        rows.where(number.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_count"))
+    counts = stage(
+        rows.groupBy(*keys, value)
+        .agg(F.count(number).alias("_count"))
+        .where(F.col("_count") > 0)
         .withColumn("_bin", value_bin)
     )
     group = Window.partitionBy(*keys).orderBy("_bin")

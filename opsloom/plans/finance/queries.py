@@ -80,12 +80,12 @@ def refresh_current_accounts(
 ) -> DataFrame:
     """Merge the rows staged since the cut-off into table `latest_account`.
 
-    If the table does not hold any rows yet, it is first built from those staged before.
+    If the table has never been loaded, it is first built from those staged before.
     """
     staged = read_table(spark, data_dir, "account_versions")
     table = Warehouse(spark, output).table("latest_account")
     is_old = (parse_load_time(F.col("adf_run_time")) < time_literal(cut_off)).eqNullSafe(True)
-    if not table.exists() or table.read().isEmpty():
+    if not table.has_data():
         accounts.refresh_latest_accounts(table, staged.where(is_old))
     return accounts.refresh_latest_accounts(table, staged.where(~is_old)).select(
         "company", "account_no", "search_name", "account_category", *staging.VERSION_TIMES, "action"

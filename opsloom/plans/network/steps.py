@@ -106,12 +106,12 @@ def classify_status(
     spark: SparkSession, data_dir: str, *, threshold: float = samples.DOWN_AFTER_SECONDS
 ) -> DataFrame:
     """Every status sample, and whether it counts as down."""
-    return samples.classify_status(*read_samples(spark, data_dir), threshold)
+    return samples.classify_status(*read_samples(spark, data_dir), threshold).drop("slice_ms")
 
 
 def order_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each status sample of each page stands in its device's order."""
-    return outages.order_samples(read_status(spark, data_dir))
+    return outages.order_samples(read_status(spark, data_dir)).drop("slice_ms")
 
 
 def format_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
+-- One blank record is added, so that every field has a row even if there are no records.
 WITH fields AS (
     UNPIVOT (
         SELECT coalesce(COLUMNS(* EXCLUDE (delivery_id, polled_at, sys_id))['value'], '')
-        FROM task_records
+        FROM (FROM task_records UNION ALL BY NAME SELECT NULL AS delivery_id)
     ) ON COLUMNS(*) INTO NAME field_name VALUE raw
 ), cleaned AS (
     SELECT *,

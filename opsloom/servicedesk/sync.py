@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.text import SHORT_TEXT
 from opsloom.operators.joins import lookup
-from opsloom.operators.projection import aliased
+from opsloom.operators.projection import aliased, select_fields
 from opsloom.operators.versions import last_per_key
 from opsloom.servicedesk.cleaning import expand_value_display, load_columns
 from opsloom.servicedesk.entities import Entity
@@ -64,8 +64,7 @@ def sync_records(
     """
     polled, rank = filter_polled(records, entity, arrival), [F.col(name) for name in arrival.order]
     if dry_run:
-        rows = _loadable_rows(polled, entity, arrival, rank)
-        return last_per_key(rows, [entity.key], [RANK]).drop(RANK)
+        return _winning_rows(polled, entity, arrival, rank).drop(RANK)
     merge_records(polled, entity, table, arrival, rank)
     return synced_rows(table)
 
@@ -101,7 +100,7 @@ def merge_records(
     The table is created if absent and gains the columns of new fields. Records without a usable
     key are quarantined.
     """
-    rows = _loadable_rows(records, entity, arrival, rank)
+    rows = _winning_rows(records, entity, arrival, rank)
     stored_names = {name.lower(): name for name in rows.columns}
     lookups = [stored_names[n.lower()] for n in entity.lookup_columns if n.lower() in stored_names]
     table.create(define_table(rows.schema, [entity.key], lookups, native_types=True))
@@ -113,7 +112,7 @@ def merge_records(
     ).where(F.col(REASON).isNotNull())
     run_together(
         table.spark,
-        lambda: keep_newest(table, rows, [RANK]),
+        lambda: keep_newest(table, rows, [RANK]) if table.has_data() else table.append(rows),
         lambda: quarantine(rejects_of(table), rejected, arrival.order),
     )
 
@@ -128,14 +127,16 @@ def _key_problem(entity: Entity) -> Column:
     return F.when(length > SHORT_TEXT, TRUNCATION).when(length == 0, OTHER)
 
 
-def _loadable_rows(
+def _winning_rows(
     records: DataFrame, entity: Entity, arrival: Arrival, rank: Sequence[Column]
 ) -> DataFrame:
-    return records.where(_key_problem(entity).isNull()).select(
-        *aliased(load_columns(records, entity)),
-        F.col(arrival.polled_at).alias(STAMP),
-        F.struct(*rank).alias(RANK),
-    )
+    """The record of greatest rank per usable key, as stored. Only those are worth cleaning."""
+    bookkeeping = {"_key": value(entity.key), STAMP: F.col(arrival.polled_at), RANK: F.struct(*rank)}
+    usable = records.where(_key_problem(entity).isNull()).withColumns(bookkeeping)
+    if entity.fields:
+        usable = select_fields(usable, [*entity.required_fields, *bookkeeping])
+    columns = load_columns(records, entity) | {entity.key: F.col("_key")}
+    return last_per_key(usable, ["_key"], [RANK]).select(*aliased(columns), STAMP, RANK)
 
 
 def archive_deliveries(records: DataFrame, entity: Entity, table: Table) -> DataFrame:

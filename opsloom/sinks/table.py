@@ -86,6 +86,10 @@ class Table:
             self._publish(replace(head, version=head.version + 1, definition=wider))
         return self
 
+    def has_data(self) -> bool:
+        """Whether anything has been loaded."""
+        return self.exists() and bool(self._head().files)
+
     def includes(self, load: Load) -> bool:
         """Whether `load` has been committed."""
         return self.exists() and self._head().includes(load)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.variants import ARRAY, member, parse_whole_json
+from opsloom.functions.variants import ARRAY, DOCUMENT, member, with_parsed_json
 
 # Where each feed keeps its array of records. Any other feed sends the bare array.
 FEED_PATHS = {"poll": ("result",), "snapshot": ("result",), "listing": ("data", "items")}
@@ -29,7 +29,6 @@ def open_pages(pages: DataFrame, path: EnvelopePath = FEED_PATHS) -> DataFrame:
     last two are called good; all others have null `records`.
     """
     status = F.col("http_status")
-    body = parse_whole_json(F.when(status == 200, F.col("body")))
     outcome = (
         F.when(status == 404, "not_found")
         .when(~status.eqNullSafe(200), "failed")
@@ -38,10 +37,9 @@ def open_pages(pages: DataFrame, path: EnvelopePath = FEED_PATHS) -> DataFrame:
         .when(F.size("records") == 0, "empty")
         .otherwise("ok")
     )
-    # Spark copies an expression into each filter that uses it, but never through a generator.
-    parsed = pages.withColumn("_json", F.explode(F.array(body)))
     return (
-        parsed.withColumn("records", _array_at(F.col("_json"), path))
+        with_parsed_json(pages, F.when(status == 200, F.col("body")), "_json")
+        .withColumn("records", _array_at(F.col("_json"), path))
         .withColumn("outcome", outcome)
         .drop("body", "_json")
     )
@@ -49,10 +47,10 @@ def open_pages(pages: DataFrame, path: EnvelopePath = FEED_PATHS) -> DataFrame:
 
 def _array_at(body: Column, path: EnvelopePath) -> Column:
     if not isinstance(path, Mapping):
-        return member(body, path, ARRAY)
-    records = member(body, (), ARRAY)
+        return member(body, [DOCUMENT, *path], ARRAY)
+    records = _array_at(body, ())
     for feed, steps in path.items():
-        records = F.when(F.col("feed") == feed, member(body, steps, ARRAY)).otherwise(records)
+        records = F.when(F.col("feed") == feed, _array_at(body, steps)).otherwise(records)
     return records
 
 

@@ -12,12 +12,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.functions.times import time_literal
-from opsloom.functions.variants import member, parse_whole_json
+from opsloom.functions.variants import DOCUMENT, member, with_parsed_json
 from opsloom.operators.joins import with_keys_in, without_keys_in
 from opsloom.operators.projection import project
 from opsloom.operators.ranks import number_rows
@@ -33,6 +33,12 @@ from opsloom.sources.offset_pages import SCAN, OffsetScans
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(client)
 
+# Where a time-series response keeps its parts. The metric names come in two spellings.
+DATAPOINT_PATHS = (("data", "dataPoints"), ("data", "datapoints"))
+TIMES_PATH = ("data", "time")
+CELLS_PATH = ("data", "values")
+CURSOR_PATH = ("nextPageParams",)
+
 _ATTEMPT_COLUMNS = "step bigint, attempt int, cursor string, http_status int, body string"
 _ATTEMPT_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.string())
 
@@ -55,19 +61,14 @@ def fetch_offset_pages(scans: DataFrame, service: Service, lanes: int = 5) -> Da
     return fetched.withColumn("page_offset", offset).drop("lane", "step", "cursor")
 
 
-def fetch_cursor_pages(
-    instances: DataFrame,
-    service: Service,
-    times_path: Sequence[str] = ("data", "time"),
-    cursor_path: Sequence[str] = ("nextPageParams",),
-) -> DataFrame:
+def fetch_cursor_pages(instances: DataFrame, service: Service) -> DataFrame:
     """Read the sample pages of all instances in parallel, each along its own cursor.
 
     Each row has the columns of its instance and of its `Attempt`.
     """
 
     def walk(instance: dict[str, Any]) -> Iterator[Attempt]:
-        return service.read_by_cursor(instance, times_path, cursor_path)
+        return service.read_by_cursor(instance, TIMES_PATH, CURSOR_PATH)
 
     return _fetch_all(instances, service.connections, walk)
 
@@ -97,20 +98,22 @@ def land_samples(
     table.create(TableDefinition(StructType.fromDDL(SCHEMAS["sample_pages"])))
     last_id = table.read().agg(F.max("page_id")).first()[0]
     attempts = fetch_cursor_pages(instances.select("device_id", "instance_id").distinct(), service)
-    body = F.col("body")
+    answered = with_parsed_json(attempts.where("http_status = 200"), F.col("body"), "json")
+
+    def part(as_type: str, *path: str) -> Column:
+        return member(F.col("json"), [DOCUMENT, *path], as_type)
+
     pages = project(
-        attempts.where("http_status = 200").withColumn("body", parse_whole_json(body)),
+        answered,
         "device_id",
         "instance_id",
         "step",
         fetched_at=time_literal(fetched_at),
         page_params=F.col("cursor"),
-        next_page_params=member(body, ["nextPageParams"], "string"),
-        datapoints=F.coalesce(
-            *[member(body, ["data", name], "array<string>") for name in ("dataPoints", "datapoints")]
-        ),
-        times=member(body, ["data", "time"], "array<bigint>"),
-        cells=member(body, ["data", "values"], "array<array<string>>"),
+        next_page_params=part("string", *CURSOR_PATH),
+        datapoints=F.coalesce(*[part("array<string>", *path) for path in DATAPOINT_PATHS]),
+        times=part("array<bigint>", *TIMES_PATH),
+        cells=part("array<array<string>>", *CELLS_PATH),
     ).where(F.col("times").isNotNull())
     table.append(_with_page_ids(stage(pages), ["instance_id", "device_id", "step"], last_id))
     return table.read()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from opsloom.functions.times import millis_to_time
+from opsloom.functions.times import HOUR_MS, millis_to_time
 from opsloom.network.alerts import has_severity
+from opsloom.network.inventory import HOST_STATUS, resolve_instances
 from opsloom.network.kpis import availability, pool_availability
 from opsloom.network.outages import find_outages
-from opsloom.network.samples import SAMPLE_ORDER, classify_status
+from opsloom.network.samples import SAMPLE_ORDER, status_samples
 from opsloom.operators.intervals import merge_close_spans
-from opsloom.operators.joins import lookup, without_keys_in
+from opsloom.operators.joins import MeasuredSide, lookup, without_keys_in
 from opsloom.operators.projection import project
 from opsloom.session import cached
 from opsloom.sinks.definition import TableDefinition
@@ -64,13 +65,14 @@ def keep_outages(
     outages that had not ended before its earliest new sample are worked out again.
     """
     table.create(TableDefinition(StructType.fromDDL(_OUTAGES), _OUTAGE_KEY))
+    probes = MeasuredSide(resolve_instances(sources, HOST_STATUS).drop("source_name"), "instance_id")
     samples, place = table.companion("samples"), F.struct(*SAMPLE_ORDER)
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("device_id").agg(F.min("since").alias("since"))
 
     def revise(batch: DataFrame, load: Load) -> None:
-        with cached(classify_status(batch, sources)) as new:
+        with cached(status_samples(batch, probes)) as new:
             samples.create(TableDefinition(new.schema)).append(new, load)
             first_new = earliest(project(new, "device_id", since=place))
             outdated = lookup(table.read(), first_new, ["device_id"], "inner").where(
@@ -82,7 +84,8 @@ def keep_outages(
                 bound = restarts.agg(F.min("since.time_ms")).first()[0]
                 recent = samples.read().where(F.col("time_ms") >= F.lit(bound))
                 status = lookup(recent, restarts, ["device_id"], "inner")
-                revised = find_outages(status.where(place >= F.col("since")).drop("since"))
+                status = status.where(place >= F.col("since")).drop("since")
+                revised = find_outages(status.withColumn("slice_ms", F.lit(HOUR_MS)))
                 replace_matching(table, outdated.select(*_OUTAGE_KEY), revised, load)
 
     return start(pages.select(*_STATUS_INPUT), table, revise, interval)

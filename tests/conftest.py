@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from opsloom.sinks.folder import Folder
 from opsloom.sinks.table import Warehouse
-from tests.support import local_session
+from opsloom.sources.landing import SCHEMAS
+from tests.awkward_tables import write_awkward_tables
+from tests.support import Stopped, land, local_session, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +14,38 @@ def spark():
     return local_session()
 
 
+@pytest.fixture(scope="session")
+def sample_tables():
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        land(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """`stop_before(text)` stops a job, once, as it is about to publish a path with that text."""
+    move, armed = Folder.move, []
+
+    def guarded(folder, source, target):
+        if armed and armed[-1] in folder.path(target):
+            raise Stopped(armed.pop())
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", guarded)
+    return armed.append

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from opsloom.plans.catalog import with_used_parts
 from opsloom.session import build_session
 from opsloom.sources.landing import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def local_session() -> SparkSession:
     """A session whose zone has a daylight-saving gap within the sample period, on purpose."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler or large buffers.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("opsloom-tests", "local[*]", settings)
@@ -32,6 +46,43 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def land(data_dir: Path, name: str, rows: list[dict]) -> str:
+    """Add `rows` to a landed table as one new file. Columns left out are null."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return str(data_dir)
+
+
+def landed_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the landed tables in `data_dir`."""
     with duckdb.connect() as database:
@@ -44,9 +95,9 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of `frame` as tuples, in a fixed order."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in a fixed order."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
@@ -79,7 +130,7 @@ def _same(got: object, wanted: object) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns, f"{frame.columns} != {columns}"
-    assert_same_rows(rows_of(frame), expected)
+    assert rows.columns == columns, f"{rows.columns} != {columns}"
+    assert_same_rows(rows_of(rows), expected)

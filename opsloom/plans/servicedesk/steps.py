@@ -98,8 +98,13 @@ def write_clustered(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def ordered_page(
-    spark: SparkSession, data_dir: str, *, offset: int = 0, limit: int = tasks.PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    offset: int = 0,
+    limit: int = tasks.PAGE_SIZE,
 ) -> DataFrame:
-    """The current tasks that a request with this offset and limit gets."""
+    """Store the numbered tasks as table `ordered_task`, and serve one offset and limit from it."""
     ordered = tasks.ordered_pages(read_table(spark, data_dir, "task_records"))
-    return tasks.ordered_page(ordered, offset, limit)
+    return tasks.ordered_page(Warehouse(spark, output).save("ordered_task", ordered), offset, limit)

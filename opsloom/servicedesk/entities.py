@@ -46,9 +46,13 @@ class Entity:
 
     @property
     def lookup_columns(self) -> list[str]:
-        """Both halves of every requested field but the key and long text, stored halves first."""
-        requested = dict.fromkeys([*reversed(self.time_fields), *self.fields])
+        """Both halves of every requested field but the key and long text.
+
+        The update time leads, which also gathers the rows that are likely to change again.
+        """
+        requested = dict.fromkeys([*self.time_fields, *self.fields])
         short = [f for f in requested if f != self.key and self.text_limit(f) == SHORT_TEXT]
+        short.sort(key=lambda field: field != UPDATED)
         return [f"{field}_{half}" for half in ("value", "display_value") for field in short]
 
 

@@ -10,7 +10,7 @@ import uuid
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -70,7 +70,7 @@ def predict_breaches(examples: DataFrame, cut_off: date, warehouse: Warehouse) -
     else:
         stages = [
             FeatureHasher(inputCols=BREACH_FEATURES, outputCol="features", numFeatures=2**12),
-            LogisticRegression(family="binomial", regParam=2e-3, standardization=False, maxIter=25),
+            _regression("binomial"),
         ]
         path, model = _fit_and_save(Pipeline(stages=stages), training, warehouse, "sla_breach")
         held_out, probability = model.transform(held_out), vector_to_array("probability")[1]
@@ -110,8 +110,8 @@ def predict_groups(examples: DataFrame, cut_off: date, warehouse: Warehouse) ->
         stages = [
             StringIndexer(inputCol="group", outputCol="label"),
             RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=2**14, binary=True),
-            NaiveBayes(smoothing=0.2),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=2**13, binary=True),
+            _regression("multinomial"),
         ]
         path, model = _fit_and_save(Pipeline(stages=stages), training, warehouse, "task_routing")
         held_out = model.transform(held_out)
@@ -126,6 +126,11 @@ def predict_groups(examples: DataFrame, cut_off: date, warehouse: Warehouse) ->
     return scored
 
 
+def _regression(family: str) -> LogisticRegression:
+    """Features are left unscaled, so that the penalty holds back rare ones such as site names."""
+    return LogisticRegression(family=family, regParam=1e-3, standardization=False, tol=1e-3)
+
+
 def _fit_and_save(
     pipeline: Pipeline, training: DataFrame, warehouse: Warehouse, name: str
 ) -> tuple[str, PipelineModel]:

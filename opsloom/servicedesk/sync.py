@@ -140,11 +140,7 @@ def _winning_rows(
 
 
 def archive_deliveries(records: DataFrame, entity: Entity, table: Table) -> DataFrame:
-    """Store every delivery once, unchanged, laid out for lookups, and return the table.
-
-    Parquet has no secondary indexes. Instead the files are sorted by the lookup columns, whose
-    times lie close together, so that their statistics and Bloom filters rule out most files.
-    """
+    """Store every delivery once, unchanged, laid out for lookups, and return the table."""
     halves = expand_value_display(pair_fields(records))
     rows = records.select(*DELIVERED.order, DELIVERED.polled_at, *aliased(halves))
     table.create(TableDefinition(rows.schema, DELIVERED.order, entity.lookup_columns))

@@ -189,5 +189,5 @@ def ordered_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def ordered_page(ordered: DataFrame, offset: int, limit: int) -> DataFrame:
-    """One slice of `ordered_pages`. Their files are in order, so only the slice is read."""
+    """One slice of `ordered_pages`. Stored, they lie in order, so that other files are skipped."""
     return ordered.where(F.col("row_offset").between(offset, offset + limit - 1))

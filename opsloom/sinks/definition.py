@@ -20,8 +20,8 @@ _CONVERTED_KEY_TEXT = 120
 class TableDefinition:
     """A table's columns and their roles.
 
-    `keys` identify a row. Files are sorted by `lookups`, in that order, and carry Bloom filters on
-    them. `limits` are the greatest lengths of text columns. `partition` names a column whose
+    `keys` identify a row. Files are laid out for searches on `lookups`, above all on the first.
+    `limits` are the greatest lengths of text columns. `partition` names a date column whose
     values get folders of their own.
     """
 

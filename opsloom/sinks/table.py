@@ -24,6 +24,7 @@ from opsloom.operators.projection import conform
 from opsloom.session import fresh_folder
 from opsloom.sinks.definition import TableDefinition
 from opsloom.sinks.folder import Folder
+from opsloom.sinks.layout import bloom_filter_options, cluster_for_lookups
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 MAX_SMALL_WRITES = 32
@@ -109,7 +110,7 @@ class Table:
             self._commit(head, self._write(head, rows), (), load)
         else:
             merged = self._read(head, small).unionByName(conform(rows, head.definition.schema))
-            self._commit(head, self._write(head, merged), small, load)
+            self._commit(head, self._write(head, merged.hint("rebalance")), small, load)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -170,10 +171,7 @@ class Table:
         partitions = [definition.partition] if definition.partition else []
         rows, options = conform(rows, definition.schema), {}
         if definition.lookups:
-            order = [quoted(name) for name in (*partitions, *definition.lookups, *definition.keys)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            options = {f"parquet.bloom.filter.enabled#{name}": True for name in definition.lookups}
-            options["parquet.bloom.filter.adaptive.enabled"] = True
+            rows, options = cluster_for_lookups(rows, definition), bloom_filter_options(definition)
         elif partitions:
             rows = rows.hint("rebalance", *partitions)
         rows.write.options(**options).partitionBy(partitions).parquet(self._folder.path(target))

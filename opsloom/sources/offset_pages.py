@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.variants import members
 from opsloom.operators.joins import lookup
+from opsloom.operators.projection import union_by_name
 from opsloom.session import stage
 from opsloom.sinks.definition import TableDefinition
 from opsloom.sinks.merging import replace_matching
@@ -32,23 +33,16 @@ class OffsetScans:
 
     def __init__(self, pages: DataFrame, path: EnvelopePath = FEED_PATHS) -> None:
         self._pages, self._path = pages, path
-        ledger = stage(_one_row_per_offset(open_pages(pages, path)))
-        ends = ledger.where("is_end").groupBy(*SCAN).agg(F.min("page_offset").alias("end_offset"))
-        before_end = F.coalesce(F.col("page_offset") < F.col("end_offset"), F.lit(True))
-        self._ledger = lookup(ledger, ends, SCAN).withColumn(
-            "counts", F.col("page_id").isNotNull() & before_end
-        )
+        self._ledger = stage(_one_row_per_offset(open_pages(pages, path)))
+        self._scans = stage(_one_row_per_scan(self._ledger))
 
-    def scans(self) -> DataFrame:
-        """One row per scan: its `end_offset`, null if it has none, and whether it is `complete`."""
-        covered = F.sum(F.when(F.col("counts"), F.col("page_limit")).otherwise(0))
-        return self._ledger.groupBy(*SCAN, "end_offset").agg(
-            covered.eqNullSafe(F.col("end_offset")).alias("complete")
-        )
+    def complete_scans(self) -> DataFrame:
+        """The scans that were read whole."""
+        return self._scans.where("complete").select(*SCAN)
 
     def complete_runs(self) -> DataFrame:
         """The runs whose scans are all complete."""
-        runs = self.scans().groupBy(*RUN).agg(F.bool_and("complete").alias("complete"))
+        runs = self._scans.groupBy(*RUN).agg(F.bool_and("complete").alias("complete"))
         return runs.where("complete").drop("complete")
 
     def failures(self) -> DataFrame:
@@ -56,24 +50,13 @@ class OffsetScans:
 
         That offset is null if no page is missing and the pages overlap instead.
         """
-        failed = self.scans().where("NOT complete").drop("complete")
-        next_offset = F.when(F.col("counts"), F.col("page_offset") + F.col("page_limit"))
-        expected = F.explode(F.array_compact(F.array(F.lit(0), next_offset))).alias("page_offset")
-        answered = self._ledger.where("counts OR is_end")
-        missing = (
-            self._ledger.select(*SCAN, expected)
-            .distinct()
-            .join(answered, [*SCAN, "page_offset"], "left_anti")
-            .groupBy(*SCAN)
-            .agg(F.min("page_offset").alias("first_missing_offset"))
-        )
-        return failed.join(missing, list(SCAN), "left")
+        return self._scans.where("NOT complete").drop("complete")
 
     def report_failures(self, log: Table) -> None:
         """Bring `log` up to date with the `failures` of these scans, and warn if it holds any."""
         failures = self.failures()
         log.create(TableDefinition(failures.schema, SCAN))
-        replace_matching(log, self.scans().select(*SCAN), failures)
+        replace_matching(log, self._scans.select(*SCAN), failures)
         if not log.read().isEmpty():
             _log.warning("Some scans are incomplete and were not used; see %s", log.location)
 
@@ -83,13 +66,13 @@ class OffsetScans:
         Each has its `record_offset` in the collection and any further columns of `runs`. With
         `fields`, it keeps only those.
         """
-        if runs is None:
-            wanted, keys = self.scans().where("complete").select(*SCAN), SCAN
-        else:
-            wanted, keys = runs, RUN
-        counted = self._ledger.where("counts").select("page_id", *keys)
+        scans = self._scans.where("complete").select(*SCAN, "end_offset")
+        if runs is not None:
+            scans = lookup(scans, runs, RUN, "inner")
+        further = scans.drop(*SCAN, "end_offset").columns
+        counted = self._ledger.join(scans, list(SCAN)).where(_is_counted())
         # Staged, the chosen pages have a known size; if they are few, no body is shuffled.
-        chosen = stage(lookup(counted, wanted, keys, "inner").drop(*keys))
+        chosen = stage(counted.select("page_id", *further))
         pages = self._pages.join(chosen, "page_id")
         records = page_records(open_pages(pages, self._path)).withColumn(
             "record_offset", F.col("page_offset") + F.col("position")
@@ -108,3 +91,33 @@ def _one_row_per_offset(opened: DataFrame) -> DataFrame:
         F.max_by("page_limit", good_page).alias("page_limit"),
         (is_empty | F.bool_or(F.col("outcome") == "not_found")).alias("is_end"),
     )
+
+
+def _one_row_per_scan(ledger: DataFrame) -> DataFrame:
+    offset, end = F.col("page_offset"), F.col("end_offset")
+    # A scan calls for offset 0, and each good page calls for the offset that follows it.
+    called_for = ledger.select(
+        *SCAN, F.explode(F.array(F.lit(0), offset + F.col("page_limit"))).alias("page_offset")
+    )
+    answered = ledger.where("page_id IS NOT NULL OR is_end").select(*SCAN, offset, "is_end")
+    bounds = (
+        union_by_name(answered, called_for)
+        .groupBy(*SCAN, offset)
+        .agg(F.max("is_end").alias("is_end"))
+        .groupBy(*SCAN)
+        .agg(
+            F.min(F.when(F.col("is_end"), offset)).alias("end_offset"),
+            F.min(F.when(F.col("is_end").isNull(), offset)).alias("unanswered"),
+        )
+    )
+    missing = F.when(end.isNull() | (F.col("unanswered") < end), F.col("unanswered"))
+    covered = F.sum(F.when(_is_counted(), F.col("page_limit")).otherwise(0))
+    return (
+        lookup(ledger, bounds, SCAN)
+        .groupBy(*SCAN, end, missing.alias("first_missing_offset"))
+        .agg(covered.eqNullSafe(end).alias("complete"))
+    )
+
+
+def _is_counted() -> Column:
+    return F.col("page_id").isNotNull() & (F.col("page_offset") < F.col("end_offset"))

@@ -82,7 +82,7 @@ def land_scans(scans: DataFrame, service: Service, table: Table, lanes: int = 5)
     last_id = table.read().agg(F.max("page_id")).first()[0]
     if last_id is not None:
         earlier = OffsetScans(with_keys_in(table.read(), scans, SCAN))
-        scans = without_keys_in(scans, earlier.scans().where("complete"), SCAN)
+        scans = without_keys_in(scans, earlier.complete_scans(), SCAN)
     fetched = fetch_offset_pages(scans, service, lanes)
     table.append(_with_page_ids(fetched, [*SCAN, "page_offset", "attempt"], last_id))
     return table.read()

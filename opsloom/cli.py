@@ -5,13 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from opsloom.extracts.plain_loads import Mapped
+from opsloom.finance.companies import COMPANIES, Company
 from opsloom.functions.times import naive_utc
 from opsloom.plans.catalog import all_queries
+from opsloom.servicedesk.entities import Entity
 from opsloom.session import build_session
 
 
@@ -20,7 +23,21 @@ def moment(text: str) -> datetime:
     return naive_utc(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
 
 
-# Parameters of other types, such as an entity or a mapping, can only be given from Python.
+def hours(text: str) -> timedelta:
+    """A length of time in hours."""
+    return timedelta(hours=float(text))
+
+
+def company(text: str) -> Company:
+    """A known company by its name, or another as `name[:prefix:origin]`."""
+    return {known.name: known for known in COMPANIES}.get(text) or Company(*text.split(":"))
+
+
+def mapped(text: str) -> Mapped:
+    """One column of a mapping, as `field:column[:kind]`."""
+    return Mapped(*text.split(":"))
+
+
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
@@ -30,6 +47,10 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     datetime: {"type": moment},
+    timedelta: {"type": hours, "metavar": "HOURS"},
+    tuple[str, str] | None: {"nargs": 2, "metavar": ("FIELD", "VALUE")},
+    Sequence[Company]: {"type": company, "nargs": "+"},
+    Sequence[Mapped]: {"type": mapped, "nargs": "+", "metavar": "FIELD:COLUMN[:KIND]"},
 }
 
 
@@ -39,18 +60,21 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in sorted(all_queries().items()):
         about = inspect.getdoc(query)
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), query)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        _add_options(command, query)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     command.set_defaults(query=query)
     command.add_argument("data_dir", help="the folder of landed tables")
-    hints = get_type_hints(query)
-    for name, default in (query.__kwdefaults__ or {}).items():
-        if (style := _OPTION_STYLES.get(hints[name])) is not None:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=default, help="default: %(default)s", **style)
+    hints, defaults = get_type_hints(query), dict(query.__kwdefaults__ or {})
+    if hints.get("entity") is Entity:
+        hints |= get_type_hints(Entity)
+        defaults |= vars(defaults.pop("entity"))
+    for name, default in defaults.items():
+        flag, style = f"--{name.replace('_', '-')}", _OPTION_STYLES[hints[name]]
+        command.add_argument(flag, default=default, help="default: %(default)s", **style)
     result = command.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="N", help="print N result rows")
     result.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
@@ -61,6 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that `arguments` name. Any failure raises, so a scheduler sees it."""
     options = vars(build_parser().parse_args(arguments))
     query, show, save, explain = map(options.pop, ("query", "show", "save", "explain"))
+    if get_type_hints(query).get("entity") is Entity:
+        options["entity"] = Entity(**{name: options.pop(name) for name in get_type_hints(Entity)})
     result = query(build_session(f"opsloom {query.__name__}"), **options)
     if explain:
         result.explain("formatted")

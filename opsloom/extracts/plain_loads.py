@@ -32,6 +32,10 @@ class Mapped:
     column: str
     kind: Literal["text", "integer", "json"] = "text"
 
+    def __post_init__(self) -> None:
+        if self.kind not in ("text", "integer", "json"):
+            raise ValueError(f"A column cannot be of kind {self.kind!r}.")
+
     def read(self, record: Column) -> Column:
         """The column's value. Text is unchanged."""
         if self.kind == "json":
@@ -56,13 +60,12 @@ def map_responses(pages: DataFrame, mapping: Sequence[Mapped]) -> DataFrame:
     outcome of the last attempt if none was good.
     """
     is_good = F.col("records").isNotNull()
+    lacks_field = F.exists("records", lambda r: any_of(m.is_absent(r) for m in mapping))
+    is_mistyped = F.exists("records", lambda r: any_of(m.is_mistyped(r) for m in mapping))
     reason = (
         F.when(~is_good, F.col("outcome"))
-        .when(F.exists("records", lambda r: any_of(m.is_absent(r) for m in mapping)), "missing_field")
-        .when(
-            F.exists("records", lambda r: any_of(m.is_mistyped(r) for m in mapping)),
-            "not_an_integer",
-        )
+        .when(lacks_field, "missing_field")
+        .when(is_mistyped, "not_an_integer")
     )
     rows = F.transform("records", lambda r: F.struct(*[m.read(r).alias(m.column) for m in mapping]))
     attempt = F.struct("page_id", reason.alias(REASON), rows.alias("rows"))

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.functions.numbers import distinct_sketch
 from opsloom.operators.flatten import SEPARATOR, summarize_leaves
 
-# Sketches of 2 ** 14 registers have a standard error of 0.8 percent.
-SKETCH_BITS = 14
-
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Per entity and flat text field: how often it is filled, its longest and distinct values."""
@@ -22,7 +20,7 @@ def field_profile(records: DataFrame) -> DataFrame:
             .agg(
                 F.count("*").alias("filled"),
                 F.max(F.length("text")).alias("max_length"),
-                F.hll_sketch_estimate(F.hll_sketch_agg("text", SKETCH_BITS)).alias("distinct_values"),
+                F.hll_sketch_estimate(distinct_sketch(F.col("text"))).alias("distinct_values"),
             )
         )
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from opsloom.functions.times import SYDNEY, local_day
 from opsloom.functions.variants import member
 from opsloom.operators.flatten import FlatField, discover_fields
-from opsloom.operators.joins import lookup
 from opsloom.operators.projection import project
 from opsloom.operators.versions import last_per_key
 from opsloom.session import run_together, stage
@@ -110,7 +109,7 @@ def _change(run: str, kind: str, fields: Column | None = None) -> Column:
 
 
 def _named_values(fields: Sequence[FlatField]) -> Column:
-    entries = [F.struct(F.lit(field.name), field.read(F.col("record"), "string")) for field in fields]
+    entries = [F.struct(F.lit(f.name), f.read(F.col("record"), "string")) for f in fields]
     return F.array(*entries).cast("array<struct<name:string,value:string>>")
 
 
@@ -119,7 +118,7 @@ def _by_layout(
     layouts: Mapping[object, tuple[FlatField, ...]],
     build: Callable[[Sequence[FlatField]], Column],
 ) -> Column:
-    """`build(fields)` for the fields of each row's group. Groups with equal fields share a branch."""
+    """`build(fields)` for the fields of each row's group. Equal layouts share a branch."""
     groups_by_fields = defaultdict(list)
     for value, fields in layouts.items():
         groups_by_fields[fields].append(value)

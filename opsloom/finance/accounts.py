@@ -115,7 +115,7 @@ def account_history(staged: DataFrame) -> DataFrame:
 
 
 def account_conflicts(staged: DataFrame) -> DataFrame:
-    """The account numbers that companies name or classify differently, ignoring case and padding."""
+    """The accounts that companies name or classify differently, ignoring case and padding."""
 
     def spellings(name: str) -> Column:
         return F.size(F.collect_set(blank_to_null(F.lower(F.trim(name))))).cast("long")

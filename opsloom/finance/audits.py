@@ -79,7 +79,8 @@ def registry_reconciliation(
         staged = staged.withColumns({"registry": F.lit(registry), "key_no": F.col(key)})
         sides.append(project(entries, "registry", "company", "key_no", staged=F.lit(False)))
         sides.append(project(staged, "registry", "company", "key_no", staged=F.lit(True)))
-    problem = F.when(F.bool_and("staged"), "unregistered").when(~F.bool_or("staged"), "never_staged")
+    only_staged, only_registered = F.bool_and("staged"), ~F.bool_or("staged")
+    problem = F.when(only_staged, "unregistered").when(only_registered, "never_staged")
     return (
         union_by_name(*sides)
         .where(F.col("key_no").isNotNull())

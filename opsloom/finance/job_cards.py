@@ -167,7 +167,7 @@ def status_at_month_ends(staged: DataFrame, first_month: date, last_month: date)
 
 def billing_groups(staged: DataFrame) -> DataFrame:
     """Each customer with the group that it is tied to by who pays for whose jobs."""
-    links = staged.select(*[blank_to_null(F.col(c), spaces=True).alias(c) for c in CUSTOMER_COLUMNS])
-    members = connected_components(links).toDF("customer_no", "group_id")
+    ends = [blank_to_null(F.col(name), spaces=True).alias(name) for name in CUSTOMER_COLUMNS]
+    members = connected_components(staged.select(*ends)).toDF("customer_no", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"])

@@ -29,7 +29,7 @@ NEVER_MODIFIED = datetime(9999, 1, 1)
 
 
 def timed_versions(staged: DataFrame, key: str) -> DataFrame:
-    """The rows with a key, plus their `changed_at` and `loaded_at`, which are null if unreadable."""
+    """The rows with a key, plus their `changed_at` and `loaded_at`, each null if unreadable."""
     return staged.where(F.col(key).isNotNull()).withColumns(
         {
             "changed_at": times.parse_change_time(F.col("system_modified_at")),
@@ -44,17 +44,17 @@ def version_order(versions: DataFrame) -> list[str]:
 
 
 def current_versions(versions: DataFrame, key: str) -> DataFrame:
-    """Per company and key, the distinct versions with both the newest change and the newest load."""
+    """Per company and key, the distinct versions that are newest in both change and load time."""
     return rows_at_maxima(versions, ["company", key], VERSION_TIMES)
 
 
 def latest_versions(versions: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
-    """Exactly one version per company, key and further columns `per`: the last in `version_order`."""
+    """Per company, key and further columns `per`, the last version in `version_order`."""
     return last_per_key(versions, ["company", key, *per], version_order(versions))
 
 
 def version_maxima(versions: DataFrame, key: str) -> DataFrame:
-    """Per company and key, its two newest times and whether none, one or more versions have both."""
+    """Per company and key, its two newest times and how many distinct versions have both."""
     keys = ["company", key]
     # A current version, if there is one, is also the greatest by both times in turn.
     by_times = (

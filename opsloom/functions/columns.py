@@ -1,4 +1,4 @@
-"""References to columns whose names may hold dots, spaces or backticks."""
+"""Columns whose names may hold dots, spaces or backticks, and lists of conditions."""
 
 from __future__ import annotations
 

@@ -25,3 +25,8 @@ def percent(part: Column, whole: Column) -> Column:
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division that goes downwards for negative numbers too."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
+def distinct_sketch(value: Column) -> Column:
+    """A mergeable sketch of a group's distinct values, with a standard error of 0.8 percent."""
+    return F.hll_sketch_agg(value, lgConfigK=14)

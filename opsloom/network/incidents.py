@@ -82,6 +82,7 @@ def _shared_faults(episodes: DataFrame, rules: IncidentRules) -> DataFrame:
     cells_observed = episodes.agg(F.max(cell) - F.min(cell) + 1).first()[0] or 1
     customer = Window.partitionBy("customer_code")
     in_order = customer.orderBy(cell)
+    covering_windows = in_order.rangeBetween(-1, 0)
     # The logarithm of the Chernoff bound on the upper tail of a Poisson count.
     surprise = seen * F.log(seen / expected) - (seen - expected)
     is_fault = (seen >= rules.min_devices) & (seen > expected) & (surprise >= rules.min_surprise)
@@ -91,7 +92,7 @@ def _shared_faults(episodes: DataFrame, rules: IncidentRules) -> DataFrame:
         .agg(F.count_distinct("device_id").alias("devices"))
         .withColumn("expected", 2 * F.sum("devices").over(customer) / cells_observed)
         .withColumn("seen", F.sum("devices").over(in_order.rangeBetween(0, 1)))
-        .withColumn("surprise", F.max(F.when(is_fault, surprise)).over(in_order.rangeBetween(-1, 0)))
+        .withColumn("surprise", F.max(F.when(is_fault, surprise)).over(covering_windows))
         .where(F.col("surprise").isNotNull() & (F.col("devices") > expected / 2))
         .withColumn("first_cell", F.when(starts_fault, cell))
         .select("customer_code", cell, "surprise", F.max("first_cell").over(in_order))

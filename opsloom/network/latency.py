@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from opsloom.functions.times import SYDNEY, local_day, millis_to_month, millis_to_time
 from opsloom.network.inventory import PING, resolve_instances, with_customer
 from opsloom.network.samples import (
-    SAMPLE_ORDER,
     explode_samples,
     pages_measuring,
     reading,
@@ -35,6 +34,7 @@ def daily_latency_rollup(
     pages: DataFrame, sources: DataFrame, devices: DataFrame, zone: str = SYDNEY
 ) -> DataFrame:
     """Latency by customer and local day, with subtotals for each and a total, told by `level`."""
+    keys = ["customer_code", "day"]
     day = local_day(millis_to_time(F.col("time_ms")), zone).alias("day")
     per_probe = (
         explode_samples(pages_measuring(pages, "latency"))
@@ -45,7 +45,7 @@ def daily_latency_rollup(
     )
     return (
         per_probe.join(with_customer(resolve_instances(sources, PING), devices), "instance_id")
-        .cube("customer_code", "day")
+        .cube(*keys)
         .agg(
             F.get(F.lit(_ROLLUP_LEVELS), F.grouping_id().cast("int")).alias("level"),
             F.sum("n").alias("readings"),
@@ -53,7 +53,7 @@ def daily_latency_rollup(
             (F.sum("sum") / F.sum("n")).alias("mean_latency"),
             F.max("max").alias("max_latency"),
         )
-        .select("level", "customer_code", "day", "readings", "devices", "mean_latency", "max_latency")
+        .select("level", *keys, "readings", "devices", "mean_latency", "max_latency")
     )
 
 
@@ -99,5 +99,7 @@ def latency_anomalies(
         .scan(readings, behind={"baseline": recent_median}, reach=history)
         .where(F.col("latency") > F.col("baseline") * factor)
         .withColumn("sample_at", millis_to_time(F.col("time_ms")))
-        .select("page_id", "position", "device_id", "instance_id", "sample_at", "latency", "baseline")
+        .select(
+            "page_id", "position", "device_id", "instance_id", "sample_at", "latency", "baseline"
+        )
     )

@@ -22,7 +22,7 @@ from opsloom.operators.timeline import running_sum
 
 
 def order_samples(status: DataFrame) -> DataFrame:
-    """Add each sample's `seq` in its device, from 1 across pages, and if the one before `was_down`."""
+    """Add each sample's `seq` in its device, from 1, and whether the one before it `was_down`."""
     return sample_timeline("device_id").scan(
         status,
         behind={"was_down": lambda window: F.lag("down").over(window)},

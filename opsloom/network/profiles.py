@@ -37,44 +37,46 @@ def link_quality(pages: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def cluster_devices(
-    quality: DataFrame,
-    warehouse: Warehouse,
-    clusters: int = 4,
-    tolerance: float = 2e-3,
-    max_passes: int = 50,
+    quality: DataFrame, warehouse: Warehouse, clusters: int = 4, tolerance: float = 0.02
 ) -> DataFrame:
     """Add each device's `cluster`, and save the centres as table `device_cluster_centres`.
 
     A device's point is the logarithms of one plus its two means. The search starts from equal-sized
     bands of latency and can only improve on them, which MLlib's random start would not promise.
-    Each pass is one aggregate that returns a row per cluster; it stops when a pass lowers the
-    summed squared distance by less than the fraction `tolerance`.
+    Each pass is one aggregate that returns a row per cluster. The result is the first grouping in
+    which at most the fraction `tolerance` of devices lies nearer to another cluster's mean.
     """
     points = stage(quality.withColumns({"x": F.log1p("mean_latency"), "y": F.log1p("mean_loss")}))
     cuts = points.approxQuantile("x", [band / clusters for band in range(1, clusters)], 1e-4)
-    cluster = sum(((F.col("x") > cut).cast("int") for cut in cuts), F.lit(0))
-    spread_before = float("inf")
-    for _ in range(max_passes):
-        centres = _centres(points, cluster).collect()
-        cluster, spread = _nearest(centres), sum(centre.spread for centre in centres)
-        if spread >= spread_before * (1 - tolerance):
+    bands = sum(((F.col("x") > cut).cast("int") for cut in cuts), F.lit(0))
+    cluster = _nearest(_centres(points, bands).collect())
+    centres = _centres(points, cluster).collect()
+    while True:
+        nearer = _nearest(centres)
+        centres = _centres(points, nearer, F.count_if(nearer != cluster).alias("moved")).collect()
+        if sum(row.moved for row in centres) <= tolerance * sum(row.devices for row in centres):
             break
-        spread_before = spread
+        cluster = nearer
     warehouse.save("device_cluster_centres", _centres(points, cluster))
     return points.withColumn("cluster", cluster).drop("x", "y")
 
 
-def _centres(points: DataFrame, cluster: Column) -> DataFrame:
+def _centres(points: DataFrame, cluster: Column, *further: Column) -> DataFrame:
     return points.groupBy(cluster.alias("cluster")).agg(
         F.avg("x").alias("log_latency"),
         F.avg("y").alias("log_loss"),
         F.count("*").alias("devices"),
-        ((F.var_pop("x") + F.var_pop("y")) * F.count("*")).alias("spread"),
+        *further,
     )
 
 
 def _nearest(centres: Sequence[Row]) -> Column:
-    """The number of the nearest centre, counted from the one with the lowest latency."""
-    places = sorted((centre.log_latency, centre.log_loss) for centre in centres)
-    distances = F.array(*[F.hypot(F.col("x") - x, F.col("y") - y) for x, y in places or [(0, 0)]])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    x, y = F.col("x"), F.col("y")
+    candidates = [
+        F.struct(
+            F.hypot(x - centre.log_latency, y - centre.log_loss).alias("distance"),
+            F.lit(centre.cluster).alias("cluster"),
+        )
+        for centre in centres
+    ]
+    return F.array_min(F.array(*candidates))["cluster"] if candidates else F.lit(0)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.numbers import floor_div, to_number
+from opsloom.functions.numbers import to_number
 from opsloom.functions.times import DAY_MS, epoch_millis, millis_to_time
 from opsloom.network.inventory import HOST_STATUS, is_source, resolve_instances
 from opsloom.operators.joins import MeasuredSide, lookup
@@ -141,8 +141,9 @@ def classify_status(
 
 def metric_facts(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Every sample as a typed row, whether or not its instance and data source are still known."""
+    attributed = MeasuredSide(sources, "instance_id").join_to(pages.drop("device_id"), "left")
     return project(
-        explode_samples(MeasuredSide(sources, "instance_id").join_to(pages.drop("device_id"), "left")),
+        explode_samples(attributed),
         "page_id",
         "position",
         "instance_id",

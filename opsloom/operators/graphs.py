@@ -93,7 +93,7 @@ def _push_up(state: DataFrame, weights: Sequence[str]) -> DataFrame:
 
 
 def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Every `node` reached from `starts` along (`node`, `successor`) links, and its 0-based `place`.
+    """Each `node` reached from `starts` along (`node`, `successor`) links, and its `place` from 0.
 
     A walk ends at a null successor or on meeting a node again.
     """

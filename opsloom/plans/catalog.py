@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +22,8 @@ _PLANS = Path(__file__).parent
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name."""
     found = {}
-    for file in sorted([*_PLANS.glob("*/queries.py"), *_PLANS.glob("*/steps.py")]):
-        module = import_module(f"{__package__}.{file.parent.name}.{file.stem}")
+    modules = [module.name for module in walk_packages([str(_PLANS)], f"{__package__}.")]
+    for module in (import_module(m) for m in modules if m.endswith((".queries", ".steps"))):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function

@@ -53,25 +53,31 @@ def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     sys_id = F.when(
         members(member(record, ["sys_id"])).isNull(), member(record, ["sys_id"], "string")
     ).otherwise(member(record, ["sys_id", "value"], "string"))
+    other_keys = [member(record, [name], "string") for name in ("id", "task_id")]
     return project(
         envelopes.scan_json_envelope(read_table(spark, data_dir, "api_pages")),
         "page_id",
         "position",
         "outcome",
-        record_key=F.coalesce(sys_id, *[member(record, [key], "string") for key in ("id", "task_id")]),
+        record_key=F.coalesce(sys_id, *other_keys),
         field_count=F.array_size(F.map_keys(members(record))),
     )
 
 
-def scan_offset_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The records of all complete scans. Incomplete ones are listed in table `failed_scans`."""
+def scan_offset_pages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, fields: Sequence[str] = ()
+) -> DataFrame:
+    """The records of all complete scans. Incomplete ones are listed in table `failed_scans`.
+
+    With `fields`, a last column holds those fields of each record as JSON.
+    """
     pages = read_table(spark, data_dir, "api_pages")
     scans = OffsetScans(pages.where(F.col("feed").isin("poll", "snapshot")))
     scans.report_failures(Warehouse(spark, output).table("failed_scans"))
     record = F.col("record")
     sys_id = F.when(F.col("feed") == "poll", member(record, ["sys_id", "value"], "string"))
     return project(
-        scans.records(),
+        scans.records(fields=fields and ["sys_id", *fields]),
         "page_id",
         "position",
         "scan_id",
@@ -79,6 +85,7 @@ def scan_offset_pages(spark: SparkSession, data_dir: str, *, output: str | None
         "run_at",
         "record_offset",
         sys_id=sys_id.otherwise(member(record, ["sys_id"], "string")),
+        **({"record": F.to_json(record)} if fields else {}),
     )
 
 

@@ -1,6 +1,7 @@
 -- uses: page_records
 SELECT page_id, position,
-       if(json_type(record -> 'caller') = 'OBJECT', NULL, nullif(record ->> 'caller', '')) AS caller,
+       if(json_type(record -> 'caller') = 'OBJECT', NULL, nullif(record ->> 'caller', ''))
+           AS caller,
        nullif(record ->> '$.caller.link', '') AS caller_link,
        nullif(record ->> '$.caller.value', '') AS caller_value,
        nullif(record ->> '$.location.geo.grid', '') AS location_geo_grid,

@@ -3,7 +3,8 @@ SELECT (3 - grouping(company) - grouping(company_code) - grouping(division_code)
        company, company_code, division_code, count(*) AS jobs,
        count(*) FILTER (status = 'Open') AS open_jobs,
        count(*) FILTER (status = 'Completed') AS completed_jobs,
-       count(DISTINCT bill_to_customer_no) FILTER (trim(bill_to_customer_no, ' ') <> '') AS customers
+       count(DISTINCT bill_to_customer_no) FILTER (trim(bill_to_customer_no, ' ') <> '')
+           AS customers
 FROM (
     SELECT *,
            if(global_dimension_1_code IN

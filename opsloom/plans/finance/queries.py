@@ -59,7 +59,7 @@ def job_card_dimension(
 
 
 def version_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's newest change and load, and whether it vanishes or repeats in the dimension."""
+    """Each account's newest change and load, and if the dimension loses or repeats it."""
     staged = read_table(spark, data_dir, "account_versions")
     return staging.version_maxima(staging.timed_versions(staged, "account_no"), "account_no")
 

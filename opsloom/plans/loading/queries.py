@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from opsloom.functions.text import SHORT_TEXT, blank_to_null
 from opsloom.functions.times import epoch_millis, time_literal
-from opsloom.operators.projection import project
+from opsloom.operators.projection import project, union_by_name
 from opsloom.plans import CUT_OFF, RUN_AT
 from opsloom.plans.loading.inputs import read_timer_loads
 from opsloom.servicedesk.records import DELIVERED, KEY, UPDATED, display, value
@@ -25,7 +25,7 @@ from opsloom.sinks import loading, quarantine
 from opsloom.sinks.definition import STAMP, define_table
 from opsloom.sinks.table import Load, Table, Warehouse
 from opsloom.sources.landing import SCHEMAS, read_table
-from opsloom.sources.sql import query_tables
+from opsloom.sources.sql import query_database, query_tables
 
 PROGRESS = ("stage", "has_breached", "end_time")
 TYPED_COLUMNS = """
@@ -50,7 +50,7 @@ MONITORING_INVENTORY = """
 def create_keyed_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Load all requests into table `request_log`, whose types follow from the input and its roles."""
+    """Load all requests into table `request_log`, whose types follow from its columns' roles."""
     requests = read_table(spark, data_dir, "api_pages").drop("body")
     definition = define_table(
         requests.schema,
@@ -132,7 +132,8 @@ def upsert_composite_key(
 ) -> DataFrame:
     """Keep the last delivery per task and SLA definition, and tell what the later load did."""
     keys = ["task", "sla"]
-    history, recent = read_timer_loads(spark, data_dir, cut_off, *keys, "delivery_id", KEY, *PROGRESS)
+    fields = (*keys, "delivery_id", KEY, *PROGRESS)
+    history, recent = read_timer_loads(spark, data_dir, cut_off, *fields)
     table = Warehouse(spark, output).table("sla_by_task")
     table.create(define_table(history.schema, keys, native_types=True, limits={}))
     loading.upsert(table, history, DELIVERED.order, cut_off)
@@ -151,11 +152,9 @@ def quarantine_rejects(
 ) -> DataFrame:
     """Load SLA deliveries into a typed table, and tell for each why it was refused, if it was."""
     table = _load_typed(spark, data_dir, Warehouse(spark, output), "task_sla", run_at)
-    both = table.read().select("delivery_id", KEY).unionByName(
-        quarantine.rejects_of(table).read().select("delivery_id", KEY, quarantine.REASON),
-        allowMissingColumns=True,
-    )
-    return both.withColumn(KEY, blank_to_null(F.col(KEY)))
+    accepted = table.read().select("delivery_id", KEY)
+    rejected = quarantine.rejects_of(table).read().select("delivery_id", KEY, quarantine.REASON)
+    return union_by_name(accepted, rejected).withColumn(KEY, blank_to_null(F.col(KEY)))
 
 
 def load_error_summary(
@@ -196,9 +195,19 @@ def _load_typed(
 
 
 def warehouse_query(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, sql: str = MONITORING_INVENTORY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    jdbc_url: str | None = None,
+    sql: str = MONITORING_INVENTORY,
 ) -> DataFrame:
-    """Run any SQL query on the landed tables and on those that jobs have written to `output`."""
+    """Run any SQL query on the landed tables and on those that jobs have written to `output`.
+
+    With `jdbc_url`, the query runs inside that database instead.
+    """
+    if jdbc_url:
+        return query_database(spark, sql, jdbc_url)
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if name in words}
     if output:

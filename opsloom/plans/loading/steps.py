@@ -28,6 +28,11 @@ ALERTS_PER_DEVICE = """
 """
 
 
+def audit_stamp(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
+    """Every alert delivery with the one stamp that a load at `run_at` gives all its rows."""
+    return loading.audit_stamp(read_table(spark, data_dir, "alerts"), run_at)
+
+
 def create_table_from_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:

@@ -72,14 +72,18 @@ def network_report_backfill(
     )
 
 
-def metric_fact_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def metric_fact_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store every sample as a typed row of table `metric_facts`, by day."""
     facts = samples.metric_facts(*read_samples(spark, data_dir))
     table = Warehouse(spark, output).table("metric_facts")
     return samples.store_metric_facts(facts, table).drop("day")
 
 
-def scan_cursor_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def scan_cursor_pages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Which sample histories were read to the end. Their pages go to table `visited_pages`."""
     walks = CursorWalks(read_table(spark, data_dir, "sample_pages"))
     return walks.outcomes(Warehouse(spark, output).save("visited_pages", walks.visited()))

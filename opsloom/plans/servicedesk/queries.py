@@ -76,9 +76,8 @@ def write_clustered_tasks(
         "closed_day": closed.startswith(f"{closed_day:%d-%m-%Y}"),
     }
     shown = ["delivery_id", F.col("sys_id_value").alias("sys_id"), updated, closed]
-    return union_by_name(
-        *[stored.where(by).select(F.lit(name).alias("lookup"), *shown) for name, by in lookups.items()]
-    )
+    found = [stored.where(by).withColumn("lookup", F.lit(name)) for name, by in lookups.items()]
+    return union_by_name(*found).select("lookup", *shown)
 
 
 def missed_task_changes(spark: SparkSession, data_dir: str, *, entity: Entity = TASKS) -> DataFrame:

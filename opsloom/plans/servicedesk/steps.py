@@ -27,8 +27,8 @@ def filter_open_or_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _polled(records: DataFrame, entity: Entity) -> DataFrame:
-    passed = sync.filter_polled(records, entity)
-    return project(passed, "delivery_id", "polled_at", sys_id=value(KEY), updated_at=time_of(UPDATED))
+    version = {KEY: value(KEY), "updated_at": time_of(UPDATED)}
+    return project(sync.filter_polled(records, entity), "delivery_id", "polled_at", **version)
 
 
 def expand_value_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,9 @@ def parse_display_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(read_table(spark, data_dir, "sla_records"), "delivery_id", **dates)
 
 
-def project_load_columns(spark: SparkSession, data_dir: str, *, entity: Entity = TASKS) -> DataFrame:
+def project_load_columns(
+    spark: SparkSession, data_dir: str, *, entity: Entity = TASKS
+) -> DataFrame:
     """Each task delivery as the row that it would be stored as."""
     records = read_table(spark, data_dir, "task_records")
     return project(records, "delivery_id", **cleaning.load_columns(records, entity))

@@ -6,7 +6,8 @@ FROM (
     SELECT group_name,
            (opened_at_utc AT TIME ZONE 'UTC' AT TIME ZONE 'Australia/Sydney')::DATE AS opened_on,
            (closed_at_utc AT TIME ZONE 'UTC' AT TIME ZONE 'Australia/Sydney')::DATE AS closed_on,
-           unnest(generate_series(DATE '2024-03-01', DATE '2024-05-10', INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(DATE '2024-03-01', DATE '2024-05-10', INTERVAL 1 DAY))::DATE
+               AS day
     FROM current_tasks
     WHERE opened_at_utc IS NOT NULL AND (closed_at_utc IS NULL OR closed_at_utc >= opened_at_utc)
 )

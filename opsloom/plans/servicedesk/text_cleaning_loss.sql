@@ -6,8 +6,8 @@ WITH fields AS (
     ) ON COLUMNS(*) INTO NAME field_name VALUE raw
 ), cleaned AS (
     SELECT *,
-           left(raw, if(regexp_matches(field_name, '^description|comments|notes|history'), 3000, 190))
-               AS cut,
+           regexp_matches(field_name, '^description|comments|notes|history') AS is_long,
+           left(raw, if(is_long, 3000, 190)) AS cut,
            regexp_replace(cut, '[^\x20-\x7F]', '', 'g') AS kept
     FROM fields
 )

@@ -18,7 +18,9 @@ from opsloom.sources.landing import stream_table
 from opsloom.streaming import finance, network, servicedesk
 
 
-def stream_sync_tasks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_sync_tasks(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Keep table `live_task` current from task deliveries; the newer version always wins."""
     table = Warehouse(spark, output).table("live_task")
     deliveries = stream_table(spark, data_dir, "task_records")
@@ -34,7 +36,9 @@ def stream_sync(spark: SparkSession, data_dir: str, *, output: str | None = None
     return synced_rows(table)
 
 
-def stream_sync_users(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_sync_users(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Keep table `live_sys_user` current from raw pages, surviving bad ones."""
     table = Warehouse(spark, output).table("live_sys_user")
     pages = pages_of(stream_table(spark, data_dir, "api_pages"), "poll", USERS.name)
@@ -57,7 +61,8 @@ def stream_breach_notices(
 ) -> DataFrame:
     """Pair SLA breaches with their tasks' assignees in table `breach_notice`, once per person."""
     table = Warehouse(spark, output).table("breach_notice")
-    timers, tasks = (stream_table(spark, data_dir, name) for name in ("sla_records", "task_records"))
+    timers = stream_table(spark, data_dir, "sla_records")
+    tasks = stream_table(spark, data_dir, "task_records")
     servicedesk.notify_breaches(timers, tasks, table).awaitTermination()
     return table.read()
 

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsloom.functions.numbers import distinct_sketch
 from opsloom.operators.projection import project
 from opsloom.servicedesk.records import KEY, UPDATED, group_name, time_of, value
 
-# Sketches of 2 ** 14 registers have a standard error of 0.8 percent.
-SKETCH_BITS = 14
-
 
 def active_tasks(records: DataFrame) -> DataFrame:
     """Per group and UTC day, its deliveries and its distinct tasks that day and in the last seven.
@@ -24,7 +22,7 @@ def active_tasks(records: DataFrame) -> DataFrame:
         .groupBy(group_name().alias("assignment_group"), day.alias("day"))
         .agg(
             F.count("*").alias("deliveries"),
-            F.hll_sketch_agg(value(KEY), SKETCH_BITS).alias("sketch"),
+            distinct_sketch(value(KEY)).alias("sketch"),
         )
     )
     return project(

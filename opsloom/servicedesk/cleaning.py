@@ -37,7 +37,7 @@ def display_dates(fields: Sequence[str]) -> dict[str, Column]:
 
 
 def load_columns(records: DataFrame, entity: Entity) -> dict[str, Column]:
-    """The columns of an entity's table: cleaned halves, local times, dates, and the raw key last."""
+    """The columns of an entity's table: cleaned halves, local times, dates and the raw key."""
     if entity.fields:
         records = select_fields(records, [*entity.fields, *entity.time_fields])
     fields = [field for field in pair_fields(records) if field.lower() != entity.key.lower()]

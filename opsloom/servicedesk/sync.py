@@ -131,7 +131,11 @@ def _winning_rows(
     records: DataFrame, entity: Entity, arrival: Arrival, rank: Sequence[Column]
 ) -> DataFrame:
     """The record of greatest rank per usable key, as stored. Only those are worth cleaning."""
-    bookkeeping = {"_key": value(entity.key), STAMP: F.col(arrival.polled_at), RANK: F.struct(*rank)}
+    bookkeeping = {
+        "_key": value(entity.key),
+        STAMP: F.col(arrival.polled_at),
+        RANK: F.struct(*rank),
+    }
     usable = records.where(_key_problem(entity).isNull()).withColumns(bookkeeping)
     if entity.fields:
         usable = select_fields(usable, [*entity.required_fields, *bookkeeping])

@@ -20,9 +20,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # An object that names a field twice is still well-formed JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterations repeat their plans, and wide rows make methods too long to compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's own case mapping spares every executor seconds of loading Unicode tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

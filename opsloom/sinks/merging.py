@@ -7,21 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from opsloom.functions.columns import quoted
-from opsloom.operators.joins import without_keys_in
+from opsloom.operators.joins import not_yet_in, without_keys_in
 from opsloom.operators.projection import conform
 from opsloom.operators.versions import last_per_key
+from opsloom.session import stage
 from opsloom.sinks.table import Load, Table
 
 
 def append_unseen(table: Table, rows: DataFrame) -> None:
     """Append those of `rows`, one per key, whose key is not stored yet; two nulls are equal."""
-    table.append(without_keys_in(rows, table.read(), table.definition.keys))
+    table.append(not_yet_in(rows, table.read(), table.definition.keys))
 
 
 def replace_matching(
     table: Table, outdated: DataFrame, rows: DataFrame, load: Load | None = None
 ) -> None:
     """In one step, delete the stored rows that match `outdated` in its columns and add `rows`."""
+    outdated = _sized_for(table, outdated)
 
     def swap(stored: DataFrame) -> DataFrame:
         kept = without_keys_in(stored, outdated, outdated.columns)
@@ -40,4 +42,9 @@ def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     def compete(stored: DataFrame) -> DataFrame:
         return last_per_key(stored.unionByName(conform(rows, stored.schema)), keys, order)
 
-    table.rewrite(rows.select(*map(quoted, keys)).distinct(), compete)
+    table.rewrite(_sized_for(table, rows.select(*map(quoted, keys)).distinct()), compete)
+
+
+def _sized_for(table: Table, keys: DataFrame) -> DataFrame:
+    """Stage the keys that meet a large table; if they prove few, its rows are not shuffled."""
+    return stage(keys) if table.has_large_files() else keys

@@ -16,6 +16,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.functions.columns import quoted
@@ -91,6 +92,10 @@ class Table:
         """Whether anything has been loaded."""
         return self.exists() and bool(self._head().files)
 
+    def has_large_files(self) -> bool:
+        """Whether `rewrite` has any files to search."""
+        return any(size >= SMALL_FILE_BYTES for size in self._head().files.values())
+
     def includes(self, load: Load) -> bool:
         """Whether `load` has been committed."""
         return self.exists() and self._head().includes(load)
@@ -158,9 +163,9 @@ class Table:
 
     def _read(self, head: _Commit, files: Collection[str], *extra: str) -> DataFrame:
         schema = head.definition.schema
-        reader = self.spark.read.schema(schema)
         if not files:
-            return reader.parquet().limit(0)
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+        reader = self.spark.read.schema(schema)
         if head.definition.partition:
             reader = reader.option("basePath", self._folder.path("data"))
         rows = reader.parquet(*map(self._folder.literal_path, files))

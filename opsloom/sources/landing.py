@@ -68,11 +68,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**40
 ) -> DataFrame:
-    """A landed table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A landed table as a stream that picks up each of its files once.
+
+    A backlog is worked off in batches of about `batch_bytes`, so that a stop loses one at most.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; a pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.finance.staging import VERSION_TIMES, timed_versions
+from opsloom.operators.joins import with_keys_in, without_keys_in
 from opsloom.operators.versions import maxima_per_key, rows_at_maxima
 from opsloom.session import cached
 from opsloom.sinks.definition import TableDefinition
@@ -34,14 +35,17 @@ def keep_current_versions(
     maxima.create(TableDefinition(versions.drop(*attributes).schema, keys))
 
     def merge(batch: DataFrame, _: Load) -> None:
-        with cached(batch) as new:
+        with cached(batch.distinct()) as new:
             touched, times = new.select(*keys).distinct(), new.drop(*attributes)
             maxima.rewrite(
                 touched, lambda stored: maxima_per_key(stored.union(times), keys, VERSION_TIMES)
             )
-            table.rewrite(
-                touched,
-                lambda stored: rows_at_maxima(stored.union(new), keys, VERSION_TIMES, maxima.read()),
-            )
+            newest = with_keys_in(maxima.read(), touched, keys)
+
+            def revise(stored: DataFrame) -> DataFrame:
+                current = rows_at_maxima(stored.union(new), keys, VERSION_TIMES, newest)
+                return without_keys_in(stored, touched, keys).union(current)
+
+            table.rewrite(touched, revise)
 
     return start(versions, table, merge, interval)

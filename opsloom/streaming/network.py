@@ -16,7 +16,7 @@ from opsloom.network.kpis import availability, pool_availability
 from opsloom.network.outages import find_outages
 from opsloom.network.samples import SAMPLE_ORDER, status_samples
 from opsloom.operators.intervals import merge_close_spans
-from opsloom.operators.joins import MeasuredSide, lookup, without_keys_in
+from opsloom.operators.joins import MeasuredSide, lookup, not_yet_in
 from opsloom.operators.projection import project
 from opsloom.session import cached
 from opsloom.sinks.definition import TableDefinition
@@ -44,14 +44,15 @@ def keep_daily_availability(
 ) -> StreamingQuery:
     """Keep each device's daily availability. A late page adds to the days that it belongs to."""
     table.create(TableDefinition(StructType.fromDDL(_DAYS), _DAY_KEY))
+    probes = MeasuredSide(resolve_instances(sources, HOST_STATUS), "instance_id")
 
     def add(batch: DataFrame, load: Load) -> None:
-        days = availability(batch, sources, period="day")
-        table.rewrite(
-            days.select(*_DAY_KEY),
-            lambda stored: pool_availability(stored.unionByName(days), _DAY_KEY),
-            load,
-        )
+        with cached(availability(probes.thin_out(batch), probes.rows, period="day")) as days:
+            table.rewrite(
+                days.select(*_DAY_KEY),
+                lambda stored: pool_availability(stored.unionByName(days), _DAY_KEY),
+                load,
+            )
 
     return start(pages.select(*_STATUS_INPUT), table, add, interval)
 
@@ -65,14 +66,14 @@ def keep_outages(
     outages that had not ended before its earliest new sample are worked out again.
     """
     table.create(TableDefinition(StructType.fromDDL(_OUTAGES), _OUTAGE_KEY))
-    probes = MeasuredSide(resolve_instances(sources, HOST_STATUS).drop("source_name"), "instance_id")
+    probes = MeasuredSide(resolve_instances(sources, HOST_STATUS), "instance_id")
     samples, place = table.companion("samples"), F.struct(*SAMPLE_ORDER)
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("device_id").agg(F.min("since").alias("since"))
 
     def revise(batch: DataFrame, load: Load) -> None:
-        with cached(status_samples(batch, probes)) as new:
+        with cached(status_samples(batch, probes).drop("source_name")) as new:
             samples.create(TableDefinition(new.schema)).append(new, load)
             first_new = earliest(project(new, "device_id", since=place))
             outdated = lookup(table.read(), first_new, ["device_id"], "inner").where(
@@ -106,7 +107,10 @@ def keep_alert_bursts(
     counted = table.companion("alerts").create(TableDefinition(alerts.select("alert_id").schema))
 
     def merge(batch: DataFrame, load: Load) -> None:
-        with cached(without_keys_in(batch.distinct(), counted.read(), ["alert_id"])) as new:
+        with (
+            cached(batch.distinct()) as delivered,
+            cached(not_yet_in(delivered, counted.read(), ["alert_id"])) as new,
+        ):
             singles = project(
                 new,
                 "device_id",
@@ -128,7 +132,7 @@ def keep_alert_bursts(
             bursts = merge_close_spans(
                 near.union(singles), ["device_id"], "first_at", "last_at", gap, totals
             )
-            # The identifiers go last: until they are stored, a repeated batch finds the same alerts.
+            # The identifiers go last, so that a repeated batch finds the same alerts to be new.
             replace_matching(table, near.select(*_BURST_KEY), bursts, load)
             counted.append(new, load)
 

@@ -69,7 +69,7 @@ def sync_landed_pages(
 def log_sla_changes(
     sla_records: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct change of a timer's stage or breach flag once, however often it comes."""
+    """Append each change of a timer's stage or breach flag once, however often it comes."""
     changes = project(
         sla_records.where(value(KEY) != ""),
         sys_id=value(KEY),
@@ -78,7 +78,12 @@ def log_sla_changes(
         has_breached=blank_to_null(value("has_breached")),
     ).where(F.col("updated_at").isNotNull())
     table.create(TableDefinition(changes.schema, changes.columns))
-    return start(changes, table, lambda batch, _: append_unseen(table, batch.distinct()), interval)
+
+    def append(batch: DataFrame, _: Load) -> None:
+        with cached(batch.distinct()) as distinct:
+            append_unseen(table, distinct)
+
+    return start(changes, table, append, interval)
 
 
 def notify_breaches(
@@ -106,8 +111,9 @@ def notify_breaches(
         ).agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
         with cached(cells) as new:
             seen.create(TableDefinition(new.schema)).append(new, load)
-            notices = _notices(new, seen.read(), within)
-            append_unseen(table.create(TableDefinition(notices.schema, notices.columns)), notices)
+            with cached(_notices(new, seen.read(), within)) as notices:
+                table.create(TableDefinition(notices.schema, notices.columns))
+                append_unseen(table, notices)
 
     return start(sightings, table, notify, interval)
 

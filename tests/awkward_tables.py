@@ -44,6 +44,7 @@ BAD_TIMES = [
     "31-04-2024 10:00:00",
     "01-04-2024 10:00:00\n",
 ]
+TIME_ENDINGS = [".9999995+11:00", ".9999994+10:00", ".0000004-03:00", "", "Z", ".5Z", "+10:00"]
 SOURCES = ["HostStatus", "hoststatus", "Ping", "PING", "snmp64_If-", "snmpIf-", "PingRemote", None]
 METRICS = ["average", "Average", "PingLossPercent", "InOctets", "OutOctets", None]
 METRICS += ["InUtilizationPercent", "OutUtilizationPercent", "average"]
@@ -93,8 +94,12 @@ class _Maker(random.Random):
 
     def instances(self):
         return [
-            {"instance_id": n, "device_id": self.randrange(7), "datasource_id": self.randrange(2, 26)}
-            for n in range(1, 40)
+            {
+                "instance_id": number,
+                "device_id": self.randrange(7),
+                "datasource_id": self.randrange(2, 26),
+            }
+            for number in range(1, 40)
         ]
 
     def sample_pages(self):
@@ -259,16 +264,16 @@ class _Maker(random.Random):
     def versions(self, key, companies, **choices):
         def change_time():
             second = self.choice(ANCHORS[1:]) - timedelta(seconds=self.choice([0, 1]))
-            ending = [".9999995+11:00", ".9999994+10:00", ".0000004-03:00", "", "Z", ".5Z", "+10:00"]
-            return self.mostly(second.isoformat() + self.choice(ending), BAD_TIMES)
+            return self.mostly(second.isoformat() + self.choice(TIME_ENDINGS), BAD_TIMES)
 
         def load_time():
             moment = self.choice(ANCHORS[3:6])
             return self.mostly(self.choice([f"{moment}.000", f"{moment.isoformat()}Z"]), BAD_TIMES)
 
+        odd_keys = [None, "", "n1 ", "N1", "n0", "n0"]
         rows = [
             {
-                key: self.mostly(f"n{self.randrange(30)}", [None, "", "n1 ", "N1", "n0", "n0"], 0.3),
+                key: self.mostly(f"n{self.randrange(30)}", odd_keys, 0.3),
                 "company": f"company{self.randint(1, companies)}",
                 "system_modified_at": change_time(),
                 "adf_run_time": load_time(),

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,10 +32,7 @@ def local_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler or large buffers.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("opsloom-tests", "local[*]", settings)
@@ -97,24 +95,27 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    table = (rows.select(*columns) if columns else rows).toArrow()
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    return in_order(_tuples(rows.select(*columns) if columns else rows))
 
 
-def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows sorted with nulls first. Doubles count last, since their final digits may differ."""
-
-    def key(row: tuple) -> tuple:
-        exact = [(v is not None, _sortable(v)) for v in row]
-        return exact, [v for v in row if isinstance(v, float)]
-
-    return sorted(rows, key=key)
+def _tuples(rows: DataFrame) -> Iterable[tuple]:
+    return zip(*[column.to_pylist() for column in rows.toArrow().columns])
 
 
-def _sortable(value: object) -> object:
-    if isinstance(value, float):
-        return 0
-    return repr(value) if isinstance(value, list | dict) else value
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted with nulls first. Doubles count last, since their final digits may differ."""
+    rows = list(rows)
+    if not rows:
+        return rows
+    columns = [pa.array(values) for values in zip(*rows, strict=True)]
+    columns.sort(key=lambda column: pa.types.is_floating(column.type))
+    keys = {
+        str(place): [*map(repr, column.to_pylist())] if pa.types.is_nested(column.type) else column
+        for place, column in enumerate(columns)
+    }
+    ascending = [(name, "ascending") for name in keys]
+    order = pc.sort_indices(pa.table(keys), ascending, null_placement="at_start")
+    return [rows[place] for place in order.to_pylist()]
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -133,4 +134,4 @@ def _same(got: object, wanted: object) -> bool:
 def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert rows.columns == columns, f"{rows.columns} != {columns}"
-    assert_same_rows(rows_of(rows), expected)
+    assert_same_rows(_tuples(rows), expected)

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from opsloom import cli
+from opsloom.extracts.plain_loads import Mapped
 from tests.support import rows_of
 
 
@@ -26,3 +27,27 @@ def test_a_job_fills_the_warehouse_that_sql_then_reads(spark, sample_tables, tmp
     sql, result = "SELECT DISTINCT dw_insert_timestamp FROM account", str(tmp_path / "result")
     cli.main(["warehouse_query", *shared, "--sql", sql, "--save", result])
     assert rows_of(spark.read.parquet(result)) == [(datetime(2024, 6, 1),)]
+
+
+def test_an_entity_is_adjusted_field_by_field(spark, sample_tables, tmp_path):
+    options = "--dry-run --look-back 0.5 --fields number --time-fields opened_at --zone UTC --save"
+    cli.main(["sync_tasks", sample_tables, *options.split(), str(tmp_path / "result")])
+    synced = spark.read.parquet(str(tmp_path / "result"))
+    assert synced.columns == [
+        "number_value",
+        "number_display_value",
+        "opened_at_value",
+        "opened_at_display_value",
+        "opened_at_aest",
+        "sys_id",
+        "data_timestamp",
+    ]
+    assert synced.where("string(opened_at_aest) <> opened_at_value").isEmpty()
+
+
+def test_mappings_are_checked_before_anything_runs():
+    parser = cli.build_parser()
+    options = parser.parse_args("load_task_records in --mapping a:b c:d:json".split())
+    assert options.mapping == [Mapped("a", "b"), Mapped("c", "d", "json")]
+    with pytest.raises(SystemExit):
+        parser.parse_args("load_task_records in --mapping a:b:float".split())

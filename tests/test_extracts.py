@@ -191,9 +191,12 @@ def test_a_database_target_gets_only_the_responses_that_it_lacks(spark, tmp_path
         assert (url, table) == ("jdbc:example", "network_report_export")
         writer.parquet(stand_in, mode)
 
+    def read(reader, url, table, properties):
+        return reader.parquet(stand_in)
+
     with (
         mock.patch.object(DataFrameWriter, "jdbc", write),
-        mock.patch.object(DataFrameReader, "jdbc", lambda reader, *_, **__: reader.parquet(stand_in)),
+        mock.patch.object(DataFrameReader, "jdbc", read),
     ):
         for number in (1, 2):
             land(tmp_path, "api_pages", [response(number, [{"id": number, "name": "", "data": 1}])])

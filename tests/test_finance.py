@@ -58,7 +58,11 @@ def test_precedence_follows_the_ranking(spark, tables):
         ("3000", "Not Available"),
     ]
     swapped = queries.account_dimension_precedence(spark, tables, ranking=COMPANIES[1::-1])
-    assert rows_of(swapped, *SHOWN) == [("1000", "Cash B"), ("2000", "Sales"), ("4000", "Not Available")]
+    assert rows_of(swapped, *SHOWN) == [
+        ("1000", "Cash B"),
+        ("2000", "Sales"),
+        ("4000", "Not Available"),
+    ]
 
 
 def test_each_run_is_appended_whole_and_once(spark, tables, warehouse, stop_before):

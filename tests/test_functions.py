@@ -95,9 +95,11 @@ def test_durations_spell_all_four_units(spark):
 def test_business_hours_skip_nights_and_the_weekend_on_which_clocks_change(spark):
     friday_16_00 = times.time_literal(datetime(2024, 4, 5, 5))
     expected = {"2024-04-05 05:00:01": 1, "2024-04-06 20:00:00": 3600, "2024-04-08 00:00:00": 7200}
-    assert_maps(
-        spark, lambda end: times.business_seconds(friday_16_00, times.parse_stored_time(end)), expected
-    )
+
+    def since_friday(end):
+        return times.business_seconds(friday_16_00, times.parse_stored_time(end))
+
+    assert_maps(spark, since_friday, expected)
 
 
 def test_a_run_reports_on_the_previous_utc_month():

@@ -34,8 +34,8 @@ def test_peak_overlap_finds_the_first_busiest_instant(spark):
         own = [span[1:] for span in spans if span[0] == key]
         level = {at: sum(start <= at < end for start, end in own) for at, _ in sorted(own)}
         expected.append((key, len(own), max(level.values()), max(level, key=level.get)))
-    peaks = intervals.peak_overlap(frame(spark, "key int, a long, b long", spans), ["key"], "a", "b")
-    assert rows_of(peaks) == expected
+    rows = frame(spark, "key int, start long, end long", spans)
+    assert rows_of(intervals.peak_overlap(rows, ["key"], "start", "end")) == expected
 
 
 def test_points_count_for_every_interval_that_includes_them(spark):
@@ -102,7 +102,8 @@ def test_exact_quantiles_equal_sorting_each_group(spark):
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     chance = random.Random(8)
     rows = [(chance.choice([None, 0, chance.randrange(99)]), number) for number in range(500)]
+    order = [F.col("a"), F.col("b")]
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ranks.number_rows(frame(spark, "a int, b int", rows), [F.col("a"), F.col("b")], "n")
+        numbered = ranks.number_rows(frame(spark, "a int, b int", rows), order, "n")
     assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered) == [(*row, place) for place, row in enumerate(in_order(rows))]

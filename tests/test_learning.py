@@ -38,8 +38,9 @@ def test_breach_model_beats_the_base_rate_on_later_timers(spark, warehouse):
     assert (report.model_error, report.constant_error) == pytest.approx(errors)
 
 
-def test_breach_predictions_do_not_see_the_outcomes_that_they_predict(spark, sample_tables, warehouse):
-    examples = models.breach_examples(*read_tables(spark, sample_tables, "sla_records", "task_records"))
+def test_breach_predictions_never_see_their_own_outcomes(spark, sample_tables, warehouse):
+    records = read_tables(spark, sample_tables, "sla_records", "task_records")
+    examples = models.breach_examples(*records)
     is_past = F.col("started_at") < time_literal(CUT_OFF)
     flipped = examples.withColumn("breached", F.col("breached") == is_past)
     one, other = (
@@ -66,6 +67,19 @@ def test_routing_model_beats_the_commonest_group_on_later_tasks(spark, warehouse
     assert len(set(rows_of(saved.transform(texts), "prediction"))) == 1
 
 
+def test_models_cope_with_a_history_that_knows_only_one_outcome(spark, warehouse):
+    earlier = CUT_OFF - timedelta(days=1)
+    tasks = [("a", earlier, "", "Desk"), ("b", CUT_OFF, "unseen words", "Field")]
+    columns = "sys_id string, opened_at timestamp_ntz, text string, actual_group string"
+    routed = models.predict_groups(frame(spark, columns, tasks), CUT_OFF, warehouse)
+    assert rows_of(routed) == [("b", "Field", "Desk")]
+
+    columns = "sys_id string, started_at timestamp_ntz, breached boolean"
+    timers = frame(spark, columns, [("a", earlier, False), ("b", CUT_OFF, None)])
+    timers = timers.withColumns(dict.fromkeys(models.BREACH_FEATURES, F.lit(None).cast("string")))
+    assert rows_of(models.predict_breaches(timers, CUT_OFF, warehouse)) == [("b", None, 0.0)]
+
+
 def test_clusters_are_tighter_than_bands_of_latency(spark, warehouse):
     tables = sample_dir("sf0.1")
     devices = rows_of(device_profile_clusters(spark, tables, output=warehouse.location))
@@ -99,17 +113,14 @@ def test_a_planted_fault_becomes_one_incident_among_chance_outages(spark):
     ]
     owners = [(n, [{"name": "cmdb.customer_code", "value": "AB"[n // 30]}]) for n in range(60)]
     raised = [(1, 3, fault), (1, 3, fault), (2, 4, fault - timedelta(days=2))]
+    opened = [(5, fault + timedelta(hours=1))] * 2
+    status = "device_id int, slice_ms long, time_ms long, page_id int, position int, down boolean"
+    devices = "device_id int, inherited_properties array<struct<name:string,value:string>>"
     members = incidents.incident_members(
-        frame(
-            spark,
-            "device_id int, slice_ms long, time_ms long, page_id int, position int, down boolean",
-            samples,
-        ),
-        frame(
-            spark, "device_id int, inherited_properties array<struct<name:string,value:string>>", owners
-        ),
+        frame(spark, status, samples),
+        frame(spark, devices, owners),
         frame(spark, "alert_id int, device_id int, ts timestamp_ntz", raised),
-        frame(spark, "device_id int, opened_at timestamp_ntz", [(5, fault + timedelta(hours=1))] * 2),
+        frame(spark, "device_id int, opened_at timestamp_ntz", opened),
     )
     shared = incidents.summarize_incidents(members).where("devices > 1")
     columns = ("customer_code", "started_at", "first_cause_device_id", "devices", "alerts", "tasks")

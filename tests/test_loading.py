@@ -46,7 +46,11 @@ def test_insert_keeps_the_first_row_of_a_new_key_even_after_a_stop(table, batch,
         loading.insert_new_keys(table, batch, ["seq"], NOW)
     for _ in range(2):
         loading.insert_new_keys(table, batch, ["seq"], NOW)
-    assert rows_of(table.read(), *SHOWN) == [("a", 1.0, EARLIER), ("b", 2.0, EARLIER), ("c", 3.0, NOW)]
+    assert rows_of(table.read(), *SHOWN) == [
+        ("a", 1.0, EARLIER),
+        ("b", 2.0, EARLIER),
+        ("c", 3.0, NOW),
+    ]
     assert rows_of(rejects_of(table).read(), "seq", "reject_reason") == [
         (3, "duplicate_key"),
         (10, "duplicate_key"),
@@ -72,7 +76,8 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(table, batch):
 
 
 def test_a_bad_row_gets_one_reason_and_blocks_no_later_row(spark, table):
-    rows = [(3, "k" * 191, "n/a"), (4, "", "1"), (5, "d", "Infinity"), (6, "d", "0"), (7, "k" * 190, "")]
+    rows = [(3, "k" * 191, "n/a"), (4, "", "1"), (5, "d", "Infinity")]
+    rows += [(6, "d", "0"), (7, "k" * 190, "")]
     loading.insert_new_keys(table, frame(spark, BATCH, rows), ["seq"], NOW)
     assert rows_of(table.read(), "seq") == [(1,), (2,), (6,), (7,)]
     assert rows_of(rejects_of(table).read(), "seq", "amount", "reject_reason") == [

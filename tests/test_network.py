@@ -41,10 +41,11 @@ def tables(spark, tmp_path):
     land(tmp_path, "instances", links)
     land(tmp_path, "alerts", [{"alert_id": 1, "device_id": 1, "ts": START}] * 2)
     idle = ["10", "360", "900", "359", "No Data", None, "20", "400"]
+    traffic = [["1048576", "2097152", "10", "20"], ["1048576", "", "20", "Infinity"]]
     pages = [
         page(0, [], [["1", seconds] for seconds in idle]),
         page(1, ["average", "PingLossPercent"], [["10", "0"], ["30", "50"], ["No Data", "100"]]),
-        page(2, PORT_METRICS, [["1048576", "2097152", "10", "20"], ["1048576", "", "20", "Infinity"]]),
+        page(2, PORT_METRICS, traffic),
         page(3, PORT_METRICS[::-1], [["40", "60", "1048576", "2097152"]]),
         page(5, PORT_METRICS, [["9", "9", "9", "9"]]),
     ]
@@ -81,7 +82,7 @@ def test_a_rerun_corrects_its_own_month_and_keeps_the_others(spark, tables, tmp_
     ]
 
 
-def test_a_restarted_backfill_does_only_the_unfinished_months(spark, tables, warehouse, stop_before):
+def test_a_restarted_backfill_skips_finished_months(spark, tables, warehouse, stop_before):
     data, table = read_monitoring(spark, tables), warehouse.table("figures")
     months = months_from(date(2024, 3, 1), date(2024, 4, 1))
     stop_before("0002.json")

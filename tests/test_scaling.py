@@ -50,10 +50,12 @@ def test_no_slice_holds_much_of_a_device_with_a_third_of_all_samples(spark):
         F.array(page * 40_000).alias("times"),
         F.lit([["1", "0"]]).alias("cells"),
     )
-    sources = spark.range(9000).selectExpr("id instance_id", "id device_id", "'hoststatus' source_name")
+    sources = spark.range(9000).selectExpr(
+        "id AS instance_id", "id AS device_id", "'hoststatus' AS source_name"
+    )
     slices = samples.classify_status(pages, sources).groupBy("device_id", samples.sample_slice())
-    largest, of_hot_device = slices.count().agg(F.max("count"), F.expr("count_if(device_id = 0)")).first()
-    assert largest < 1000 and of_hot_device < 100
+    sizes = [size for (size,) in rows_of(slices.count().where("device_id = 0"), "count")]
+    assert sum(sizes) == 50_000 and max(sizes) < 1000 and len(sizes) < 100
 
 
 @pytest.mark.parametrize(
@@ -93,7 +95,8 @@ def test_a_body_is_parsed_once_and_inside_the_jvm(spark, sample_tables, name):
 
 def test_a_month_of_facts_skips_the_other_days(spark, warehouse):
     QUERIES["metric_fact_table"](spark, sample_dir("sf0.001"), output=warehouse.location)
-    april = warehouse.table("metric_facts").read().where("day BETWEEN '2024-04-01' AND '2024-04-30'")
+    facts = warehouse.table("metric_facts").read()
+    april = facts.where("day BETWEEN '2024-04-01' AND '2024-04-30'")
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-04-01", plan_of(april))
 
 

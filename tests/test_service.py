@@ -17,7 +17,7 @@ from tests.support import frame, rows_of
 
 NOW = datetime(2024, 5, 1)
 SCANS = "feed string, entity string, run_at timestamp_ntz, scan_id bigint, page_limit int"
-IMPATIENT = {"connections": 2, "attempts": 3, "retry_wait": 0, "rate_limit_wait": 0, "page_pause": 0}
+IMPATIENT = {"attempts": 3, "retry_wait": 0, "rate_limit_wait": 0, "page_pause": 0}
 
 
 def test_failures_are_retried_with_the_wait_that_they_call_for(monkeypatch):
@@ -45,7 +45,8 @@ def test_any_page_size_lands_the_whole_collection_and_a_rerun_repairs_gaps(spark
         def fetch(request):
             if request.offset == failing_offset:
                 return 503, "busy"
-            matching = [{"n": n, "x": n} for n in range(40) if request.query != "even" or n % 2 == 0]
+            step = 2 if request.query == "even" else 1
+            matching = [{"n": n, "x": n} for n in range(0, 40, step)]
             page = matching[request.offset : request.offset + request.limit]
             return 200, json.dumps({"result": [{f: r[f] for f in request.fields} for r in page]})
 

@@ -24,7 +24,8 @@ def delivery(number: int, key: str | None, updated: str = "2024-04-06 16:30:00",
 
 def user_page(number: int, body: object, status: int = 200) -> dict:
     scan = {"feed": "poll", "entity": "sys_user", "run_at": POLL, "scan_id": number}
-    return scan | {"page_id": number, "page_offset": 0, "http_status": status, "body": json.dumps(body)}
+    answer = {"http_status": status, "body": json.dumps(body)}
+    return scan | answer | {"page_id": number, "page_offset": 0}
 
 
 def test_the_look_back_includes_its_bound_and_running_timers(spark, tmp_path):
@@ -76,7 +77,8 @@ def test_user_fields_are_discovered_as_they_appear(spark, tmp_path, warehouse):
     recent = {"sys_updated_on": str(POLL)}
     land(tmp_path, "api_pages", [user_page(1, {"result": [pairs(sys_id="a", **recent)]})])
     assert "u.desk_value" not in sync().columns
-    later = [pairs(sys_id=key, **recent, **{name: key}) for key, name in zip("bc", ["u.desk", "u.DESK"])]
+    spellings = {"b": "u.desk", "c": "u.DESK"}
+    later = [pairs(sys_id=key, **recent, **{name: key}) for key, name in spellings.items()]
     land(tmp_path, "api_pages", [user_page(2, {"result": later}), user_page(3, {"error": "busy"})])
     assert rows_of(sync(), "sys_id", "`u.desk_value`") == [("a", None), ("b", "b"), ("c", "c")]
     bad_pages = warehouse.table("sys_user_bad_pages").read()

@@ -17,9 +17,10 @@ WIDTHS = [1, 3, 17, 1000]
 def random_series() -> dict[int | None, list[tuple]]:
     chance = random.Random(1)
     states = [["a"], ["a", "b"], ["a", "a", "a", "a", None], [None, "a", "b"]]
+    amounts = [None, 1, 5, -2]
     return {
         key: sorted(
-            (chance.randrange(-20, 40), tie, chance.choice(choices), chance.choice([None, 1, 5, -2]))
+            (chance.randrange(-20, 40), tie, chance.choice(choices), chance.choice(amounts))
             for tie in range(chance.choice([1, 2, 10, 120]))
         )
         for key, choices in zip([None, *range(39)], states * 10)

@@ -20,7 +20,7 @@ def field_profile(records: DataFrame) -> DataFrame:
             .agg(
                 F.count("*").alias("filled"),
                 F.max(F.length("text")).alias("max_length"),
-                F.hll_sketch_estimate(distinct_sketch(F.col("text"))).alias("distinct_values"),
+                F.theta_sketch_estimate(distinct_sketch(F.col("text"))).alias("distinct_values"),
             )
         )
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Spark's own cast also takes `Infinity`, `NaN`, `1d` and hexadecimal, so the form is checked first.
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+SKETCH_BITS = 14
+
 
 def to_number(text: Column) -> Column:
     """Finite decimal text as a double; null for anything else, such as `No Data` or `Infinity`."""
@@ -28,5 +30,8 @@ def floor_div(number: Column, divisor: int) -> Column:
 
 
 def distinct_sketch(value: Column) -> Column:
-    """A mergeable sketch of a group's distinct values, with a standard error of 0.8 percent."""
-    return F.hll_sketch_agg(value, lgConfigK=14)
+    """A mergeable sketch of a group's distinct values, with a standard error of 0.8 percent.
+
+    It keeps the smallest hashes, so neither repeats nor the order of rows can change its estimate.
+    """
+    return F.theta_sketch_agg(value, SKETCH_BITS)

@@ -58,7 +58,7 @@ def daily_latency_rollup(
 
 
 def latency_percentiles(
-    pages: DataFrame, sources: DataFrame, devices: DataFrame, accuracy: int = 2000
+    pages: DataFrame, sources: DataFrame, devices: DataFrame, accuracy: int = 1000
 ) -> DataFrame:
     """Per customer and month, latency percentiles whose rank is off by at most n / `accuracy`."""
     probes = with_customer(resolve_instances(sources, PING), devices)

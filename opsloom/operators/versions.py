@@ -53,5 +53,6 @@ def rows_at_maxima(
     """
     if maxima is None:
         maxima = maxima_per_key(rows, keys, columns)
-    matching = rows.join(maxima, [*keys, *columns], "left_semi")
-    return matching.selectExpr(*map(quoted, rows.columns)).distinct()
+    # Copies of a row would all meet in one task of the join, so they are merged before it.
+    matching = rows.distinct().join(maxima, [*keys, *columns], "left_semi")
+    return matching.selectExpr(*map(quoted, rows.columns))

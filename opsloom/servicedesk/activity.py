@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsloom.functions.numbers import distinct_sketch
+from opsloom.functions.numbers import SKETCH_BITS, distinct_sketch
 from opsloom.operators.projection import project
 from opsloom.servicedesk.records import KEY, UPDATED, group_name, time_of, value
 
@@ -30,6 +30,6 @@ def active_tasks(records: DataFrame) -> DataFrame:
         "assignment_group",
         "day",
         "deliveries",
-        tasks_day=F.hll_sketch_estimate("sketch"),
-        tasks_week=F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)),
+        tasks_day=F.theta_sketch_estimate("sketch"),
+        tasks_week=F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS).over(week)),
     )

@@ -31,8 +31,8 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def sizes(self, pattern: str) -> dict[str, int]:
-        """The names and byte sizes of the entries that match a glob pattern."""
-        return {self._name(status): status.getLen() for status in self._matches(pattern)}
+        """The names and byte sizes of the files and folders that match a glob pattern."""
+        return {self._name(status): self._size(status) for status in self._matches(pattern)}
 
     def last(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
@@ -75,5 +75,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._new_path(self.literal_path("") + pattern)) or ()
 
+    def _size(self, status) -> int:
+        if status.isFile():
+            return status.getLen()
+        return self._files.getContentSummary(status.getPath()).getLength()
+
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(self.path(""))

@@ -1,9 +1,9 @@
 """Parquet tables whose changes appear all at once or not at all.
 
 Plain Parquet has no `MERGE`, and overwriting a folder that is being read loses it. So Spark always
-writes to a new folder, and one small commit file then lists the files that make up the table. A
-job that stops before that leaves the old table. No data is ever deleted, and each table has one
-writer at a time.
+writes to a new folder, and one small commit file then lists the folders that make up the table or,
+if it has a key, the files. A job that stops before that leaves the old table. No data is ever
+deleted, and each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -145,6 +145,8 @@ class Table:
         columns. Small files are always part of it, which merges them and saves searching them.
         """
         head = self._head()
+        if not head.definition.keys:
+            raise ValueError(f"The table at {self.location} has no key to merge by.")
         if head.includes(load):
             return
         chosen = head.small_files()
@@ -156,7 +158,7 @@ class Table:
         self._commit(head, self._write(head, change(self._read(head, chosen))), chosen, load)
 
     def unused_files(self) -> list[str]:
-        """Data files of earlier versions and stopped jobs, for a retention policy to remove."""
+        """The data of earlier versions and stopped jobs, for a retention policy to remove."""
         head = self._head()
         present = self._folder.sizes(_data_pattern(head, "data/*"))
         return [self._folder.path(name) for name in present if name not in head.files]
@@ -202,7 +204,10 @@ class Table:
 
 
 def _data_pattern(head: _Commit, write: str) -> str:
-    return f"{write}/*=*/part-*" if head.definition.partition else f"{write}/part-*"
+    """What commits list of a write: the largest units that are ever replaced one by one."""
+    if head.definition.partition:
+        return f"{write}/*=*"
+    return f"{write}/part-*" if head.definition.keys else write
 
 
 def _write_of(name: str) -> str:

@@ -11,6 +11,7 @@ from opsloom.network.alerts import noisy_devices
 from opsloom.plans.extracts.queries import approx_field_profile
 from opsloom.plans.network.queries import approx_latency_percentiles, approx_noisy_devices
 from opsloom.plans.servicedesk.queries import approx_active_tasks
+from opsloom.servicedesk.activity import active_tasks
 from tests.support import in_order, rows_of, run_sql, sample_dir
 
 
@@ -53,6 +54,20 @@ def test_active_tasks_are_within_five_percent(spark, tables):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
 
 
+def test_redelivery_does_not_change_an_estimate_beyond_the_size_of_the_sketch(spark):
+    def estimates(copies: int, partitions: int) -> list[tuple]:
+        records = spark.range(0, 100_000 * copies, 1, partitions).selectExpr(
+            "named_struct('value', string(id % 100000)) AS sys_id",
+            "named_struct('value', printf('2024-04-0%d 10:00:00', id % 2 + 1)) AS sys_updated_on",
+            "named_struct('display_value', 'Desk') AS assignment_group",
+        )
+        return rows_of(active_tasks(records), "day", "tasks_day", "tasks_week")
+
+    once = estimates(copies=1, partitions=1)
+    assert once[1][1:] == pytest.approx((50_000, 100_000), rel=0.05)
+    assert estimates(copies=3, partitions=7) == once
+
+
 def test_field_profiles_are_exact_but_for_distinct_values(spark, tables):
     sql = """-- uses: leaves
         SELECT entity, field_name, count(*), max(length(field_value)), count(DISTINCT field_value)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.numbers import floor_div
 from opsloom.operators.joins import lookup
-from opsloom.session import stage
+from opsloom.session import stage, stage_and_measure
 
-# Values are binned on a logarithmic scale, each bin about 6% wide. All finite doubles fit in
-# some 23,000 bins, which bounds the histogram of any group.
+# Values are first binned on a logarithmic scale, each bin about 6% wide. All finite doubles fit in
+# some 23,000 such bins, which bounds the histogram of any group.
 _BINS_PER_LOG_UNIT = 16
+_FINER_BINS = 4096
+MAX_SORTED_VALUES = 100_000
 
 
 def exact_quantiles(
@@ -23,49 +25,72 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per key, the number `n` of non-null values and those at ascending ranks `ceil(q * n)`.
 
-    Each `q` is above 0 and at most 1. A histogram locates the bin that holds a rank, and only the
-    distinct values of that bin are sorted. Null keys form groups.
+    Values are finite, each `q` is above 0 and at most 1, and null keys form groups. A histogram
+    locates the bin that holds a rank. That bin is divided again while it has more than
+    `MAX_SORTED_VALUES` distinct values, and only then sorted.
     """
-    number = F.col(value)
-    value_bin = (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT).cast("int")
-    counts = stage(
-        rows.groupBy(*keys, value)
-        .agg(F.count(number).alias("_count"))
-        .where(F.col("_count") > 0)
-        .withColumn("_bin", value_bin)
-    )
-    group = Window.partitionBy(*keys).orderBy("_bin")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    number, search = F.col(value), [*keys, "n", "_quantile"]
+    log_bin = (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT).cast("int")
+    counts = rows.groupBy(*keys, value).agg(F.count(number).alias("_count")).where("_count > 0")
+    candidates = stage(counts).withColumn("_bin", log_bin)
+
+    ranks = F.array(*[_rank(F.col("n"), quantile) for quantile in quantiles.values()])
     histogram = (
-        counts.groupBy(*keys, "_bin")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumns(
-            {
-                "n": F.sum("_size").over(whole_group),
-                "_below": F.sum("_size").over(group) - F.col("_size"),
-            }
-        )
+        _histogram(candidates, keys, number)
+        .withColumn("n", F.sum("_size").over(Window.partitionBy(*keys)))
+        .select("*", F.posexplode(ranks).alias("_quantile", "_rank"))
     )
-    ranks_in_bin = [_rank(F.col("n"), q) - F.col("_below") for q in quantiles.values()]
-    targets = (
-        histogram.select("*", F.posexplode(F.array(*ranks_in_bin)).alias("_quantile", "_rank"))
-        .where(F.col("_rank").between(1, F.col("_size")))
-        .select(*keys, "_bin", "n", "_quantile", "_rank")
-    )
-    seen = F.sum("_count").over(Window.partitionBy(*keys, "_quantile").orderBy(value))
+    candidates, most_values = _in_bin_of_rank(candidates, histogram, keys)
+    while most_values > MAX_SORTED_VALUES:
+        finer_bin = F.width_bucket(number, "_low", "_high", _FINER_BINS)
+        candidates = candidates.withColumn("_bin", finer_bin).drop("_low", "_high")
+        histogram = _histogram(candidates, [*search, "_rank"], number)
+        candidates, most_values = _in_bin_of_rank(candidates.drop("_rank"), histogram, search)
+
     picks = [
         F.min(F.when(F.col("_quantile") == place, number)).alias(name)
         for place, name in enumerate(quantiles)
     ]
     return (
-        lookup(counts, targets, [*keys, "_bin"], "inner", match_nulls=True)
-        .withColumn("_seen", seen)
+        candidates.withColumn("_seen", _running_total("_count", search, value))
         .where(F.col("_seen") >= F.col("_rank"))
-        .groupBy(*keys)
-        .agg(F.max("n").alias("n"), *picks)
+        .groupBy(*keys, "n")
+        .agg(*picks)
     )
 
 
+def _histogram(counts: DataFrame, group: Sequence[str], number: Column) -> DataFrame:
+    return (
+        counts.groupBy(*group, "_bin")
+        .agg(
+            F.sum("_count").alias("_size"),
+            F.count("*").alias("_values"),
+            F.min(number).alias("_low"),
+            F.max(number).alias("_high"),
+        )
+        .withColumn("_below", _running_total("_size", group, "_bin") - F.col("_size"))
+    )
+
+
+def _in_bin_of_rank(
+    counts: DataFrame, histogram: DataFrame, group: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The counts in the bins that hold a `_rank`, and the most values in any such bin.
+
+    Each rank then counts from the start of its bin.
+    """
+    located = histogram.withColumn("_rank", F.col("_rank") - F.col("_below"))
+    bins, largest = stage_and_measure(
+        located.where(F.col("_rank").between(1, F.col("_size"))), values=F.max("_values")
+    )
+    bins = bins.drop("_size", "_values", "_below")
+    return lookup(counts, bins, [*group, "_bin"], "inner", match_nulls=True), largest["values"] or 0
+
+
+def _running_total(amount: str, group: Sequence[str], order: str) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*group).orderBy(order))
+
+
 def _rank(size: Column, quantile: Fraction) -> Column:
     return -floor_div(-size * quantile.numerator, quantile.denominator)
 

@@ -16,6 +16,7 @@ from opsloom.network import (
     inventory,
     kpis,
     latency,
+    listings,
     outages,
     profiles,
     report,
@@ -237,6 +238,12 @@ def port_utilization_forecast(
     return capacity.utilization_forecast(*read_samples(spark, data_dir), run_at.date(), days_ahead)
 
 
+def device_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices that are new, retired or renamed since the service last listed them."""
+    pages, devices = read_tables(spark, data_dir, "api_pages", "devices")
+    return listings.listing_changes(listings.listed_devices(pages), devices)
+
+
 def monitoring_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken links in the monitoring hierarchy that keep data out of reports."""
     names = ("devices", "datasources", "instances", "sample_pages", "alerts")

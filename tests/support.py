@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -30,6 +29,7 @@ def local_session() -> SparkSession:
     """A session whose zone has a daylight-saving gap within the sample period, on purpose."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
@@ -63,9 +63,9 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints."""
+    utilities = rows.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def land(data_dir: Path, name: str, rows: list[dict]) -> str:

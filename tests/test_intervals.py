@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsloom.operators import intervals, ranks
@@ -81,7 +82,9 @@ def test_spans_merge_up_to_and_including_the_gap(spark):
     assert rows_of(merged) == expected
 
 
-def test_exact_quantiles_equal_sorting_each_group(spark):
+@pytest.mark.parametrize("most_sorted", [ranks.MAX_SORTED_VALUES, 1])
+def test_exact_quantiles_equal_sorting_each_group(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(ranks, "MAX_SORTED_VALUES", most_sorted)
     chance = random.Random(7)
     odd = [None, 0.0, 5.0, 5.0, 5.0001, -3.0, 1e300, -1e300]
     groups = {

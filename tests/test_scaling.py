@@ -81,6 +81,8 @@ def test_unused_columns_are_not_read(spark, sample_tables, name, unread):
         ("write_clustered_tasks", "StringStartsWith(closed_at_display_value"),
         ("ordered_page", "LessThanOrEqual(row_offset"),
         ("busiest_ports", "row_number(), 10, Partial"),
+        ("task_backlog_daily", "row_number(), 1, Partial"),
+        ("latest_job_card_versions", "row_number(), 1, Partial"),
     ],
 )
 def test_filters_and_limits_are_pushed_down(spark, sample_tables, name, pushed):

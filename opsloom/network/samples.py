@@ -38,11 +38,13 @@ _WIDEST_SLICE_MS = 32 * DAY_MS
 
 def explode_samples(pages: DataFrame) -> DataFrame:
     """One row per non-null time of each page: its `position`, `time_ms` and own `cells`."""
+    # Zipped first, a sample never carries the cells of its whole page, however long that is.
+    zipped = F.arrays_zip("times", F.coalesce("cells", F.array()).alias("cells"))
     return (
-        pages.select("*", F.posexplode("times").alias("position", "time_ms"))
+        pages.select("*", F.posexplode(zipped).alias("position", "sample"))
+        .withColumns({"time_ms": F.col("sample.times"), "cells": F.col("sample.cells")})
         .where(F.col("time_ms").isNotNull())
-        .withColumn("cells", F.get("cells", F.col("position")))
-        .drop("times")
+        .drop("times", "sample")
     )
 
 

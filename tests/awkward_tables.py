@@ -288,7 +288,7 @@ class _Maker(random.Random):
 
     def account_versions(self):
         names = StructType.fromDDL(SCHEMAS["account_versions"]).names[2:7]
-        return self.versions("account_no", 5, **dict.fromkeys(names, [*TEXTS[:5], *["plain"] * 5]))
+        return self.versions("account_no", 5, **dict.fromkeys(names, [*TEXTS[:6], *["plain"] * 5]))
 
     def job_card_versions(self):
         customers = [None, "", " ", *[f"c{number}" for number in range(8)]] * 30

@@ -47,4 +47,4 @@ def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
 
 def _sized_for(table: Table, keys: DataFrame) -> DataFrame:
     """Stage the keys that meet a large table; if they prove few, its rows are not shuffled."""
-    return stage(keys) if table.has_large_files() else keys
+    return stage(keys) if table.is_large() else keys

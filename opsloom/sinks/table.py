@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ from opsloom.sinks.definition import TableDefinition
 from opsloom.sinks.folder import Folder
 from opsloom.sinks.layout import bloom_filter_options, cluster_for_lookups
 
+# Small files are merged into later writes, up to a total that bounds what this adds to any write.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
+MAX_MERGED_BYTES = 256 * 1024 * 1024
 MAX_SMALL_WRITES = 32
 
 
@@ -49,7 +52,9 @@ class _Commit:
         return load is not None and self.loads.get(load.writer, -1) >= load.number
 
     def small_files(self) -> list[str]:
-        return [name for name, size in self.files.items() if size < SMALL_FILE_BYTES]
+        small = sorted((size, name) for name, size in self.files.items() if size < SMALL_FILE_BYTES)
+        totals = accumulate(size for size, _ in small)
+        return [name for (_, name), total in zip(small, totals) if total <= MAX_MERGED_BYTES]
 
 
 class Table:
@@ -92,9 +97,10 @@ class Table:
         """Whether anything has been loaded."""
         return self.exists() and bool(self._head().files)
 
-    def has_large_files(self) -> bool:
-        """Whether `rewrite` has any files to search."""
-        return any(size >= SMALL_FILE_BYTES for size in self._head().files.values())
+    def is_large(self) -> bool:
+        """Whether `rewrite` searches for the files to change, rather than take them all."""
+        head = self._head()
+        return len(head.small_files()) < len(head.files)
 
     def includes(self, load: Load) -> bool:
         """Whether `load` has been committed."""
@@ -142,7 +148,7 @@ class Table:
         """Replace part of the table by `change(part)`, and leave its other files in place.
 
         The part holds at least every row that equals some row of `touched` in that DataFrame's
-        columns. Small files are always part of it, which merges them and saves searching them.
+        columns. The smallest files are always in it, which merges them and saves searching them.
         """
         head = self._head()
         if not head.definition.keys:

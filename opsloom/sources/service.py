@@ -80,6 +80,7 @@ def land_scans(scans: DataFrame, service: Service, table: Table, lanes: int = 5)
     """
     table.create(TableDefinition(StructType.fromDDL(SCHEMAS["api_pages"])))
     last_id = table.read().agg(F.max("page_id")).first()[0]
+    scans = stage(scans.distinct())
     if last_id is not None:
         earlier = OffsetScans(with_keys_in(table.read(), scans, SCAN))
         scans = without_keys_in(scans, earlier.complete_scans(), SCAN)

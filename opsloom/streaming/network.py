@@ -1,4 +1,7 @@
-"""Availability, outages and alert storms kept current from streams."""
+"""Availability, outages and alert storms kept current from streams.
+
+`sources` is read once when a job starts, so restart a running job when instances are added.
+"""
 
 from __future__ import annotations
 

@@ -73,7 +73,9 @@ def land(data_dir: Path, name: str, rows: list[dict]) -> str:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(table, folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 

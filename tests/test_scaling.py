@@ -129,3 +129,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(session.tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[8]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    spark = SimpleNamespace(conf={}, sparkContext=context)
+    assert session.shared_root(spark) == session.shared_root(spark) == str(*tmp_path.iterdir())

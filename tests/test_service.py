@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from opsloom.servicedesk.entities import TASKS
+from opsloom.servicedesk.sync import sync_pages
 from opsloom.sources import client
 from opsloom.sources.client import Service
 from opsloom.sources.cursor_pages import CursorWalks
@@ -85,3 +87,20 @@ def test_cursors_are_followed_to_their_end_a_repeat_or_a_failure(spark, warehous
         (2, "loop", 2),
         (3, "broken", 1),
     ]
+
+
+def test_landed_pages_feed_the_sync_of_any_entity(spark, warehouse):
+    def fetch(request):
+        halves = {"sys_updated_on": "2024-04-30 23:30:00", "description": "d" * 500}
+        records = [
+            {name: {"value": text} for name, text in (halves | {"sys_id": f"t{n}"}).items()}
+            for n in range(7)[request.offset : request.offset + request.limit]
+        ]
+        return (200, json.dumps({"result": records})) if records else (404, "")
+
+    scans = frame(spark, SCANS, [("poll", "task", NOW, 1, 3)])
+    pages = land_scans(scans, Service(fetch, **IMPATIENT), warehouse.table("pages"))
+    synced = sync_pages(pages, TASKS, warehouse.table("task"))
+    assert rows_of(synced, "sys_id", "description_value", "sys_updated_on_aest") == [
+        (f"t{n}", "d" * 500, datetime(2024, 5, 1, 9, 30)) for n in range(7)
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from opsloom.plans.catalog import equivalent_sql
 from opsloom.plans.streaming import queries
 from opsloom.sinks import table as table_module
-from tests.support import Stopped, assert_matches_sql, land, landed_rows
+from opsloom.sources.landing import stream_table
+from opsloom.streaming.network import keep_alert_bursts
+from tests.support import Stopped, assert_matches_sql, land, landed_rows, rows_of
 
 # Each job's streams, and the table that it commits last in a batch.
 JOBS = {
@@ -67,6 +70,23 @@ def test_stream_survives_late_rows_and_stops(
     assert sorted(tmp_path.glob("warehouse/*/commits/*.json")) == commits
 
 
+def test_a_running_stream_lets_a_late_alert_join_two_bursts(spark, tmp_path, warehouse):
+    def deliver(*minutes: int) -> str:
+        at = {minute: datetime(2024, 4, 1, 0, minute) for minute in minutes}
+        return land(tmp_path, "alerts", [{"alert_id": m, "device_id": 1, "ts": at[m]} for m in at])
+
+    table, alerts = warehouse.table("bursts"), stream_table(spark, deliver(0, 1, 21, 50), "alerts")
+    running = keep_alert_bursts(alerts, table, interval="1 second")
+    try:
+        running.processAllAvailable()
+        assert rows_of(table.read(), "alerts") == [(1,), (1,), (2,)]
+        deliver(11, 21)
+        running.processAllAvailable()
+        assert rows_of(table.read(), "alerts") == [(1,), (4,)]
+    finally:
+        running.stop()
+
+
 def stopping_after_the_batch(writer, process, register=DataStreamWriter.foreachBatch):
     def process_and_stop(batch, batch_id):
         process(batch, batch_id)

@@ -83,8 +83,11 @@ def test_a_named_load_is_applied_once(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 1), ("b", 2)]
 
 
-def test_a_merge_rewrites_only_the_large_files_that_hold_its_keys(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
+@pytest.mark.parametrize("limit", ["SMALL_FILE_BYTES", "MAX_MERGED_BYTES"])
+def test_a_merge_into_a_large_table_rewrites_only_files_with_its_keys(
+    spark, table, monkeypatch, limit
+):
+    monkeypatch.setattr(table_module, limit, 0)
     untouched = set(table.read().inputFiles())
     table.append(frame(spark, COLUMNS, [("b", 5), ("c", 5), (None, 5)]).coalesce(1))
     before = table.read()

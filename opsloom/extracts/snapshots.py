@@ -29,23 +29,26 @@ def export_snapshots(
     """
     scans = OffsetScans(pages)
     name = snapshot_path(local_day(F.col("run_at"), zone), F.col("entity"))
+    named_runs = scans.complete_runs().withColumn("snapshot_path", name)
+    runs = last_per_key(named_runs, ["snapshot_path"], ["run_at"])
+    lines, one_per_entity_and_day, _ = run_together(
+        pages.sparkSession,
+        lambda: _flat_lines(scans.records(runs)),
+        runs.select("snapshot_path").collect,
+        lambda: scans.report_failures(failure_log),
+    )
+    names = sorted(name for (name,) in one_per_entity_and_day)
+    store.publish(lines, names)
+    return names
 
-    def publish() -> list[str]:
-        named_runs = scans.complete_runs().withColumn("snapshot_path", name)
-        runs = stage(last_per_key(named_runs, ["snapshot_path"], ["run_at"]))
-        records = scans.records(runs)
-        line = _by_layout(
-            F.col("snapshot_path"),
-            discover_fields(records, F.col("snapshot_path")),
-            lambda fields: json_line({f.name: f.read(F.col("record"), "variant") for f in fields}),
-        )
-        # There is one name per entity and day.
-        names = sorted(run.snapshot_path for run in runs.select("snapshot_path").collect())
-        store.publish(project(records, "snapshot_path", line=line), names)
-        return names
 
-    spark = pages.sparkSession
-    return run_together(spark, publish, lambda: scans.report_failures(failure_log))[0]
+def _flat_lines(records: DataFrame) -> DataFrame:
+    line = _by_layout(
+        F.col("snapshot_path"),
+        discover_fields(records, F.col("snapshot_path")),
+        lambda fields: json_line({f.name: f.read(F.col("record"), "variant") for f in fields}),
+    )
+    return project(records, "snapshot_path", line=line)
 
 
 def snapshot_fields(records: DataFrame, key: str = "sys_id") -> DataFrame:

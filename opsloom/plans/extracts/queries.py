@@ -14,6 +14,7 @@ from opsloom.functions.variants import member, members
 from opsloom.operators.flatten import flatten_json
 from opsloom.operators.projection import conform, project
 from opsloom.plans import RUN_AT
+from opsloom.session import run_together
 from opsloom.sinks.jdbc import JdbcTable
 from opsloom.sinks.snapshots import SnapshotStore
 from opsloom.sinks.table import Warehouse
@@ -73,11 +74,15 @@ def scan_offset_pages(
     """
     pages = read_table(spark, data_dir, "api_pages")
     scans = OffsetScans(pages.where(F.col("feed").isin("poll", "snapshot")))
-    scans.report_failures(Warehouse(spark, output).table("failed_scans"))
+    records, _ = run_together(
+        spark,
+        lambda: scans.records(fields=fields and ["sys_id", *fields]),
+        lambda: scans.report_failures(Warehouse(spark, output).table("failed_scans")),
+    )
     record = F.col("record")
     sys_id = F.when(F.col("feed") == "poll", member(record, ["sys_id", "value"], "string"))
     return project(
-        scans.records(fields=fields and ["sys_id", *fields]),
+        records,
         "page_id",
         "position",
         "scan_id",

@@ -98,7 +98,7 @@ def merge_records(
     """Clean records and merge them into `table`, where the greatest `rank` of a key stays.
 
     The table is created if absent and gains the columns of new fields. Records without a usable
-    key are quarantined.
+    key are quarantined by their place of arrival, which spares a second read of their text.
     """
     rows = _winning_rows(records, entity, arrival, rank)
     stored_names = {name.lower(): name for name in rows.columns}

@@ -89,31 +89,27 @@ def outage_intervals(status: DataFrame) -> DataFrame:
 
 
 def outage_log(status: DataFrame) -> DataFrame:
-    """Per device and month with samples, its outages as a time-ordered list of text entries."""
-    start, end = F.col("time_ms"), F.col("ends_at")
-
-    def entry(outage: Column) -> Column:
-        down_at, up_at = outage["time_ms"], outage["ends_at"]
-        return F.concat_ws(
-            " ",
-            times.format_month_first(times.millis_to_time(down_at)),
-            F.lit("-"),
-            times.format_month_first(times.millis_to_time(up_at)),
-            times.format_duration(floor_div(up_at - down_at, 1000)),
-        )
+    """Per device and month with samples, its outages as a time-ordered list of text entries.
 
+    The list of a device has to meet in one task, so its entries are written out before they do.
+    """
+    entry = F.format_string(
+        "%s - %s %s",
+        times.format_month_first(F.col("down_at")),
+        times.format_month_first(F.col("up_at")),
+        times.format_duration(F.col("seconds")),
+    )
     # Outages never overlap, so sorting by start and end gives sample order.
-    listed = (
+    outage = F.when(F.col("down"), F.struct("down_at", "up_at", entry.alias("entry")))
+    return (
         status_periods(status, monthly=True)
+        .withColumns(_outage_columns())
+        .withColumn("outage", outage)
         .groupBy("device_id", "month_start")
-        .agg(F.collect_list(F.when(F.col("down"), F.struct(start, end))).alias("spans"))
-    )
-    return project(
-        listed,
-        "device_id",
-        "month_start",
-        outages=F.size("spans").cast("long"),
-        entries=F.transform(F.sort_array("spans"), entry),
+        .agg(
+            F.count("outage").alias("outages"),
+            F.sort_array(F.collect_list("outage"))["entry"].alias("entries"),
+        )
     )
 
 

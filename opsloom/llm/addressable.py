@@ -91,7 +91,9 @@ class Shard:
             codes[longer] |= self._codes(level + 3, rank, rank + len(longer)) << 8
         return codes
 
-    def _read(self, section: int, dtype: str, start: int = 0, stop: int | None = None) -> np.ndarray:
+    def _read(
+        self, section: int, dtype: str, start: int = 0, stop: int | None = None
+    ) -> np.ndarray:
         width, (begin, end) = np.dtype(dtype).itemsize, self._offsets[section : section + 2]
         size = end - begin if stop is None else (stop - start) * width
         return np.frombuffer(self._file.read_at(size, begin + start * width), dtype)

@@ -209,7 +209,8 @@ class Codec:
         offsets = offsets_of(lists.value_lengths().to_numpy())
         skipped = np.flatnonzero(texts.is_null().to_numpy(zero_copy_only=False))
         offsets -= np.searchsorted(skipped, offsets)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, texts.drop_null()), self._separator)
+        by_list = pa.ListArray.from_arrays(offsets, texts.drop_null())
+        joined = pc.binary_join(by_list, self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:

@@ -18,7 +18,7 @@ from opsloom.llm.batches import expose_package
 from opsloom.llm.corpus import settle
 
 # The cost of a training sequence by its length: an overhead, the tokens, and their attention.
-SEQUENCE_COSTS = {length: 64 + length + length**2 / 65536 for length in (512, 1024, 2048, 4096, 8192)}
+SEQUENCE_COSTS = {size: 64 + size + size**2 / 65536 for size in (512, 1024, 2048, 4096, 8192)}
 SHARD_PIECES = 10_000
 _PLACEMENT = ("doc_id", "start", "n_tokens", "sequence_id", "offset", "capacity")
 

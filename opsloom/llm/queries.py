@@ -99,7 +99,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the corpus to a token store in `output`, and read each document's place and checksum."""
+    """Write the corpus to a token store in `output`, and read back places and checksums."""
     store = TokenStore(spark, output or fresh_folder(spark, "tokens"))
     store.write(read_documents(spark, data_dir), tokenizer_file(BYTE_VOCABULARY), end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -34,7 +34,9 @@ DICTIONARY = tuple("""
     report request response sample secret server service session set some string system table temp
     test text the thing this time token type update user util value version view with word xxx your
 """.split())
-_CREDENTIAL_WORDS = "apikey auth authorization bearer credential key passwd password pwd secret token"
+_CREDENTIAL_WORDS = (
+    "apikey auth authorization bearer credential key passwd password pwd secret token"
+)
 _IDENTIFIER_WORDS = "checksum commit digest etag hash id integrity md5 order revision sha uuid"
 _EXAMPLE_WORDS = "dummy e.g example fake placeholder replace sample"
 _EXAMPLE_PATHS = "doc docs example examples fixture fixtures mock readme sample spec test tests"
@@ -50,7 +52,7 @@ class Forest:
     dictionary: Sequence[str] = DICTIONARY
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """Add the `features` of each finding, and the share of trees that vote for it as `score`."""
+        """Add the `features` of each finding, and as `score` the share of trees for it."""
         votes = F.array(*map(F.expr, self.trees))
         share = F.aggregate(votes, F.lit(0), lambda sum, vote: sum + vote) / len(self.trees)
         return findings.withColumns(features(self.dictionary)).withColumn("score", share)

@@ -86,7 +86,10 @@ class PieceEncoder:
         rows[rows < 0] = len(self._pieces) + np.arange(len(new))
         texts = (piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False))
         encoded = [self._encode(list(some)) for some in batched(texts, _PIECES_AT_ONCE)]
-        self._pieces, self._ids = map(pa.concat_arrays, ([self._pieces, new], [self._ids, *encoded]))
+        self._pieces, self._ids = (
+            pa.concat_arrays([self._pieces, new]),
+            pa.concat_arrays([self._ids, *encoded]),
+        )
         return self._ids.take(rows)
 
     def _forget(self) -> None:

@@ -71,7 +71,8 @@ def top_inner_products(
 
         copies = blocks.withColumn("lane", F.explode(F.expr(f"sequence(0L, {lanes - 1}L)")))
         tiles = asked.groupBy("lane", "block").cogroup(copies.groupBy("lane", "block"))
-        return tiles.applyInArrow(in_tile, f"query long, query_id long, vec_id long, score {number}")
+        columns = f"query long, query_id long, vec_id long, score {number}"
+        return tiles.applyInArrow(in_tile, columns)
 
     # The longest items give each query a score to beat, and it visits only the blocks that could.
     opening = queries.selectExpr("*", "0L AS block", "double('-inf') AS floor")
@@ -183,7 +184,9 @@ class _Search:
         return query[kept], vec_id[kept], score[kept]
 
 
-def _products(queries: _Vectors, query: np.ndarray, items: _Vectors, item: np.ndarray) -> np.ndarray:
+def _products(
+    queries: _Vectors, query: np.ndarray, items: _Vectors, item: np.ndarray
+) -> np.ndarray:
     """The exact inner products of pairs of rows, in the original coordinates."""
     width = min(queries.values.shape[1], items.values.shape[1])
     scores = np.empty(len(query), items.values.dtype)

@@ -56,7 +56,8 @@ def test_the_classifier_adds_what_the_votes_support_and_leaves_look_alikes(spark
 
 
 def test_long_runs_and_many_findings_take_linear_time(spark):
-    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]
+    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "a@b" + ".c" * 100_000]
+    texts.append("é a@b.c " * 20_000)
     found = find_personal_data(docs_frame(spark, enumerate(texts)))
     expected = [*texts[:3], "[EMAIL]", "é [EMAIL] " * 20_000]
     digests = found.select("doc_id", F.sha2("redacted", 256))

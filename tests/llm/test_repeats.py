@@ -51,7 +51,8 @@ def test_deep_nodes_are_the_sets_of_suffixes_with_equal_windows(words):
 
 
 def test_the_byte_report_matches_brute_force(spark, corpus):
-    assert_rows(queries.repeated_bytes(spark, corpus), brute_force.repeated_bytes(read_docs(corpus)))
+    expected = brute_force.repeated_bytes(read_docs(corpus))
+    assert_rows(queries.repeated_bytes(spark, corpus), expected)
 
 
 def test_the_passage_report_matches_brute_force(spark, corpus):

@@ -13,6 +13,7 @@ from opsloom.llm.secret_scan import features, scan_secrets, train_forest
 from tests.llm.corpora import assert_rows, prose, values_of
 from tests.support import frame, plan_of
 
+FILES = "doc_id long, file string, text string"
 FINDING = "path string, before string, value string, after string, is_secret boolean"
 
 
@@ -44,7 +45,7 @@ def test_false_positives_are_removed_from_held_out_documents(spark, forest):
     draw = random.Random(2)
     findings = [invented_finding(draw) for _ in range(400)]
     rows = [(n, finding[0], "".join(finding[1:4])) for n, finding in enumerate(findings)]
-    scan = scan_secrets(frame(spark, "doc_id long, f string, text string", rows), F.col("f"), forest)
+    scan = scan_secrets(frame(spark, FILES, rows), F.col("file"), forest)
     assert not any(word in plan_of(scan) for word in ("Python", "UDF"))
     found = values_of(scan, "doc_id", "start", "end", "is_secret")
     assert sorted(n for n, *_ in found) == list(range(len(findings)))
@@ -55,7 +56,7 @@ def test_false_positives_are_removed_from_held_out_documents(spark, forest):
 def test_nulls_repeated_rows_and_long_texts_are_scanned_whole(spark, forest):
     text = "😀" + "z" * 400_000 + ' token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"'
     rows = [(None, None, text), (None, None, text), (1, "a", None), (2, "a", "")]
-    scan = scan_secrets(frame(spark, "doc_id long, f string, text string", rows), F.col("f"), forest)
+    scan = scan_secrets(frame(spark, FILES, rows), F.col("file"), forest)
     assert_rows(scan, [(None, 400_011, 400_043, True)], "doc_id", "start", "end", "is_secret")
 
 

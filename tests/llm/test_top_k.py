@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tests.support import assert_same_rows, frame
 def brute_force(asked: list[tuple], items: list[tuple], k: int) -> list[tuple]:
     best = []
     for query_id, query in asked:
-        scores = [(-sum(x * y for x, y in zip(query, item)), n) for n, item in items if n != query_id]
+        scores = [(-sum(map(mul, query, item)), n) for n, item in items if n != query_id]
         ranked = enumerate(sorted(scores)[:k], 1)
         best += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in ranked]
     return best

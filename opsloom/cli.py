@@ -14,8 +14,10 @@ from opsloom.extracts.plain_loads import Mapped
 from opsloom.finance.companies import COMPANIES, Company
 from opsloom.functions.times import naive_utc
 from opsloom.plans.catalog import all_queries
+from opsloom.plans.loading.queries import warehouse_query
 from opsloom.servicedesk.entities import Entity
-from opsloom.session import build_session
+from opsloom.session import build_session, releasing_stages
+from opsloom.sinks.table import Warehouse
 
 
 def moment(text: str) -> datetime:
@@ -62,6 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(command, query)
+    compact = commands.add_parser("compact", help="Fold the writes of tables into few files.")
+    compact.add_argument("warehouse", help="the folder that jobs were given as --output")
+    compact.add_argument("tables", nargs="*", help="default: all")
     return parser
 
 
@@ -83,14 +88,25 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that `arguments` name. Any failure raises, so a scheduler sees it."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    if "query" not in options:
+        warehouse = Warehouse(build_session("opsloom compact"), options["warehouse"])
+        for name in options["tables"] or warehouse.table_names():
+            warehouse.table(name).compact()
+        return
     query, show, save, explain = map(options.pop, ("query", "show", "save", "explain"))
+    only_reads = query is warehouse_query or options.get("dry_run")
+    if options.get("output", "") is None and not only_reads:
+        parser.error(f"{query.__name__} writes tables, so it needs --output")
     if get_type_hints(query).get("entity") is Entity:
         options["entity"] = Entity(**{name: options.pop(name) for name in get_type_hints(Entity)})
-    result = query(build_session(f"opsloom {query.__name__}"), **options)
-    if explain:
-        result.explain("formatted")
-    elif save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=40)
+    spark = build_session(f"opsloom {query.__name__}")
+    with releasing_stages(spark):
+        result = query(spark, **options)
+        if explain:
+            result.explain("formatted")
+        elif save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=40)

@@ -141,7 +141,7 @@ def refresh_latest_accounts(table: Table, newly_staged: DataFrame) -> DataFrame:
     keys, versions = ["company", ACCOUNT], timed_versions(newly_staged, ACCOUNT)
     table.create(TableDefinition(versions.schema, keys))
     before = table.read().select(*keys, F.struct("*").alias("before"))
-    keep_newest(table, versions, version_order(versions))
+    keep_newest(table, latest_versions(versions, ACCOUNT), version_order(versions))
     after = table.read()
     action = (
         F.when(F.col("before").isNull(), "inserted")

@@ -83,13 +83,12 @@ def split_modified_at(modified: Column) -> tuple[Column, Column]:
     return times.format_micros(changed_at), fill_not_available(times.change_time_offset(modified))
 
 
-def append_dimension(table: Table, rows: DataFrame, run_at: datetime) -> DataFrame:
+def append_dimension(table: Table, rows: DataFrame, run_at: datetime, made_of: str) -> DataFrame:
     """Append one run's rows, all or nothing, and return them as stored.
 
-    The run time identifies the run, so a retry after a stop appends nothing twice.
+    A run is known by its time and by what its rows are `made_of`. So a retry after a stop appends
+    nothing twice, and another build with the same time is a run of its own.
     """
-    stamped = audit_stamp(rows, run_at, INSERT_STAMP)
-    table.create(TableDefinition(stamped.schema))
-    insert_select(table, stamped, Load(f"run {times.naive_utc(run_at).isoformat()}"))
-    stored = table.read()
-    return stored.where(stored[-1] == times.time_literal(run_at))
+    stamped, load = audit_stamp(rows, run_at, INSERT_STAMP), Load.at(run_at, made_of)
+    insert_select(table.create(TableDefinition(stamped.schema)), stamped, load)
+    return table.written_by(load)

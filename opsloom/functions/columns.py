@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
+    """`names` as column names that differ from each other and from those `taken`, in any case.
+
+    Of several spellings the lower-case one, or else the first, keeps its name. The others get the
+    first free suffix of `_2`, `_3` and so on.
+    """
+    used, chosen = {"", *map(str.lower, taken)}, list(names)
+    wanted = set(map(str.lower, names))
+    for place, name in sorted(enumerate(names), key=lambda entry: entry[1] != entry[1].lower()):
+        if name.lower() in used:
+            numbered = (f"{name}_{number}" for number in count(2))
+            chosen[place] = next(new for new in numbered if new.lower() not in used | wanted)
+        used.add(chosen[place].lower())
+    return chosen
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of `conditions`; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -72,12 +72,3 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys` do not occur in `other`; two nulls are equal."""
     return lookup(rows, other.select(*map(named, keys)), keys, "left_anti", match_nulls=True)
-
-
-def not_yet_in(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`without_keys_in` for a batch against a far larger table.
-
-    Only the right side of an anti join can be broadcast. So the table is first cut down to the
-    batch's keys, which spares it a shuffle whenever Spark knows the batch to be small.
-    """
-    return without_keys_in(batch, with_keys_in(stored, batch, keys), keys)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsloom.functions.columns import quoted
+from opsloom.functions.columns import distinct_names, quoted
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,7 +28,8 @@ def _top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     # Spark applies this filter within each partition before the shuffle, like a partial aggregate,
     # and on wide rows it is twice as fast as `max_by`.
     place = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    (name,) = distinct_names(["_place"], rows.columns)
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def maxima_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def account_dimension(
     """Append the current ledger accounts of all companies to table `account`."""
     inputs = read_tables(spark, data_dir, "key_registry", "account_versions")
     rows = accounts.account_dimension(*inputs, companies)
-    return staging.append_dimension(Warehouse(spark, output).table("account"), rows, run_at)
+    table = Warehouse(spark, output).table("account")
+    return staging.append_dimension(table, rows, run_at, f"accounts of {list(companies)}")
 
 
 def account_dimension_precedence(
@@ -41,7 +42,8 @@ def account_dimension_precedence(
     """Like `account_dimension`, but an account counts only for the first company to register it."""
     inputs = read_tables(spark, data_dir, "key_registry", "account_versions")
     rows = accounts.account_dimension(*inputs, ranking, precedence=True)
-    return staging.append_dimension(Warehouse(spark, output).table("account"), rows, run_at)
+    table = Warehouse(spark, output).table("account")
+    return staging.append_dimension(table, rows, run_at, f"accounts by rank of {list(ranking)}")
 
 
 def job_card_dimension(
@@ -55,7 +57,8 @@ def job_card_dimension(
     """Append the current job cards, with validated customers and codes, to table `job_card`."""
     inputs = read_tables(spark, data_dir, "key_registry", "job_card_versions", "dimension_codes")
     rows = job_cards.job_card_dimension(*inputs, companies)
-    return staging.append_dimension(Warehouse(spark, output).table("job_card"), rows, run_at)
+    table = Warehouse(spark, output).table("job_card")
+    return staging.append_dimension(table, rows, run_at, f"job cards of {list(companies)}")
 
 
 def version_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.functions.text import SHORT_TEXT, blank_to_null
-from opsloom.functions.times import epoch_millis, time_literal
+from opsloom.functions.times import time_literal
 from opsloom.operators.projection import project, union_by_name
 from opsloom.plans import CUT_OFF, RUN_AT
 from opsloom.plans.loading.inputs import read_timer_loads
@@ -76,13 +76,13 @@ def append_report(
     history, recent = read_timer_loads(spark, data_dir, cut_off, *fields)
     table = Warehouse(spark, output).table("sla_delivery")
     table.create(define_table(history.schema, native_types=True))
-    loading.append_report(table, history, cut_off, load=Load("polls", epoch_millis(cut_off)))
+    loading.append_report(table, history, cut_off, load=Load.at(cut_off, "history"))
     loading.append_report(
         table,
         recent.select(*reversed(fields)),
         run_at,
         exclude=["percentage"],
-        load=Load("polls", epoch_millis(run_at)),
+        load=Load.at(run_at, f"polls since {cut_off}"),
     )
     return table.read()
 
@@ -136,9 +136,10 @@ def upsert_composite_key(
     history, recent = read_timer_loads(spark, data_dir, cut_off, *fields)
     table = Warehouse(spark, output).table("sla_by_task")
     table.create(define_table(history.schema, keys, native_types=True, limits={}))
-    loading.upsert(table, history, DELIVERED.order, cut_off)
-    known = project(table.read(), *keys, was_known=F.lit(True))
-    loading.upsert(table, recent, DELIVERED.order, run_at)
+    later = Load.at(run_at, f"polls since {cut_off}")
+    loading.upsert(table, history, DELIVERED.order, cut_off, Load.at(cut_off, "history"))
+    loading.upsert(table, recent, DELIVERED.order, run_at, later)
+    known = project(table.read_before(later), *keys, was_known=F.lit(True))
     action = (
         F.when(F.col("was_known").isNull(), "inserted")
         .when(F.col(STAMP) == time_literal(run_at), "updated")

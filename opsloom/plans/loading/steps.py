@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from opsloom.functions.times import epoch_millis
 from opsloom.plans import CUT_OFF, RUN_AT
 from opsloom.plans.loading.inputs import read_timer_loads
 from opsloom.plans.loading.queries import warehouse_query
@@ -39,7 +38,7 @@ def create_table_from_report(
     """Load all alerts into table `alert_log`, which has no key and takes its types from them."""
     alerts = read_table(spark, data_dir, "alerts")
     table = Warehouse(spark, output).table("alert_log").create(define_table(alerts.schema))
-    loading.append_report(table, alerts, run_at, load=Load("alerts", epoch_millis(run_at)))
+    loading.append_report(table, alerts, run_at, load=Load.at(run_at, "alerts"))
     return table.read()
 
 
@@ -74,6 +73,6 @@ def upsert(
     history, recent = read_timer_loads(spark, data_dir, cut_off, *fields)
     table = Warehouse(spark, output).table("sla_progress")
     table.create(define_table(history.drop("delivery_id").schema, [KEY]))
-    loading.upsert(table, history, DELIVERED.order, cut_off)
+    loading.upsert(table, history, DELIVERED.order, cut_off, Load.at(cut_off, "history"))
     loading.upsert(table, recent, DELIVERED.order, run_at)
     return table.read()

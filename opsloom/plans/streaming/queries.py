@@ -53,7 +53,7 @@ def stream_sla_change_log(
     table = Warehouse(spark, output).table("sla_change_log")
     deliveries = stream_table(spark, data_dir, "sla_records")
     servicedesk.log_sla_changes(deliveries, table).awaitTermination()
-    return table.read()
+    return table.read().drop("day")
 
 
 def stream_breach_notices(
@@ -82,7 +82,7 @@ def stream_outages(spark: SparkSession, data_dir: str, *, output: str | None = N
     table = Warehouse(spark, output).table("outage")
     pages = stream_table(spark, data_dir, "sample_pages")
     network.keep_outages(pages, read_sources(spark, data_dir), table).awaitTermination()
-    return table.read().drop("time_ms")
+    return table.read().drop("time_ms", "day")
 
 
 def stream_alert_storms(
@@ -91,7 +91,7 @@ def stream_alert_storms(
     """Keep all bursts of alerts in table `alert_burst`, and return the large ones."""
     table = Warehouse(spark, output).table("alert_burst")
     network.keep_alert_bursts(stream_table(spark, data_dir, "alerts"), table).awaitTermination()
-    return table.read().where(F.col("alerts") >= min_alerts)
+    return table.read().where(F.col("alerts") >= min_alerts).drop("day")
 
 
 def stream_current_job_cards(

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,8 +23,6 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # An object that names a field twice is still well-formed JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams and iterations repeat their plans, and wide rows make methods too long to compile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -32,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MOST_ACTIONS_AT_ONCE = 8
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def build_session(
@@ -73,9 +74,23 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder)
+    _staged_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `stage` made within it, and no others."""
+    scope = _staged_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(scope)
+        context = spark.sparkContext
+        for path in map(context._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`stage`, plus aggregates that are gathered during the write instead of by another job."""
     observation = Observation()
@@ -98,6 +113,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    targets = map(inheritable_thread_target(spark), actions)
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
+        pending = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in pending]

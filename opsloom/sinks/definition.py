@@ -35,8 +35,8 @@ class TableDefinition:
         mentioned = {*self.keys, *self.lookups, *self.limits, self.partition}
         if unknown := sorted(mentioned - {None, *self.schema.names}):
             raise ValueError(f"The table has no columns named {unknown}.")
-        if self.keys and self.partition:
-            raise ValueError("A table is either merged by key or replaced by partition.")
+        if self.keys and self.partition not in (None, *self.keys):
+            raise ValueError("The partition of a keyed table must be part of its key.")
 
     def to_json(self) -> dict[str, Any]:
         """The definition as plain values."""

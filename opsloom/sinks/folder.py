@@ -30,9 +30,9 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._files.exists(self._at(name))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The names and byte sizes of the files and folders that match a glob pattern."""
-        return {self._name(status): self._size(status) for status in self._matches(pattern)}
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern."""
+        return [self._name(status) for status in self._matches(pattern)]
 
     def last(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
@@ -69,16 +69,22 @@ class Folder:
         if not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")
 
+    def swap_in(self, draft: str, target: str, kept_as: str) -> None:
+        """Rename `draft` to `target`. What had that name is `kept_as`, or put back on a failure."""
+        if not self.exists(target):
+            return self.move(draft, target)
+        self.move(target, kept_as)
+        try:
+            self.move(draft, target)
+        except Exception:
+            self.move(kept_as, target)
+            raise
+
     def _at(self, name: str):
         return self._new_path(self.path(name))
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._new_path(self.literal_path("") + pattern)) or ()
 
-    def _size(self, status) -> int:
-        if status.isFile():
-            return status.getLen()
-        return self._files.getContentSummary(status.getPath()).getLength()
-
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(self.path(""))

@@ -13,14 +13,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.columns import named, quoted
+from opsloom.functions.columns import named
 from opsloom.functions.times import time_literal
 from opsloom.operators.joins import lookup, without_keys_in
 from opsloom.operators.projection import select_fields
 from opsloom.operators.versions import first_per_key, last_per_key
-from opsloom.session import run_together
+from opsloom.session import run_together, stage
 from opsloom.sinks.definition import STAMP
-from opsloom.sinks.merging import append_unseen, replace_matching
+from opsloom.sinks.merging import append_unseen, stored_like
 from opsloom.sinks.quarantine import DUPLICATE_KEY, REASON, quarantine, rejects_of, screen
 from opsloom.sinks.table import Load, Table
 
@@ -69,7 +69,9 @@ def insert_new_keys(table: Table, rows: DataFrame, order: Sequence[str], run_at:
     _set_aside(table, refused.fillna({REASON: DUPLICATE_KEY}), order)
 
 
-def update_by_key(table: Table, rows: DataFrame, order: Sequence[str], run_at: datetime) -> None:
+def update_by_key(
+    table: Table, rows: DataFrame, order: Sequence[str], run_at: datetime, load: Load | None = None
+) -> None:
     """Overwrite the supplied columns of stored rows, nulls included, and restamp them.
 
     The last row of a key wins, and rows with an unknown key are ignored.
@@ -77,23 +79,21 @@ def update_by_key(table: Table, rows: DataFrame, order: Sequence[str], run_at: d
     keys = table.definition.keys
 
     def update(latest: DataFrame) -> None:
-        supplied = [name for name in latest.columns if name not in keys]
-        changes = latest.select(*map(quoted, keys), F.struct(*map(quoted, supplied)).alias("_new"))
-        new = F.col("_new")
-        updated = {n: F.when(new.isNotNull(), new[n]).otherwise(named(n)) for n in supplied}
-        table.rewrite(
-            changes.drop("_new"), lambda stored: lookup(stored, changes, keys).withColumns(updated)
-        )
+        changes, supplied = stage(latest), set(latest.columns) - set(keys)
+        rest = select_fields(stored_like(table, changes, keys), exclude=supplied)
+        table.merge(lookup(rest, changes, keys, "inner"), load)
 
     _load_latest(table, rows, order, run_at, update)
 
 
-def upsert(table: Table, rows: DataFrame, order: Sequence[str], run_at: datetime) -> None:
-    """Add new keys and replace the whole row of known ones. The last row of a key wins."""
-    keys = [quoted(name) for name in table.definition.keys]
-    _load_latest(
-        table, rows, order, run_at, lambda new: replace_matching(table, new.select(*keys), new)
-    )
+def upsert(
+    table: Table, rows: DataFrame, order: Sequence[str], run_at: datetime, load: Load | None = None
+) -> None:
+    """Add new keys and replace the whole row of known ones. The last row of a key wins.
+
+    No stored row is read. With a `load`, a repeat cannot undo the loads that came after it.
+    """
+    _load_latest(table, rows, order, run_at, lambda latest: table.merge(latest, load))
 
 
 def _load_latest(

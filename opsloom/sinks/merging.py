@@ -5,46 +5,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from opsloom.functions.columns import quoted
-from opsloom.operators.joins import not_yet_in, without_keys_in
-from opsloom.operators.projection import conform
+from opsloom.functions.columns import named, quoted
+from opsloom.operators.joins import with_keys_in, without_keys_in
+from opsloom.operators.projection import conform, union_by_name
 from opsloom.operators.versions import last_per_key
 from opsloom.session import stage
-from opsloom.sinks.table import Load, Table
+from opsloom.sinks.table import Table
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Append those of `rows`, one per key, whose key is not stored yet; two nulls are equal."""
-    table.append(not_yet_in(rows, table.read(), table.definition.keys))
+def stored_like(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that equal some row of `batch` in `keys`, which are part of the table's key.
 
+    If its partition is among them, only the batch's days are read. The table is not shuffled when
+    the batch is known to be small.
+    """
+    partition = table.definition.partition
+    on_its_days = F.lit(True)
+    if partition in keys and table.has_data():
+        days = [day for (day,) in batch.select(quoted(partition)).distinct().collect()]
+        on_its_days = named(partition).isin(days)
+    return table.read(lambda rows: with_keys_in(rows.where(on_its_days), batch, keys))
 
-def replace_matching(
-    table: Table, outdated: DataFrame, rows: DataFrame, load: Load | None = None
-) -> None:
-    """In one step, delete the stored rows that match `outdated` in its columns and add `rows`."""
-    outdated = _sized_for(table, outdated)
 
-    def swap(stored: DataFrame) -> DataFrame:
-        kept = without_keys_in(stored, outdated, outdated.columns)
-        return kept.unionByName(conform(rows, stored.schema))
+def unseen(table: Table, rows: DataFrame) -> DataFrame:
+    """Those of `rows` whose key is not stored yet; two nulls are equal."""
+    keys = table.definition.keys
+    return without_keys_in(rows, stored_like(table, rows, keys), keys)
 
-    table.rewrite(outdated, swap, load)
+
+def append_unseen(table: Table, rows: DataFrame) -> None:
+    """Append the `unseen` ones of `rows`, which are one per key."""
+    table.append(unseen(table, rows))
 
 
 def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
-    """Per key, keep the greatest by `order` of the stored row and any number of new `rows`.
+    """Store those of `rows`, one per key, that are greater by `order` than their stored row.
 
     The order is stored with the rows, so batches may come twice or in any sequence.
     """
     keys = table.definition.keys
-
-    def compete(stored: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(conform(rows, stored.schema)), keys, order)
-
-    table.rewrite(_sized_for(table, rows.select(*map(quoted, keys)).distinct()), compete)
-
-
-def _sized_for(table: Table, keys: DataFrame) -> DataFrame:
-    """Stage the keys that meet a large table; if they prove few, its rows are not shuffled."""
-    return stage(keys) if table.is_large() else keys
+    if table.has_data():
+        batch = stage(conform(rows, table.definition.schema))
+        rivals = stored_like(table, batch, keys).select(*map(quoted, {*keys, *order}))
+        both = union_by_name(batch, rivals.withColumn("_stored", F.lit(True)))
+        rows = last_per_key(both, keys, [*order, "_stored"]).where("_stored IS NULL")
+    table.merge(rows)

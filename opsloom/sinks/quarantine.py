@@ -42,7 +42,7 @@ def screen(
             given = blank_to_null(given)
         typed[name] = given
         if column.dataType != wanted:
-            typed[name] = _convert(given, column.dataType, wanted)
+            typed[name] = convert(given, column.dataType, wanted)
             unusable.append(given.isNotNull() & typed[name].isNull())
         if name in definition.keys:
             unusable.append(given.isNull())
@@ -52,7 +52,8 @@ def screen(
     return rows.select(*aliased(typed), reason.alias(REASON), F.struct("*").alias("_raw"))
 
 
-def _convert(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+def convert(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    """A value of type `given` as `wanted`; null if it does not fit. Text is read strictly."""
     match given, wanted:
         case T.StringType(), T.DoubleType():
             return to_number(value)

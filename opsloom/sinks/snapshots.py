@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from hashlib import sha256
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.columns import named
 from opsloom.functions.times import SYDNEY, local_day, time_literal
+from opsloom.functions.variants import with_parsed_json
 from opsloom.operators.projection import project
 from opsloom.sinks.folder import Folder
 
@@ -27,8 +29,15 @@ def json_line(fields: Mapping[str, Column]) -> Column:
 
 
 def write_ndjson(rows: DataFrame, path: str) -> None:
-    """Write `rows` to a new folder as one `json_line` each."""
-    rows.select(_whole_row(rows)).write.text(path)
+    """Publish `rows` as a folder of one `json_line` each. An earlier one moves to `_replaced`."""
+    parent, _, name = Folder(rows.sparkSession, path).location.rpartition("/")
+    folder, attempt = Folder(rows.sparkSession, parent), _new_attempt()
+    rows.select(_whole_row(rows)).write.text(folder.path(f"_drafts/{attempt}"))
+    folder.swap_in(f"_drafts/{attempt}", name, f"_replaced/{name}/{attempt}")
+
+
+def _new_attempt() -> str:
+    return f"{time.time_ns()}-{uuid.uuid4().hex}"
 
 
 def _whole_row(rows: DataFrame) -> Column:
@@ -59,13 +68,13 @@ class SnapshotStore:
         """
         if not names:
             return
-        attempt = f"{time.time_ns()}-{uuid.uuid4().hex}"
-        slot = F.array_position(F.lit(list(names)), F.col("snapshot_path")).alias("slot")
+        attempt, slot = _new_attempt(), F.sha2("snapshot_path", 256).alias("slot")
         drafts = f"_drafts/{attempt}"
         lines.select("line", slot).write.partitionBy("slot").text(self._folder.path(drafts))
-        for number, name in enumerate(map(_folder_name, names), start=1):
-            self._folder.make(f"{drafts}/slot={number}")
-            self._swap_in(f"{drafts}/slot={number}", name, f"_replaced/{name}/{attempt}")
+        for name in names:
+            draft, target = f"{drafts}/slot={sha256(name.encode()).hexdigest()}", _folder_name(name)
+            self._folder.make(draft)
+            self._folder.swap_in(draft, target, f"_replaced/{target}/{attempt}")
 
     def write_daily_snapshot(
         self, rows: DataFrame, system: str, entity: str, run_at: datetime, zone: str = SYDNEY
@@ -83,20 +92,8 @@ class SnapshotStore:
         lines = self._spark.read.text([self._folder.literal_path(self._locate(n)) for n in names])
         dated = r"([^/]+/\d\d/\d\d/[^/]+\.json)/(?:[0-9a-f-]+/)?[^/]+$"
         in_uri = F.regexp_extract("_metadata.file_path", dated, 1)
-        return lines.select(
-            F.url_decode(F.url_decode(in_uri)).alias("snapshot_path"),
-            F.parse_json("value").alias("record"),
-        )
-
-    def _swap_in(self, draft: str, target: str, kept_as: str) -> None:
-        if not self._folder.exists(target):
-            return self._folder.move(draft, target)
-        self._folder.move(target, kept_as)
-        try:
-            self._folder.move(draft, target)
-        except Exception:
-            self._folder.move(kept_as, target)
-            raise
+        lines = project(lines, "value", snapshot_path=F.url_decode(F.url_decode(in_uri)))
+        return with_parsed_json(lines, F.col("value"), "record").drop("value")
 
     def _locate(self, name: str) -> str:
         target = _folder_name(name)

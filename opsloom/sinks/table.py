@@ -1,60 +1,77 @@
 """Parquet tables whose changes appear all at once or not at all.
 
 Plain Parquet has no `MERGE`, and overwriting a folder that is being read loses it. So Spark always
-writes to a new folder, and one small commit file then lists the folders that make up the table or,
-if it has a key, the files. A job that stops before that leaves the old table. No data is ever
-deleted, and each table has one writer at a time.
+writes to a new folder, and one small commit file then lists the folders that make up the table. A
+job that stops before that leaves the old table. A merge writes only its own rows, which readers
+prefer to older ones of their key. No data is ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from itertools import accumulate
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsloom.functions.columns import quoted
-from opsloom.operators.joins import with_keys_in
-from opsloom.operators.projection import conform
+from opsloom.functions.columns import named, quoted
+from opsloom.functions.times import naive_utc
+from opsloom.operators.joins import without_keys_in
+from opsloom.operators.projection import conform, union_by_name
+from opsloom.operators.versions import last_per_key
 from opsloom.session import fresh_folder
 from opsloom.sinks.definition import TableDefinition
 from opsloom.sinks.folder import Folder
 from opsloom.sinks.layout import bloom_filter_options, cluster_for_lookups
 
-# Small files are merged into later writes, up to a total that bounds what this adds to any write.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-MAX_MERGED_BYTES = 256 * 1024 * 1024
-MAX_SMALL_WRITES = 32
+_DELETED = "_deleted"
+_LONGEST_NAME = 120
 
 
 class Load(NamedTuple):
-    """Names a change, so that repeating it does nothing. A writer's `number` only ever rises."""
+    """Names a change, so that repeating it does nothing.
 
-    writer: str
-    number: int = 0
+    The batches of a stream share a name, and committing one `batch` settles all before it.
+    """
+
+    name: str
+    batch: int = 0
+
+    @classmethod
+    def at(cls, moment: date, name: str) -> Load:
+        """The load of one run. Runs at other times, earlier or later, are other loads."""
+        return cls(f"{name} at {naive_utc(moment).isoformat()}")
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int
     definition: TableDefinition
-    files: Mapping[str, int] = field(default_factory=dict)
-    loads: Mapping[str, int] = field(default_factory=dict)
+    # The folders of plain rows, and those of rows that replace or delete others of their key.
+    base: Sequence[str] = ()
+    changes: Sequence[str] = ()
+    # By name, the last batch of each load and the version that it made.
+    loads: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     def includes(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.writer, -1) >= load.number
+        return load is not None and self.loads.get(load.name, [-1])[0] >= load.batch
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.base, *self.changes]
 
-    def small_files(self) -> list[str]:
-        small = sorted((size, name) for name, size in self.files.items() if size < SMALL_FILE_BYTES)
-        totals = accumulate(size for size, _ in small)
-        return [name for (_, name), total in zip(small, totals) if total <= MAX_MERGED_BYTES]
+    def plus(self, folders: Sequence[str], *, are_changes: bool) -> _Commit:
+        if are_changes:
+            return replace(self, changes=[*self.changes, *folders])
+        return replace(self, base=[*self.base, *folders])
 
 
 class Table:
@@ -76,7 +93,7 @@ class Table:
     def create(self, definition: TableDefinition) -> Table:
         """Create the table, empty. One that exists is left as it is."""
         if not self.exists():
-            self._publish(_Commit(0, replace(definition, schema=definition.schema.toNullable())))
+            self._commit(_Commit(-1, replace(definition, schema=definition.schema.toNullable())))
         return self
 
     @property
@@ -90,138 +107,185 @@ class Table:
         known = {name.lower() for name in head.definition.schema.names}
         if added := [column for column in schema.toNullable() if column.name.lower() not in known]:
             wider = replace(head.definition, schema=StructType([*head.definition.schema, *added]))
-            self._publish(replace(head, version=head.version + 1, definition=wider))
+            self._commit(replace(head, definition=wider))
         return self
 
     def has_data(self) -> bool:
         """Whether anything has been loaded."""
-        return self.exists() and bool(self._head().files)
-
-    def is_large(self) -> bool:
-        """Whether `rewrite` searches for the files to change, rather than take them all."""
-        head = self._head()
-        return len(head.small_files()) < len(head.files)
+        return self.exists() and bool(self._head().folders)
 
     def includes(self, load: Load) -> bool:
         """Whether `load` has been committed."""
         return self.exists() and self._head().includes(load)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
-        head = self._head()
-        return self._read(head, head.files)
+    def load_names(self) -> list[str]:
+        """The names of all loads that have been committed."""
+        return list(self._head().loads)
+
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they are now. `only` may choose by key or partition before any merge."""
+        return self._read(self._head(), only)
+
+    def read_before(self, load: Load) -> DataFrame:
+        """The rows as they were just before a committed `load`."""
+        return self._read(self._version(self._head().loads[load.name][1] - 1))
+
+    def written_by(self, load: Load) -> DataFrame:
+        """The rows that a committed `load` appended."""
+        commit = self._version(self._head().loads[load.name][1])
+        own = [name for name in commit.base if name.startswith(_write_prefix(commit.version))]
+        return self._read(replace(commit, base=own, changes=()))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add `rows`, matched by column name. Piles of small files are merged on the way."""
+        """Add `rows`, matched by column name. Stored files are never touched."""
         head = self._head()
-        if head.includes(load):
-            return
-        small = head.small_files()
-        if len({_write_of(name) for name in small}) < MAX_SMALL_WRITES:
-            self._commit(head, self._write(head, rows), (), load)
-        else:
-            merged = self._read(head, small).unionByName(conform(rows, head.definition.schema))
-            self._commit(head, self._write(head, merged.hint("rebalance")), small, load)
+        if not head.includes(load):
+            # After a merge, a new row may have to override the deletion of its key.
+            self._commit(head.plus(self._write(head, rows), are_changes=bool(head.changes)), load)
+
+    def merge(
+        self, rows: DataFrame, load: Load | None = None, *, deleted: DataFrame | None = None
+    ) -> None:
+        """In one step, remove the keys in `deleted` and add or replace `rows`, one per key."""
+        head = self._head()
+        if not head.definition.keys:
+            raise ValueError(f"The table at {self.location} has no key to merge by.")
+        if not head.includes(load):
+            written = self._write(head, rows, deleted if head.folders else None)
+            self._commit(head.plus(written, are_changes=bool(head.folders)), load)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         head = self._head()
-        self._commit(head, self._write(head, rows), head.files)
+        self._commit(replace(head, base=self._write(head, rows), changes=()))
 
     def replace_partitions(
-        self, rows: DataFrame, cleared: Collection[date] = (), loads: Sequence[Load] = ()
+        self, rows: DataFrame, cleared: Collection[date | str] = (), load: Load | None = None
     ) -> None:
         """Replace the partitions in which `rows` fall, and the `cleared` ones in any case."""
         head = self._head()
         written = self._write(head, rows)
-        replaced = {_partition_of(name) for name in written}
-        replaced.update(f"{head.definition.partition}={day}" for day in cleared)
-        outdated = [name for name in head.files if _partition_of(name) in replaced]
-        self._commit(head, written, outdated, *loads)
-
-    def rewrite(
-        self,
-        touched: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        load: Load | None = None,
-    ) -> None:
-        """Replace part of the table by `change(part)`, and leave its other files in place.
-
-        The part holds at least every row that equals some row of `touched` in that DataFrame's
-        columns. The smallest files are always in it, which merges them and saves searching them.
-        """
+        replaced = {*map(_day_of, written), *map(str, cleared)}
+        base, changes = (
+            [name for name in folders if _day_of(name) not in replaced]
+            for folders in (head.base, head.changes)
+        )
+        self._commit(replace(head, base=[*base, *written], changes=changes), load)
+
+    def compact(self) -> None:
+        """Rewrite the table, or those of its partitions that several writes make up, as one."""
         head = self._head()
-        if not head.definition.keys:
-            raise ValueError(f"The table at {self.location} has no key to merge by.")
-        if head.includes(load):
-            return
-        chosen = head.small_files()
-        if large := head.files.keys() - set(chosen):
-            stored = self._read(head, large, "_metadata.file_name AS _file")
-            hits = with_keys_in(stored, touched, touched.columns).select("_file").distinct()
-            hit_names = {name for (name,) in hits.collect()}
-            chosen += [name for name in large if name.rpartition("/")[2] in hit_names]
-        self._commit(head, self._write(head, change(self._read(head, chosen))), chosen, load)
+        if partition := head.definition.partition:
+            writes = Counter(map(_day_of, [*head.folders, *head.changes]))
+            if days := [day for day, count in writes.items() if count > 1]:
+                rows = self._read(head, lambda rows: rows.where(named(partition).isin(days)))
+                self.replace_partitions(rows, days)
+        elif len(head.folders) > 1:
+            self.overwrite(self._read(head).hint("rebalance"))
 
     def unused_files(self) -> list[str]:
         """The data of earlier versions and stopped jobs, for a retention policy to remove."""
         head = self._head()
-        present = self._folder.sizes(_data_pattern(head, "data/*"))
-        return [self._folder.path(name) for name in present if name not in head.files]
-
-    def _read(self, head: _Commit, files: Collection[str], *extra: str) -> DataFrame:
-        schema = head.definition.schema
-        if not files:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
-        reader = self.spark.read.schema(schema)
-        if head.definition.partition:
-            reader = reader.option("basePath", self._folder.path("data"))
-        rows = reader.parquet(*map(self._folder.literal_path, files))
-        return rows.selectExpr(*map(quoted, schema.names), *extra)
-
-    def _write(self, head: _Commit, rows: DataFrame) -> dict[str, int]:
-        definition, target = head.definition, f"data/write=w{uuid.uuid4().hex}"
+        unused = set(self._folder.names(_data_pattern(head, "data/*"))) - set(head.folders)
+        return [self._folder.path(name) for name in sorted(unused)]
+
+    def _read(
+        self, commit: _Commit, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        return _read_together([(self, commit)], commit.definition, self.spark, only)
+
+    def _write(self, head: _Commit, rows: DataFrame, deleted: DataFrame | None = None) -> list[str]:
+        definition, target = head.definition, _new_write(head)
         partitions = [definition.partition] if definition.partition else []
         rows, options = conform(rows, definition.schema), {}
+        if deleted is not None:
+            gone = conform(deleted.select(*map(quoted, definition.keys)), definition.schema)
+            rows = union_by_name(rows, gone.withColumn(_DELETED, F.lit(True)))
         if definition.lookups:
             rows, options = cluster_for_lookups(rows, definition), bloom_filter_options(definition)
         elif partitions:
             rows = rows.hint("rebalance", *partitions)
         rows.write.options(**options).partitionBy(partitions).parquet(self._folder.path(target))
-        return self._folder.sizes(_data_pattern(head, target))
-
-    def _commit(
-        self, head: _Commit, added: Mapping[str, int], removed: Collection[str], *loads: Load | None
-    ) -> None:
-        kept = {name: head.files[name] for name in head.files.keys() - set(removed)}
-        done = {**head.loads, **{load.writer: load.number for load in loads if load}}
-        self._publish(_Commit(head.version + 1, head.definition, {**kept, **added}, done))
+        return self._folder.names(_data_pattern(head, target))
 
-    def _publish(self, commit: _Commit) -> None:
-        text = json.dumps({**vars(commit), "definition": commit.definition.to_json()})
-        self._folder.publish_text(f"commits/{commit.version:012d}.json", text)
+    def _commit(self, changed: _Commit, load: Load | None = None) -> None:
+        """Publish the version after the one that was `changed`. Raises if another writer did."""
+        version = changed.version + 1
+        loads = {**changed.loads, **({load.name: [load.batch, version]} if load else {})}
+        values = {"version": version, "loads": loads, "definition": changed.definition.to_json()}
+        self._folder.publish_text(_commit_name(version), json.dumps(vars(changed) | values))
 
     def _head(self) -> _Commit:
         name = self._folder.last("commits/*.json")
         if name is None:
             raise FileNotFoundError(f"There is no table at {self.location}.")
-        values = json.loads(self._folder.read_text(name))
+        return self._version(int(re.sub(r"\D", "", name)))
+
+    def _version(self, version: int) -> _Commit:
+        values = json.loads(self._folder.read_text(_commit_name(version)))
         return _Commit(**{**values, "definition": TableDefinition.from_json(values["definition"])})
 
 
+def _read_together(
+    tables: Sequence[tuple[Table, _Commit]],
+    definition: TableDefinition,
+    spark: SparkSession,
+    only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The rows of tables that share a definition but no key."""
+
+    def scan(folders: list[str], schema: StructType, *extra: str) -> DataFrame:
+        if not folders:
+            return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+        reader = spark.read.schema(schema)
+        if definition.partition:
+            reader = reader.option("basePath", f"{tables[0][0].location}/data")
+        return only(reader.parquet(*folders).selectExpr(*map(quoted, schema.names), *extra))
+
+    base, changes = (
+        [table._folder.literal_path(name) for table, at in tables for name in getattr(at, part)]
+        for part in ("base", "changes")
+    )
+    rows = scan(base, definition.schema)
+    if not changes:
+        return rows
+    write = "substring_index(substring_index(_metadata.file_path, '/write=', -1), '/', 1)"
+    flagged = StructType(list(definition.schema)).add(_DELETED, "boolean")
+    changed = scan(changes, flagged, f"struct({write}, {_DELETED} IS NULL) AS _change")
+    latest = last_per_key(changed, definition.keys, ["_change"]).where(F.isnull(_DELETED))
+    return without_keys_in(rows, changed, definition.keys).union(latest.drop(_DELETED, "_change"))
+
+
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
+def _write_prefix(version: int) -> str:
+    return f"data/write=v{version:012d}"
+
+
+def _new_write(head: _Commit) -> str:
+    return f"{_write_prefix(head.version + 1)}-{uuid.uuid4().hex}"
+
+
 def _data_pattern(head: _Commit, write: str) -> str:
-    """What commits list of a write: the largest units that are ever replaced one by one."""
-    if head.definition.partition:
-        return f"{write}/*=*"
-    return f"{write}/part-*" if head.definition.keys else write
+    """What commits list of a write: its folder or, if they are replaced one by one, its days."""
+    return f"{write}/*=*" if head.definition.partition else write
+
 
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
-def _write_of(name: str) -> str:
-    return name.split("/")[1]
 
+def table_name(prefix: str, label: str, plain: str = "a-z") -> str:
+    """A name that no other `label` gets, even where case is ignored, and that is safe in a path.
 
-def _partition_of(name: str) -> str:
-    return name.split("/")[2]
+    Digits and the `plain` letters stay readable. All else is spelt as `_` and hexadecimal bytes.
+    """
+    spelt = re.sub(f"[^{plain}0-9]", lambda other: "_" + other[0].encode().hex("_"), label).lower()
+    if len(spelt) > _LONGEST_NAME:
+        spelt = f"{spelt[:40]}__{sha256(label.encode()).hexdigest()}"
+    return f"{prefix}_{spelt}"
 
 
 class Warehouse:
@@ -241,7 +305,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of the tables that have been created."""
-        found = Folder(self.spark, self.location).sizes("*/commits")
+        found = Folder(self.spark, self.location).names("*/commits")
         return [name.partition("/")[0] for name in found]
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -249,3 +313,30 @@ class Warehouse:
         table = self.table(name).create(TableDefinition(rows.schema)).add_columns(rows.schema)
         table.overwrite(rows)
         return table.read()
+
+    def save_by(self, partition: str, name: str, rows: DataFrame) -> DataFrame:
+        """Let `rows` replace the dates of column `partition` that they cover; return the table."""
+        table = self.table(name).create(TableDefinition(rows.schema, partition=partition))
+        table.add_columns(rows.schema).replace_partitions(rows)
+        return table.read()
+
+    def merge_apart(
+        self, rows: DataFrame, owner: str, keys: Sequence[str], name_of: Callable[[str], str]
+    ) -> DataFrame:
+        """Merge the rows of each value of `owner` into its own table; return all those tables.
+
+        One Spark job writes for all owners, and each table then commits its share.
+        """
+        definition = TableDefinition(rows.schema, [owner, *keys])
+        folder, drafts = Folder(self.spark, self.location), f"_drafts/{uuid.uuid4().hex}"
+        shares = rows.withColumn("_share", F.sha2(owner, 256)).hint("rebalance", "_share")
+        shares.write.partitionBy("_share").parquet(folder.path(drafts))
+        merged = []
+        for (label,) in sorted(rows.select(owner).distinct().collect()):
+            table = self.table(name_of(label)).create(definition)
+            head, share = table._head(), sha256(label.encode()).hexdigest()
+            write = _new_write(head)
+            folder.move(f"{drafts}/_share={share}", f"{name_of(label)}/{write}")
+            table._commit(changed := head.plus([write], are_changes=bool(head.folders)))
+            merged.append((table, changed))
+        return _read_together(merged, definition, self.spark)

@@ -1,6 +1,7 @@
 """Jobs that keep warehouse tables current from streams.
 
 No row is ever too late for these jobs, so a watermark could never bound a state store. Their state
-lives in tables instead, of which each batch reads and rewrites only the part that it touches. Each
-job returns its running query; see `runner.start`.
+lives in tables instead, and a batch writes only what it changes. State that has a time is kept by
+day, and a batch reads only the days that it can affect. Each job returns its running query;
+see `runner.start`.
 """

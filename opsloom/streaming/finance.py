@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.finance.staging import VERSION_TIMES, timed_versions
-from opsloom.operators.joins import with_keys_in, without_keys_in
 from opsloom.operators.versions import maxima_per_key, rows_at_maxima
-from opsloom.session import cached
+from opsloom.session import cached, stage
 from opsloom.sinks.definition import TableDefinition
+from opsloom.sinks.merging import stored_like
 from opsloom.sinks.table import Load, Table
 from opsloom.streaming.runner import start
 
@@ -36,16 +36,11 @@ def keep_current_versions(
 
     def merge(batch: DataFrame, _: Load) -> None:
         with cached(batch.distinct()) as new:
-            touched, times = new.select(*keys).distinct(), new.drop(*attributes)
-            maxima.rewrite(
-                touched, lambda stored: maxima_per_key(stored.union(times), keys, VERSION_TIMES)
-            )
-            newest = with_keys_in(maxima.read(), touched, keys)
-
-            def revise(stored: DataFrame) -> DataFrame:
-                current = rows_at_maxima(stored.union(new), keys, VERSION_TIMES, newest)
-                return without_keys_in(stored, touched, keys).union(current)
-
-            table.rewrite(touched, revise)
+            times = stored_like(maxima, new, keys).union(new.drop(*attributes))
+            newest = stage(maxima_per_key(times, keys, VERSION_TIMES))
+            maxima.merge(newest)
+            stored = stored_like(table, newest, keys)
+            current = rows_at_maxima(stored.union(new), keys, VERSION_TIMES, newest)
+            table.merge(current, deleted=stored)
 
     return start(versions, table, merge, interval)

@@ -5,40 +5,41 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from opsloom.functions.times import HOUR_MS, millis_to_time
+from opsloom.functions.times import HOUR_MS, millis_to_day, millis_to_time
 from opsloom.network.alerts import has_severity
 from opsloom.network.inventory import HOST_STATUS, resolve_instances
 from opsloom.network.kpis import availability, pool_availability
 from opsloom.network.outages import find_outages
 from opsloom.network.samples import SAMPLE_ORDER, status_samples
 from opsloom.operators.intervals import merge_close_spans
-from opsloom.operators.joins import MeasuredSide, lookup, not_yet_in
+from opsloom.operators.joins import MeasuredSide, lookup
 from opsloom.operators.projection import project
-from opsloom.session import cached
+from opsloom.session import cached, stage
 from opsloom.sinks.definition import TableDefinition
-from opsloom.sinks.merging import replace_matching
+from opsloom.sinks.merging import stored_like, unseen
 from opsloom.sinks.table import Load, Table
 from opsloom.streaming.runner import start
 
 _STATUS_INPUT = ("page_id", "instance_id", "times", "cells")
 _DAY_KEY = ["device_id", "day"]
 _DAYS = "device_id bigint, day date, samples bigint, down_samples bigint, availability double"
-_OUTAGE_KEY = ["page_id", "position"]
+# Outages and bursts are filed under the last day that they reach.
+_OUTAGE_KEY = ["page_id", "position", "day"]
 _OUTAGES = (
     "page_id bigint, position int, device_id bigint, down_at timestamp_ntz, up_at timestamp_ntz, "
-    "is_open boolean, time_ms bigint"
+    "is_open boolean, time_ms bigint, day date"
 )
-_BURST_KEY = ["device_id", "first_at"]
+_BURST_KEY = ["device_id", "first_at", "day"]
 _BURSTS = (
     "device_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, alerts bigint, "
-    "critical_alerts bigint"
+    "critical_alerts bigint, day date"
 )
 
 
@@ -46,16 +47,13 @@ def keep_daily_availability(
     pages: DataFrame, sources: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each device's daily availability. A late page adds to the days that it belongs to."""
-    table.create(TableDefinition(StructType.fromDDL(_DAYS), _DAY_KEY))
-    probes = MeasuredSide(resolve_instances(sources, HOST_STATUS), "instance_id")
+    table.create(TableDefinition(StructType.fromDDL(_DAYS), _DAY_KEY, partition="day"))
+    probes = stage(resolve_instances(sources, HOST_STATUS))
 
     def add(batch: DataFrame, load: Load) -> None:
-        with cached(availability(probes.thin_out(batch), probes.rows, period="day")) as days:
-            table.rewrite(
-                days.select(*_DAY_KEY),
-                lambda stored: pool_availability(stored.unionByName(days), _DAY_KEY),
-                load,
-            )
+        with cached(availability(batch, probes, period="day")) as days:
+            stored = stored_like(table, days, _DAY_KEY)
+            table.merge(pool_availability(stored.unionByName(days), _DAY_KEY), load)
 
     return start(pages.select(*_STATUS_INPUT), table, add, interval)
 
@@ -68,7 +66,7 @@ def keep_outages(
     Status samples are kept in table `<table>_samples`. For each device in a batch, only the
     outages that had not ended before its earliest new sample are worked out again.
     """
-    table.create(TableDefinition(StructType.fromDDL(_OUTAGES), _OUTAGE_KEY))
+    table.create(TableDefinition(StructType.fromDDL(_OUTAGES), _OUTAGE_KEY, partition="day"))
     probes = MeasuredSide(resolve_instances(sources, HOST_STATUS), "instance_id")
     samples, place = table.companion("samples"), F.struct(*SAMPLE_ORDER)
 
@@ -77,20 +75,21 @@ def keep_outages(
 
     def revise(batch: DataFrame, load: Load) -> None:
         with cached(status_samples(batch, probes).drop("source_name")) as new:
-            samples.create(TableDefinition(new.schema)).append(new, load)
+            by_day = new.withColumn("day", millis_to_day(F.col("time_ms")))
+            samples.create(TableDefinition(by_day.schema, partition="day")).append(by_day, load)
             first_new = earliest(project(new, "device_id", since=place))
-            outdated = lookup(table.read(), first_new, ["device_id"], "inner").where(
+            recent = _from_first_day(table, by_day)
+            outdated = lookup(recent, first_new, ["device_id"], "inner").where(
                 F.col("is_open") | (F.col("up_at") >= millis_to_time(F.col("since.time_ms")))
             )
             restarts = earliest(first_new.union(project(outdated, "device_id", since=place)))
             with cached(restarts):
-                # Samples are stored roughly in time order, so this bound skips most files.
-                bound = restarts.agg(F.min("since.time_ms")).first()[0]
-                recent = samples.read().where(F.col("time_ms") >= F.lit(bound))
-                status = lookup(recent, restarts, ["device_id"], "inner")
+                days = project(restarts, day=millis_to_day(F.col("since.time_ms")))
+                status = lookup(_from_first_day(samples, days), restarts, ["device_id"], "inner")
                 status = status.where(place >= F.col("since")).drop("since")
                 revised = find_outages(status.withColumn("slice_ms", F.lit(HOUR_MS)))
-                replace_matching(table, outdated.select(*_OUTAGE_KEY), revised, load)
+                last_day = F.when(F.col("is_open"), date.max).otherwise(F.col("up_at").cast("date"))
+                table.merge(revised.withColumn("day", last_day), load, deleted=outdated)
 
     return start(pages.select(*_STATUS_INPUT), table, revise, interval)
 
@@ -106,14 +105,14 @@ def keep_alert_bursts(
     A new alert is a burst of one that merges with the stored bursts near it, so old alerts are not
     read again. Only their identifiers are kept, in table `<table>_alerts`, to ignore redeliveries.
     """
-    table.create(TableDefinition(StructType.fromDDL(_BURSTS), _BURST_KEY))
-    counted = table.companion("alerts").create(TableDefinition(alerts.select("alert_id").schema))
+    table.create(TableDefinition(StructType.fromDDL(_BURSTS), _BURST_KEY, partition="day"))
+    alerts = alerts.withColumn("day", F.col("ts").cast("date"))
+    identifiers = alerts.select("alert_id", "day").schema
+    counted = table.companion("alerts")
+    counted.create(TableDefinition(identifiers, identifiers.names, partition="day"))
 
     def merge(batch: DataFrame, load: Load) -> None:
-        with (
-            cached(batch.distinct()) as delivered,
-            cached(not_yet_in(delivered, counted.read(), ["alert_id"])) as new,
-        ):
+        with cached(batch.distinct()) as delivered, cached(unseen(counted, delivered)) as new:
             singles = project(
                 new,
                 "device_id",
@@ -126,17 +125,21 @@ def keep_alert_bursts(
                 (F.min("ts") - F.lit(gap)).alias("earliest"),
                 (F.max("ts") + F.lit(gap)).alias("latest"),
             )
-            near = (
-                lookup(table.read(), reach, ["device_id"], "inner")
-                .where("last_at >= earliest AND first_at <= latest")
-                .select(*singles.columns)
+            recent = _from_first_day(table, project(reach, day=F.col("earliest").cast("date")))
+            near = lookup(recent, reach, ["device_id"], "inner").where(
+                "last_at >= earliest AND first_at <= latest"
             )
+            spans = singles.union(near.select(singles.columns))
             totals = ["alerts", "critical_alerts"]
-            bursts = merge_close_spans(
-                near.union(singles), ["device_id"], "first_at", "last_at", gap, totals
-            )
+            bursts = merge_close_spans(spans, ["device_id"], "first_at", "last_at", gap, totals)
             # The identifiers go last, so that a repeated batch finds the same alerts to be new.
-            replace_matching(table, near.select(*_BURST_KEY), bursts, load)
+            table.merge(bursts.withColumn("day", F.col("last_at").cast("date")), load, deleted=near)
             counted.append(new, load)
 
     return start(alerts, table, merge, interval)
+
+
+def _from_first_day(table: Table, rows: DataFrame) -> DataFrame:
+    """The part of `table` that is filed under the earliest `day` of `rows` or later."""
+    (first,) = rows.agg(F.min("day")).first()
+    return table.read(lambda stored: stored.where(F.col("day") >= F.lit(first)))

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from opsloom.session import releasing_stages
 from opsloom.sinks.folder import Folder
 from opsloom.sinks.table import Load, Table
 
@@ -22,13 +23,14 @@ def start(
 
     The query stops once it has caught up, or runs on every `interval`, such as `5 minutes`. After a
     stop, Spark delivers the unfinished batch again under the same `Load`. Writes that may not be
-    repeated pass that on to their table.
+    repeated pass that on to their table. What a batch stages is removed when it ends.
     """
     folder = Folder(table.spark, table.location)
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads(folder.read_text("checkpoint/metadata"))["id"]
-        process(batch, Load(f"stream {query_id}", batch_id))
+        with releasing_stages(table.spark):
+            process(batch, Load(f"stream {query_id}", batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,14 +26,14 @@ from opsloom.servicedesk.records import (
 from opsloom.servicedesk.sync import merge_records, quarantine_pages
 from opsloom.session import cached, run_together
 from opsloom.sinks.definition import TableDefinition
-from opsloom.sinks.merging import append_unseen
+from opsloom.sinks.merging import append_unseen, stored_like
 from opsloom.sinks.table import Load, Table
 from opsloom.sources.envelopes import open_pages, page_records
 from opsloom.streaming.runner import start
 
 
 def _merge_newest(records: DataFrame, entity: Entity, table: Table, arrival: Arrival) -> None:
-    rank = [time_of(UPDATED).alias("updated_at"), *map(F.col, arrival.order)]
+    rank = [time_of(UPDATED).alias("updated_at"), *arrival.sequence()]
     merge_records(records, entity, table, arrival, rank)
 
 
@@ -76,8 +76,9 @@ def log_sla_changes(
         updated_at=time_of(UPDATED),
         stage=blank_to_null(value("stage")),
         has_breached=blank_to_null(value("has_breached")),
+        day=time_of(UPDATED).cast("date"),
     ).where(F.col("updated_at").isNotNull())
-    table.create(TableDefinition(changes.schema, changes.columns))
+    table.create(TableDefinition(changes.schema, changes.columns, partition="day"))
 
     def append(batch: DataFrame, _: Load) -> None:
         with cached(batch.distinct()) as distinct:
@@ -109,9 +110,9 @@ def notify_breaches(
         cells = batch.groupBy(
             "is_breach", "task_id", "party", time_bucket(F.col("at"), within).alias("cell")
         ).agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-        with cached(cells) as new:
-            seen.create(TableDefinition(new.schema)).append(new, load)
-            with cached(_notices(new, seen.read(), within)) as notices:
+        with cached(cells.withColumn("day", _day_of_cell(within))) as new:
+            seen.create(TableDefinition(new.schema, partition="day")).append(new, load)
+            with cached(_notices(new, seen, within)) as notices:
                 table.create(TableDefinition(notices.schema, notices.columns))
                 append_unseen(table, notices)
 
@@ -128,7 +129,11 @@ def _sightings(records: DataFrame, task: str, party: str, *, is_breach: bool) ->
     ).where(F.col("at").isNotNull())
 
 
-def _notices(new: DataFrame, seen: DataFrame, within: timedelta) -> DataFrame:
+def _day_of_cell(width: timedelta) -> Column:
+    return F.date_from_unix_date(F.floor(F.col("cell") * (width / timedelta(days=1))).cast("int"))
+
+
+def _notices(new: DataFrame, seen: Table, within: timedelta) -> DataFrame:
     """Match new sightings with all sightings of the other feed in the same and adjacent cells."""
     probes = project(
         new,
@@ -139,8 +144,9 @@ def _notices(new: DataFrame, seen: DataFrame, within: timedelta) -> DataFrame:
         earliest=F.col("first_at") - F.lit(within),
         latest=F.col("last_at") + F.lit(within),
     )
+    nearby = stored_like(seen, project(probes, day=_day_of_cell(within)).distinct(), ["day"])
     return (
-        lookup(seen, probes, ["task_id", "is_breach", "cell"], "inner")
+        lookup(nearby, probes, ["task_id", "is_breach", "cell"], "inner")
         .where("last_at >= earliest AND first_at <= latest")
         .selectExpr(
             "if(is_breach, party, new_party) AS sla_id",

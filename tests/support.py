@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,8 @@ def local_session() -> SparkSession:
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -68,6 +71,22 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Pass the plan of everything that is written within the block to `inspect`."""
+
+    def watched(write: Callable) -> Callable:
+        def inspect_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            inspect(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        return inspect_and_write
+
+    writes = {name: watched(getattr(DataFrameWriter, name)) for name in ("parquet", "text")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        yield
+
+
 def land(data_dir: Path, name: str, rows: list[dict]) -> str:
     """Add `rows` to a landed table as one new file. Columns left out are null."""
     folder = data_dir / f"{name}.parquet"

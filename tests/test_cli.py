@@ -51,3 +51,17 @@ def test_mappings_are_checked_before_anything_runs():
     assert options.mapping == [Mapped("a", "b"), Mapped("c", "d", "json")]
     with pytest.raises(SystemExit):
         parser.parse_args("load_task_records in --mapping a:b:float".split())
+
+
+def test_a_job_that_writes_is_refused_without_a_warehouse(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["sync_tasks", "in"])
+    assert "needs --output" in capsys.readouterr().err
+
+
+def test_compaction_is_a_job_of_its_own(spark, warehouse):
+    warehouse.save("numbers", spark.range(8))
+    warehouse.table("numbers").append(spark.range(8))
+    cli.main(["compact", warehouse.location])
+    stored = warehouse.table("numbers").read()
+    assert (stored.count(), len(stored.inputFiles())) == (16, 1)

@@ -88,3 +88,15 @@ def test_a_refresh_keeps_the_newest_change_and_a_repeat_touches_nothing(spark, t
 
     assert refresh() == [("Cash", "updated"), ("February", "untouched")]
     assert refresh() == [("Cash", "untouched"), ("February", "untouched")]
+
+
+def test_builds_with_one_run_time_each_get_their_own_rows(spark, tables, warehouse):
+    builds = [
+        (queries.account_dimension, {}),
+        (queries.account_dimension_precedence, {}),
+        (queries.account_dimension, {"companies": COMPANIES[:1]}),
+    ]
+    alone = [rows_of(build(spark, tables, **options)) for build, options in builds]
+    for (build, options), expected in zip([*builds, builds[0]], [*alone, alone[0]]):
+        assert rows_of(build(spark, tables, output=warehouse.location, **options)) == expected
+    assert warehouse.table("account").read().count() == sum(map(len, alone))

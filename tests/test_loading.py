@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from opsloom.plans.loading import queries, steps
 from opsloom.sinks import loading
 from opsloom.sinks.definition import define_table
 from opsloom.sinks.quarantine import rejects_of
@@ -102,3 +103,20 @@ def test_sql_runs_on_named_tables_without_leaving_views(spark, batch):
     assert not spark.catalog.tableExists("batch")
     with pytest.raises(AnalysisException):
         query_tables(spark, "SELECT * FROM absent", {"batch": batch})
+
+
+def test_an_earlier_run_lands_and_a_retry_does_not(spark, awkward_tables, warehouse):
+    def load(run_at: datetime) -> int:
+        options = {"output": warehouse.location, "run_at": run_at}
+        return steps.create_table_from_report(spark, awkward_tables, **options).count()
+
+    once = load(NOW)
+    assert once and [load(EARLIER), load(EARLIER), load(NOW)] == [2 * once] * 3
+
+
+def test_a_rerun_of_two_loads_tells_the_same_actions(spark, sample_tables, warehouse):
+    first, again = (
+        rows_of(queries.upsert_composite_key(spark, sample_tables, output=warehouse.location))
+        for _ in range(2)
+    )
+    assert first == again and "inserted" in {row[-1] for row in again}

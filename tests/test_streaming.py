@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from opsloom.functions.times import epoch_millis
 from opsloom.plans.catalog import equivalent_sql
 from opsloom.plans.streaming import queries
-from opsloom.sinks import table as table_module
 from opsloom.sources.landing import stream_table
 from opsloom.streaming.network import keep_alert_bursts
 from tests.support import Stopped, assert_matches_sql, land, landed_rows, rows_of
@@ -34,7 +34,6 @@ def test_stream_survives_late_rows_and_stops(
     spark, awkward_tables, tmp_path, warehouse, stop_before, monkeypatch, name
 ):
     streams, last_table = JOBS[name]
-    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
     for static in ("datasources", "instances"):
         land(tmp_path, static, landed_rows(awkward_tables, static))
     pending = {stream: landed_rows(awkward_tables, stream) for stream in streams}
@@ -87,6 +86,38 @@ def test_a_running_stream_lets_a_late_alert_join_two_bursts(spark, tmp_path, war
         running.stop()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_availability",
+        "stream_outages",
+        "stream_alert_storms",
+        "stream_sla_change_log",
+        "stream_breach_notices",
+    ],
+)
+def test_a_batch_does_not_read_the_state_of_days_long_before_it(spark, tmp_path, warehouse, name):
+    def deliver_and_run(day: int):
+        at = datetime(2024, 4, day, 12)
+        page = {"times": [epoch_millis(at)] * 2, "cells": [["", "999"], ["", "0"]]}
+        texts = {"sys_id": "k", "task": "k", "has_breached": "true", "assigned_to": f"u{day}"}
+        record = {n: {"value": text} for n, text in (texts | {"sys_updated_on": str(at)}).items()}
+        row = {"page_id": day, "instance_id": 1, "alert_id": day, "device_id": 1, "ts": at}
+        for stream in JOBS[name][0]:
+            land(tmp_path, stream, [row | page | record])
+        getattr(queries, name)(spark, str(tmp_path), output=warehouse.location)
+
+    probe = {"instance_id": 1, "datasource_id": 1, "device_id": 1, "datasource_name": "HostStatus"}
+    for static in ("datasources", "instances"):
+        land(tmp_path, static, [probe])
+    deliver_and_run(1)
+    stored = list(tmp_path.glob("warehouse/*/data/*/day=2024-04-01/*.parquet"))
+    for file in stored:
+        file.write_text("Damaged for the test, so that reading it fails.")
+    deliver_and_run(20)
+    assert stored and list(tmp_path.glob("warehouse/*/data/*/day=2024-04-20"))
+
+
 def stopping_after_the_batch(writer, process, register=DataStreamWriter.foreachBatch):
     def process_and_stop(batch, batch_id):
         process(batch, batch_id)

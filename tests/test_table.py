@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.sinks import merging
-from opsloom.sinks import table as table_module
 from opsloom.sinks.definition import TableDefinition, define_table
 from opsloom.sinks.table import Load, Table
 from tests.support import Stopped, frame, rows_of
@@ -67,13 +67,15 @@ def test_a_task_that_fails_midway_appends_nothing(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_a_writer_that_was_overtaken_fails_rather_than_undo_the_other(spark, table):
-    def change(stored):
+def test_a_writer_that_was_overtaken_fails_rather_than_undo_the_other(spark, table, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
         table.append(frame(spark, COLUMNS, [("b", 2)]))
-        return stored
+        return Table._write(*arguments)
 
+    monkeypatch.setattr(Table, "_write", overtaken)
     with pytest.raises(FileExistsError):
-        table.rewrite(table.read().select("key"), change)
+        table.merge(frame(spark, COLUMNS, [("a", 9)]))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
@@ -83,27 +85,50 @@ def test_a_named_load_is_applied_once(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 1), ("b", 2)]
 
 
-@pytest.mark.parametrize("limit", ["SMALL_FILE_BYTES", "MAX_MERGED_BYTES"])
-def test_a_merge_into_a_large_table_rewrites_only_files_with_its_keys(
-    spark, table, monkeypatch, limit
-):
-    monkeypatch.setattr(table_module, limit, 0)
-    untouched = set(table.read().inputFiles())
+def test_a_merge_keeps_the_newest_rows_and_leaves_all_stored_files(spark, table):
     table.append(frame(spark, COLUMNS, [("b", 5), ("c", 5), (None, 5)]).coalesce(1))
     before = table.read()
-    batch = frame(spark, COLUMNS, [("b", 4), (None, 6), ("d", 1), ("d", 2)])
-    merging.keep_newest(table, batch, ["version"])
+    merging.keep_newest(table, frame(spark, COLUMNS, [("b", 4), (None, 6), ("d", 2)]), ["version"])
     assert rows_of(table.read()) == [(None, 6), ("a", 1), ("b", 5), ("c", 5), ("d", 2)]
-    assert set(before.inputFiles()) & set(table.read().inputFiles()) == untouched
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
     assert len(rows_of(before)) == 4
 
 
-def test_many_small_appends_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_WRITES", 3)
-    for number in range(4):
-        table.append(frame(spark, COLUMNS, [("b", number)]))
-    assert len(rows_of(table.read())) == 5
-    assert len(table.read().inputFiles()) == 2
+def test_a_merge_costs_in_proportion_to_its_batch(spark, table, warehouse):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(warehouse.location).rglob("*.parquet"))
+
+    rows = spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    table.append(rows.withColumn("version", F.lit(1)))
+    before = stored_bytes()
+    batch = rows.where("id % 1000 = 0").withColumn("version", F.lit(2))
+    merging.keep_newest(table, batch, ["version"])
+    assert stored_bytes() - before < 0.01 * before
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 199_801), (2, 200)]
+
+
+def test_deleted_keys_can_return_and_compaction_changes_no_row(spark, table):
+    table.merge(frame(spark, COLUMNS, [("b", 1), ("c", 1)]))
+    table.merge(frame(spark, COLUMNS, [("b", 2)]), deleted=table.read())
+    assert rows_of(table.read()) == [("b", 2)]
+    merging.append_unseen(table, frame(spark, COLUMNS, [("a", 3), ("b", 3)]))
+    for _ in range(2):
+        assert rows_of(table.read()) == [("a", 3), ("b", 2)]
+        table.compact()
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_compaction_leaves_the_days_that_one_write_made(spark, warehouse):
+    rows = frame(spark, "day date, n int", [(date(2024, 4, day), 1) for day in (1, 2, 3)])
+    table = warehouse.table("t").create(TableDefinition(rows.schema, ["day"], partition="day"))
+    table.merge(rows)
+    changed = rows.where("day(day) = 2").withColumn("n", F.lit(2))
+    table.merge(changed, deleted=rows.where("day(day) = 3"))
+    before = set(table.read().inputFiles())
+    table.compact()
+    assert rows_of(table.read(), "day", "n") == [(date(2024, 4, 1), 1), (date(2024, 4, 2), 2)]
+    (untouched,) = before & set(table.read().inputFiles())
+    assert "2024-04-01" in untouched
 
 
 def test_new_columns_are_null_in_stored_rows(spark, table):

@@ -9,21 +9,45 @@ from pyspark.sql import functions as F
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
-DOCUMENT = 0
+
+_UNLIMITED = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+_BEYOND_A_VARIANT = "Valid JSON exceeds Spark's limits for a variant: 128 MiB or 1,000 levels."
+
+# A variant holds up to 38 digits exactly, and an exponent as a double. This finds any other number.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_FITTING = r"-?(?:[0-9]{1,19}+(?:\.[0-9]{1,19}+)?+|[0-9.]{1,15}+[eE][+-]?[0-9]{1,2}+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_EXTREME = rf'\G((?:[^"0-9-]++|{_TEXT}|{_FITTING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_SHIELD = "number-7c1f0b6e52d94a38:"
 
 
 def with_parsed_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add a variant that holds `text` at step `DOCUMENT`; null unless all of it is one JSON value.
+    """Add `text` as a variant; null unless all of it is one JSON value.
+
+    Of a repeated name the last value counts, which this allows for the whole session. JSON that is
+    too large for a variant raises rather than pass for malformed.
 
     Spark's parser stops after the first value and overlooks what trails it. So the text is parsed
     as the first element of an array whose second must come out as the text's own hash.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed, values = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), F.col(name)
+    # Only a single value is well-formed in both an object and an array. Skipping it has no limits.
+    skipped = F.format_string('{"a":%1$s,"b":[%1$s],"seal":%2$s}', text, seal)
+    checked = F.from_json(skipped, "seal string", _STRICT_JSON | {"maxNestingDepth": _UNLIMITED})
+    document = F.when(F.get(values, 1).try_cast("string") == seal, F.get(values, 0)).when(
+        text.isNotNull() & (checked["seal"] == seal), F.raise_error(_BEYOND_A_VARIANT)
+    )
     # Spark copies an expression into each filter that uses it, but never through a generator.
-    parsed = F.inline(F.array(F.struct(sealed, seal))).alias(name, "_seal")
-    intact = member(F.col(name), [1], "string") == F.col("_seal")
-    return rows.select("*", parsed).withColumn(name, F.when(intact, F.col(name))).drop("_seal")
+    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(sealed, ARRAY, _STRICT_JSON))))
+    return parsed.withColumn(name, F.explode(F.array(document)))
 
 
 def member(value: Column, path: Sequence[str | int], as_type: str = "variant") -> Column:
@@ -48,6 +72,16 @@ def members(value: Column) -> Column:
     return member(value, (), OBJECT)
 
 
+def shield_numbers(text: Column) -> Column:
+    """JSON `text` with the numbers that parsing would change wrapped in marked strings."""
+    return F.regexp_replace(text, _UP_TO_EXTREME, f'$1"{_SHIELD}$2"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """A part of shielded JSON, read as text, with its numbers as they were first written."""
+    return F.regexp_replace(text, f'"?{_SHIELD}([^"]*)"?', "$1")
+
+
 def payload_to_json(value: Column) -> Column:
-    """Any value as compact JSON text. JSON null gives the text `null`."""
-    return F.to_json(value)
+    """Any value as compact JSON text, shielded numbers restored. JSON null gives `null`."""
+    return unshield_numbers(F.to_json(value))

@@ -1,7 +1,7 @@
 """Flattening of JSON records whose fields are not known in advance and may change shape.
 
 Records are variants in a column named `record`. Nested objects become `parent_child` fields at
-any depth and arrays stay whole. Only field names are ever collected, and their number is checked.
+any depth and arrays stay whole. Only the field names of each distinct layout are ever collected.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.functions.columns import distinct_names
 from opsloom.functions.text import blank_to_null
 from opsloom.functions.variants import member, members
 from opsloom.session import stage_and_measure
 
 SEPARATOR = "_"
-MAX_FIELDS = 200_000
 _FIRST_DEPTH = 4
 
 
@@ -90,23 +90,22 @@ def discover_fields(records: DataFrame, group: Column) -> dict[object, tuple[Fla
         ["_group"],
         lambda leaves: leaves.select("_group", "path", "kind").distinct(),
     )
-    by_group = defaultdict(list)
-    for shape in _collect_names(shapes):
-        by_group[shape["_group"]].append((tuple(shape.path), shape.kind))
-    return {value: _flat_fields(found) for value, found in by_group.items()}
+    layouts = (
+        shapes.groupBy("_group")
+        .agg(F.sort_array(F.collect_list(F.struct("path", "kind"))).alias("layout"))
+        .groupBy("layout")
+        .agg(F.collect_list("_group"))
+    )
+    found = {}
+    for layout, values in layouts.collect():
+        found |= dict.fromkeys(values, _flat_fields((tuple(path), kind) for path, kind in layout))
+    return found
 
 
 def top_level_names(records: DataFrame) -> list[str]:
     """The names of the outermost fields found in any record, sorted."""
     names = records.select(F.explode(F.map_keys(members(F.col("record"))))).distinct()
-    return sorted(name for (name,) in _collect_names(names))
-
-
-def _collect_names(names: DataFrame) -> list[Row]:
-    found = names.coalesce(1).take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"Over {MAX_FIELDS} field names: the records seem to use data as names.")
-    return found
+    return sorted(name for (name,) in names.collect())
 
 
 def _flat_fields(found: Iterable[tuple[tuple[str, ...], str]]) -> tuple[FlatField, ...]:
@@ -135,8 +134,9 @@ def flatten_json(
     """The `keep` columns and one column per flat field found in any record.
 
     A field that only ever holds arrays is an `array<string>` and any other is text, unless `types`
-    says otherwise.
+    says otherwise. Names that clash with `keep` or differ only in case get `distinct_names`.
     """
     fields = discover_fields(records, F.lit(0)).get(0, ())
-    record, types = F.col("record"), types or {}
-    return records.select(*keep, *[f.read(record, types.get(f.name)).alias(f.name) for f in fields])
+    names = distinct_names([field.name for field in fields], keep)
+    values = [field.read(F.col("record"), (types or {}).get(field.name)) for field in fields]
+    return records.select(*keep, *values).toDF(*keep, *names)

@@ -98,22 +98,23 @@ def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     A walk ends at a null successor or on meeting a node again.
     """
     pointers = links.selectExpr("node", "successor AS hop_1")
-    visited, stride, known = starts.selectExpr("node", "0L AS place"), 1, None
+    visited, stride = starts.selectExpr("node", "0L AS place"), 1
     while True:
         hops = stage(_with_hops(pointers.where(F.col("hop_1").isNotNull())))
         onward = F.array("node", *[f"hop_{hop}" for hop in range(1, _HOPS)])
-        visited, count = stage_and_measure(
+        visited, reached = stage_and_measure(
             visited.join(hops, "node", "left")
             .select("place", F.posexplode(onward).alias("hop", "node"))
             .where(F.col("node").isNotNull())
             .groupBy("node")
             .agg(F.min(F.col("place") + F.col("hop").cast("long") * stride).alias("place")),
-            nodes=F.count("*"),
+            place=F.max("place"),
         )
-        if count["nodes"] == known:
+        stride *= _HOPS
+        # The pass has filled all places below the new stride. Without the last, all walks are over.
+        if reached["place"] != stride - 1:
             return visited
         pointers = hops.selectExpr("node", f"hop_{_HOPS} AS hop_1")
-        stride, known = stride * _HOPS, count["nodes"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.functions.columns import distinct_names
 from opsloom.functions.text import clean_text, strip_non_ascii, truncate_text
 from opsloom.functions.times import parse_display_date, utc_to_local
 from opsloom.operators.projection import project, select_fields
@@ -17,13 +18,13 @@ from opsloom.servicedesk.records import KEY, display, pair_fields, time_of, valu
 def expand_value_display(
     fields: Sequence[str], treat: Callable[[Column, str], Column] = lambda half, _: half
 ) -> dict[str, Column]:
-    """Columns `<field>_value` and `<field>_display_value`, each `treat(half, field)`."""
+    """Columns `<field>_value` and `<field>_display_value`, each `treat(half, field)`.
+
+    Fields such as `a` and `a_display` would share a column, and get `distinct_names`.
+    """
     halves = {"value": value, "display_value": display}
-    return {
-        f"{field}_{name}": treat(half(field), field)
-        for field in fields
-        for name, half in halves.items()
-    }
+    names = distinct_names([f"{field}_{name}" for field in fields for name in halves])
+    return dict(zip(names, (treat(half(f), f) for f in fields for half in halves.values())))
 
 
 def local_times(entity: Entity) -> dict[str, Column]:

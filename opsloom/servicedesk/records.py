@@ -26,14 +26,26 @@ CLOSED_STATE = "7"
 
 @dataclass(frozen=True)
 class Arrival:
-    """The columns that tell when a record was polled, and that put its deliveries in sequence."""
+    """The columns that tell when a record was polled, and that put its deliveries in sequence.
+
+    Beside discovered fields, which may have any name, they lie `within` a struct.
+    """
 
     polled_at: str
     order: tuple[str, ...]
+    within: str = ""
+
+    def column(self, name: str) -> Column:
+        """One of these columns, under its own name."""
+        return F.col(f"{self.within}.{name}" if self.within else name)
+
+    def sequence(self) -> list[Column]:
+        """The columns of `order`."""
+        return [self.column(name) for name in self.order]
 
 
 DELIVERED = Arrival("polled_at", ("delivery_id",))
-ON_PAGES = Arrival("run_at", ("page_id", "position"))
+ON_PAGES = Arrival("run_at", ("page_id", "position"), within="_arrival_5d0c7e91b24a")
 
 
 def value(field: str) -> Column:
@@ -70,7 +82,8 @@ def as_pairs(records: DataFrame, fields: Iterable[Sequence[str]]) -> DataFrame:
         F.coalesce(*[member(F.col("record"), [name], PAIR) for name in names]).alias(names[0])
         for names in fields
     ]
-    return records.select(ON_PAGES.polled_at, *ON_PAGES.order, *pairs)
+    arrival = F.struct(ON_PAGES.polled_at, *ON_PAGES.order).alias(ON_PAGES.within)
+    return records.select(arrival, *pairs)
 
 
 def discover_pairs(records: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -109,4 +122,4 @@ def record_versions(records: DataFrame, **columns: Column) -> DataFrame:
 
 def _keyed(records: DataFrame, arrival: Arrival, columns: dict[str, Column]) -> DataFrame:
     identity = {KEY: value(KEY), "updated_at": time_of(UPDATED)}
-    return project(records.where(value(KEY) != ""), *arrival.order, **identity, **columns)
+    return project(records.where(value(KEY) != ""), *arrival.sequence(), **identity, **columns)

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.functions.columns import distinct_names
 from opsloom.functions.text import SHORT_TEXT
 from opsloom.operators.joins import lookup
 from opsloom.operators.projection import aliased, select_fields
@@ -43,7 +44,7 @@ def updated_within(look_back: timedelta, polled_at: Column) -> Column:
 
 def filter_polled(records: DataFrame, entity: Entity, arrival: Arrival = DELIVERED) -> DataFrame:
     """The records that a poll is meant to deliver: the recent ones and those always wanted."""
-    wanted = updated_within(entity.look_back, F.col(arrival.polled_at))
+    wanted = updated_within(entity.look_back, arrival.column(arrival.polled_at))
     if entity.always_when:
         field, text = entity.always_when
         wanted |= value(field) == text
@@ -62,7 +63,7 @@ def sync_records(
 
     A dry run returns the rows that would be loaded and writes nothing.
     """
-    polled, rank = filter_polled(records, entity, arrival), [F.col(name) for name in arrival.order]
+    polled, rank = filter_polled(records, entity, arrival), arrival.sequence()
     if dry_run:
         return _winning_rows(polled, entity, arrival, rank).drop(RANK)
     merge_records(polled, entity, table, arrival, rank)
@@ -77,13 +78,13 @@ def sync_pages(
     Of the attempts at a page the last good one is read. Bad pages go to table `<table>_bad_pages`.
     """
     opened = open_pages(pages)
-    records = page_records(last_good_attempts(opened, ["run_at", "scan_id", "page_offset"]))
+    good = last_good_attempts(opened, ["run_at", "scan_id", "page_offset"])
     if not dry_run:
-        records, _ = run_together(
-            table.spark, lambda: stage(records), lambda: quarantine_pages(opened, table)
+        good, _ = run_together(
+            table.spark, lambda: stage(good), lambda: quarantine_pages(opened, table)
         )
     by_run = replace(ON_PAGES, order=("run_at", *ON_PAGES.order))
-    pairs = discover_pairs(records, entity.required_fields)
+    pairs = discover_pairs(page_records(good), entity.required_fields)
     return sync_records(pairs, entity, table, by_run, dry_run=dry_run)
 
 
@@ -106,13 +107,13 @@ def merge_records(
     table.create(define_table(rows.schema, [entity.key], lookups, native_types=True))
     table.add_columns(rows.schema)
     rejected = records.select(
-        *dict.fromkeys([*arrival.order, arrival.polled_at]),
+        *map(arrival.column, dict.fromkeys([*arrival.order, arrival.polled_at])),
         value(entity.key).alias(entity.key),
         _key_problem(entity).alias(REASON),
     ).where(F.col(REASON).isNotNull())
     run_together(
         table.spark,
-        lambda: keep_newest(table, rows, [RANK]) if table.has_data() else table.append(rows),
+        lambda: keep_newest(table, rows, [RANK]),
         lambda: quarantine(rejects_of(table), rejected, arrival.order),
     )
 
@@ -131,16 +132,18 @@ def _winning_rows(
     records: DataFrame, entity: Entity, arrival: Arrival, rank: Sequence[Column]
 ) -> DataFrame:
     """The record of greatest rank per usable key, as stored. Only those are worth cleaning."""
+    key, stamp, ranked = distinct_names(["_key", STAMP, RANK], records.columns)
     bookkeeping = {
-        "_key": value(entity.key),
-        STAMP: F.col(arrival.polled_at),
-        RANK: F.struct(*rank),
+        key: value(entity.key),
+        stamp: arrival.column(arrival.polled_at),
+        ranked: F.struct(*rank),
     }
     usable = records.where(_key_problem(entity).isNull()).withColumns(bookkeeping)
     if entity.fields:
         usable = select_fields(usable, [*entity.required_fields, *bookkeeping])
-    columns = load_columns(records, entity) | {entity.key: F.col("_key")}
-    return last_per_key(usable, ["_key"], [RANK]).select(*aliased(columns), STAMP, RANK)
+    own = {entity.key: F.col(key), STAMP: F.col(stamp), RANK: F.col(ranked)}
+    columns = load_columns(records, entity) | own
+    return last_per_key(usable, [key], [ranked]).select(*aliased(columns))
 
 
 def archive_deliveries(records: DataFrame, entity: Entity, table: Table) -> DataFrame:

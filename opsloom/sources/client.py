@@ -15,7 +15,10 @@ _OK, _NOT_FOUND, _TOO_MANY_REQUESTS = 200, 404, 429
 
 @dataclass(frozen=True)
 class Request:
-    """One page of one collection. `subject` holds the columns of the row that asked for it."""
+    """One page of one collection. `subject` holds the columns of the row that asked for it.
+
+    A `period` is in epoch milliseconds, from the first up to but excluding the second.
+    """
 
     subject: Mapping[str, Any]
     query: str | None = None
@@ -23,6 +26,7 @@ class Request:
     offset: int | None = None
     limit: int | None = None
     cursor: str | None = None
+    period: tuple[int, int] | None = None
 
 
 class Attempt(NamedTuple):
@@ -68,12 +72,16 @@ class Service:
                 return
 
     def read_by_cursor(
-        self, subject: Mapping[str, Any], path: Sequence[str], cursor_path: Sequence[str]
+        self,
+        subject: Mapping[str, Any],
+        path: Sequence[str],
+        cursor_path: Sequence[str],
+        period: tuple[int, int] | None = None,
     ) -> Iterator[Attempt]:
         """Follow the cursor until it is empty, comes a second time, or a page keeps failing."""
         cursor, sent = "", set()
         while cursor not in sent:
-            request = Request(subject, self.query, self.fields, cursor=cursor)
+            request = Request(subject, self.query, self.fields, cursor=cursor, period=period)
             attempts, document = self._read_page(request, len(sent), path)
             yield from attempts
             sent.add(cursor)

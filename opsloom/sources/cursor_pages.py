@@ -13,19 +13,15 @@ from opsloom.operators.projection import project
 from opsloom.operators.versions import last_per_key
 from opsloom.session import stage
 
-SHORT_WALK = 256
-_STEP = ("page_id", "next_cursor", "samples", "last_ms")
-
 
 class CursorWalks:
     """Each instance's walk from its page without a cursor, along the cursors that pages name.
 
-    For each cursor the last fetched page counts. An instance with up to `short_walk` pages is
-    walked within one row, after a single shuffle. Larger ones are walked by distributed pointer
-    jumping, so there is no limit on length.
+    For each cursor the last fetched page counts. All walks advance together by pointer jumping, so
+    none is ever held by one task and there is no limit on length.
     """
 
-    def __init__(self, pages: DataFrame, short_walk: int = SHORT_WALK) -> None:
+    def __init__(self, pages: DataFrame) -> None:
         links = project(
             pages,
             "instance_id",
@@ -37,20 +33,22 @@ class CursorWalks:
         )
         self._kept = stage(last_per_key(links, ["instance_id", "cursor"], ["page_id"]))
         self._sizes = self._kept.groupBy("instance_id").agg(F.count("*").alias("kept_pages"))
-        self._short_walk = short_walk
 
     def visited(self) -> DataFrame:
         """Each visited page once, with its 0-based `place` in the walk.
 
         `leads_on` tells whether its `next_cursor` names a page.
         """
-        large = self._sizes.where(F.col("kept_pages") > self._short_walk)
-        if large.isEmpty():
-            return _walk_in_row(self._kept)
-        large = stage(large)
-        short = self._kept.join(large, "instance_id", "left_anti")
-        long = self._kept.join(large, "instance_id", "left_semi")
-        return _walk_in_row(short).unionByName(_walk_by_jumping(long))
+        kept = self._kept
+        pages = kept.selectExpr("instance_id", "cursor AS next_cursor", "page_id AS successor")
+        links = stage(lookup(kept, pages, ["instance_id", "next_cursor"]))
+        links = links.withColumn("node", F.col("page_id"))
+        places = follow_chains(links, links.where(F.col("cursor") == ""))
+        return project(
+            links.join(places, "node"),
+            *("instance_id", "place", "page_id", "next_cursor", "samples", "last_ms"),
+            leads_on=F.col("successor").isNotNull(),
+        )
 
     def outcomes(self, visited: DataFrame) -> DataFrame:
         """Per instance, whether its walk was `complete`, `broken` or a `loop`, and what it read."""
@@ -77,46 +75,3 @@ class CursorWalks:
                 millis_to_time(F.col("last_ms")).alias("last_sample_at"),
             )
         )
-
-
-def _walk_in_row(kept: DataFrame) -> DataFrame:
-    # Pages are addressed by their 1-based slot in the instance's list; slot 0 means nowhere.
-    cursors = F.col("cursors")
-    successors = F.transform("pages", lambda page: F.array_position(cursors, page["next_cursor"]))
-    slots = F.aggregate(
-        "successors",
-        F.array(F.array_position(cursors, "")),
-        lambda path, _: F.array_append(
-            path, F.get("successors", (F.element_at(path, -1) - 1).cast("int"))
-        ),
-    )
-    walk = F.filter(F.array_distinct(slots), lambda slot: slot > 0)
-    steps = F.transform(
-        walk.cast("array<int>"),
-        lambda slot: F.element_at("pages", slot).withField(
-            "leads_on", F.coalesce(F.element_at("successors", slot) > 0, F.lit(False))
-        ),
-    )
-    return (
-        kept.groupBy("instance_id")
-        .agg(F.collect_list(F.struct("cursor", *_STEP)).alias("pages"))
-        .withColumn("cursors", F.col("pages.cursor"))
-        .withColumn("successors", successors)
-        .select("instance_id", F.posexplode(steps).alias("place", "step"))
-        .select("instance_id", F.col("place").cast("long"), "step.*")
-        .drop("cursor")
-    )
-
-
-def _walk_by_jumping(kept: DataFrame) -> DataFrame:
-    named_pages = kept.selectExpr("instance_id", "cursor AS next_cursor", "page_id AS successor")
-    links = stage(lookup(kept, named_pages, ["instance_id", "next_cursor"]))
-    links = links.withColumn("node", F.col("page_id"))
-    places = follow_chains(links, links.where(F.col("cursor") == ""))
-    return project(
-        links.join(places, "node"),
-        "instance_id",
-        "place",
-        *_STEP,
-        leads_on=F.col("successor").isNotNull(),
-    )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.variants import ARRAY, DOCUMENT, member, with_parsed_json
+from opsloom.functions.variants import ARRAY, member, with_parsed_json
 
 # Where each feed keeps its array of records. Any other feed sends the bare array.
 FEED_PATHS = {"poll": ("result",), "snapshot": ("result",), "listing": ("data", "items")}
@@ -47,7 +47,7 @@ def open_pages(pages: DataFrame, path: EnvelopePath = FEED_PATHS) -> DataFrame:
 
 def _array_at(body: Column, path: EnvelopePath) -> Column:
     if not isinstance(path, Mapping):
-        return member(body, [DOCUMENT, *path], ARRAY)
+        return member(body, path, ARRAY)
     records = _array_at(body, ())
     for feed, steps in path.items():
         records = F.when(F.col("feed") == feed, _array_at(body, steps)).otherwise(records)

@@ -13,7 +13,7 @@ from opsloom.operators.joins import lookup
 from opsloom.operators.projection import union_by_name
 from opsloom.session import stage
 from opsloom.sinks.definition import TableDefinition
-from opsloom.sinks.merging import replace_matching
+from opsloom.sinks.merging import stored_like
 from opsloom.sinks.table import Table
 from opsloom.sources.envelopes import FEED_PATHS, EnvelopePath, open_pages, page_records
 
@@ -29,11 +29,12 @@ class OffsetScans:
     For each offset the last good attempt counts. A scan ends at its lowest offset with an empty
     page or a 404. It is complete if the limits of the pages before that add up to that offset.
     All of this is decided on a ledger without bodies, so that bodies are never grouped by scan.
+    Each body is parsed once, and its records are staged for all later steps.
     """
 
     def __init__(self, pages: DataFrame, path: EnvelopePath = FEED_PATHS) -> None:
-        self._pages, self._path = pages, path
-        self._ledger = stage(_one_row_per_offset(open_pages(pages, path)))
+        self._opened = stage(open_pages(pages, path))
+        self._ledger = stage(_one_row_per_offset(self._opened))
         self._scans = stage(_one_row_per_scan(self._ledger))
 
     def complete_scans(self) -> DataFrame:
@@ -56,7 +57,7 @@ class OffsetScans:
         """Bring `log` up to date with the `failures` of these scans, and warn if it holds any."""
         failures = self.failures()
         log.create(TableDefinition(failures.schema, SCAN))
-        replace_matching(log, self._scans.select(*SCAN), failures)
+        log.merge(failures, deleted=stored_like(log, self._scans, SCAN))
         if not log.read().isEmpty():
             _log.warning("Some scans are incomplete and were not used; see %s", log.location)
 
@@ -73,8 +74,7 @@ class OffsetScans:
         counted = self._ledger.join(scans, list(SCAN)).where(_is_counted())
         # Staged, the chosen pages have a known size; if they are few, no body is shuffled.
         chosen = stage(counted.select("page_id", *further))
-        pages = self._pages.join(chosen, "page_id")
-        records = page_records(open_pages(pages, self._path)).withColumn(
+        records = page_records(self._opened.join(chosen, "page_id")).withColumn(
             "record_offset", F.col("page_offset") + F.col("position")
         )
         if not fields:

@@ -6,8 +6,10 @@ broken one.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -16,20 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsloom.functions.times import time_literal
-from opsloom.functions.variants import DOCUMENT, member, with_parsed_json
+from opsloom.functions.times import epoch_millis, time_literal
+from opsloom.functions.variants import member, with_parsed_json
 from opsloom.operators.joins import with_keys_in, without_keys_in
 from opsloom.operators.projection import project
 from opsloom.operators.ranks import number_rows
 from opsloom.session import stage
 from opsloom.sinks.definition import TableDefinition
+from opsloom.sinks.quarantine import quarantine
 from opsloom.sinks.table import Table
 from opsloom.sources import client
 from opsloom.sources.client import Attempt, Service
+from opsloom.sources.cursor_pages import CursorWalks
 from opsloom.sources.envelopes import FEED_PATHS
 from opsloom.sources.landing import SCHEMAS
 from opsloom.sources.offset_pages import SCAN, OffsetScans
 
+_log = logging.getLogger(__name__)
+
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(client)
 
@@ -39,6 +45,7 @@ TIMES_PATH = ("data", "time")
 CELLS_PATH = ("data", "values")
 CURSOR_PATH = ("nextPageParams",)
 
+_ASKED_FOR = "period array<bigint>, fields array<string>"
 _ATTEMPT_COLUMNS = "step bigint, attempt int, cursor string, http_status int, body string"
 _ATTEMPT_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.string())
 
@@ -64,11 +71,13 @@ def fetch_offset_pages(scans: DataFrame, service: Service, lanes: int = 5) -> Da
 def fetch_cursor_pages(instances: DataFrame, service: Service) -> DataFrame:
     """Read the sample pages of all instances in parallel, each along its own cursor.
 
+    An instance is asked for its own `fields` and `period`, where empty lists ask for everything.
     Each row has the columns of its instance and of its `Attempt`.
     """
 
     def walk(instance: dict[str, Any]) -> Iterator[Attempt]:
-        return service.read_by_cursor(instance, TIMES_PATH, CURSOR_PATH)
+        asking, period = replace(service, fields=instance["fields"]), tuple(instance["period"])
+        return asking.read_by_cursor(instance, TIMES_PATH, CURSOR_PATH, period or None)
 
     return _fetch_all(instances, service.connections, walk)
 
@@ -90,34 +99,67 @@ def land_scans(scans: DataFrame, service: Service, table: Table, lanes: int = 5)
 
 
 def land_samples(
-    instances: DataFrame, service: Service, table: Table, fetched_at: datetime
+    instances: DataFrame,
+    service: Service,
+    table: Table,
+    fetched_at: datetime,
+    period: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Append the pages of `instances` to a table in the shape of `sample_pages`, and return it.
+    """Append the pages of `instances` to a table like `sample_pages`; return those of `period`.
 
-    A page that keeps failing is left out, so `CursorWalks` finds its walk broken.
+    A column `fields` names each instance's metrics in place of the service's. Every failed attempt
+    goes to table `<table>_failures`, with `gave_up` if its page never came. A rerun for the same
+    period repeats only the walks that broke off, and lands only the pages that they lacked.
     """
-    table.create(TableDefinition(StructType.fromDDL(SCHEMAS["sample_pages"])))
+    table.create(TableDefinition(StructType.fromDDL(f"{SCHEMAS['sample_pages']}, {_ASKED_FOR}")))
+    bounds = F.lit([*map(epoch_millis, period or ())]).cast("array<bigint>")
+    fields = F.col("fields") if "fields" in instances.columns else F.lit(list(service.fields))
+    wanted = project(
+        instances, "device_id", "instance_id", period=bounds, fields=fields.cast("array<string>")
+    ).distinct()
     last_id = table.read().agg(F.max("page_id")).first()[0]
-    attempts = fetch_cursor_pages(instances.select("device_id", "instance_id").distinct(), service)
-    answered = with_parsed_json(attempts.where("http_status = 200"), F.col("body"), "json")
+    earlier = table.read().where(F.col("period") == bounds)
+    if last_id is not None:
+        walks = CursorWalks(earlier)
+        ended = walks.outcomes(walks.visited()).where("outcome <> 'broken'")
+        wanted = without_keys_in(wanted, ended, ["instance_id"])
+
+    fetched = fetch_cursor_pages(wanted, service).withColumn("fetched_at", time_literal(fetched_at))
+    attempts = stage(_as_sample_pages(fetched))
+    _log_failures(attempts, table.companion("failures"))
+    pages = attempts.where(F.col("times").isNotNull())
+    new = without_keys_in(pages, earlier, ["instance_id", "page_params"])
+    table.append(_with_page_ids(new, ["instance_id", "device_id", "step"], last_id))
+    return table.read().where(F.col("period") == bounds)
+
+
+def _as_sample_pages(attempts: DataFrame) -> DataFrame:
+    """Each attempt with the parts of its page. A failed one has no `times`, and keeps its body."""
 
     def part(as_type: str, *path: str) -> Column:
-        return member(F.col("json"), [DOCUMENT, *path], as_type)
-
-    pages = project(
-        answered,
-        "device_id",
-        "instance_id",
-        "step",
-        fetched_at=time_literal(fetched_at),
-        page_params=F.col("cursor"),
-        next_page_params=part("string", *CURSOR_PATH),
-        datapoints=F.coalesce(*[part("array<string>", *path) for path in DATAPOINT_PATHS]),
-        times=part("array<bigint>", *TIMES_PATH),
-        cells=part("array<array<string>>", *CELLS_PATH),
-    ).where(F.col("times").isNotNull())
-    table.append(_with_page_ids(stage(pages), ["instance_id", "device_id", "step"], last_id))
-    return table.read()
+        return member(F.col("json"), path, as_type)
+
+    parts = {
+        "page_params": F.col("cursor"),
+        "next_page_params": part("string", *CURSOR_PATH),
+        "datapoints": F.coalesce(*[part("array<string>", *path) for path in DATAPOINT_PATHS]),
+        "times": part("array<bigint>", *TIMES_PATH),
+        "cells": part("array<array<string>>", *CELLS_PATH),
+    }
+    answer = F.when(F.col("http_status") == 200, F.col("body"))
+    pages = with_parsed_json(attempts, answer, "json").withColumns(parts).drop("json")
+    return pages.withColumn("body", F.when(F.isnull("times"), F.col("body")))
+
+
+def _log_failures(attempts: DataFrame, log: Table) -> None:
+    request = ["instance_id", "page_params"]
+    identity = [*request, "period", "fetched_at", "attempt"]
+    answered = project(attempts.where("times IS NOT NULL"), *request, gave_up=F.lit(False))
+    failed = attempts.where("times IS NULL").select(*identity, "http_status", "body")
+    failed = failed.join(answered, request, "left").fillna({"gave_up": True})
+    quarantine(log, failed, identity)
+    if not failed.where("gave_up").isEmpty():
+        _log.warning("Some sample pages kept failing; see %s", log.location)
 
 
 def _with_page_ids(pages: DataFrame, order: list[str], last_id: int | None) -> DataFrame:

@@ -89,6 +89,26 @@ def test_cursors_are_followed_to_their_end_a_repeat_or_a_failure(spark, warehous
     ]
 
 
+def test_a_rerun_lands_only_what_failed_and_every_failure_is_on_record(spark, warehouse):
+    def land(failing: set[tuple[int, str]]):
+        def fetch(request):
+            if (request.subject["instance_id"], request.cursor) in failing:
+                return 503, "busy"
+            onward = None if request.cursor else "second"
+            return 200, json.dumps({"data": {"time": request.period}, "nextPageParams": onward})
+
+        period = datetime(1970, 1, 1), datetime(1970, 1, 1, 0, 0, 1)
+        return land_samples(instances, Service(fetch, **IMPATIENT), table, NOW, period)
+
+    instances = frame(spark, "device_id bigint, instance_id bigint", [(9, 1), (9, 2), (9, 3)])
+    table = warehouse.table("pages")
+    assert land({(2, "second"), (3, "")}).count() == 3
+    pages = rows_of(land({(1, "")}), "instance_id", "page_params", "times")
+    assert pages == [(n, cursor, [0, 1000]) for n in (1, 2, 3) for cursor in ("", "second")]
+    failures = rows_of(table.companion("failures").read(), "instance_id", "page_params", "gave_up")
+    assert failures == [(2, "second", True)] * 3 + [(3, "", True)] * 3
+
+
 def test_landed_pages_feed_the_sync_of_any_entity(spark, warehouse):
     def fetch(request):
         halves = {"sys_updated_on": "2024-04-30 23:30:00", "description": "d" * 500}

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from opsloom.plans.servicedesk import queries
+from opsloom.plans.streaming.queries import stream_sync_users
 from opsloom.servicedesk.entities import TASKS, USERS
 from tests.support import Stopped, land, rows_of
 
@@ -83,3 +84,15 @@ def test_user_fields_are_discovered_as_they_appear(spark, tmp_path, warehouse):
     assert rows_of(sync(), "sys_id", "`u.desk_value`") == [("a", None), ("b", "b"), ("c", "c")]
     bad_pages = warehouse.table("sys_user_bad_pages").read()
     assert rows_of(bad_pages, "page_id", "reject_reason") == [(3, "no_array")]
+
+
+@pytest.mark.parametrize("sync", [queries.sync_users, stream_sync_users])
+def test_a_field_may_have_the_name_of_any_working_column(spark, tmp_path, sync):
+    names = "position page_id run_at record updated_at data_timestamp _key _rank _place".split()
+    own = pairs(**{name: name for name in names}, State="x", state="x", a="a", a_display="b")
+    record = pairs(sys_id="k", sys_updated_on=str(POLL)) | own
+    synced = sync(spark, land(tmp_path, "api_pages", [user_page(1, {"result": [record]})]))
+    columns = [f"{name}_value" for name in (*names, "state", "a_display")]
+    assert rows_of(synced, *columns, "a_display_value_2", "data_timestamp") == [
+        (*names, "x", "a", "b", POLL)
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,19 +10,21 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsloom.functions.columns import any_of
-from opsloom.functions.variants import member, payload_to_json
+from opsloom.functions.text import blank_to_null
+from opsloom.functions.variants import member, payload_to_json, shield_numbers, unshield_numbers
 from opsloom.session import run_together, stage
 from opsloom.sinks.definition import TableDefinition
 from opsloom.sinks.jdbc import JdbcTable
 from opsloom.sinks.loading import audit_stamp
-from opsloom.sinks.quarantine import REASON, quarantine
-from opsloom.sinks.table import Table
+from opsloom.sinks.quarantine import REASON, convert, quarantine
+from opsloom.sinks.table import Load, Table
 from opsloom.sources.envelopes import open_pages
 
-# Stored with every row, so that a restart can tell which responses are in the table.
 RESPONSE = ("response_run_at", "response_scan_id")
+_STAMP = "timestamp"
 
 
 @dataclass(frozen=True)
@@ -36,11 +39,20 @@ class Mapped:
         if self.kind not in ("text", "integer", "json"):
             raise ValueError(f"A column cannot be of kind {self.kind!r}.")
 
-    def read(self, record: Column) -> Column:
-        """The column's value. Text is unchanged."""
+    @property
+    def default_type(self) -> T.DataType:
+        """The type of the column in a table that the load creates."""
+        return T.LongType() if self.kind == "integer" else T.StringType()
+
+    def read(self, record: Column, stored: T.DataType) -> Column:
+        """The value for a column of type `stored`. Empty text is null in any but a text column."""
         if self.kind == "json":
-            return payload_to_json(member(record, [self.field]))
-        return member(record, [self.field], "bigint" if self.kind == "integer" else "string")
+            text = payload_to_json(member(record, [self.field]))
+        else:
+            text = unshield_numbers(member(record, [self.field], "string"))
+        if isinstance(stored, T.StringType):
+            return text
+        return convert(blank_to_null(text), T.StringType(), stored)
 
     def is_absent(self, record: Column) -> Column:
         """Whether the record lacks the field. One that holds JSON null is present."""
@@ -52,25 +64,38 @@ class Mapped:
             return F.lit(False)
         return ~F.schema_of_variant(member(record, [self.field])).isin("BIGINT", "VOID")
 
+    def is_unfit(self, record: Column, stored: T.DataType) -> Column:
+        """Whether the field holds a value that a column of type `stored` cannot take."""
+        if stored == self.default_type:
+            return F.lit(False)
+        return (member(record, [self.field], "string") != "") & self.read(record, stored).isNull()
+
 
-def map_responses(pages: DataFrame, mapping: Sequence[Mapped]) -> DataFrame:
+def map_responses(pages: DataFrame, mapping: Sequence[Mapped], target: T.StructType) -> DataFrame:
     """One row per response: the mapped `rows` of its last good attempt, or a `reject_reason`.
 
-    The reason is `missing_field` or `not_an_integer` if a record does not fit the mapping, and the
-    outcome of the last attempt if none was good.
+    The reason is `missing_field`, `not_an_integer` or `wrong_type` if a record does not fit the
+    mapping or the types of `target`, and the outcome of the last attempt if none was good.
     """
+    if unknown := [m.column for m in mapping if m.column not in target.names]:
+        raise ValueError(f"The table has no columns named {unknown}.")
+    typed = [(m, target[m.column].dataType) for m in mapping]
     is_good = F.col("records").isNotNull()
     lacks_field = F.exists("records", lambda r: any_of(m.is_absent(r) for m in mapping))
     is_mistyped = F.exists("records", lambda r: any_of(m.is_mistyped(r) for m in mapping))
+    is_unfit = F.exists("records", lambda r: any_of(m.is_unfit(r, stored) for m, stored in typed))
     reason = (
         F.when(~is_good, F.col("outcome"))
         .when(lacks_field, "missing_field")
         .when(is_mistyped, "not_an_integer")
+        .when(is_unfit, "wrong_type")
+    )
+    rows = F.transform(
+        "records", lambda r: F.struct(*[m.read(r, stored).alias(m.column) for m, stored in typed])
     )
-    rows = F.transform("records", lambda r: F.struct(*[m.read(r).alias(m.column) for m in mapping]))
     attempt = F.struct("page_id", reason.alias(REASON), rows.alias("rows"))
     return (
-        open_pages(pages)
+        open_pages(pages.withColumn("body", shield_numbers(F.col("body"))))
         .withColumnsRenamed(dict(zip(("run_at", "scan_id"), RESPONSE)))
         .withColumn("attempt", attempt)
         .groupBy(*RESPONSE)
@@ -83,27 +108,40 @@ def load_responses(
     pages: DataFrame,
     mapping: Sequence[Mapped],
     target: Table | JdbcTable,
+    ledger: Table,
     log: Table,
     run_at: datetime | None = None,
 ) -> DataFrame:
-    """Append the responses that `target` does not hold yet, and return its rows.
+    """Append the responses that `target` has not had yet, and return its rows.
 
-    Failed and refused responses go to `log`. With `run_at`, rows are stamped in column `timestamp`.
+    An existing target keeps its columns, their order and their types; which responses it has had
+    is noted in `ledger`. Failed and refused responses go to `log`. With `run_at`, rows are stamped
+    in column `timestamp`, if the target has that.
     """
-    responses = stage(map_responses(pages, mapping))
-
-    def rows_of(accepted: DataFrame) -> DataFrame:
-        # No shuffle follows, so a response stays in one partition and thus in one transaction.
-        rows = accepted.select(F.inline("rows"), *RESPONSE)
-        return audit_stamp(rows, run_at, "timestamp") if run_at else rows
+    columns = [T.StructField(m.column, m.default_type) for m in mapping]
+    stamps = [T.StructField(_STAMP, T.TimestampNTZType())] if run_at else []
+    schema = target.create(TableDefinition(T.StructType([*columns, *stamps]))).read().schema
+    responses, load = stage(map_responses(pages, mapping, schema)), Load(uuid.uuid4().hex)
+    new = responses.where(F.col(REASON).isNull()).withColumn("load", F.lit(load.name))
+    ledger.create(TableDefinition(new.select(*RESPONSE, "load").schema))
+
+    # A ledger entry counts once its load is committed. A table does that together with the rows.
+    is_atomic = isinstance(target, Table)
+    committed = F.col("load").isin((target if is_atomic else ledger).load_names())
+    # Rows are made after the last shuffle, so a response stays in one database transaction.
+    new = new.join(ledger.read().where(committed), list(RESPONSE), "left_anti")
+    rows = new.select(F.inline("rows"))
+    if run_at and _STAMP in schema.names:
+        rows = audit_stamp(rows, run_at, _STAMP)
+
+    def append() -> None:
+        if is_atomic:
+            ledger.append(new)
+            target.append(rows, load)
+        else:
+            target.append(rows)
+            ledger.append(new, load)
 
-    target.create(TableDefinition(rows_of(responses).schema))
-    loaded = target.read().select(*RESPONSE).distinct()
-    new = responses.where(F.col(REASON).isNull()).join(loaded, list(RESPONSE), "left_anti")
     refused = responses.where(F.col(REASON).isNotNull()).drop("rows")
-    run_together(
-        pages.sparkSession,
-        lambda: target.append(rows_of(new)),
-        lambda: quarantine(log, refused, ["page_id"]),
-    )
-    return target.read().drop(*RESPONSE)
+    run_together(pages.sparkSession, append, lambda: quarantine(log, refused, ["page_id"]))
+    return target.read()

@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from opsloom.extracts import profiling, snapshots
+from opsloom.extracts import mirrors, profiling, snapshots
 from opsloom.extracts.plain_loads import Mapped, load_responses
 from opsloom.functions.variants import member, members
 from opsloom.operators.flatten import flatten_json
@@ -110,11 +111,20 @@ def snapshot_diff(spark: SparkSession, data_dir: str, *, entity: str | None = No
     return snapshots.snapshot_diff(_read_feed(spark, data_dir, "snapshot", entity))
 
 
+def mirror_entity_tables(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, entity: str | None = None
+) -> DataFrame:
+    """Keep a table `mirror_<entity>` in step with full extracts, marking vanished records."""
+    pages = _read_feed(spark, data_dir, "snapshot", entity)
+    return mirrors.mirror_entities(pages, Warehouse(spark, output))
+
+
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All incident records of all runs and attempts as one flat table, duplicates included."""
     records = envelopes.good_records(_read_feed(spark, data_dir, "snapshot", "incident"))
     flat = flatten_json(records, ["page_id", "position"], {"tags": "array<string>"})
-    return conform(flat, INCIDENT_COLUMNS)
+    listed = StructType.fromDDL(INCIDENT_COLUMNS)
+    return conform(flat.select([name for name in flat.columns if name in listed.names]), listed)
 
 
 def approx_field_profile(
@@ -131,11 +141,13 @@ def load_network_reports(
     *,
     output: str | None = None,
     jdbc_url: str | None = None,
+    target: str = "network_report_export",
     mapping: Sequence[Mapped] = NETWORK_REPORT_MAPPING,
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
-    """Append exported monitoring reports, payloads as JSON, to table `network_report_export`."""
-    return _load_plain(spark, data_dir, "network_report", mapping, output, jdbc_url, run_at)
+    """Append exported monitoring reports, payloads as JSON, to a new or existing table."""
+    pages = _read_feed(spark, data_dir, "plain", "network_report")
+    return _load_plain(pages, mapping, target, output, jdbc_url, run_at)
 
 
 def load_sla_records(
@@ -144,10 +156,12 @@ def load_sla_records(
     *,
     output: str | None = None,
     jdbc_url: str | None = None,
+    target: str = "sla_export",
     mapping: Sequence[Mapped] = SLA_MAPPING,
 ) -> DataFrame:
-    """Append exported SLA records to table `sla_export`."""
-    return _load_plain(spark, data_dir, "sla", mapping, output, jdbc_url)
+    """Append exported SLA records to a new or existing table."""
+    pages = _read_feed(spark, data_dir, "plain", "sla")
+    return _load_plain(pages, mapping, target, output, jdbc_url)
 
 
 def load_task_records(
@@ -156,22 +170,25 @@ def load_task_records(
     *,
     output: str | None = None,
     jdbc_url: str | None = None,
+    target: str = "task_export",
     mapping: Sequence[Mapped] = TASK_MAPPING,
 ) -> DataFrame:
-    """Append exported task records to table `task_export` through a column mapping."""
-    return _load_plain(spark, data_dir, "task", mapping, output, jdbc_url)
+    """Append exported task records to a new or existing table through a column mapping."""
+    pages = _read_feed(spark, data_dir, "plain", "task")
+    return _load_plain(pages, mapping, target, output, jdbc_url)
 
 
 def _load_plain(
-    spark: SparkSession,
-    data_dir: str,
-    entity: str,
+    pages: DataFrame,
     mapping: Sequence[Mapped],
+    name: str,
     output: str | None,
     jdbc_url: str | None,
     run_at: datetime | None = None,
 ) -> DataFrame:
-    warehouse, name = Warehouse(spark, output), f"{entity}_export"
-    target = JdbcTable(spark, jdbc_url, name) if jdbc_url else warehouse.table(name)
-    pages = _read_feed(spark, data_dir, "plain", entity)
-    return load_responses(pages, mapping, target, warehouse.table(f"{name}_rejects"), run_at)
+    if jdbc_url and not output:
+        raise ValueError("A database load needs `output`, where it notes what it has loaded.")
+    warehouse = Warehouse(pages.sparkSession, output)
+    target = JdbcTable(pages.sparkSession, jdbc_url, name) if jdbc_url else warehouse.table(name)
+    ledger, log = warehouse.table(f"{name}_responses"), warehouse.table(f"{name}_rejects")
+    return load_responses(pages, mapping, target, ledger, log, run_at)

@@ -39,6 +39,7 @@ def flatten_json(spark: SparkSession, data_dir: str, *, entity: str = "asset") -
 def payload_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload of every exported monitoring report as JSON text, null if it has none."""
     pages = pages_of(read_table(spark, data_dir, "api_pages"), "plain", "network_report")
+    pages = pages.withColumn("body", variants.shield_numbers(F.col("body")))
     payload = variants.payload_to_json(variants.member(F.col("record"), ["data"]))
     return project(good_records(pages), "page_id", "position", report_data=payload)
 
@@ -46,7 +47,7 @@ def payload_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ndjson(
     spark: SparkSession, data_dir: str, *, output: str | None = None, entity: str = "asset"
 ) -> DataFrame:
-    """Write an entity's flat records to a new folder `<entity>.json`, and read them back."""
+    """Write an entity's flat records to the folder `<entity>.json`, and read them back."""
     flat = flatten_json(spark, data_dir, entity=entity)
     path = Warehouse(spark, output).path(f"{entity}.json")
     snapshots.write_ndjson(flat, path)

@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def test_incomplete_scans_tell_where_to_resume_and_give_no_records(spark, tmp_pa
     assert rows_of(records) == [(0, '{"id":"a"}'), (0, '{"id":"b"}')]
 
 
-def test_flattening_copes_with_depth_changing_shapes_and_clashing_names(spark, monkeypatch):
+def test_flattening_copes_with_depth_changing_shapes_and_clashing_names(spark):
     deep = "bottom"
     for _ in range(10):
         deep = {"d": deep}
@@ -98,9 +99,58 @@ def test_flattening_copes_with_depth_changing_shapes_and_clashing_names(spark, m
         (2, None, None, None, None),
         (3, None, None, None, None),
     ]
-    monkeypatch.setattr(flatten, "MAX_FIELDS", 3)
-    with pytest.raises(ValueError, match="field names"):
-        flatten.flatten_json(records)
+
+
+def test_fields_may_be_named_like_kept_columns_or_differ_only_in_case(spark, tmp_path):
+    record = {"position": "boss", "page_id": "p", "run_at": "r", "State": "upper", "state": "lower"}
+    data_dir = land(tmp_path, "api_pages", scan({0: [record | {"Number": "n"}]}, entity="incident"))
+    assert rows_of(queries.union_pages(spark, data_dir), "position", "state", "number") == [
+        (0, "lower", None)
+    ]
+    for _ in range(2):
+        flat = steps.write_ndjson(spark, data_dir, entity="incident", output=str(tmp_path / "out"))
+        columns = ("position", "position_2", "page_id_2", "run_at", "state", "State_2")
+        assert rows_of(flat, *columns) == [(0, "boss", "p", "r", "lower", "upper")]
+
+
+def test_many_snapshots_of_one_layout_are_collected_as_one(spark):
+    wide = json.dumps({f"field{number}": "x" for number in range(101)})
+    records = spark.range(2000).withColumn("record", F.parse_json(F.lit(wide)))
+    layouts = flatten.discover_fields(records, F.col("id"))
+    assert len(layouts) == 2000 and len(layouts[0]) == 101 and layouts[0] is layouts[1999]
+
+
+def test_long_strings_and_repeated_names_are_well_formed_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    long = F.concat(F.lit('[{"a": "'), F.repeat(F.lit("x"), F.col("n")), F.lit('"}]'))
+    body = F.when(F.col("n") > 0, long).otherwise('[{"a": "first", "a": "last"}]')
+    pages = frame(plain, "http_status int, n int", [(200, 0), (200, 21_000_000)]).repartition(2)
+    records = scan_json_envelope(pages.withColumn("body", body), (), "struct<a:string>")
+    sizes = records.select("outcome", F.length("record.a"))
+    assert rows_of(sizes) == [("ok", 4), ("ok", 21_000_000)]
+
+
+def test_json_beyond_the_limits_of_spark_is_not_called_malformed(spark):
+    pages = frame(spark, "http_status int, body string", [(200, "[" * 1100 + "]" * 1100)])
+    with pytest.raises(PySparkException, match="limits for a variant"):
+        scan_json_envelope(pages, ()).collect()
+
+
+def test_a_mirror_gains_columns_and_marks_vanished_records(spark, tmp_path, warehouse):
+    nights = [NIGHT + timedelta(days=number) for number in range(3)]
+    first = [{"sys_id": "a", "State": "old"}, {"sys_id": "b", "deleted_at": "own"}]
+    second = [{"sys_id": "a", "state": "new"}, {}]
+    pages = scan({0: first, 2: []}), scan({0: second, 2: []}, nights[1])
+    for landed in (*pages, scan({0: [{"sys_id": "c"}]}, nights[2])):
+        data_dir = land(tmp_path, "api_pages", landed)
+        mirrored = queries.mirror_entity_tables(spark, data_dir, output=warehouse.location)
+    assert rows_of(mirrored.where("field_name <> 'sys_id'")) == [
+        ("task", "a", "state", "new", nights[1], None),
+        ("task", "b", "deleted_at", "own", nights[0], nights[1]),
+    ]
+    assert rows_of(warehouse.table("unkeyed_records").read(), "record") == [("{}",)]
+    assert rows_of(warehouse.table("failed_scans").read(), "run_at") == [(nights[2],)]
 
 
 def test_snapshot_lines_have_sorted_keys_and_written_nulls(spark, tmp_path):
@@ -183,9 +233,37 @@ def test_responses_load_whole_and_once(spark, tmp_path, warehouse, stop_before):
     ]
 
 
+def test_extreme_numbers_are_stored_as_they_were_written(spark, tmp_path):
+    payloads = ["1e999", "7" * 43, '[-1.5E-400,"1e999 \\" 1e999]",{"n":0.' + "3" * 50 + "},2.5]"]
+    records = [f'{{"id": {n}, "name": 1e999, "data": {data}}}' for n, data in enumerate(payloads)]
+    pages = [response(1, []) | {"body": f"[{', '.join(records)}]"}]
+    stored = queries.load_network_reports(spark, land(tmp_path, "api_pages", pages))
+    assert rows_of(stored.drop("timestamp")) == [(n, "1e999", x) for n, x in enumerate(payloads)]
+
+
+def test_an_existing_table_keeps_its_columns_and_types(spark, tmp_path, warehouse, stop_before):
+    def load():
+        options = {"output": warehouse.location, "target": "own"}
+        return queries.load_sla_records(spark, str(tmp_path), **options)
+
+    columns = "status string, end_time timestamp_ntz, start_time timestamp_ntz, task_id string"
+    earlier = warehouse.save("own", frame(spark, columns, [("old", None, None, "t0")]))
+    good = {"task_id": "t1", "start_time": str(NIGHT), "end_time": "", "status": ""}
+    responses = [response(1, [good]), response(2, [good, good | {"end_time": "soon"}])]
+    land(tmp_path, "api_pages", [page | {"entity": "sla"} for page in responses])
+    stop_before("own/commits")
+    with pytest.raises(Stopped):
+        load()
+    for stored in (load(), load()):
+        assert stored.schema == earlier.schema
+        assert rows_of(stored) == [("", None, NIGHT, "t1"), ("old", None, None, "t0")]
+    assert rows_of(warehouse.table("own_rejects").read(), "reject_reason") == [("wrong_type",)]
+
+
 def test_a_database_target_gets_only_the_responses_that_it_lacks(spark, tmp_path):
     """Spark's JDBC calls are redirected to a Parquet folder, so no database is needed."""
     stand_in = str(tmp_path / "database")
+    database = {"jdbc_url": "jdbc:example", "output": str(tmp_path / "warehouse")}
 
     def write(writer, url, table, mode, properties):
         assert (url, table) == ("jdbc:example", "network_report_export")
@@ -200,5 +278,5 @@ def test_a_database_target_gets_only_the_responses_that_it_lacks(spark, tmp_path
     ):
         for number in (1, 2):
             land(tmp_path, "api_pages", [response(number, [{"id": number, "name": "", "data": 1}])])
-            stored = queries.load_network_reports(spark, str(tmp_path), jdbc_url="jdbc:example")
+            stored = queries.load_network_reports(spark, str(tmp_path), **database)
     assert rows_of(stored, "report_id") == [(1,), (2,)]

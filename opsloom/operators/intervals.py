@@ -12,8 +12,6 @@ from opsloom.functions.numbers import floor_div
 from opsloom.functions.times import HOUR_MS, time_bucket, time_to_micros
 from opsloom.operators.timeline import Timeline, running_max, running_min, running_sum
 
-_HOUR_MICROS = HOUR_MS * 1000
-
 
 def peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key, the most half-open intervals that cover one instant.
@@ -81,8 +79,7 @@ def count_points_within(
         .withColumn("_back", -time_to_micros(F.col("_at")))
     )
     kind = F.col("_kind")
-    hour = floor_div(F.col("_back"), _HOUR_MICROS)
-    swept = Timeline(keys, ["_back", "_kind", "_interval"], hour).scan(
+    swept = Timeline(keys, ["_back", "_kind", "_interval"]).scan(
         events,
         running={
             "_seen": running_sum(F.col("_points")),
@@ -115,7 +112,7 @@ def as_of_join(
     # An event has a null `_row`, which sorts it before the rows of the same instant.
     merged = rows.select(*keys, F.col(row_time).alias("_at"), F.struct("*").alias("_row"))
     merged = merged.unionByName(one_per_instant, allowMissingColumns=True)
-    timeline = Timeline(keys, ["_at", "_row"], time_bucket(F.col("_at"), timedelta(hours=1)))
+    timeline = Timeline(keys, ["_at", "_row"])
     swept = timeline.scan(merged, running={"latest": running_max(F.col("_event"))})
     return swept.where(F.col("_row").isNotNull()).select("_row.*", "latest")
 

@@ -49,12 +49,21 @@ class Timeline:
     """How rows are grouped, ordered and sliced.
 
     `order` starts with a non-null time and tells all rows of a key apart. `time_slice` is any
-    non-null expression that never falls along that order. Results do not depend on it.
+    non-null expression that never falls along that order. Without one, slices are even ranges of
+    key and order, which split even the rows of one instant for the price of a sampling pass and a
+    shuffle. Results do not depend on the slices.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    time_slice: Column
+    time_slice: Column | None = None
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`."""
+        if self.time_slice is not None:
+            return rows.withColumn("_slice", self.time_slice)
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return ranges.withColumn("_slice", F.spark_partition_id())
 
     def scan(
         self,
@@ -75,7 +84,7 @@ class Timeline:
         before = across.rowsBetween(Window.unboundedPreceding, -1)
         near_start = F.col("_place") <= reach
 
-        sliced = rows.withColumn("_slice", self.time_slice).withColumns(
+        sliced = self.sliced(rows).withColumns(
             {
                 "_place": F.row_number().over(inside),
                 "_is_last": F.lead("_slice").over(inside).isNull(),
@@ -122,7 +131,7 @@ class Timeline:
         starts_run = ~F.col("previous").eqNullSafe(state)
 
         sliced = (
-            rows.withColumn("_slice", self.time_slice)
+            self.sliced(rows)
             .withColumns(
                 {"previous": F.lag(state).over(inside), "ends_at": self._shared_in_slice(time)}
             )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opsloom.operators.timeline import Timeline, running_max, running_sum
 from tests.support import frame, in_order, rows_of
 
-WIDTHS = [1, 3, 17, 1000]
+WIDTHS = [1, 3, 17, 1000, None]
 
 
 def random_series() -> dict[int | None, list[tuple]]:
@@ -37,8 +37,8 @@ def rows(spark):
     return frame(spark, "key int, time int, tie int, state string, amount int", listed)
 
 
-def timeline(width: int) -> Timeline:
-    return Timeline(["key"], ["time", "tie"], F.floor(F.col("time") / width))
+def timeline(width: int | None) -> Timeline:
+    return Timeline(["key"], ["time", "tie"], width and F.floor(F.col("time") / width))
 
 
 @pytest.mark.parametrize("width", WIDTHS)
@@ -70,3 +70,11 @@ def test_periods_equal_the_runs_of_each_key(rows, width):
             expected.append((key, number, tie, previous, next_at, ends_at))
     columns = ("key", "period_no", "tie", "previous", "next_at", "ends_at")
     assert rows_of(periods, *columns) == in_order(expected)
+
+
+def test_ranges_split_a_hot_key_whose_rows_share_one_instant(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "0 AS time", "id AS tie")
+    slices = timeline(None).sliced(rows).groupBy("key", "_slice").count()
+    assert slices.agg(F.max("count")).first()[0] < 10_000
+    counted = timeline(None).scan(rows, running={"seen": running_sum(F.lit(1))})
+    assert counted.where("seen <> if(key = 0, tie / 3 + 1, 1)").isEmpty()

@@ -109,6 +109,14 @@ def task_history(spark: SparkSession, data_dir: str, *, output: str | None = Non
     return Warehouse(spark, output).save("task_history", history)
 
 
+def task_lifecycle_fact(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Store each task's milestones, time per open state and SLA outcome as `task_lifecycle`."""
+    records = read_tables(spark, data_dir, "task_records", "sla_records")
+    return Warehouse(spark, output).save("task_lifecycle", tasks.task_lifecycle(*records, run_at))
+
+
 def task_backlog_daily(
     spark: SparkSession,
     data_dir: str,

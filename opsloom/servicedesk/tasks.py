@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.text import blank_to_null
-from opsloom.functions.times import business_seconds, local_day, seconds_between, time_bucket
+from opsloom.functions.times import (
+    business_seconds,
+    local_day,
+    seconds_between,
+    time_bucket,
+    time_literal,
+)
 from opsloom.operators.graphs import resolve_roots
 from opsloom.operators.intervals import as_of_join
 from opsloom.operators.joins import lookup
@@ -21,6 +26,7 @@ from opsloom.servicedesk.records import (
     CLOSED_STATE,
     CREATED,
     KEY,
+    OPEN_STATES,
     current_records,
     display,
     group_name,
@@ -32,23 +38,30 @@ from opsloom.session import stage
 
 # The number of records on a page of a full extract.
 PAGE_SIZE = 20_000
+# The states resolved and closed, and those with cancelled.
+_RESOLVED_STATES = ("6", CLOSED_STATE)
+_ENDED_STATES = (*_RESOLVED_STATES, "8")
 
 
-def _periods(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Each task's periods of unchanged values. A day's slice holds at most 86,400 versions."""
-    timeline = Timeline([KEY], ["updated_at"], time_bucket(F.col("updated_at"), timedelta(days=1)))
-    return timeline.periods(versions, tracked)
+def _timeline() -> Timeline:
+    """Each task's versions in order. A day's slice holds at most 86,400 of them."""
+    return Timeline([KEY], ["updated_at"], time_bucket(F.col("updated_at"), timedelta(days=1)))
 
 
-def task_history(records: DataFrame) -> DataFrame:
-    """Each task's periods of unchanged state, priority, group and assignee."""
-    tracked = {
+def _tracked() -> dict[str, Column]:
+    return {
         "state": blank_to_null(value("state")),
         "priority": blank_to_null(value("priority")),
         "assignment_group": group_name(),
         "assigned_to": blank_to_null(value("assigned_to")),
     }
-    return _periods(record_versions(records, **tracked), list(tracked)).select(
+
+
+def task_history(records: DataFrame) -> DataFrame:
+    """Each task's periods of unchanged state, priority, group and assignee."""
+    tracked = _tracked()
+    periods = _timeline().periods(record_versions(records, **tracked), list(tracked))
+    return periods.select(
         KEY,
         F.col("updated_at").alias("valid_from"),
         F.col("next_at").alias("valid_to"),
@@ -57,10 +70,51 @@ def task_history(records: DataFrame) -> DataFrame:
     )
 
 
+def task_lifecycle(records: DataFrame, sla_records: DataFrame, run_at: datetime) -> DataFrame:
+    """One row per task: its last values, milestones, time in each open state and SLA outcome.
+
+    A version lasts until the next, and the last one until `run_at`.
+    """
+    at, state, before = F.col("updated_at"), F.col("state"), F.col("before")
+    versions = _timeline().scan(
+        record_versions(records, **_tracked(), opened_at=time_of("opened_at")),
+        behind={"before": lambda window: F.lag(F.struct(at, state)).over(window)},
+    )
+    spent = dict(zip(("new_seconds", "working_seconds", "hold_seconds"), OPEN_STATES))
+    shown = ("state", "priority", "assignment_group", "opened_at")
+
+    def seconds_in(code: str, version: Column, until: Column) -> Column:
+        length = F.greatest(seconds_between(version["updated_at"], until), F.lit(0))
+        return F.when(version["state"] == code, length).otherwise(0)
+
+    lives = versions.groupBy(KEY).agg(
+        F.max(F.struct(at, *shown)).alias("last"),
+        F.min(F.when(F.col("assigned_to").isNotNull(), at)).alias("assigned_at"),
+        F.min(F.when(state.isin(*_RESOLVED_STATES), at)).alias("resolved_at"),
+        F.count_if(state.isin(*OPEN_STATES) & before["state"].isin(*_ENDED_STATES)).alias(
+            "reopenings"
+        ),
+        *[F.sum(seconds_in(code, before, at)).alias(name) for name, code in spent.items()],
+    )
+    timers = (
+        current_records(sla_records, task=value("task"), breached=value("has_breached") == "true")
+        .groupBy(F.col("task").alias(KEY))
+        .agg(F.count("*").alias("timers"), F.count_if("breached").alias("breached_timers"))
+    )
+    last, now = F.col("last"), time_literal(run_at)
+    return lives.join(timers, KEY, "left").select(
+        KEY,
+        *[f"last.{name}" for name in shown],
+        *("assigned_at", "resolved_at", "reopenings"),
+        *[(F.col(name) + seconds_in(code, last, now)).alias(name) for name, code in spent.items()],
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("timers", "breached_timers")],
+    )
+
+
 def task_reassignments(records: DataFrame) -> DataFrame:
     """Per pair of groups, the moves between them, the tasks moved, and the moves back."""
     versions = record_versions(records, to_group=group_name()).dropna(subset=["to_group"])
-    stays = _periods(versions, ["to_group"])
+    stays = _timeline().periods(versions, ["to_group"])
     per_task = stays.groupBy(KEY, F.col("previous.to_group").alias("from_group"), "to_group").agg(
         F.count("*").alias("moves"), F.min("updated_at").alias("first_at")
     )
@@ -153,13 +207,17 @@ def task_hierarchy(records: DataFrame) -> DataFrame:
     )
 
 
+def tasks_with_devices(records: DataFrame, devices: DataFrame, **columns: Column) -> DataFrame:
+    """The `columns` of each current task, and the least `device_id` that it names, if any."""
+    tasks = current_records(records, display_name=blank_to_null(display("cmdb_ci")), **columns)
+    by_name = devices.groupBy("display_name").agg(F.min("device_id").alias("device_id"))
+    return lookup(tasks, by_name, ["display_name"]).select(KEY, "device_id", *columns)
+
+
 def tasks_about_devices(records: DataFrame, devices: DataFrame) -> DataFrame:
     """The current tasks that name a device, with `opened_at` and the least such `device_id`."""
-    tasks = current_records(
-        records, display_name=display("cmdb_ci"), opened_at=time_of("opened_at")
-    ).where((F.col("display_name") != "") & F.col("opened_at").isNotNull())
-    by_name = devices.groupBy("display_name").agg(F.min("device_id").alias("device_id"))
-    return lookup(tasks, by_name, ["display_name"], "inner").select(KEY, "device_id", "opened_at")
+    tasks = tasks_with_devices(records, devices, opened_at=time_of("opened_at"))
+    return tasks.where("device_id IS NOT NULL AND opened_at IS NOT NULL")
 
 
 def tasks_after_alerts(

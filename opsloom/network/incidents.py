@@ -1,8 +1,9 @@
 """Grouping outages, alerts and tasks into incidents, each with a likely first cause.
 
-Devices fail now and then on their own. They fail *together* when more of a customer's devices go
-down within a few hours than that customer's own background rate can explain. Learning that rate
-takes only counts, so no pairs of devices or outages are ever formed.
+Devices fail now and then on their own. Those that have repeatedly failed together form a group
+(see `cofailure`), and each time that much of a group goes down is one incident. A fault without
+such a history shows among the remaining outages, as more of a customer's devices going down within
+a few hours than its background rate explains. No pairs of outages are ever formed.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsloom.functions.times import time_bucket
+from opsloom.functions.times import time_bucket, time_to_micros
+from opsloom.network.cofailure import failure_groups, surprise
 from opsloom.network.inventory import with_customer
 from opsloom.network.outages import find_outages
 from opsloom.operators.intervals import as_of_join, merge_close_spans
@@ -32,6 +34,9 @@ class IncidentRules:
     `window`, which should cover the polling interval. A window is a shared fault if at least
     `min_devices` go down in it, and chance would do so less than once in e ** `min_surprise`
     windows. Alerts and tasks belong to an episode from `margin` before it to `margin` after.
+
+    Devices form a group after `min_faults` failures within one of `grains` of each other. A fault
+    of the group takes `min_group_share` of its members down within that grain.
     """
 
     recovery: timedelta = timedelta(hours=1)
@@ -39,6 +44,9 @@ class IncidentRules:
     min_devices: int = 3
     min_surprise: float = 7.0
     margin: timedelta = timedelta(hours=6)
+    grains: tuple[timedelta, ...] = (timedelta(minutes=30), timedelta(hours=6))
+    min_faults: int = 4
+    min_group_share: float = 0.3
 
 
 def incident_members(
@@ -57,47 +65,72 @@ def incident_members(
     merged = merge_close_spans(
         outages, ["device_id"], "down_at", "up_at", rules.recovery, ["outages"]
     )
-    half_window = time_bucket(F.col("down_at"), rules.window / 2)
-    episodes = stage(with_customer(merged, devices).withColumn("cell", half_window))
-    incident_id = F.when(
-        F.col("first_cell").isNotNull(),
-        F.concat_ws("/", F.lit("shared"), "customer_code", "first_cell"),
-    ).otherwise(F.concat_ws("/", F.lit("device"), *_EPISODE))
+    episodes = stage(with_customer(merged, devices))
+    groups = failure_groups(episodes, rules.grains, rules.min_faults, rules.min_surprise)
+    judged = stage(_in_group_faults(stage(episodes.join(groups, "device_id", "left")), rules))
+    is_explained = F.col("incident_id").isNotNull()
+    rest = judged.where(~is_explained).drop("incident_id", "surprise")
+    alone = F.concat_ws("/", F.lit("device"), *_EPISODE)
     return (
-        lookup(episodes, _shared_faults(episodes, rules), ["customer_code", "cell"])
+        judged.where(is_explained)
+        .unionByName(_in_customer_faults(rest, _cells_observed(episodes, rules), rules))
         .join(_evidence(episodes, alerts, tasks, rules), _EPISODE, "left")
         .fillna(0, ["alerts", "tasks"])
-        .withColumn("incident_id", incident_id)
-        .drop("cell", "first_cell")
+        .withColumn("incident_id", F.coalesce("incident_id", alone))
+        .drop("members", "grain")
     )
 
 
-def _shared_faults(episodes: DataFrame, rules: IncidentRules) -> DataFrame:
-    """The half-window cells of each customer that lie in a shared fault, named by its first cell.
+def _cells_observed(episodes: DataFrame, rules: IncidentRules) -> int:
+    cell = time_bucket(F.col("down_at"), rules.window / 2)
+    return episodes.agg(F.max(cell) - F.min(cell) + 1).first()[0] or 1
+
+
+def _in_group_faults(episodes: DataFrame, rules: IncidentRules) -> DataFrame:
+    cell = F.floor(2 * time_to_micros(F.col("down_at")) / F.col("grain"))
+    needed = F.greatest(F.col("members") * rules.min_group_share, F.lit(2))
+    is_fault = F.col("seen") >= needed
+    return _in_faults(episodes, "group", ["group", "members"], cell, is_fault, F.lit(None))
+
+
+def _in_customer_faults(
+    episodes: DataFrame, cells_observed: int, rules: IncidentRules
+) -> DataFrame:
+    cell, seen = time_bucket(F.col("down_at"), rules.window / 2), F.col("seen")
+    expected = 2 * F.col("in_all_cells") / cells_observed
+    is_fault = (seen >= rules.min_devices) & (surprise(seen, expected) >= rules.min_surprise)
+    return _in_faults(episodes, "shared", ["customer_code"], cell, is_fault, expected)
+
 
-    Windows overlap by half, so that a fault is not missed for straddling two of them. A customer's
-    partition holds one row per cell of time.
+def _in_faults(
+    episodes: DataFrame, kind: str, scope: list[str], cell: Column, is_fault: Column, usual: Column
+) -> DataFrame:
+    """Add the `incident_id` and `surprise` of the fault in which an episode starts, if any.
+
+    A window is two cells, and windows overlap so that no fault is missed for straddling them.
+    `is_fault` sees the devices of the `scope` that are `seen` to go down in one; `usual` is how
+    many normally do, if that is known. A scope's partition holds one row per cell of time.
     """
-    cell, seen, expected = F.col("cell"), F.col("seen"), F.col("expected")
-    cells_observed = episodes.agg(F.max(cell) - F.min(cell) + 1).first()[0] or 1
-    customer = Window.partitionBy("customer_code")
-    in_order = customer.orderBy(cell)
-    covering_windows = in_order.rangeBetween(-1, 0)
-    # The logarithm of the Chernoff bound on the upper tail of a Poisson count.
-    surprise = seen * F.log(seen / expected) - (seen - expected)
-    is_fault = (seen >= rules.min_devices) & (seen > expected) & (surprise >= rules.min_surprise)
-    starts_fault = ~F.lag(cell).over(in_order).eqNullSafe(cell - 1)
-    return (
-        episodes.groupBy("customer_code", cell)
+    whole = Window.partitionBy(*scope)
+    in_order, number, usual = whole.orderBy("cell"), F.col("cell"), usual.cast("double")
+    covering = in_order.rangeBetween(-1, 0)
+    strength = F.when(is_fault & usual.isNotNull(), surprise(F.col("seen"), usual))
+    episodes = episodes.withColumn("cell", cell)
+    faults = (
+        episodes.dropna(subset=scope)
+        .groupBy(*scope, "cell")
         .agg(F.count_distinct("device_id").alias("devices"))
-        .withColumn("expected", 2 * F.sum("devices").over(customer) / cells_observed)
+        .withColumn("in_all_cells", F.sum("devices").over(whole))
         .withColumn("seen", F.sum("devices").over(in_order.rangeBetween(0, 1)))
-        .withColumn("surprise", F.max(F.when(is_fault, surprise)).over(covering_windows))
-        .where(F.col("surprise").isNotNull() & (F.col("devices") > expected / 2))
-        .withColumn("first_cell", F.when(starts_fault, cell))
-        .select("customer_code", cell, "surprise", F.max("first_cell").over(in_order))
-        .toDF("customer_code", "cell", "surprise", "first_cell")
+        .withColumn("in_fault", F.bool_or(is_fault).over(covering))
+        .withColumn("surprise", F.max(strength).over(covering))
+        .where(F.col("in_fault") & (F.col("devices") > F.coalesce(usual / 2, F.lit(0))))
+        .withColumn("start", F.when(~F.lag(number).over(in_order).eqNullSafe(number - 1), number))
+        .withColumn("start", F.max("start").over(in_order))
+        .withColumn("incident_id", F.concat_ws("/", F.lit(kind), scope[0], "start"))
+        .select(scope[0], "cell", "surprise", "incident_id")
     )
+    return lookup(episodes, faults, [scope[0], "cell"]).drop("cell")
 
 
 def _evidence(
@@ -125,11 +158,14 @@ def _evidence(
 def summarize_incidents(members: DataFrame) -> DataFrame:
     """One row per incident. Its likely first cause is the device that went down first.
 
-    Of devices that went down at the same time, it is the one that alerted first.
+    Of devices that went down at the same time, it is the one that alerted first. Where several
+    `customers` are hit, `customer_code` is that of the first cause.
     """
     alerted_at = F.col("first_alert_at")
     earliest = F.struct("down_at", alerted_at.isNull(), alerted_at, "device_id")
-    return members.groupBy("incident_id", "customer_code").agg(
+    return members.groupBy("incident_id").agg(
+        F.min_by("customer_code", earliest).alias("customer_code"),
+        F.count_distinct("customer_code").alias("customers"),
         F.min("down_at").alias("started_at"),
         F.max("up_at").alias("ended_at"),
         F.min_by("device_id", earliest).alias("first_cause_device_id"),

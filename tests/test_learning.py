@@ -127,6 +127,33 @@ def test_a_planted_fault_becomes_one_incident_among_chance_outages(spark):
     assert rows_of(shared, *columns) == [("A", fault, 7, 20, 1, 2)]
 
 
+def test_devices_that_keep_failing_together_are_one_incident_whoever_owns_them(spark):
+    chance, start = random.Random(2), datetime(2024, 3, 1)
+    faults = [start + timedelta(days=3 * n, hours=chance.randrange(24)) for n in range(20)]
+    outages = [(n, at) for at in faults for n in range(10)]
+    outages += [(n, at + timedelta(hours=24 + n % 3)) for at in faults[:8] for n in range(10, 14)]
+    # Each of these is down once in the very hour of a fault, and otherwise at random.
+    outages += [(20 + number, at) for number, at in enumerate(faults)]
+    outages += [(n % 40 + 20, start + timedelta(days=chance.uniform(0, 60))) for n in range(160)]
+    samples = [
+        (device, DAY_MS, epoch_millis(at) + step, page, step, step == 0)
+        for page, (device, at) in enumerate(outages)
+        for step in (0, 60_000)
+    ]
+    owners = [(n, [{"name": "cmdb.customer_code", "value": "ABCDE"[n % 5]}]) for n in range(60)]
+    status = "device_id int, slice_ms long, time_ms long, page_id int, position int, down boolean"
+    devices = "device_id int, inherited_properties array<struct<name:string,value:string>>"
+    members = incidents.incident_members(
+        frame(spark, status, samples),
+        frame(spark, devices, owners),
+        frame(spark, "alert_id int, device_id int, ts timestamp_ntz", []),
+        frame(spark, "device_id int, opened_at timestamp_ntz", []),
+    )
+    who = members.groupBy("incident_id").agg(F.sort_array(F.collect_list("device_id")).alias("who"))
+    expected = [([*range(10)],)] * 20 + [([10, 11, 12, 13],)] * 8
+    assert rows_of(who.where("size(who) > 1"), "who") == expected
+
+
 def test_every_outage_is_in_exactly_one_incident(spark, awkward_tables):
     grouped = rows_of(outage_incident_grouping(spark, awkward_tables), "incident_id", "outages")
     ((outages,),) = run_sql(awkward_tables, "-- uses: outages\nSELECT count(*) FROM outages")[1]

@@ -40,6 +40,16 @@ def filter_by_properties(
     )
 
 
+def devices_by_customer(devices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The devices in any of `groups`, once for each non-empty `customer_code` that they inherit."""
+    codes = F.filter("inherited_properties", lambda item: item["name"] == CUSTOMER_PROPERTY)
+    return (
+        devices.where(_has_property("system_properties", GROUP_PROPERTY, groups))
+        .withColumn("customer_code", F.explode(F.array_distinct(codes["value"])))
+        .where(F.col("customer_code") != "")
+    )
+
+
 def _has_property(properties: str, name: str, values: Sequence[str]) -> Column:
     return F.exists(properties, lambda item: (item["name"] == name) & item["value"].isin(*values))
 

@@ -1,7 +1,8 @@
 """Availability, ping and bandwidth figures per device and period.
 
 Samples are summed per instance and period where they are read, and only those totals meet the
-inventory. So no page is shuffled, however large the inventory grows or one device becomes.
+inventory. So no page is shuffled, however large the inventory grows or one device becomes. While
+the wanted instances are few enough to broadcast, the pages of others are not even unpacked.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from opsloom.functions.numbers import percent
 from opsloom.functions.times import millis_to_day, millis_to_month
 from opsloom.network.inventory import HOST_STATUS, PING, ports, resolve_instances, with_customer
 from opsloom.network.samples import explode_samples, is_down, reading
+from opsloom.operators.joins import MeasuredSide
 from opsloom.operators.projection import aliased, project
 
 BYTES_PER_MB = 1_048_576
@@ -38,6 +40,11 @@ def instance_totals(
         down=is_down(F.col("cells")),
         **{measure: reading(measure) for measure in measures},
     )
+    return add_up(values, measures, period)
+
+
+def add_up(values: DataFrame, measures: Sequence[str], period: str) -> DataFrame:
+    """`instance_totals` of samples that already have their `period`, `down` and `measures`."""
     return values.groupBy("instance_id", period).agg(
         F.count("*").alias("samples"),
         F.count_if("down").alias("down_samples"),
@@ -46,6 +53,14 @@ def instance_totals(
     )
 
 
+def _totals_of(
+    pages: DataFrame, instances: DataFrame, measures: Sequence[str], period: str = "month_start"
+) -> DataFrame:
+    wanted = MeasuredSide(instances, "instance_id")
+    samples = explode_samples(wanted.thin_out(pages))
+    return wanted.join_to(instance_totals(samples, measures, period))
+
+
 def _total(name: str, among: Column | None) -> Column:
     return F.sum(name if among is None else F.when(among, F.col(name)))
 
@@ -78,9 +93,8 @@ def bandwidth_utilization(among: Column | None = None) -> dict[str, Column]:
 
 def availability(pages: DataFrame, sources: DataFrame, period: str = "month_start") -> DataFrame:
     """Per device and period, its status samples, the down ones, and the percentage up."""
-    totals = instance_totals(explode_samples(pages), period=period)
-    probes = resolve_instances(sources, HOST_STATUS)
-    return pool_availability(totals.join(probes, "instance_id"), ["device_id", period])
+    totals = _totals_of(pages, resolve_instances(sources, HOST_STATUS), (), period)
+    return pool_availability(totals, ["device_id", period])
 
 
 def pool_availability(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,8 +109,7 @@ def pool_availability(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def ping_averages(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Per device and month, mean latency and packet loss, each over its own readings."""
     return (
-        instance_totals(explode_samples(pages), PING_MEASURES)
-        .join(resolve_instances(sources, PING), "instance_id")
+        _totals_of(pages, resolve_instances(sources, PING), PING_MEASURES)
         .groupBy("device_id", "month_start")
         .agg(
             F.sum("samples").alias("samples"),
@@ -111,8 +124,7 @@ def ping_averages(pages: DataFrame, sources: DataFrame) -> DataFrame:
 def bandwidth(pages: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Traffic and utilisation of ports, by any of `instance_id`, `device_id` and `month_start`."""
     return (
-        instance_totals(explode_samples(pages), PORT_MEASURES)
-        .join(ports(sources), "instance_id")
+        _totals_of(pages, ports(sources), PORT_MEASURES)
         .groupBy(*keys)
         .agg(*aliased(bandwidth_totals() | bandwidth_utilization()))
     )

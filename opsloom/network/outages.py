@@ -88,19 +88,26 @@ def outage_intervals(status: DataFrame) -> DataFrame:
     )
 
 
+def _log_entry() -> Column:
+    ends = [times.format_month_first(F.col(name)) for name in ("down_at", "up_at")]
+    length = times.format_duration(F.col("seconds"))
+    return F.format_string("%s - %s %s", *ends, length).alias("entry")
+
+
+def outage_log_lines(status: DataFrame) -> DataFrame:
+    """The entries of `outage_log` as numbered rows, so that no device's log is ever in one task."""
+    outages = find_outages(status, monthly=True, numbered=True)
+    line_no = F.col("outage_no").alias("line_no")
+    return outages.select("device_id", "month_start", line_no, _log_entry())
+
+
 def outage_log(status: DataFrame) -> DataFrame:
     """Per device and month with samples, its outages as a time-ordered list of text entries.
 
     The list of a device has to meet in one task, so its entries are written out before they do.
     """
-    entry = F.format_string(
-        "%s - %s %s",
-        times.format_month_first(F.col("down_at")),
-        times.format_month_first(F.col("up_at")),
-        times.format_duration(F.col("seconds")),
-    )
     # Outages never overlap, so sorting by start and end gives sample order.
-    outage = F.when(F.col("down"), F.struct("down_at", "up_at", entry.alias("entry")))
+    outage = F.when(F.col("down"), F.struct("down_at", "up_at", _log_entry()))
     return (
         status_periods(status, monthly=True)
         .withColumns(_outage_columns())

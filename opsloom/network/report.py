@@ -1,16 +1,16 @@
-"""The monthly per-device network report, for one customer or as a backfill of all."""
+"""The monthly per-device network report, for one customer, for each, or as a backfill."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.times import epoch_millis, report_month_bounds, shift_month, time_literal
+from opsloom.functions.text import blank_to_null
+from opsloom.functions.times import report_month_bounds, shift_month, time_literal
 from opsloom.network import kpis
 from opsloom.network.alerts import alert_count
 from opsloom.network.inventory import (
@@ -19,6 +19,7 @@ from opsloom.network.inventory import (
     PORTS_32_BIT,
     PORTS_64_BIT,
     customer_codes,
+    devices_by_customer,
     filter_by_properties,
     is_source,
     prefer_source,
@@ -27,10 +28,11 @@ from opsloom.network.inventory import (
 from opsloom.network.samples import samples_between
 from opsloom.operators.joins import MeasuredSide
 from opsloom.operators.projection import aliased
+from opsloom.operators.versions import last_per_key
 from opsloom.session import stage
 from opsloom.sinks.definition import TableDefinition, define_table
-from opsloom.sinks.loading import upsert
-from opsloom.sinks.table import Load, Table
+from opsloom.sinks.loading import audit_stamp, upsert
+from opsloom.sinks.table import Load, Table, Warehouse, table_name
 
 REPORTED_SOURCES = (HOST_STATUS, PING, PORTS_64_BIT, PORTS_32_BIT)
 
@@ -58,12 +60,17 @@ class Customer:
 
 @dataclass(frozen=True)
 class Monitoring:
-    """The inputs of a report."""
+    """The inputs of a report.
+
+    With `facts`, the stored result of `samples.metric_facts`, a report reads only the days that it
+    covers. Raw pages have to be read whole, since any of them may hold late samples.
+    """
 
     devices: DataFrame
     pages: DataFrame
     sources: DataFrame
     alerts: DataFrame
+    facts: DataFrame | None = None
 
 
 def reported_instances(sources: DataFrame) -> DataFrame:
@@ -71,13 +78,25 @@ def reported_instances(sources: DataFrame) -> DataFrame:
     return prefer_source(resolve_instances(sources, *REPORTED_SOURCES))
 
 
-def sample_kpis(pages: DataFrame, instances: DataFrame, months: Sequence[date]) -> DataFrame:
-    """All figures that come from samples, per device and month, in one scan of the pages."""
-    samples = samples_between(pages, min(months), shift_month(max(months), 1))
+def sample_kpis(data: Monitoring, instances: DataFrame, months: Sequence[date]) -> DataFrame:
+    """All figures that come from the samples of `instances`, per device and month, in one scan.
+
+    If the instances are few enough, their list is broadcast and other samples are never unpacked.
+    Otherwise those are summed too and dropped by a shuffled join.
+    """
+    wanted = MeasuredSide(instances, "instance_id")
+    measures = kpis.PING_MEASURES + kpis.PORT_MEASURES
+    start, end = min(months), shift_month(max(months), 1)
+    if data.facts is None:
+        samples = samples_between(wanted.thin_out(data.pages), start, end)
+        totals = kpis.instance_totals(samples, measures)
+    else:
+        facts = wanted.thin_out(data.facts.where((F.col("day") >= start) & (F.col("day") < end)))
+        monthly = facts.withColumn("month_start", F.trunc("day", "month"))
+        totals = kpis.add_up(monthly, measures, "month_start")
     is_ping, is_port = is_source(PING), is_source(PORTS_64_BIT, PORTS_32_BIT)
     return (
-        kpis.instance_totals(samples, [*kpis.PING_MEASURES, *kpis.PORT_MEASURES])
-        .join(instances, "instance_id")
+        wanted.join_to(totals)
         .groupBy("device_id", "month_start")
         .agg(
             kpis.percent_up(is_source(HOST_STATUS)).alias("availability"),
@@ -112,65 +131,83 @@ def raw_figures(data: Monitoring, months: Sequence[date]) -> DataFrame:
     report = join_device_kpis(
         customer_codes(data.devices),
         months,
-        sample_kpis(data.pages, reported_instances(data.sources), months),
+        sample_kpis(data, reported_instances(data.sources), months),
         alert_count(data.alerts, months),
     )
     return report.select("device_id", "month_start", "customer_code", *FIGURES)
 
 
-def customer_report(data: Monitoring, customer: Customer, month: date) -> DataFrame:
-    """One row per device of `customer` with its figures for `month`.
-
-    If the customer has few enough instances, their list is broadcast and other customers' pages
-    are never unpacked. Otherwise those pages are summed too and dropped by a shuffled join.
-    """
-    devices = filter_by_properties(data.devices, customer.code, customer.groups)
+def device_reports(data: Monitoring, devices: DataFrame, month: date, owner: Column) -> DataFrame:
+    """The report row for `month` of each row of `devices`, with its `owner` and `device_id`."""
     own = reported_instances(data.sources).join(devices, "device_id", "left_semi")
-    instances = MeasuredSide(own, "instance_id")
-    measured = sample_kpis(instances.thin_out(data.pages), instances.rows, [month])
-    report = join_device_kpis(devices, [month], measured, alert_count(data.alerts, [month]))
-    return kpi_to_double(report).select(
+    figures = sample_kpis(data, own, [month]), alert_count(data.alerts, [month])
+    return kpi_to_double(join_device_kpis(devices, [month], *figures)).select(
         report_id(month, F.col("name")).alias("report_id"),
-        F.lit(customer.name).alias("customer_name"),
+        owner,
         time_literal(month).alias("report_date"),
-        "name",
-        "display_name",
+        *[blank_to_null(F.col(name)).alias(name) for name in ("name", "display_name")],
         *FIGURES,
         "device_id",
     )
 
 
+def customer_report(data: Monitoring, customer: Customer, month: date) -> DataFrame:
+    """One row per device of `customer` with its figures for `month`."""
+    devices = filter_by_properties(data.devices, customer.code, customer.groups)
+    return device_reports(data, devices, month, F.lit(customer.name).alias("customer_name"))
+
+
 def publish_monthly_report(
-    data: Monitoring, customer: Customer, run_at: datetime, table: Table
+    data: Monitoring, customer: Customer, run_at: datetime, warehouse: Warehouse
 ) -> DataFrame:
-    """Upsert the customer's report on the month before `run_at`, and return it as stored.
+    """Upsert the report on the month before `run_at` into the customer's own table; return it.
 
     Devices that share a name share a report row, which the greatest `device_id` gets.
     """
     month, _ = report_month_bounds(run_at)
     report = stage(customer_report(data, customer, month))
+    table = warehouse.table(table_name("network_report", customer.code, "A-Z"))
     table.create(define_table(report.drop("device_id").schema, keys=["report_id"], limits={}))
     upsert(table, report, ["device_id"], run_at)
     return table.read().where(F.col("report_date") == time_literal(month))
 
 
-def backfill_reports(
+def publish_customer_reports(
     data: Monitoring,
-    months: Sequence[date],
+    groups: Sequence[str],
+    codes: Sequence[str],
     run_at: datetime,
-    table: Table,
-    months_per_scan: int = 3,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """`publish_monthly_report` for the customers with these `codes`, or all, in a single scan."""
+    month, _ = report_month_bounds(run_at)
+    devices, code = devices_by_customer(data.devices, groups), F.col("customer_code")
+    if codes:
+        devices = devices.where(code.isin(*codes))
+    report = device_reports(data, devices, month, code)
+    rows = last_per_key(report, ["customer_code", "report_id"], ["device_id"])
+    stored = warehouse.merge_apart(
+        stage(audit_stamp(rows.select(code, *rows.drop(code, "device_id").columns), run_at)),
+        "customer_code",
+        ["report_id"],
+        lambda label: table_name("customer_report", label, "A-Z"),
+    )
+    return stored.where(F.col("report_date") == time_literal(month))
+
+
+def backfill_reports(
+    data: Monitoring, months: Sequence[date], run_at: datetime, table: Table
 ) -> DataFrame:
     """Rebuild all devices' figures for `months`, each replaced whole, and return them as stored.
 
-    A month is committed together with the run that built it. A restart with the same `run_at`
-    skips the finished months, while a later `run_at` rebuilds them. A greater `months_per_scan`
-    reads the pages less often but loses more work to a stop.
+    The samples are read once. Each month is then committed alone, together with the run that built
+    it. A restart with the same `run_at` skips the finished months, while another rebuilds them.
     """
-    loads = {month: Load(f"backfill {month}", epoch_millis(run_at)) for month in months}
-    unfinished = [month for month in months if not table.includes(loads[month])]
-    for group in batched(unfinished, months_per_scan):
-        figures = kpi_to_double(raw_figures(data, group))
+    loads = {month: Load.at(run_at, f"backfill of {month}") for month in months}
+    if unfinished := [month for month in months if not table.includes(loads[month])]:
+        figures = stage(kpi_to_double(raw_figures(data, unfinished)))
         table.create(TableDefinition(figures.schema, partition="month_start"))
-        table.replace_partitions(figures, group, [loads[month] for month in group])
+        for month in unfinished:
+            of_month = figures.where(F.col("month_start") == month)
+            table.replace_partitions(of_month, [month], loads[month])
     return table.read().where(F.col("month_start").isin(*months))

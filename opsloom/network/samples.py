@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.numbers import to_number
-from opsloom.functions.times import DAY_MS, epoch_millis, millis_to_time
+from opsloom.functions.times import DAY_MS, epoch_millis, millis_to_day, millis_to_time
 from opsloom.network.inventory import HOST_STATUS, is_source, resolve_instances
 from opsloom.operators.joins import MeasuredSide, lookup
 from opsloom.operators.projection import project
 from opsloom.operators.timeline import Timeline
-from opsloom.sinks.definition import TableDefinition
-from opsloom.sinks.table import Table
 
 # Our name for each measure, and the name that the monitoring service gives it in `datapoints`.
 METRICS = {
@@ -60,7 +58,7 @@ def pages_measuring(pages: DataFrame, *measures: str) -> DataFrame:
     return pages.where(F.arrays_overlap("datapoints", F.lit([METRICS[name] for name in measures])))
 
 
-def metric_by_name(name: str, cells: Column | str = "cells") -> Column:
+def metric_by_name(name: str | Column, cells: Column | str = "cells") -> Column:
     """A sample's cell at the first position of `name` in its page's `datapoints`, else null."""
     return F.get(cells, (F.array_position("datapoints", name) - 1).cast("int"))
 
@@ -142,7 +140,10 @@ def classify_status(
 
 
 def metric_facts(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every sample as a typed row, whether or not its instance and data source are still known."""
+    """Every sample as a typed row, whether or not its instance and data source are still known.
+
+    Beside its measures it has its UTC `day`, and whether it would be `down` as a status sample.
+    """
     attributed = MeasuredSide(sources, "instance_id").join_to(pages.drop("device_id"), "left")
     return project(
         explode_samples(attributed),
@@ -154,11 +155,6 @@ def metric_facts(pages: DataFrame, sources: DataFrame) -> DataFrame:
         sample_at=millis_to_time(F.col("time_ms")),
         idle_seconds=F.when(is_source(HOST_STATUS), to_number(idle_cell(F.col("cells")))),
         **{measure: reading(measure) for measure in METRICS},
+        down=is_down(F.col("cells")),
+        day=millis_to_day(F.col("time_ms")),
     )
-
-
-def store_metric_facts(facts: DataFrame, table: Table) -> DataFrame:
-    """Store facts by UTC `day`, replacing the days that they cover, and return the table."""
-    by_day = facts.withColumn("day", F.col("sample_at").cast("date"))
-    table.create(TableDefinition(by_day.schema, partition="day")).replace_partitions(by_day)
-    return table.read()

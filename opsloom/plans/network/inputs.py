@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from opsloom.network.inventory import instance_sources
 from opsloom.network.report import Customer, Monitoring
 from opsloom.network.samples import classify_status
+from opsloom.sinks.table import Warehouse
 from opsloom.sources.landing import read_table, read_tables
 
 CUSTOMER = Customer("Customer", "CUS999", ("Network/WAN", "Network/Stores"))
+FACT_TABLE = "metric_facts"
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def read_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_status(*read_samples(spark, data_dir))
 
 
-def read_monitoring(spark: SparkSession, data_dir: str) -> Monitoring:
-    """All that a report needs."""
+def read_monitoring(spark: SparkSession, data_dir: str, facts_in: str | None = None) -> Monitoring:
+    """All that a report needs, with the stored samples of the warehouse `facts_in` if given."""
     devices, alerts = read_tables(spark, data_dir, "devices", "alerts")
-    return Monitoring(devices, *read_samples(spark, data_dir), alerts)
+    facts = Warehouse(spark, facts_in).table(FACT_TABLE).read() if facts_in else None
+    return Monitoring(devices, *read_samples(spark, data_dir), alerts, facts)

@@ -19,17 +19,20 @@ from opsloom.network import (
     listings,
     outages,
     profiles,
+    refetches,
     report,
     samples,
 )
 from opsloom.plans import FIRST_DAY, RUN_AT
 from opsloom.plans.network.inputs import (
     CUSTOMER,
+    FACT_TABLE,
     read_monitoring,
     read_samples,
     read_sources,
     read_status,
 )
+from opsloom.servicedesk.reviews import service_review
 from opsloom.servicedesk.tasks import tasks_about_devices
 from opsloom.sinks.table import Warehouse
 from opsloom.sources.cursor_pages import CursorWalks
@@ -45,16 +48,44 @@ def monthly_network_report(
     customer_code: str = CUSTOMER.code,
     groups: Sequence[str] = CUSTOMER.groups,
     run_at: datetime = RUN_AT,
+    facts_in: str | None = None,
 ) -> DataFrame:
-    """Upsert one customer's per-device report on last month into table `network_report`."""
+    """Upsert one customer's per-device report on last month into `network_report_<code>`.
+
+    With `facts_in`, a warehouse that `metric_fact_table` has filled, only that month is read.
+    """
     return report.publish_monthly_report(
-        read_monitoring(spark, data_dir),
+        read_monitoring(spark, data_dir, facts_in),
         report.Customer(customer_name, customer_code, groups),
         run_at,
-        Warehouse(spark, output).table("network_report"),
+        Warehouse(spark, output),
     )
 
 
+def customer_report_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    customer_codes: Sequence[str] = (),
+    groups: Sequence[str] = CUSTOMER.groups,
+    run_at: datetime = RUN_AT,
+    facts_in: str | None = None,
+) -> DataFrame:
+    """Upsert last month's report of some customers, or all, each into `customer_report_<code>`."""
+    data, warehouse = read_monitoring(spark, data_dir, facts_in), Warehouse(spark, output)
+    return report.publish_customer_reports(data, groups, customer_codes, run_at, warehouse)
+
+
+def customer_service_review(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Store each customer's monthly availability, alerts, tasks and SLAs as `service_review`."""
+    inputs = read_tables(spark, data_dir, "devices", "alerts", "task_records", "sla_records")
+    review = service_review(device_availability(spark, data_dir), *inputs)
+    return Warehouse(spark, output).save_by("month_start", "service_review", review)
+
+
 def network_report_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -63,10 +94,11 @@ def network_report_backfill(
     first_month: date = FIRST_DAY,
     last_month: date = RUN_AT.date(),
     run_at: datetime = RUN_AT,
+    facts_in: str | None = None,
 ) -> DataFrame:
     """Rebuild the figures of all devices over several months, resuming where a run stopped."""
     return report.backfill_reports(
-        read_monitoring(spark, data_dir),
+        read_monitoring(spark, data_dir, facts_in),
         months_from(first_month, last_month),
         run_at,
         Warehouse(spark, output).table("network_figures"),
@@ -78,8 +110,16 @@ def metric_fact_table(
 ) -> DataFrame:
     """Store every sample as a typed row of table `metric_facts`, by day."""
     facts = samples.metric_facts(*read_samples(spark, data_dir))
-    table = Warehouse(spark, output).table("metric_facts")
-    return samples.store_metric_facts(facts, table).drop("day")
+    return Warehouse(spark, output).save_by("day", FACT_TABLE, facts).drop("down", "day")
+
+
+def settle_refetched_samples(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Store one value per reading as `settled_readings`, and show how repeats inflate totals."""
+    settled = refetches.settled_readings(read_table(spark, data_dir, "sample_pages"))
+    stored = Warehouse(spark, output).save_by("month_start", "settled_readings", settled)
+    return refetches.inflation(stored)
 
 
 def scan_cursor_pages(
@@ -157,6 +197,11 @@ def outage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.outage_log(read_status(spark, data_dir))
 
 
+def outage_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's monthly outages as readable, numbered rows."""
+    return outages.outage_log_lines(read_status(spark, data_dir))
+
+
 def time_weighted_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly availability by elapsed time, which uneven polling does not distort."""
     return outages.time_weighted_availability(read_status(spark, data_dir))

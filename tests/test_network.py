@@ -4,14 +4,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from opsloom.functions.times import epoch_millis, months_from
+from opsloom.functions.times import epoch_millis
 from opsloom.network import report
 from opsloom.operators import joins
 from opsloom.plans.catalog import equivalent_sql
 from opsloom.plans.network import queries
-from opsloom.plans.network.inputs import read_monitoring
-from opsloom.sources.cursor_pages import CursorWalks
-from opsloom.sources.landing import read_table
 from tests.support import Stopped, assert_matches_sql, land, rows_of
 
 START = datetime(2024, 4, 1)
@@ -75,24 +72,53 @@ def test_a_rerun_corrects_its_own_month_and_keeps_the_others(spark, tables, tmp_
         queries.monthly_network_report(spark, tables, output=warehouse.location, run_at=run_at)
     land(tmp_path, "sample_pages", [page(0, [], [["1", "0"]] * 2, datetime(2024, 4, 30))])
     queries.monthly_network_report(spark, tables, output=warehouse.location, run_at=in_may)
-    stored = warehouse.table("network_report").read().where("name = 'r1'")
+    stored = warehouse.table("network_report_cus999").read().where("name = 'r1'")
     assert rows_of(stored, "report_id", "availability", "data_timestamp") == [
         ("01_03_2024_r1", None, in_april),
         ("01_04_2024_r1", 60.0, in_may),
     ]
 
 
+def test_customers_that_share_a_device_name_keep_their_own_rows(spark, tables, tmp_path, warehouse):
+    def device(device_id: int, code: str) -> dict:
+        return {
+            "device_id": device_id,
+            "name": "r1",
+            "system_properties": [{"name": "system.staticgroups", "value": "Network/WAN"}],
+            "inherited_properties": [{"name": "cmdb.customer_code", "value": code}],
+        }
+
+    others, output = ["cus999", "../é" * 80], warehouse.location
+    land(tmp_path, "devices", list(map(device, (3, 4), others)))
+    expected = {"CUS999": [("r1", 50.0), ("r2", None)]} | dict.fromkeys(others, [("r1", None)])
+    for code in ("CUS999", "cus999"):
+        own = queries.monthly_network_report(spark, tables, output=output, customer_code=code)
+        assert rows_of(own, "name", "availability") == expected[code]
+    stored = warehouse.table("network_report_cus999").read()
+    assert rows_of(stored, "name", "availability") == expected["CUS999"]
+
+    for codes in ((), others):
+        rows = queries.customer_report_tables(spark, tables, output=output, customer_codes=codes)
+        wanted = [(code, *row) for code in sorted(codes or expected) for row in expected[code]]
+        assert rows_of(rows, "customer_code", "name", "availability") == wanted
+    commits = tmp_path.glob("*/customer_report_*/commits")
+    assert sorted(len(list(folder.glob("*.json"))) for folder in commits) == [2, 3, 3]
+
+
 def test_a_restarted_backfill_skips_finished_months(spark, tables, warehouse, stop_before):
-    data, table = read_monitoring(spark, tables), warehouse.table("figures")
-    months = months_from(date(2024, 3, 1), date(2024, 4, 1))
+    def backfill(run_at: datetime):
+        options = {"output": warehouse.location, "run_at": run_at}
+        return queries.network_report_backfill(spark, tables, **options)
+
     stop_before("0002.json")
     with pytest.raises(Stopped):
-        report.backfill_reports(data, months, START, table, months_per_scan=1)
-    march = set(table.read().inputFiles())
-    resumed = report.backfill_reports(data, months, START, table, months_per_scan=1)
-    assert march and march < set(resumed.inputFiles()) and resumed.count() == 4
-    rebuilt = report.backfill_reports(data, months, START + timedelta(days=1), table)
-    assert march.isdisjoint(rebuilt.inputFiles()) and rebuilt.count() == 4
+        backfill(START)
+    finished = warehouse.table("network_figures").read()
+    assert rows_of(finished, "month_start") == [(date(2024, 3, 1),)] * 2
+    march, resumed = set(finished.inputFiles()), backfill(START)
+    assert march < set(resumed.inputFiles()) and resumed.count() == 6
+    rebuilt = backfill(START + timedelta(days=1))
+    assert march.isdisjoint(rebuilt.inputFiles()) and rebuilt.count() == 6
 
 
 def test_a_rerun_of_the_fact_table_replaces_its_days(spark, tables, warehouse):
@@ -100,10 +126,16 @@ def test_a_rerun_of_the_fact_table_replaces_its_days(spark, tables, warehouse):
         assert queries.metric_fact_table(spark, tables, output=warehouse.location).count() == 15
 
 
-def test_long_cursor_walks_give_the_same_result_as_short_ones(spark, awkward_tables):
-    walks = CursorWalks(read_table(spark, awkward_tables, "sample_pages"), short_walk=5)
-    outcomes = walks.outcomes(walks.visited())
-    assert_matches_sql(outcomes, awkward_tables, equivalent_sql("scan_cursor_pages"))
+def test_cursor_walks_of_any_length_are_followed_to_their_end(spark, tmp_path):
+    pages = [
+        {"page_id": length * 1000 - step, "instance_id": length, "page_params": str(step or "")}
+        | {"next_page_params": str(step + 1) if step + 1 < length else ending}
+        for length, ending in {1: None, 16: "7", 17: "lost", 300: ""}.items()
+        for step in range(length)
+    ]
+    walks = queries.scan_cursor_pages(spark, land(tmp_path, "sample_pages", pages))
+    expected = [(1, "complete"), (16, "loop"), (17, "broken"), (300, "complete")]
+    assert rows_of(walks, "pages", "outcome") == expected
 
 
 @pytest.mark.parametrize("name", ["monthly_network_report", "status_timeline", "latency_anomalies"])

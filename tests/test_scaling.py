@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -13,11 +14,20 @@ from pyspark.sql import functions as F
 from opsloom import session
 from opsloom.network import samples
 from opsloom.operators import joins
-from opsloom.plans.catalog import all_queries
-from tests.support import frame, plan_of, rows_of, sample_dir, with_settings
+from opsloom.plans.catalog import all_queries, equivalent_sql
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    sample_dir,
+    watching_writes,
+    with_settings,
+)
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+PARSING = "from_json(ArrayType(VariantType"
 
 
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark):
@@ -92,7 +102,30 @@ def test_filters_and_limits_are_pushed_down(spark, sample_tables, name, pushed):
 @pytest.mark.parametrize("name", ["scan_json_envelope", "assignee_workload", "union_pages"])
 def test_a_body_is_parsed_once_and_inside_the_jvm(spark, sample_tables, name):
     plan = plan_of(QUERIES[name](spark, sample_tables))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count(PARSING) == 1 and "Python" not in plan
+
+
+@pytest.mark.parametrize("name", ["export_entity_snapshot", "snapshot_diff"])
+def test_a_job_on_whole_scans_parses_each_body_once(spark, name):
+    with watching_writes((plans := []).append):
+        QUERIES[name](spark, sample_dir("sf0.001"))
+    assert "".join(plans).count(PARSING) == 1
+
+
+@pytest.mark.parametrize("name", ["device_availability", "ping_averages", "bandwidth_usage"])
+def test_pages_of_other_sources_are_dropped_before_they_are_unpacked(spark, sample_tables, name):
+    top_down = plan_of(QUERIES[name](spark, sample_tables))
+    assert top_down.index("Generate") < top_down.index("BroadcastHashJoin LeftSemi")
+
+
+def test_a_report_from_stored_facts_reads_only_its_month(spark, sample_tables, warehouse):
+    QUERIES["metric_fact_table"](spark, sample_tables, output=warehouse.location)
+    name = "monthly_network_report"
+    with watching_writes((plans := []).append):
+        report = QUERIES[name](spark, sample_tables, facts_in=warehouse.location)
+    assert re.search(r"PartitionFilters: .*>= 2024-04-01.*< 2024-05-01", "".join(plans))
+    assert "sample_pages" not in "".join(plans)
+    assert_matches_sql(report, sample_tables, equivalent_sql(name))
 
 
 def test_a_month_of_facts_skips_the_other_days(spark, warehouse):
@@ -125,6 +158,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(session.shared_root(spark) in file for file in staged.inputFiles())
 
 
+def test_a_scope_releases_what_it_staged_and_nothing_else(spark):
+    def staged_file() -> Path:
+        return Path(urlparse(session.stage(spark.range(1)).inputFiles()[0]).path)
+
+    outside = staged_file()
+    with session.releasing_stages(spark):
+        inside = [staged_file(), *session.run_together(spark, staged_file)]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.parent.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

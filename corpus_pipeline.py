@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsloom.llm.corpus import read_documents, settle
+from opsloom.functions.columns import named
+from opsloom.llm.corpus import read_documents
 from opsloom.llm.minhash import drop_near_duplicates
 from opsloom.llm.packing import plan_sequences
 from opsloom.llm.pii import find_personal_data
 from opsloom.llm.quality import judge_quality
 from opsloom.llm.suffix_tree import remove_repeated_passages
 from opsloom.llm.tokenizing import BYTE_VOCABULARY, token_count, tokenizer_file
+from opsloom.session import fresh_folder, releasing_stages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a rule, null and empty ones included, or whose source does."""
-    judged = judge_quality(_sealed(docs), F.col("document.source"))
-    return judged.where("kept").select("document.*")
+    judged = judge_quality(_sealed(docs), F.col("rest.source"))
+    return _unsealed(judged.where("kept"), docs.columns, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +35,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages that an earlier document has, and drop documents that had nothing else."""
     cut = remove_repeated_passages(_sealed(docs))
     has_words_left = (F.size("removed") == 0) | F.col("kept_text").rlike(r"\S")
-    return _with_text(cut.where(has_words_left), F.col("kept_text"))
+    return _unsealed(cut.where(has_words_left), docs.columns, F.col("kept_text"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags such as `[EMAIL]`. Every document stays."""
-    return _with_text(find_personal_data(_sealed(docs)), F.col("redacted"))
+    return _unsealed(find_personal_data(_sealed(docs)), docs.columns, F.col("redacted"))
 
 
 def plan_training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,21 +58,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to `<sf_dir>/documents.parquet`, each to the written result of the last."""
+    """Apply the `STAGES` to `<sf_dir>/documents.parquet`.
+
+    Each result is written to the shared folder and read back, and its working tables are released.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        folder = fresh_folder(spark, name)
+        with releasing_stages(spark):
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
 def _sealed(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole `document` where none of their columns can replace any."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """What operators read, and the `rest` in a struct, safe from the columns that they add."""
+    rest = F.struct(*[named(name) for name in docs.columns if name != "text"])
+    return docs.select("doc_id", "text", rest.alias("rest"))
 
 
-def _with_text(sealed: DataFrame, text: Column) -> DataFrame:
-    document = F.col("document").withField("text", text)
-    if "n_chars" in sealed.schema["document"].dataType.names:
-        n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("document.n_chars"))
-        document = document.withField("n_chars", n_chars)
-    return sealed.select(document.alias("document")).select("document.*")
+def _unsealed(sealed: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("rest.n_chars"))
+    changed = {"text": text, "n_chars": n_chars}
+    return sealed.select(*[changed.get(name, F.col("rest")[name]).alias(name) for name in columns])

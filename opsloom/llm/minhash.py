@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from opsloom.llm.batches import flat_values, over_values
+from opsloom.llm.components import join_components
 from opsloom.llm.corpus import KEY, attach, document_key, settle, settle_and_count, text_bytes
 from opsloom.llm.hashing import window_hashes, word_hashes
-from opsloom.operators.graphs import connected_components
 from opsloom.operators.joins import lookup
 
 BLOCK_SHINGLES = 250_000
@@ -111,13 +111,11 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     )
     buckets = _buckets(nodes, similarity.halves)
     sets = _full_sets(docs, nodes.join(buckets.select("node").distinct(), "node"), similarity)
-    components = _components(_links_to_pivots(buckets, sets, similarity), sets)
-    links, any_links = _remaining_links(buckets, sets, components, similarity, block_shingles)
-    if any_links:
-        components = _components(components.union(links), sets)
+    components = join_components(settle(_links_to_pivots(buckets, sets, similarity)))
+    if links := _remaining_links(buckets, sets, components, similarity, block_shingles):
+        components = join_components(components.union(links))
 
-    members = nodes.select("node", "set_id", "first").join(components, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = _with_component(nodes.select("node", "set_id", "first"), components)
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(members, leaders, ["component"]).select("set_id", "leader")
     itself = F.struct(*KEY, "doc_id")
@@ -160,9 +158,13 @@ def _buckets(nodes: DataFrame, halves: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles` of each of `nodes`, as 8 bytes each."""
+
+    def packed(text: bytes) -> bytes:
+        return similarity.shingles(text).tobytes()
+
     texts = docs.select(*document_key(), text_bytes().alias("text"))
     wanted = texts.join(nodes.select("first.*", "node", "n_shingles"), KEY)
-    shingles = over_values(lambda text: similarity.shingles(text).tobytes(), "binary", F.col("text"))
+    shingles = over_values(packed, "binary", F.col("text"))
     return settle(
         wanted.dropDuplicates(["node"]).select("node", "n_shingles", shingles.alias("shingles"))
     )
@@ -182,9 +184,10 @@ def _links_to_pivots(buckets: DataFrame, sets: DataFrame, similarity: Similarity
     )
 
 
-def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each of `nodes` with the `component` that two-column `links` put it in."""
-    return settle(connected_components(links.union(nodes.select("node", "node"))))
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    return nodes.join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
 
 
 def _remaining_links(
@@ -193,25 +196,25 @@ def _remaining_links(
     components: DataFrame,
     similarity: Similarity,
     block_shingles: int,
-) -> tuple[DataFrame, int]:
-    """The links between `components` that no pivot has shown, and their number."""
+) -> DataFrame | None:
+    """The links between `components` that no pivot has shown, unless there can be none."""
     members = buckets.where("size > 2 AND node <> pivot").select("key", "node")
-    members, any_open = settle_and_count(_in_divided_buckets(members.join(components, "node")))
-    if any_open:
-        sets = _with_enough_shared(sets.join(members, "node", "left_semi"), similarity)
-        members = members.join(sets, "node", "left_semi").drop("hub")
-        members, any_open = settle_and_count(_in_divided_buckets(members))
+    members, any_open = settle_and_count(_in_divided_buckets(_with_component(members, components)))
     if not any_open:
-        return components.limit(0), 0
-    # The same documents meet under many keys, so overlapping buckets are searched as one.
-    crowds = connected_components(members.select("node", "hub")).toDF("node", "crowd")
-    contested = settle(sets.join(crowds, "node").join(components, "node"))
+        return None
+    sets = sets.join(members.select("node", "component").distinct(), "node")
+    sets = settle(_with_enough_shared(sets, similarity))
+    # The same documents meet under many keys, so overlapping buckets are searched as one crowd.
+    overlaps = _in_divided_buckets(members.drop("hub").join(sets, "node", "left_semi"))
+    crowds = join_components(overlaps.select("node", "hub")).toDF("node", "crowd")
+    crowd = F.coalesce("crowd", "node")
+    tiles = _tiles(sets.join(crowds, "node", "left").withColumn("crowd", crowd), block_shingles)
 
     def search(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
-    tiles = _tiles(contested, block_shingles).groupBy("crowd", "low", "high")
-    return settle_and_count(tiles.applyInArrow(search, "one long, other long"))
+    links = tiles.groupBy("crowd", "low", "high").applyInArrow(search, "one long, other long")
+    return settle(links)
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
@@ -231,7 +234,7 @@ def _with_enough_shared(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     unpack = partial(np.frombuffer, dtype=np.int64)
     listed = sets.select("node", over_values(unpack, "array<long>", F.col("shingles")).alias("all"))
-    own = settle(
+    own = (
         listed.select("node", F.explode_outer("all").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
@@ -260,7 +263,7 @@ def _tiles(contested: DataFrame, block_shingles: int) -> DataFrame:
     block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
-        lookup(contested, layout, ["crowd"], "inner")
+        lookup(contested, layout.where(outer > 0), ["crowd"], "inner")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .select(
             *("crowd", "block", "component", "shingles"),

@@ -2,10 +2,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from opsloom.llm import queries
+from opsloom.llm.components import join_components
 from opsloom.llm.minhash import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, docs_frame, edited, prose, read_docs, values_of
+from tests.support import frame
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -30,7 +34,7 @@ def test_no_link_is_lost_in_crowds_around_the_threshold(spark):
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
-    docs = [(1, "a b c d e f g h"), (1, "a b c d e f g h"), (2, "A b c d e f g"), (3, "a b c d e f")]
+    docs = [(1, "a b c d e f g h")] * 2 + [(2, "A b c d e f g"), (3, "a b c d e f")]
     docs += [(4, None), (5, " "), (6, "É"), (7, "é")]
     kept = values_of(drop_near_duplicates(docs_frame(spark, docs)))
     assert sorted(kept) == [docs[0], *docs[3:]]
@@ -43,3 +47,14 @@ def test_pairs_at_the_threshold_share_a_table_key():
         words = prose(seed, 84).split()
         one, other = (similarity.sketch(" ".join(part).encode())[2] for part in (words, words[:64]))
         assert (one == other).reshape(2, -1).any(axis=1).all()
+
+
+@pytest.mark.parametrize("part_links", [100, 10_000])
+def test_long_chains_and_stars_join_however_links_are_dealt(spark, part_links):
+    draw = random.Random(4)
+    nodes = draw.sample(range(10**6), 900)
+    chain, star = nodes[:500], nodes[500:]
+    links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], (-1, -1)] * 2
+    found = join_components(frame(spark, "one long, other long", links).repartition(9), part_links)
+    expected = [(node, min(group)) for group in (chain, star) for node in sorted(group)[1:]]
+    assert_rows(found, expected)

@@ -104,7 +104,7 @@ KINDS = (
         r"[0-9](?:[ -]?[0-9]){11,}+",
         check=_is_card_number,
         conclusive=True,
-        usual_layout=r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
+        usual_layout=r"^[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
         listed=f"^{_CARD_ISSUERS}",
         unlisted=_ALWAYS,
         cues="amex card carte credit debit karte mastercard tarjeta visa",
@@ -169,10 +169,12 @@ def labelers(kinds: Sequence[Kind]) -> dict[str, Column]:
     checked = [kind for kind in kinds if kind.check]
     laid_out = [kind for kind in kinds if kind.usual_layout]
     always, never = F.lit(True), F.lit(False)
+    # A bare run of digits has no layout to judge.
+    has_layout = value.rlike("[^0-9]")
     is_embedded = before.rlike(r"[\w/]\z|\w[.-]\z") | after.rlike(r"^[\w/]|^[.-][0-9]")
     return {
         "check": _by_kind(checked, lambda kind: vote(kind.check(value), always)),
-        "layout": _by_kind(laid_out, lambda kind: vote(value.rlike(kind.usual_layout), always)),
+        "layout": _by_kind(laid_out, lambda kind: vote(value.rlike(kind.usual_layout), has_layout)),
         "gazetteer": _by_kind(
             kinds, lambda kind: vote(value.rlike(kind.listed), value.rlike(kind.unlisted))
         ),

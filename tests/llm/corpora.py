@@ -90,4 +90,4 @@ def values_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(rows: DataFrame, expected: Iterable[tuple], *columns: str) -> None:
     actual, wanted = Counter(values_of(rows, *columns)), Counter(expected)
-    assert list(actual - wanted)[:3] == list(wanted - actual)[:3] == []
+    assert actual == wanted, f"{list(actual - wanted)[:3]} instead of {list(wanted - actual)[:3]}"

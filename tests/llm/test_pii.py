@@ -45,9 +45,11 @@ def test_the_classifier_adds_what_the_votes_support_and_leaves_look_alikes(spark
         "ssn: 219-09-9999.": "ssn: [SSN].",
         "lives at 12 Larch Street, upstairs": "lives at [ADDRESS], upstairs",
         "my visa card 4111 1111 1111 1112 is": "my visa card [CARD] is",
+        "paid 4111111111111111 or 0000-1111-1111-1113": "paid [CARD] or [CARD]",
         "é😀 +1 202 555 0143@x.org, 8.8.4.4": "é😀 [PHONE], [IP]",
     }
     harmless = ["the General Public License", "version 300.1.2.3", "order 9000000000000002", "1-2"]
+    harmless.append("and 4111111111111112 more")
     cases = [*personal.items(), *zip(harmless, harmless)] * 20
     docs = [(n, f"{prose(n, 5)} {text}") for n, (text, _) in enumerate(cases)]
     expected = [(n, f"{prose(n, 5)} {text}") for n, (_, text) in enumerate(cases)]

@@ -2,10 +2,15 @@
 
 Each stage takes `(spark, docs, sf_dir)`. All but the last return the documents that remain, with
 the columns that they came with; `n_chars` follows the text wherever that changes.
+
+    spark-submit corpus_pipeline.py <folder of documents.parquet> <output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +22,8 @@ from opsloom.llm.pii import find_personal_data
 from opsloom.llm.quality import judge_quality
 from opsloom.llm.suffix_tree import remove_repeated_passages
 from opsloom.llm.tokenizing import BYTE_VOCABULARY, token_count, tokenizer_file
-from opsloom.session import fresh_folder, releasing_stages
+from opsloom.session import build_session, fresh_folder, releasing_stages
+from opsloom.sinks.folder import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +63,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to `<sf_dir>/documents.parquet`.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to `<sf_dir>/documents.parquet`, and return the last result.
 
-    Each result is written to the shared folder and read back, and its working tables are released.
+    Each result is written to `<output>/<stage>` and read back, by default in the shared folder.
+    A restart with the same `output` goes on after the stages that were finished.
     """
     docs = read_documents(spark, sf_dir)
+    folder = Folder(spark, output or fresh_folder(spark, "pipeline"))
     for name, apply in STAGES:
-        folder = fresh_folder(spark, name)
-        with releasing_stages(spark):
-            apply(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if not folder.exists(name):
+            draft = f"_drafts/{name}-{uuid.uuid4().hex}"
+            with releasing_stages(spark):
+                apply(spark, docs, sf_dir).write.parquet(folder.path(draft))
+            folder.move(draft, name)
+        docs = spark.read.parquet(folder.literal_path(name))
     return docs
 
 
@@ -81,3 +91,10 @@ def _unsealed(sealed: DataFrame, columns: list[str], text: Column) -> DataFrame:
     n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("rest.n_chars"))
     changed = {"text": text, "n_chars": n_chars}
     return sealed.select(*[changed.get(name, F.col("rest")[name]).alias(name) for name in columns])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare documents for training.")
+    parser.add_argument("sf_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    run(build_session("corpus pipeline"), **vars(parser.parse_args()))

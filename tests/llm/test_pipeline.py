@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -16,7 +17,7 @@ from opsloom.llm.tokenizing import BYTE_VOCABULARY, tokenizer_file
 from opsloom.llm.top_k import top_inner_products
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, docs_frame, edited, prose, read_docs, values_of
-from tests.support import frame
+from tests.support import Stopped, frame
 
 CLASHING = """
     _id _digest _0 row document kept Removed spans n_words host node start end kind value length
@@ -60,8 +61,14 @@ def test_each_stage_takes_effect_and_passes_the_other_columns_on(spark):
     assert_rows(pack(spark, docs, ""), lengths, "doc_id", "n_tokens")
 
 
-def test_a_run_packs_only_documents_that_pass_the_rules(spark, corpus):
-    packed = {doc_id for (doc_id,) in values_of(corpus_pipeline.run(spark, corpus), "doc_id")}
+def test_a_stopped_run_resumes_and_packs_only_good_documents(spark, corpus, tmp_path, stop_before):
+    stop_before("/pii")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    finished = set(tmp_path.glob("substring_dedup/*"))
+    plan = corpus_pipeline.run(spark, corpus, str(tmp_path))
+    assert finished and finished == set(tmp_path.glob("substring_dedup/*"))
+    packed = {doc_id for (doc_id,) in values_of(plan, "doc_id")}
     passing = {row[0] for row in brute_force.quality_measures(read_docs(corpus)) if not row[-1]}
     assert packed <= passing and len(packed) >= 0.6 * len(passing)
 

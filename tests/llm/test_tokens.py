@@ -34,7 +34,7 @@ def coders(vocabulary: str) -> tuple:
 
 
 @pytest.mark.parametrize("vocabulary", [BYTES, WORDS])
-@settings(deadline=None, max_examples=200)
+@settings(deadline=None, max_examples=200, derandomize=True)
 @given(TEXTS)
 def test_both_encoders_and_the_decoder_agree_with_the_library(vocabulary, texts):
     tokenizer, codec, cached = coders(vocabulary)

@@ -18,6 +18,7 @@ from opsloom.finance.staging import (
 )
 from opsloom.functions.text import blank_to_null, fill_not_available
 from opsloom.functions.times import time_bucket
+from opsloom.operators.joins import left_join_to_many
 from opsloom.operators.projection import project
 from opsloom.operators.timeline import Timeline
 from opsloom.sinks.definition import TableDefinition
@@ -55,7 +56,7 @@ def union_companies(
     lookups = lookups.select("*", F.explode(where_to_look).alias("company"))
     current = current_accounts(staged).withColumnRenamed(ACCOUNT, "key_no")
     return (
-        lookups.join(current, ["key_no", "company"], "left")
+        left_join_to_many(lookups, current, ["key_no", "company"])
         .where(F.col("changed_at").isNotNull() | (F.col("company") != first))
         .drop("company")
         .distinct()

@@ -17,7 +17,7 @@ from opsloom.finance.staging import (
 )
 from opsloom.functions.text import NOT_AVAILABLE, blank_to_null, fill_not_available
 from opsloom.operators.graphs import connected_components
-from opsloom.operators.joins import lookup
+from opsloom.operators.joins import left_join_to_many, lookup
 
 JOB = "job_no"
 
@@ -77,7 +77,7 @@ def registry_left_join(
     """Every distinct registered job of `companies` with its cards, or nulls if it has none."""
     entries = filter_sources(key_registry, "job", companies).withColumnRenamed("key_no", JOB)
     jobs = entries.select("company", JOB, "task_guid").distinct()
-    return jobs.join(cards, ["company", JOB], "left")
+    return left_join_to_many(jobs, cards, ["company", JOB])
 
 
 def rename_and_tag(jobs: DataFrame, companies: Sequence[Company] = COMPANIES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the left side."""
+"""Equi-joins that stay balanced when one key holds a large share of one side."""
 
 from __future__ import annotations
 
@@ -64,6 +64,12 @@ def lookup(
     return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def left_join_to_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose right side may have a hot key, which Spark splits only in an inner join."""
+    unmatched = rows.join(many.select(*keys).distinct(), list(keys), "left_anti")
+    return rows.join(many, list(keys)).unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys` occur in `other`; two nulls are equal."""
     return lookup(rows, other.select(*map(named, keys)), keys, "left_semi", match_nulls=True)

@@ -52,10 +52,11 @@ def mirror_entities(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     has_key = (is_text & (F.col(KEY) != "")).eqNullSafe(True)
     place = ("entity", "run_at", "page_id", "position")
     unkeyed = project(records.where(~has_key), *place, record=F.to_json(record))
+    history = applied.read().join(pages.select("entity").distinct(), "entity")
     fields, nights, _ = run_together(
         warehouse.spark,
         lambda: discover_fields(records.where(has_key), F.col("entity")),
-        applied.read().groupBy("entity").agg(F.sort_array(F.collect_set("run_at"))).collect,
+        history.groupBy("entity").agg(F.sort_array(F.collect_set("run_at"))).collect,
         lambda: quarantine(warehouse.table("unkeyed_records"), unkeyed, place),
     )
 

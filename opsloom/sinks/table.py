@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsloom.functions.columns import named, quoted
+from opsloom.functions.columns import quoted
 from opsloom.functions.times import naive_utc
 from opsloom.operators.joins import without_keys_in
 from opsloom.operators.projection import conform, union_by_name
@@ -73,6 +73,13 @@ class _Commit:
             return replace(self, changes=[*self.changes, *folders])
         return replace(self, base=[*self.base, *folders])
 
+    def on_days(self, wanted: Callable[[str], bool]) -> _Commit:
+        base, changes = (
+            [name for name in folders if wanted(_day_of(name))]
+            for folders in (self.base, self.changes)
+        )
+        return replace(self, base=base, changes=changes)
+
 
 class Table:
     """A table in the folder `location`. DataFrames read from it are unaffected by later changes."""
@@ -166,20 +173,16 @@ class Table:
         head = self._head()
         written = self._write(head, rows)
         replaced = {*map(_day_of, written), *map(str, cleared)}
-        base, changes = (
-            [name for name in folders if _day_of(name) not in replaced]
-            for folders in (head.base, head.changes)
-        )
-        self._commit(replace(head, base=[*base, *written], changes=changes), load)
+        kept = head.on_days(lambda day: day not in replaced)
+        self._commit(kept.plus(written, are_changes=False), load)
 
     def compact(self) -> None:
         """Rewrite the table, or those of its partitions that several writes make up, as one."""
         head = self._head()
-        if partition := head.definition.partition:
+        if head.definition.partition:
             writes = Counter(map(_day_of, [*head.folders, *head.changes]))
-            if days := [day for day, count in writes.items() if count > 1]:
-                rows = self._read(head, lambda rows: rows.where(named(partition).isin(days)))
-                self.replace_partitions(rows, days)
+            if days := {day for day, count in writes.items() if count > 1}:
+                self.replace_partitions(self._read(head.on_days(lambda day: day in days)), days)
         elif len(head.folders) > 1:
             self.overwrite(self._read(head).hint("rebalance"))
 

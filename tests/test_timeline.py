@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsloom.operators.timeline import Timeline, running_max, running_sum
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, with_settings
 
 WIDTHS = [1, 3, 17, 1000, None]
 
@@ -30,6 +30,12 @@ def random_series() -> dict[int | None, list[tuple]]:
 SERIES = random_series()
 
 
+@pytest.fixture(autouse=True)
+def small_ranges_stay_apart(spark):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def rows(spark):
     listed = [(key, *row) for key, series in SERIES.items() for row in series]

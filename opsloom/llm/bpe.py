@@ -121,23 +121,36 @@ class Merges:
         return verdict
 
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Plain BPE: apply each word's first applicable rule until it has none."""
+        """Exact BPE: apply each word's first applicable rule until it has none.
+
+        No merge can be forestalled from further away than the longest token. So the parts of a
+        very long word advance side by side, each with the first rule that applies near it.
+        """
         finished, tokens = [(symbols[:0], words[:0])], symbols.copy()
         while len(tokens):
             is_first = changes(words)
             rank = self._rank_of(tokens, np.roll(tokens, -1))
             rank[np.roll(is_first, -1)] = self._never
-            best = np.minimum.reduceat(rank, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-            stays = best < self._never
+            stays = np.isin(words, words[rank < self._never], kind="table")
             finished.append((tokens[~stays], words[~stays]))
-            at = np.flatnonzero(stays & (rank == best))
-            # In a row of one token, the rule applies at every second place.
-            row_start = np.maximum.accumulate(np.where(changes(at - np.arange(len(at))), at, 0))
-            at = at[(at - row_start) % 2 == 0]
+            at = np.flatnonzero((rank < self._never) & (rank == self._least_near(rank, is_first)))
+            # In a row of one token, the rule applies at every second place from the row's start.
+            start = np.maximum.accumulate(np.where(changes(at - np.arange(len(at))), at, 0))
+            at = at[((at - start) % 2 == 0) & (rank[start - 1] != rank[start])]
             tokens[at], stays[at + 1] = self._merged[rank[at]], False
             tokens, words = tokens[stays], words[stays]
         return _by_word(finished)
 
+    def _least_near(self, rank: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """The least rank in each token's stretch of its word, and in the stretches beside that."""
+        begins_stretch = is_first.copy()
+        begins_stretch[:: self._longest] = True
+        starts = np.flatnonzero(begins_stretch)
+        least, begins_word = np.minimum.reduceat(rank, starts), is_first[starts]
+        before = np.where(begins_word, least, np.roll(least, 1))
+        after = np.where(np.roll(begins_word, -1), least, np.roll(least, -1))
+        return np.minimum.reduce([before, least, after])[np.cumsum(begins_stretch) - 1]
+
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         rank = self._pairs.get_indexer(left * self._size + right)
         return np.where(rank < 0, self._never, rank)
@@ -147,6 +160,7 @@ class Merges:
         spelling: dict[int, tuple[int, ...]] = {}
         for left, right, merged in rules.tolist():
             spelling[merged] = spelling.get(left, (left,)) + spelling.get(right, (right,))
+        self._longest = max(map(len, spelling.values()), default=1)
         symbols = np.array([symbol for word in spelling.values() for symbol in word], np.int64)
         words = np.repeat(np.arange(len(rules)), [len(word) for word in spelling.values()])
         reachable = np.bincount(self.merge(symbols, words)[1]) == 1

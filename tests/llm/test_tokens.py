@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 from functools import cache
 from itertools import accumulate, product
 
@@ -66,6 +67,15 @@ def test_a_proposal_passes_the_check_exactly_when_it_is_the_true_encoding(seed):
     assert verdicts == {True, False}
 
 
+@pytest.mark.parametrize("vocabulary", [BYTES, WORDS])
+def test_very_long_words_are_merged_exactly(vocabulary):
+    draw = random.Random(6)
+    rows = [letter * draw.choice([1, 1, 2, 7, 301]) for letter in draw.choices("aeolsh", k=3000)]
+    texts = ["".join(draw.choices(string.ascii_lowercase, k=50_000)), "".join(rows), "-" * 9999]
+    ids = coders(vocabulary)[1].encode(pa.array(texts, pa.binary()))
+    assert ids.to_pylist() == brute_force.library_ids(vocabulary, texts)
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 3000)
     texts = [prose(seed % 3, 100) for seed in range(8)]

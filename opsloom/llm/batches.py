@@ -13,26 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 6 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
 
 
-def slices[T: (pa.Array, pa.RecordBatch)](batch: T) -> Iterator[T]:
-    """`batch` in parts of at most `SLICE_BYTES`, or of one row if that is larger."""
-    if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-        yield from slices(batch[: len(batch) // 2])
-        yield from slices(batch[len(batch) // 2 :])
-    elif len(batch):
-        yield batch
-
-
 def over_arrays(function: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
     """The column that `function` computes from one Arrow array per input."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(*part.flatten()) for batch in batches for part in slices(batch))
+        return (function(*batch.flatten()) for batch in _releasing_memory(batches))
 
-    expose_package()
+    prepare_workers()
     together = F.struct(*[column.alias(f"_{place}") for place, column in enumerate(inputs)])
     return F.arrow_udf(apply, result_type)(together)
 
@@ -54,10 +45,10 @@ def map_batches(
     schema = to_arrow_schema(DataType.fromDDL(columns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in function(part for batch in batches for part in slices(batch)):
+        for arrays in function(_releasing_memory(batches)):
             yield pa.record_batch(arrays, schema=schema)
 
-    expose_package()
+    prepare_workers()
     return rows.mapInArrow(apply, columns)
 
 
@@ -72,11 +63,23 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], columns:
     return map_batches(rows, apply, columns)
 
 
-def expose_package() -> None:
-    """Let the Python workers of a single-machine session import this package where it lies."""
-    context = SparkSession.active().sparkContext
-    if context.master.startswith("local"):
-        context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+def prepare_workers() -> None:
+    """Have the session close its Arrow batches at `BATCH_BYTES`, which bounds a worker's memory.
+
+    On a single machine, also let the workers import this package where it lies.
+    """
+    spark = SparkSession.active()
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    if spark.sparkContext.master.startswith("local"):
+        root = str(Path(__file__).resolve().parents[2])
+        spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+
+
+def _releasing_memory[T](batches: Iterator[T]) -> Iterator[T]:
+    """Workers outlive their tasks, and Arrow would hold on to the most that any batch took."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def tuples(arrays: Iterable[pa.Array]) -> Iterator[tuple]:

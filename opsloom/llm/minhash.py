@@ -6,8 +6,9 @@ A document gets two small collections of half keys, and every pair of one from e
 candidates, and every link is confirmed on the full shingle sets.
 
 No bucket is expanded into pairs. Its members are first compared with its most typical one, which
-settles a crowd of copies in linear time. Only the members that this leaves apart are compared with
-the others, in tiles of bounded size that report nothing but the links that join two groups.
+settles a crowd of copies in linear time. The members that this leaves apart are compared with those
+that share one of their rarest shingles, in tiles of bounded size that report nothing but the links
+that join two groups.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -199,13 +200,13 @@ def _remaining_links(
 ) -> DataFrame | None:
     """The links between `components` that no pivot has shown, unless there can be none."""
     members = buckets.where("size > 2 AND node <> pivot").select("key", "node")
-    members, any_open = settle_and_count(_in_divided_buckets(_with_component(members, components)))
-    if not any_open:
+    divided = _in_divided_buckets(_with_component(members, components))
+    contested, any_contested = settle_and_count(divided.select("node", "component").distinct())
+    if not any_contested:
         return None
-    sets = sets.join(members.select("node", "component").distinct(), "node")
-    sets = settle(_with_enough_shared(sets, similarity))
-    # The same documents meet under many keys, so overlapping buckets are searched as one crowd.
-    overlaps = _in_divided_buckets(members.drop("hub").join(sets, "node", "left_semi"))
+    sets = settle(sets.join(contested, "node"))
+    # The same documents meet under many shingles, so all that overlap are searched as one crowd.
+    overlaps = _in_divided_buckets(settle(_rarest_shingles(sets, similarity)))
     crowds = join_components(overlaps.select("node", "hub")).toDF("node", "crowd")
     crowd = F.coalesce("crowd", "node")
     tiles = _tiles(sets.join(crowds, "node", "left").withColumn("crowd", crowd), block_shingles)
@@ -227,24 +228,21 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
     return lookup(members, divided.drop("divided"), ["key"], "inner")
 
 
-def _with_enough_shared(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `sets` that the others together cover well enough for a link with one of them.
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rarest shingles of each of `sets` as `key`: so many that linked sets have one in common.
 
-    This clears the documents that merely quote the same passage, however many they are.
+    This prefix filter parts the documents that merely quote the same passage, however many.
     """
-    unpack = partial(np.frombuffer, dtype=np.int64)
-    listed = sets.select("node", over_values(unpack, "array<long>", F.col("shingles")).alias("all"))
-    own = (
-        listed.select("node", F.explode_outer("all").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
+    listed = over_values(partial(np.frombuffer, dtype=np.int64), "array<long>", F.col("shingles"))
+    held = sets.select("node", "component", "n_shingles", F.explode_outer(listed).alias("key"))
+    shared = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "key"))
+    return (
+        lookup(held, shared, ["key"], "inner")
+        .withColumn("place", place.cast("long"))
+        .where(100 * F.col("place") >= similarity.percent * F.col("n_shingles"))
+        .select("key", "node", "component")
     )
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    could_link = similarity.holds(shared, F.col("n_shingles"), shared)
-    return sets.join(own, "node", "left").where(could_link).drop("own")
 
 
 def _tiles(contested: DataFrame, block_shingles: int) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.llm.batches import expose_package
+from opsloom.llm.batches import prepare_workers
 from opsloom.llm.corpus import settle
 
 # The cost of a training sequence by its length: an overhead, the tokens, and their attention.
@@ -129,7 +129,7 @@ def _place(docs: DataFrame, costs: Mapping[int, float], shard_pieces: int) -> Da
         placed = [bins * shards + shard["shard"].to_numpy(), offsets, capacities]
         return pa.table([*shard.drop_columns("shard").columns, *placed], ["row", *_PLACEMENT])
 
-    expose_package()
+    prepare_workers()
     unplaced = docs.where(length <= 0).selectExpr("row", "doc_id", "0L AS start", "0L AS n_tokens")
     return (
         pieces.withColumn("shard", F.pmod(F.xxhash64("row", "start"), F.lit(shards)))

@@ -90,11 +90,13 @@ def train_forest(
     are skipped. If either class is missing, nothing can be learnt and every candidate is a secret.
     """
     columns = ("path", "before", "value", "after", "is_secret")
-    described = features(dictionary)
+    described, lot = features(dictionary), F.xxhash64(*columns)
+    labelled = findings.select(*columns).dropna(subset=["value", "is_secret"])
+    # Thinning first keeps what reaches the task that applies the limit independent of the input.
+    one_in = max(labelled.count() // max_rows, 1)
     sample = settle(
-        findings.select(*columns)
-        .dropna(subset=["value", "is_secret"])
-        .orderBy(F.xxhash64(*columns))
+        labelled.where(lot % one_in == 0)
+        .orderBy(lot)
         .limit(max_rows)
         .withColumns(described)
         .select(*described, F.col("is_secret").cast("double").alias("label"))

@@ -22,7 +22,7 @@ from opsloom.llm.corpus import settle, settle_and_count
 from opsloom.operators.joins import MeasuredSide
 from opsloom.operators.ranks import number_rows
 
-# Further components are not rotated but count as remainder, which bounds the driver's matrix.
+# Further components are not rotated but count as remainder, which bounds the Gram matrix.
 _ROTATED_COMPONENTS = 512
 # Bounds are widened by this share of the product of the lengths, far beyond any rounding error.
 _SLACK = 1e-6

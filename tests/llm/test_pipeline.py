@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from opsloom.llm.batches import BATCH_BYTES, map_batches, over_arrays
 from opsloom.llm.bpe import encode_texts
 from opsloom.llm.corpus import DOCUMENTS, settle
 from opsloom.llm.minhash import group_near_duplicates
@@ -91,3 +93,16 @@ def test_operators_ignore_columns_with_clashing_names(spark, tmp_path):
     assert store.documents().count() == 2
     vectors = docs.withColumns({"vec_id": F.col("doc_id"), "vector": F.array("doc_id")})
     assert_rows(top_inner_products(vectors, vectors, 1), [(1, 1, 2, 2), (2, 1, 1, 2)])
+
+
+def test_workers_get_batches_of_bounded_size(spark):
+    def batch_bytes(texts):
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def sizes(batches):
+        return ([[batch.nbytes]] for batch in batches)
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    scalar = texts.select(over_arrays(batch_bytes, "long", F.col("text")))
+    for measured in (scalar, map_batches(texts, sizes, "size long")):
+        assert max(values_of(measured)) < (BATCH_BYTES + 200_000,)

@@ -48,6 +48,12 @@ def test_many_tiles_with_ties_and_unequal_lengths_stay_exact(spark, number):
     assert_same_rows(values_of(found), brute_force(asked, items, 7))
 
 
+def test_an_empty_side_gives_no_rows(spark):
+    rows = frame(spark, "vec_id long, vector array<long>", [(n, [n, 1]) for n in range(5)])
+    for sides in ((rows, rows.where("vec_id < 0")), (rows.where("vec_id < 0"), rows)):
+        assert_rows(top_inner_products(*sides, 2, block_items=2), [])
+
+
 def test_large_scores_are_exact_and_stop_at_the_limit_of_a_long(spark):
     items = [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**40, 0]), (4, [-(2**40), 0])]
     rows = frame(spark, "vec_id long, vector array<long>", items)

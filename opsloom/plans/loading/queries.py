@@ -25,7 +25,7 @@ from opsloom.sinks import loading, quarantine
 from opsloom.sinks.definition import STAMP, define_table
 from opsloom.sinks.table import Load, Table, Warehouse
 from opsloom.sources.landing import SCHEMAS, read_table
-from opsloom.sources.sql import query_database, query_tables
+from opsloom.sources.sql import CONNECTIONS, query_database, query_tables
 
 PROGRESS = ("stage", "has_breached", "end_time")
 TYPED_COLUMNS = """
@@ -201,14 +201,17 @@ def warehouse_query(
     *,
     output: str | None = None,
     jdbc_url: str | None = None,
+    split_by: str | None = None,
+    connections: int = CONNECTIONS,
     sql: str = MONITORING_INVENTORY,
 ) -> DataFrame:
     """Run any SQL query on the landed tables and on those that jobs have written to `output`.
 
-    With `jdbc_url`, the query runs inside that database instead.
+    With `jdbc_url`, the query runs inside that database instead. A large result is read over several
+    `connections` if `split_by` names one of its integer or date columns.
     """
     if jdbc_url:
-        return query_database(spark, sql, jdbc_url)
+        return query_database(spark, sql, jdbc_url, split_by, connections)
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if name in words}
     if output:

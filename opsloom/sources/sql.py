@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.functions.columns import quoted
 
+CONNECTIONS = 8
+
 
 def query_tables(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a Spark SQL query in which `tables` go by their names.
@@ -30,6 +32,24 @@ def _as_template(text: str) -> str:
     return text.replace("{", "{{").replace("}", "}}")
 
 
-def query_database(spark: SparkSession, sql: str, url: str, **options: str) -> DataFrame:
-    """Run a query inside a SQL database. `options` are Spark's JDBC options."""
-    return spark.read.jdbc(url, f"({sql}) pushed_query", properties=options)
+def query_database(
+    spark: SparkSession,
+    sql: str,
+    url: str,
+    split_by: str | None = None,
+    connections: int = CONNECTIONS,
+    **options: str,
+) -> DataFrame:
+    """Run a query inside a SQL database. `options` are Spark's JDBC options.
+
+    With `split_by`, an integer or date column of the result, its range is cut into parts that are
+    read over up to `connections` at once. Rows where it is null come with the first part.
+    """
+    result = f"({sql.strip().rstrip(';')}\n) pushed_query"
+    if split_by:
+        extent = f"(SELECT min({split_by}) AS low, max({split_by}) AS high FROM {result}) extent"
+        low, high = spark.read.jdbc(url, extent, properties=options).first()
+        if low is not None:
+            bounds = {"lowerBound": str(low), "upperBound": str(high)}
+            options |= {"partitionColumn": split_by, "numPartitions": str(connections), **bounds}
+    return spark.read.jdbc(url, result, properties=options)

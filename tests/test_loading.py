@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.types import StructType
 
 from opsloom.plans.loading import queries, steps
@@ -120,3 +121,20 @@ def test_a_rerun_of_two_loads_tells_the_same_actions(spark, sample_tables, wareh
         for _ in range(2)
     )
     assert first == again and "inserted" in {row[-1] for row in again}
+
+
+@pytest.mark.parametrize(("size", "bounds"), [(50, ["0", "49"]), (0, [None, None])])
+def test_a_database_result_is_split_over_the_range_of_a_column(spark, monkeypatch, size, bounds):
+    """Spark's JDBC calls are answered by Spark SQL, so no database is needed."""
+    asked = []
+
+    def read(reader, url, table, properties):
+        asked.append(dict(properties))
+        return spark.sql(f"SELECT * FROM {table}")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    options = {"jdbc_url": "jdbc:example", "split_by": "id", "connections": 3}
+    rows = queries.warehouse_query(spark, "", sql=f"SELECT id FROM range({size});", **options)
+    assert rows.count() == size
+    assert [asked[-1].get(name) for name in ("lowerBound", "upperBound")] == bounds
+    assert asked[-1].get("numPartitions") == ("3" if size else None)

@@ -128,3 +128,25 @@ def test_the_last_fetch_of_a_reading_counts_even_without_a_value(spark, tmp_path
     pages = [shared | {"page_id": number, "cells": cells} for number, cells in enumerate(fetches)]
     settled = network.settle_refetched_samples(spark, land(tmp_path, "sample_pages", pages))
     assert rows_of(settled) == [(1, "m", date(1970, 1, 1), 6, 3, 2, 20.0, 7.0)]
+
+
+def test_the_review_follows_timers_to_tasks_to_devices_and_a_rerun_replaces_it(spark, tmp_path):
+    owner = [{"name": "cmdb.customer_code", "value": "C"}]
+    twins = [{"device_id": 1, "inherited_properties": owner}, {"device_id": 2}]
+    land(tmp_path, "devices", [device | {"display_name": "r"} for device in twins])
+    for name in ("datasources", "instances", "sample_pages"):
+        land(tmp_path, name, [])
+    land(tmp_path, "alerts", [{"alert_id": 1, "device_id": 1, "ts": datetime(2024, 3, 5)}] * 2)
+    late_march, early_april = "2024-03-31 23:59:59", "2024-04-01 00:00:00"
+    tasks = [("t", 1, "r", "7", late_march, early_april), ("u", 1, "R", "6", *[early_april] * 2)]
+    land(tmp_path, "task_records", deliveries("cmdb_ci state opened_at closed_at", *tasks))
+    outcomes = {"a": "true", "b": "false", "c": ""}
+    timers = [(key, 1, "t", "completed", flag, early_april) for key, flag in outcomes.items()]
+    tables = land(tmp_path, "sla_records", deliveries("task stage has_breached end_time", *timers))
+    for _ in range(2):
+        review = network.customer_service_review(spark, tables, output=f"{tables}/warehouse")
+        assert sorted(rows_of(review.fillna("", "customer_code"))) == [
+            ("", APRIL, None, 0, 1, 0, 0, None),
+            ("C", MARCH, None, 1, 1, 0, 0, None),
+            ("C", APRIL, None, 0, 0, 1, 2, 50.0),
+        ]

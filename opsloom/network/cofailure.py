@@ -1,14 +1,17 @@
 """Learning which devices fail together, whoever owns them, without comparing all pairs.
 
 Time is cut into cells, and a device is described by the cells in which it went down. A few such
-cells that lie close in its history are a signature. Devices that share one are compared with a
-single holder of it, and linked if they have far more cells in common than chance would give them.
+cells that lie close in its history are a signature. Devices that share one are linked if they have
+far more cells in common than chance would give them.
+
+Candidates are first compared with the least of them, which settles a crowd that always fails
+together in linear time. All that this leaves apart are then paired, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import combinations
 
@@ -20,6 +23,8 @@ from opsloom.operators.graphs import connected_components
 from opsloom.operators.joins import lookup
 from opsloom.session import stage, stage_and_measure
 
+BLOCK_DEVICES = 500
+_BUCKET = ["grid", "key"]
 # A signature may skip this many outages, so that a device's own troubles do not hide its group.
 _SKIPPED = 2
 # Linked devices share at least this part of the outages of either.
@@ -32,7 +37,12 @@ def surprise(seen: Column, expected: Column) -> Column:
 
 
 def failure_groups(
-    episodes: DataFrame, grains: Sequence[timedelta], min_faults: int, min_surprise: float
+    episodes: DataFrame,
+    grains: Sequence[timedelta],
+    min_faults: int,
+    min_surprise: float,
+    *,
+    block_devices: int = BLOCK_DEVICES,
 ) -> DataFrame:
     """Each `device_id` that is in a `group`, with the number of `members` and their `grain`.
 
@@ -40,6 +50,7 @@ def failure_groups(
     must have happened `min_faults` times, and be so unlikely that less than one in
     e ** `min_surprise` devices would find such a partner by chance. A group is named by its least
     device, and its grain, in microseconds, is the finest at which all members have a link.
+    `block_devices` sizes the tiles and never changes the result.
     """
     widths = [grain // timedelta(microseconds=1) for grain in grains]
     # Each grain has a second grid, half a cell later, for the faults on the edges of the first.
@@ -56,25 +67,16 @@ def failure_groups(
         rows=F.count("*"),
         span=F.max("last") - F.min("first"),
     )
-    signed = histories.select("device_id", "grid", F.explode(_signatures(min_faults)).alias("key"))
-    holders = signed.groupBy("key").agg(F.min("device_id").alias("other"))
-    common = F.size(F.array_intersect("cells", "other_cells"))
-    sizes = F.size("cells").cast("double"), F.size("other_cells")
-    by_chance = sizes[0] * sizes[1] / ((extent["span"] or 0) / grain + 1)
-    links = stage(
-        lookup(signed, holders, ["key"], "inner")
-        .where("device_id <> other")
-        .select("device_id", "other", "grid")
-        .distinct()
-        .join(histories, ["device_id", "grid"])
-        .join(
-            histories.selectExpr("device_id AS other", "grid", "cells AS other_cells"),
-            ["other", "grid"],
-        )
-        .where(common >= _LEAST_SHARE * F.greatest(*sizes))
-        .where(surprise(common, by_chance) >= min_surprise + math.log1p(extent["rows"]))
-        .select("device_id", "other", grain.alias("grain"))
-    )
+
+    def is_link(common: Column, size: Column, other_size: Column) -> Column:
+        by_chance = size.cast("double") * other_size / ((extent["span"] or 0) / grain + 1)
+        needed = _LEAST_SHARE * F.greatest(size, other_size)
+        bar = min_surprise + math.log1p(extent["rows"])
+        return (common >= needed) & (surprise(common, by_chance) >= bar)
+
+    held = histories.select("device_id", "grid", F.explode(_signatures(min_faults)).alias("key"))
+    found = _links(held, histories, is_link, block_devices)
+    links = stage(found.select("device_id", "other", grain.alias("grain")))
     ends = links.select(F.explode(F.array("device_id", "other")).alias("device_id"), "grain")
     members = (
         connected_components(links.drop("grain"))
@@ -87,6 +89,61 @@ def failure_groups(
     return lookup(members.drop("grain"), groups, ["group"], "inner")
 
 
+def _links(
+    held: DataFrame, histories: DataFrame, is_link: Callable[..., Column], block_devices: int
+) -> DataFrame:
+    """The links among the holders of each `key`, but for those that a common pivot implies."""
+    others = histories.selectExpr("device_id AS other", "grid", "cells AS other_cells")
+    common = F.size(F.array_intersect("cells", "other_cells"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.select("device_id", "other", "grid")
+            .distinct()
+            .join(histories, ["device_id", "grid"])
+            .join(others, ["other", "grid"])
+            .where(is_link(common, F.size("cells"), F.size("other_cells")))
+            .select("device_id", "other", "grid")
+        )
+
+    pivots = held.groupBy(*_BUCKET).agg(F.min("device_id").alias("other"))
+    to_pivots = stage(confirmed(lookup(held, pivots, _BUCKET, "inner").where("device_id <> other")))
+    stars = to_pivots.groupBy("device_id", "grid").agg(F.min("other").alias("star"))
+    holders = held.join(stars, ["device_id", "grid"], "left")
+    holders = stage(holders.withColumn("star", F.coalesce("star", "device_id")))
+    return to_pivots.union(confirmed(_pairs_across_stars(holders, block_devices)))
+
+
+def _pairs_across_stars(holders: DataFrame, block_devices: int) -> DataFrame:
+    """Each `device_id` and `other` that hold the same key but belong to a different `star`.
+
+    A key's pairs are dealt over tiles. Its largest star lies along their columns only, so that the
+    members of a settled crowd never meet.
+    """
+    sizes = holders.groupBy(*_BUCKET, "star").agg(F.count("*").alias("size"))
+    layout = sizes.groupBy(*_BUCKET).agg(
+        F.max(F.struct("size", "star"))["star"].alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / block_devices).alias("rows"),
+        F.ceil(F.sum("size") / block_devices).alias("columns"),
+    )
+    contested = lookup(holders, layout.where(F.col("rows") > 0), _BUCKET, "inner")
+    tile = [*_BUCKET, "row", "column"]
+    # A tile is few bytes but many pairs, so adaptive execution must not merge their tasks.
+    tasks = holders.sparkSession.sparkContext.defaultParallelism
+
+    def dealt(devices: DataFrame, own: str, across: str) -> DataFrame:
+        return devices.select(
+            *(*_BUCKET, "device_id", "star", "largest"),
+            F.pmod(F.xxhash64("device_id"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        ).repartition(tasks, *tile)
+
+    ones = dealt(contested.where("star <> largest"), "row", "column").drop("largest")
+    others = dealt(contested, "column", "row")
+    others = others.withColumnsRenamed({"device_id": "other", "star": "other_star"})
+    return ones.join(others, tile).where("other_star = largest OR star < other_star")
+
+
 def _signatures(length: int) -> Column:
     """Hashes of each of `cells` with every choice of `length - 1` among the next few."""
     choices = [(0, *rest) for rest in combinations(range(1, length + _SKIPPED), length - 1)]

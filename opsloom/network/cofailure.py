@@ -1,8 +1,8 @@
 """Learning which devices fail together, whoever owns them, without comparing all pairs.
 
-Time is cut into cells, and a device is described by the cells in which it went down. A few such
-cells that lie close in its history are a signature. Devices that share one are linked if they have
-far more cells in common than chance would give them.
+Time is cut into cells, and a device is described by the cells in which it went down. Devices are
+linked if they have far more cells in common than chance would give them. Any two such devices share
+one of their rarest cells, so the holders of each of those are the candidates and no link is missed.
 
 Candidates are first compared with the least of them, which settles a crowd that always fails
 together in linear time. All that this leaves apart are then paired, in tiles of bounded size.
@@ -13,9 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.times import time_to_micros
@@ -25,8 +24,6 @@ from opsloom.session import stage, stage_and_measure
 
 BLOCK_DEVICES = 500
 _BUCKET = ["grid", "key"]
-# A signature may skip this many outages, so that a device's own troubles do not hide its group.
-_SKIPPED = 2
 # Linked devices share at least this part of the outages of either.
 _LEAST_SHARE = 0.25
 
@@ -70,11 +67,11 @@ def failure_groups(
 
     def is_link(common: Column, size: Column, other_size: Column) -> Column:
         by_chance = size.cast("double") * other_size / ((extent["span"] or 0) / grain + 1)
-        needed = _LEAST_SHARE * F.greatest(size, other_size)
+        needed = F.greatest(_LEAST_SHARE * F.greatest(size, other_size), F.lit(min_faults))
         bar = min_surprise + math.log1p(extent["rows"])
         return (common >= needed) & (surprise(common, by_chance) >= bar)
 
-    held = histories.select("device_id", "grid", F.explode(_signatures(min_faults)).alias("key"))
+    held = stage(_rarest_cells(histories, is_link))
     found = _links(held, histories, is_link, block_devices)
     links = stage(found.select("device_id", "other", grain.alias("grain")))
     ends = links.select(F.explode(F.array("device_id", "other")).alias("device_id"), "grain")
@@ -144,12 +141,21 @@ def _pairs_across_stars(holders: DataFrame, block_devices: int) -> DataFrame:
     return ones.join(others, tile).where("other_star = largest OR star < other_star")
 
 
-def _signatures(length: int) -> Column:
-    """Hashes of each of `cells` with every choice of `length - 1` among the next few."""
-    choices = [(0, *rest) for rest in combinations(range(1, length + _SKIPPED), length - 1)]
+def _rarest_cells(histories: DataFrame, is_link: Callable[..., Column]) -> DataFrame:
+    """The rarest cells of each history as `key`: so many that linked devices have one in common.
 
-    def starting_at(_: Column, place: Column) -> Column:
-        picks = [[F.get("cells", place + step) for step in choice] for choice in choices]
-        return F.array(*[F.when(pick[-1].isNotNull(), F.xxhash64("grid", *pick)) for pick in picks])
-
-    return F.array_compact(F.flatten(F.transform("cells", starting_at)))
+    All devices rank their cells in one order, commonest first. If the rarest cell that two share
+    has some `place`, they share at most that many. So a cell is left out only if even a partner
+    with just that many cells, all of them shared, would not be linked.
+    """
+    held = histories.select(
+        "device_id", "grid", F.size("cells").alias("size"), F.explode("cells").alias("key")
+    )
+    shared = held.groupBy(*_BUCKET).agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest_first = Window.partitionBy("device_id", "grid").orderBy(F.desc("holders"), "key")
+    return (
+        lookup(held, shared, _BUCKET, "inner")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(is_link(F.col("place"), F.col("size"), F.col("place")))
+        .select("device_id", *_BUCKET)
+    )

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 from opsloom.network.cofailure import failure_groups
 from opsloom.network.incidents import IncidentRules
@@ -20,7 +24,55 @@ def groups_of(spark, outages, **options):
     return sorted(rows_of(groups, "device_id", "group", "members", "grain"))
 
 
+def groups_by_brute_force(outages):
+    times = [(n, (at - datetime(1970, 1, 1)) // MICROSECOND) for n, at in outages]
+    span = max(at for _, at in times) - min(at for _, at in times)
+    widths = sorted(grain // MICROSECOND for grain in RULES.grains)
+    grids = [(width, shift) for width in widths for shift in (0, width // 2)]
+    groups, finest = {n: {n} for n, _ in times}, {}
+    bar = RULES.min_surprise + math.log1p(len(groups) * len(grids))
+    for width, shift in grids:
+        cells = defaultdict(set)
+        for n, at in times:
+            cells[n].add((at + shift) // width)
+        for one, other in combinations(cells, 2):
+            common, sizes = len(cells[one] & cells[other]), (len(cells[one]), len(cells[other]))
+            chance = math.prod(sizes) / (span / width + 1)
+            if common <= chance or common < max(RULES.min_faults, max(sizes) / 4):
+                continue
+            if common * math.log(common / chance) - (common - chance) >= bar:
+                merged = groups[one] | groups[other]
+                groups |= dict.fromkeys(merged, merged)
+                finest = {one: width, other: width} | finest
+    return [
+        (n, min(groups[n]), len(groups[n]), max(map(finest.get, groups[n]))) for n in sorted(finest)
+    ]
+
+
 def test_a_group_is_found_although_its_least_device_flaps(spark):
     outages = [(n, at) for at in FAULTS for n in range(10)]
     outages += [(0, FAULTS[-1] + timedelta(hours=6 * n)) for n in range(1, 71)]
     assert groups_of(spark, outages) == [(n, 1, 9, FINEST) for n in range(1, 10)]
+
+
+def test_outages_of_their_own_between_the_faults_do_not_part_a_group(spark):
+    outages = [(n, at) for at in FAULTS for n in range(10)]
+    outages += [(n, at + timedelta(hours=6 * (n + 1))) for at in FAULTS[:-1] for n in range(10)]
+    assert groups_of(spark, outages) == [(n, 0, 10, FINEST) for n in range(10)]
+
+
+def test_groups_match_brute_force_around_the_thresholds_in_small_tiles(spark):
+    chance, outages = random.Random(3), []
+
+    def moments(count):
+        return [START + timedelta(days=chance.uniform(0, 120)) for _ in range(count)]
+
+    for group in range(16):
+        faults, minutes_late = moments([3, 4, 8, 16][group % 4]), [0, 20, 200][group % 3]
+        for n in range(group, 128, 16):
+            own = moments(chance.choice([0, 1, 3]) * len(faults) + chance.randrange(2))
+            late = [at + timedelta(minutes=chance.uniform(0, minutes_late)) for at in faults]
+            outages += [(n, at) for at in own + late]
+    expected = groups_by_brute_force(outages)
+    assert len({grain for *_, grain in expected}) == 2 and 50 < len(expected) < 128
+    assert groups_of(spark, outages, block_devices=2) == expected

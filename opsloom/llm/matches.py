@@ -22,8 +22,8 @@ def find_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
     The other columns of `texts` must identify a text, and rows that repeat them count once. They
     are returned with the pattern's name as `kind`, the `value`, its `start` and `end` in code
-    points, its `byte_start`, and up to `CONTEXT_CHARS` `before` and `after` it, as far as the
-    neighbouring match. The work is linear in a text's length, and only matches are shuffled.
+    points, its `byte_start`, and up to `CONTEXT_CHARS` `before` and `after` it, other matches
+    included. The work is linear in a text's length, and only matches are shuffled.
     """
     keys = [name for name in texts.columns if name != "text"]
     values = {f"_{kind}": F.regexp_extract_all("text", F.lit(p), 0) for kind, p in patterns.items()}
@@ -55,8 +55,16 @@ def find_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     so_far = Window.partitionBy(*keys, "kind").orderBy("pos")
     end = F.sum(F.col("gap_chars") + F.length("value")).over(so_far)
     byte_end = F.sum(F.col("gap_bytes") + F.octet_length("value")).over(so_far)
+    # No match is empty, so as many neighbours as characters always fill the context.
+    width = F.lit(CONTEXT_CHARS)
+    tails = F.collect_list(F.right(F.concat("before", "value"), width))
+    heads = F.collect_list(F.left(F.concat("value", "after"), width))
+    earlier = F.array_join(tails.over(so_far.rowsBetween(-CONTEXT_CHARS, -1)), "")
+    later = F.array_join(heads.over(so_far.rowsBetween(1, CONTEXT_CHARS)), "")
     return pieces.select(
-        *(*keys, "kind", "value", "before", "after"),
+        *(*keys, "kind", "value"),
+        F.right(F.concat(earlier, "before"), width).alias("before"),
+        F.left(F.concat("after", later), width).alias("after"),
         (end - F.length("value")).alias("start"),
         end.alias("end"),
         (byte_end - F.octet_length("value")).alias("byte_start"),

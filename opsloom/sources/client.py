@@ -93,7 +93,8 @@ class Service:
         """All attempts up to a 404 or a body with an array at `path`, and that body parsed."""
         attempts, wait = [], self.page_pause
         for number in range(self.attempts):
-            time.sleep(wait)
+            if wait:
+                time.sleep(wait)
             try:
                 status, body = self.fetch(request)
             except OSError as error:

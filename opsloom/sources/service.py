@@ -7,7 +7,7 @@ broken one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from typing import Any
@@ -48,6 +48,9 @@ CURSOR_PATH = ("nextPageParams",)
 _ASKED_FOR = "period array<bigint>, fields array<string>"
 _ATTEMPT_COLUMNS = "step bigint, attempt int, cursor string, http_status int, body string"
 _ATTEMPT_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.string())
+# A task hands its answers to Spark once it has this many, or bodies of this length in all.
+_BATCH_ATTEMPTS = 2000
+_BATCH_CHARS = 2**22
 
 
 def fetch_offset_pages(scans: DataFrame, service: Service, lanes: int = 5) -> DataFrame:
@@ -63,7 +66,7 @@ def fetch_offset_pages(scans: DataFrame, service: Service, lanes: int = 5) -> Da
 
     last_lane = F.when(F.col("page_limit") > 0, lanes - 1).otherwise(0)
     in_lanes = scans.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    fetched = _fetch_all(in_lanes, service.connections, read_lane)
+    fetched = stage(_fetch_all(in_lanes, ["scan_id", "lane"], service.connections, read_lane))
     offset = F.col("step") * F.col("page_limit")
     return fetched.withColumn("page_offset", offset).drop("lane", "step", "cursor")
 
@@ -72,14 +75,16 @@ def fetch_cursor_pages(instances: DataFrame, service: Service) -> DataFrame:
     """Read the sample pages of all instances in parallel, each along its own cursor.
 
     An instance is asked for its own `fields` and `period`, where empty lists ask for everything.
-    Each row has the columns of its instance and of its `Attempt`.
+    Each row has the columns of its instance, of its `Attempt` and of its page. Only a failed
+    attempt keeps its `body`.
     """
 
     def walk(instance: dict[str, Any]) -> Iterator[Attempt]:
         asking, period = replace(service, fields=instance["fields"]), tuple(instance["period"])
         return asking.read_by_cursor(instance, TIMES_PATH, CURSOR_PATH, period or None)
 
-    return _fetch_all(instances, service.connections, walk)
+    fetched = _fetch_all(instances, ["instance_id"], service.connections, walk)
+    return stage(_as_sample_pages(fetched))
 
 
 def land_scans(scans: DataFrame, service: Service, table: Table, lanes: int = 5) -> DataFrame:
@@ -124,8 +129,8 @@ def land_samples(
         ended = walks.outcomes(walks.visited()).where("outcome <> 'broken'")
         wanted = without_keys_in(wanted, ended, ["instance_id"])
 
-    fetched = fetch_cursor_pages(wanted, service).withColumn("fetched_at", time_literal(fetched_at))
-    attempts = stage(_as_sample_pages(fetched))
+    fetched = fetch_cursor_pages(wanted, service)
+    attempts = fetched.withColumn("fetched_at", time_literal(fetched_at))
     _log_failures(attempts, table.companion("failures"))
     pages = attempts.where(F.col("times").isNotNull())
     new = without_keys_in(pages, earlier, ["instance_id", "page_params"])
@@ -156,7 +161,7 @@ def _log_failures(attempts: DataFrame, log: Table) -> None:
     identity = [*request, "period", "fetched_at", "attempt"]
     answered = project(attempts.where("times IS NOT NULL"), *request, gave_up=F.lit(False))
     failed = attempts.where("times IS NULL").select(*identity, "http_status", "body")
-    failed = failed.join(answered, request, "left").fillna({"gave_up": True})
+    failed = stage(failed.join(answered, request, "left").fillna({"gave_up": True}))
     quarantine(log, failed, identity)
     if not failed.where("gave_up").isEmpty():
         _log.warning("Some sample pages kept failing; see %s", log.location)
@@ -169,16 +174,34 @@ def _with_page_ids(pages: DataFrame, order: list[str], last_id: int | None) -> D
 
 
 def _fetch_all(
-    subjects: DataFrame, connections: int, read: Callable[[dict[str, Any]], Iterator[Attempt]]
+    subjects: DataFrame,
+    order: Sequence[str],
+    connections: int,
+    read: Callable[[dict[str, Any]], Iterator[Attempt]],
 ) -> DataFrame:
-    """Run `read` for each row. The answers are staged, since asking again may give others."""
+    """Run `read` for each row. The answers must be staged, since asking again may give others.
+
+    Each connection works through its share in `order`, which suits a source's indexes and caches.
+    """
     schema = StructType([*subjects.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)]).toNullable()
 
+    def as_batch(asked: pa.RecordBatch, answers: list[tuple]) -> pa.RecordBatch:
+        places, *columns = zip(*answers)
+        added = map(pa.array, columns, _ATTEMPT_TYPES)
+        return pa.record_batch([*asked.take(pa.array(places)).columns, *added], schema.names)
+
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            answers, chars = [], 0
             for place, subject in enumerate(batch.to_pylist()):
                 for attempt in read(subject):
-                    added = [pa.array([cell], kind) for cell, kind in zip(attempt, _ATTEMPT_TYPES)]
-                    yield pa.record_batch([*batch.take([place]).columns, *added], schema.names)
-
-    return stage(subjects.repartition(connections).mapInArrow(read_partition, schema))
+                    answers.append((place, *attempt))
+                    chars += len(attempt.body or "")
+                    if len(answers) >= _BATCH_ATTEMPTS or chars >= _BATCH_CHARS:
+                        yield as_batch(batch, answers)
+                        answers, chars = [], 0
+            if answers:
+                yield as_batch(batch, answers)
+
+    shares = subjects.repartition(connections).sortWithinPartitions(*order)
+    return shares.mapInArrow(read_partition, schema)

@@ -36,6 +36,12 @@ def test_failures_are_retried_with_the_wait_that_they_call_for(monkeypatch):
     assert waits == [0.3, 60.0, 5.0, 5.0]
 
 
+def test_a_service_without_pauses_never_sleeps(monkeypatch):
+    monkeypatch.setattr(client.time, "sleep", (waits := []).append)
+    service = Service(lambda request: (503, ""), **IMPATIENT)
+    assert len(list(service.read_by_cursor({}, ["time"], ["next"]))) == 3 and not waits
+
+
 def test_a_mistake_in_the_fetch_routine_is_not_taken_for_a_time_out():
     service = Service(lambda request: request.subject["absent"], **IMPATIENT)
     with pytest.raises(KeyError):
@@ -89,6 +95,22 @@ def test_cursors_are_followed_to_their_end_a_repeat_or_a_failure(spark, warehous
     ]
 
 
+def test_a_connection_asks_in_order_and_each_answer_stays_with_its_instance(spark, warehouse):
+    asked = []
+
+    def fetch(request):
+        asked.append(instance := request.subject["instance_id"])
+        data = {"time": [instance, len(asked)]}
+        return 200, json.dumps({"data": data, "nextPageParams": (request.cursor + "x")[:2]})
+
+    instances = spark.range(1500).selectExpr("id % 7 AS device_id", "id AS instance_id")
+    service = Service(fetch, connections=1, **IMPATIENT)
+    pages = land_samples(instances, service, warehouse.table("pages"), NOW)
+    assert rows_of(pages, "page_id", "instance_id", "page_params", "times") == [
+        (n + 1, n // 3, "x" * (n % 3), [n // 3, n + 1]) for n in range(4500)
+    ]
+
+
 def test_a_rerun_lands_only_what_failed_and_every_failure_is_on_record(spark, warehouse):
     def land(failing: set[tuple[int, str]]):
         def fetch(request):

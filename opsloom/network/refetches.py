@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.numbers import to_number
-from opsloom.functions.times import millis_to_month, millis_to_time
+from opsloom.functions.times import DAY_MS, millis_to_month, millis_to_time
 from opsloom.network.samples import explode_samples, metric_by_name
+from opsloom.operators.joins import MeasuredSide
 from opsloom.operators.projection import project
+from opsloom.session import stage_and_measure
+
+READINGS_PER_TASK = 1_000_000
+_SLICES_PER_TASK = 8
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def settled_readings(pages: DataFrame) -> DataFrame:
@@ -16,16 +24,28 @@ def settled_readings(pages: DataFrame) -> DataFrame:
 
     Each also tells how often it was `delivered`, the `delivered_total` of those values, and whether
     it `corrected` any of them.
+
+    Readings are shuffled once, packed in pieces of pages, and unpacked in tasks that are small
+    enough to settle them in memory. Tasks are ranges of months, so they can write their rows as is.
     """
+    sliced, tasks = _with_slice_width(pages)
+    pieces = (
+        _pieces(sliced)
+        # In the shuffle's buffers, cells take far less room as text than as nested arrays.
+        .withColumn("cells", F.to_json("cells"))
+        .repartitionByRange(tasks, "month_start", "instance_id", "slice")
+        .withColumn("cells", F.from_json("cells", "array<array<string>>", _ANY_LENGTH))
+        .withColumn("metrics", F.array_distinct(F.array_compact("datapoints")))
+    )
     value, delivered = F.col("value"), F.count("*")
     # The last value differs from one of the others exactly if they are not all equal.
     varies = (F.min(value) < F.max(value)) | F.count(value).between(1, delivered - 1)
-    metrics = F.array_distinct(F.array_compact("datapoints"))
     readings = (
-        explode_samples(pages.withColumn("metrics", metrics))
+        explode_samples(pieces)
+        .withColumn("position", F.col("start") + F.col("position"))
         .withColumn("metric", F.explode("metrics"))
         .withColumn("value", to_number(metric_by_name(F.col("metric"))))
-        .groupBy("instance_id", "time_ms", "metric")
+        .groupBy("instance_id", "month_start", "slice", "metric", "time_ms")
         .agg(
             F.max(F.struct("page_id", "position", value)).alias("last"),
             delivered.alias("delivered"),
@@ -38,7 +58,56 @@ def settled_readings(pages: DataFrame) -> DataFrame:
         *("instance_id", "metric", "last.value", "last.page_id"),
         *("delivered", "delivered_total", "corrected"),
         sample_at=millis_to_time(F.col("time_ms")),
-        month_start=millis_to_month(F.col("time_ms")),
+        month_start=F.col("month_start"),
+    )
+
+
+def _with_slice_width(pages: DataFrame) -> tuple[DataFrame, int]:
+    """The pages with `slice_ms`, and the number of tasks that their readings call for.
+
+    The width is null, for whole months, unless an instance would fill too much of a task.
+    """
+    readings = F.col("readings")
+    on_page = F.array_size("times").cast("long") * F.array_size("datapoints")
+    sizes, total = stage_and_measure(
+        pages.groupBy("instance_id").agg(
+            F.sum(on_page).alias("readings"),
+            (F.max(F.array_max("times")) - F.min(F.array_min("times")) + 1).alias("span"),
+        ),
+        readings=F.sum(readings),
+    )
+    slices = F.ceil(readings * _SLICES_PER_TASK / READINGS_PER_TASK)
+    width = F.ceil(F.least("span", F.lit(31 * DAY_MS)) / slices)
+    busy = project(sizes.where(slices > 1), "instance_id", slice_ms=width)
+    needed = math.ceil((total["readings"] or 0) / READINGS_PER_TASK)
+    tasks = max(needed, pages.sparkSession.sparkContext.defaultParallelism)
+    return MeasuredSide(busy, "instance_id").join_to(pages, "left"), tasks
+
+
+def _pieces(pages: DataFrame) -> DataFrame:
+    """Each run of a page's samples in one `month_start` and `slice`, from the position `start`."""
+
+    def slice_of(time: Column) -> Column:
+        number = F.coalesce(F.call_function("div", time, F.col("slice_ms")), F.lit(0))
+        return F.struct(millis_to_month(time).alias("month_start"), number.alias("slice"))
+
+    def is_edge(position: Column) -> Column:
+        return ~F.get("slices", position).eqNullSafe(F.get("slices", position - 1))
+
+    def piece(start: Column, number: Column) -> Column:
+        length = F.get("edges", number + 1) - start
+        parts = [F.slice(name, start + 1, length).alias(name) for name in ("times", "cells")]
+        return F.struct(start.alias("start"), *parts)
+
+    first, last = slice_of(F.array_min("times")), slice_of(F.array_max("times"))
+    ends = F.lit(0), F.array_size("times")
+    edges = F.when(F.isnull("slices"), F.array(*ends))
+    return (
+        pages.withColumn("slices", F.when(first != last, F.transform("times", slice_of)))
+        .withColumn("edges", edges.otherwise(F.filter(F.sequence(*ends), is_edge)))
+        .select(*pages.drop("times", "cells").columns, F.inline(F.transform("edges", piece)))
+        .where(F.array_max("times").isNotNull())
+        .withColumns({name: last[name] for name in ("month_start", "slice")})
     )
 
 

@@ -118,7 +118,8 @@ def settle_refetched_samples(
 ) -> DataFrame:
     """Store one value per reading as `settled_readings`, and show how repeats inflate totals."""
     settled = refetches.settled_readings(read_table(spark, data_dir, "sample_pages"))
-    stored = Warehouse(spark, output).save_by("month_start", "settled_readings", settled)
+    warehouse = Warehouse(spark, output)
+    stored = warehouse.save_by("month_start", "settled_readings", settled, arranged=True)
     return refetches.inflation(stored)
 
 

@@ -167,11 +167,19 @@ class Table:
         self._commit(replace(head, base=self._write(head, rows), changes=()))
 
     def replace_partitions(
-        self, rows: DataFrame, cleared: Collection[date | str] = (), load: Load | None = None
+        self,
+        rows: DataFrame,
+        cleared: Collection[date | str] = (),
+        load: Load | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
-        """Replace the partitions in which `rows` fall, and the `cleared` ones in any case."""
+        """Replace the partitions in which `rows` fall, and the `cleared` ones in any case.
+
+        Rows that are already `arranged` by partition are written without another shuffle.
+        """
         head = self._head()
-        written = self._write(head, rows)
+        written = self._write(head, rows, arranged=arranged)
         replaced = {*map(_day_of, written), *map(str, cleared)}
         kept = head.on_days(lambda day: day not in replaced)
         self._commit(kept.plus(written, are_changes=False), load)
@@ -197,7 +205,14 @@ class Table:
     ) -> DataFrame:
         return _read_together([(self, commit)], commit.definition, self.spark, only)
 
-    def _write(self, head: _Commit, rows: DataFrame, deleted: DataFrame | None = None) -> list[str]:
+    def _write(
+        self,
+        head: _Commit,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        *,
+        arranged: bool = False,
+    ) -> list[str]:
         definition, target = head.definition, _new_write(head)
         partitions = [definition.partition] if definition.partition else []
         rows, options = conform(rows, definition.schema), {}
@@ -206,7 +221,7 @@ class Table:
             rows = union_by_name(rows, gone.withColumn(_DELETED, F.lit(True)))
         if definition.lookups:
             rows, options = cluster_for_lookups(rows, definition), bloom_filter_options(definition)
-        elif partitions:
+        elif partitions and not arranged:
             rows = rows.hint("rebalance", *partitions)
         rows.write.options(**options).partitionBy(partitions).parquet(self._folder.path(target))
         return self._folder.names(_data_pattern(head, target))
@@ -317,10 +332,12 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def save_by(self, partition: str, name: str, rows: DataFrame) -> DataFrame:
+    def save_by(
+        self, partition: str, name: str, rows: DataFrame, *, arranged: bool = False
+    ) -> DataFrame:
         """Let `rows` replace the dates of column `partition` that they cover; return the table."""
         table = self.table(name).create(TableDefinition(rows.schema, partition=partition))
-        table.add_columns(rows.schema).replace_partitions(rows)
+        table.add_columns(rows.schema).replace_partitions(rows, arranged=arranged)
         return table.read()
 
     def merge_apart(

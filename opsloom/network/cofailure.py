@@ -6,6 +6,7 @@ one of their rarest cells, so the holders of each of those are the candidates an
 
 Candidates are first compared with the least of them, which settles a crowd that always fails
 together in linear time. All that this leaves apart are then paired, in tiles of bounded size.
+A pair leaves its tile only if bitmaps of the two histories allow for enough common cells.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from opsloom.operators.joins import lookup
 from opsloom.session import stage, stage_and_measure
 
 BLOCK_DEVICES = 500
+PAIRS_PER_TASK = 10_000_000
+# A prime, so that outages at the same time of each day or week get different bits.
+_BITMAP_BITS = 509
+_BITMAP = [f"bits_{word}" for word in range(math.ceil(_BITMAP_BITS / 64))]
 _BUCKET = ["grid", "key"]
 # Linked devices share at least this part of the outages of either.
 _LEAST_SHARE = 0.25
@@ -103,42 +108,73 @@ def _links(
             .select("device_id", "other", "grid")
         )
 
-    pivots = held.groupBy(*_BUCKET).agg(F.min("device_id").alias("other"))
+    pivots = stage(held.groupBy(*_BUCKET).agg(F.min("device_id").alias("other")))
     to_pivots = stage(confirmed(lookup(held, pivots, _BUCKET, "inner").where("device_id <> other")))
     stars = to_pivots.groupBy("device_id", "grid").agg(F.min("other").alias("star"))
-    holders = held.join(stars, ["device_id", "grid"], "left")
+    devices = _as_bitmaps(histories).join(stars, ["device_id", "grid"], "left")
+    holders = held.join(devices.hint("merge"), ["device_id", "grid"])
     holders = stage(holders.withColumn("star", F.coalesce("star", "device_id")))
-    return to_pivots.union(confirmed(_pairs_across_stars(holders, block_devices)))
+    return to_pivots.union(confirmed(_pairs_across_stars(holders, is_link, block_devices)))
 
 
-def _pairs_across_stars(holders: DataFrame, block_devices: int) -> DataFrame:
-    """Each `device_id` and `other` that hold the same key but belong to a different `star`.
+def _as_bitmaps(histories: DataFrame) -> DataFrame:
+    """The `size` of each history, and its cells folded into the words of `_BITMAP`."""
+
+    def word(number: int) -> Column:
+        def with_cell(bits: Column, cell: Column) -> Column:
+            place = F.pmod(cell, _BITMAP_BITS).cast("int") - 64 * number
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+            return F.when(place.between(0, 63), bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate("cells", F.lit(0).cast("long"), with_cell)
+
+    words = [word(number).alias(name) for number, name in enumerate(_BITMAP)]
+    return histories.select("device_id", "grid", F.size("cells").alias("size"), *words)
+
+
+def _pairs_across_stars(
+    holders: DataFrame, is_link: Callable[..., Column], block_devices: int
+) -> DataFrame:
+    """Each `device_id` and `other` that hold the same key, differ in `star`, and may be linked.
 
     A key's pairs are dealt over tiles. Its largest star lies along their columns only, so that the
     members of a settled crowd never meet.
     """
     sizes = holders.groupBy(*_BUCKET, "star").agg(F.count("*").alias("size"))
+    total, unsettled = F.sum("size"), F.sum("size") - F.max("size")
     layout = sizes.groupBy(*_BUCKET).agg(
         F.max(F.struct("size", "star"))["star"].alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / block_devices).alias("rows"),
-        F.ceil(F.sum("size") / block_devices).alias("columns"),
+        F.ceil(unsettled / block_devices).alias("rows"),
+        F.ceil(total / block_devices).alias("columns"),
+        (unsettled * total).alias("pairs"),
     )
-    contested = lookup(holders, layout.where(F.col("rows") > 0), _BUCKET, "inner")
-    tile = [*_BUCKET, "row", "column"]
-    # A tile is few bytes but many pairs, so adaptive execution must not merge their tasks.
-    tasks = holders.sparkSession.sparkContext.defaultParallelism
+    layout, work = stage_and_measure(layout.where(F.col("rows") > 0), pairs=F.sum("pairs"))
+    contested = lookup(holders, layout, _BUCKET, "inner")
+    tile, traits = [*_BUCKET, "row", "column"], ["star", "size", *_BITMAP]
+    # A tile is few bytes but many pairs, so its pairs and not adaptive execution size the tasks.
+    needed = math.ceil((work["pairs"] or 0) / PAIRS_PER_TASK)
+    tasks = max(needed, holders.sparkSession.sparkContext.defaultParallelism)
 
     def dealt(devices: DataFrame, own: str, across: str) -> DataFrame:
-        return devices.select(
-            *(*_BUCKET, "device_id", "star", "largest"),
-            F.pmod(F.xxhash64("device_id"), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
-        ).repartition(tasks, *tile)
+        return (
+            devices.withColumn(own, F.pmod(F.xxhash64("device_id"), F.col(f"{own}s")))
+            .repartition(tasks, *_BUCKET, own)
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
+            .select(*tile, "device_id", "largest", *traits)
+            .repartition(tasks, *tile)
+        )
 
     ones = dealt(contested.where("star <> largest"), "row", "column").drop("largest")
-    others = dealt(contested, "column", "row")
-    others = others.withColumnsRenamed({"device_id": "other", "star": "other_star"})
-    return ones.join(others, tile).where("other_star = largest OR star < other_star")
+    as_other = {"device_id": "other"} | {name: f"other_{name}" for name in traits}
+    others = dealt(contested, "column", "row").withColumnsRenamed(as_other)
+    # Each bit in which two bitmaps differ stands for a cell that only one of the devices has.
+    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(as_other[name]))) for name in _BITMAP)
+    size, other_size = F.col("size"), F.col("other_size")
+    return (
+        ones.join(others.hint("merge"), tile)
+        .where("other_star = largest OR star < other_star")
+        .where(is_link((size + other_size - unshared) / 2, size, other_size))
+    )
 
 
 def _rarest_cells(histories: DataFrame, is_link: Callable[..., Column]) -> DataFrame:
@@ -154,7 +190,7 @@ def _rarest_cells(histories: DataFrame, is_link: Callable[..., Column]) -> DataF
     shared = held.groupBy(*_BUCKET).agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("device_id", "grid").orderBy(F.desc("holders"), "key")
     return (
-        lookup(held, shared, _BUCKET, "inner")
+        lookup(held, stage(shared), _BUCKET, "inner")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(is_link(F.col("place"), F.col("size"), F.col("place")))
         .select("device_id", *_BUCKET)

@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
+from opsloom.network import cofailure
 from opsloom.network.cofailure import failure_groups
 from opsloom.network.incidents import IncidentRules
 from tests.support import frame, rows_of
@@ -76,3 +77,29 @@ def test_groups_match_brute_force_around_the_thresholds_in_small_tiles(spark):
     expected = groups_by_brute_force(outages)
     assert len({grain for *_, grain in expected}) == 2 and 50 < len(expected) < 128
     assert groups_of(spark, outages, block_devices=2) == expected
+
+
+def test_devices_that_meet_by_chance_are_told_apart_within_their_tiles(spark, monkeypatch):
+    chance, pair_up, candidates = random.Random(5), cofailure._pairs_across_stars, []
+
+    def watched(*arguments):
+        candidates.append(pair_up(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(cofailure, "_pairs_across_stars", watched)
+    outages = [(n % 300, START + timedelta(days=chance.uniform(0, 70))) for n in range(6000)]
+    assert groups_of(spark, outages) == groups_by_brute_force(outages)
+    assert candidates[0].count() < 300
+
+
+def test_histories_that_fill_their_bitmaps_match_brute_force_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cofailure, "PAIRS_PER_TASK", 1000)
+    chance, start = random.Random(7), datetime(1966, 1, 1)
+
+    def moments(count):
+        return [start + timedelta(days=chance.uniform(0, 3000)) for _ in range(count)]
+
+    faults = [moments(300) for _ in range(4)]
+    outages = [(n, at) for n in range(16) for at in faults[n % 4] + moments(1200 - 60 * n)]
+    expected = groups_by_brute_force(outages)
+    assert 4 < len(expected) and groups_of(spark, outages, block_devices=2) == expected

@@ -66,7 +66,7 @@ def fetch_offset_pages(scans: DataFrame, service: Service, lanes: int = 5) -> Da
 
     last_lane = F.when(F.col("page_limit") > 0, lanes - 1).otherwise(0)
     in_lanes = scans.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    fetched = stage(_fetch_all(in_lanes, ["scan_id", "lane"], service.connections, read_lane))
+    fetched = stage(_fetch_all(in_lanes, [*SCAN, "lane"], service.connections, read_lane))
     offset = F.col("step") * F.col("page_limit")
     return fetched.withColumn("page_offset", offset).drop("lane", "step", "cursor")
 

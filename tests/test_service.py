@@ -72,6 +72,22 @@ def test_any_page_size_lands_the_whole_collection_and_a_rerun_repairs_gaps(spark
     assert rows_of(records) == [(s, n, f'{{"n":{2 * n}}}') for s in (3, 5, 50) for n in range(20)]
 
 
+def test_a_connection_reads_run_after_run_when_their_scans_share_ids(spark, warehouse):
+    asked = []
+
+    def fetch(request):
+        asked.append(request)
+        return 404, str(len(asked))
+
+    runs = [("poll", name, NOW.replace(day=day)) for name in ("task", "user") for day in (1, 2, 3)]
+    scans = [(*run, scan_id, 10) for run in runs for scan_id in (1, 2)]
+    service = Service(fetch, connections=1, **IMPATIENT)
+    pages = land_scans(frame(spark, SCANS, scans[::-1]), service, warehouse.table("pages"), lanes=2)
+    assert rows_of(pages, "page_id", "feed", "entity", "run_at", "scan_id", "body") == [
+        (n + 1, *scans[n // 2][:4], str(n + 1)) for n in range(24)
+    ]
+
+
 def test_cursors_are_followed_to_their_end_a_repeat_or_a_failure(spark, warehouse):
     onward = {1: {"": "a", "a": "b", "b": None}, 2: {"": "a", "a": "a"}, 3: {"": "lost"}}
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from opsloom.functions.text import blank_to_null
 from opsloom.functions.times import millis_to_time
 from opsloom.operators.graphs import follow_chains
-from opsloom.operators.joins import lookup
+from opsloom.operators.joins import lookup, with_keys_in
 from opsloom.operators.projection import project
 from opsloom.operators.versions import last_per_key
-from opsloom.session import stage
+from opsloom.session import stage, stage_and_measure
 
 
 class CursorWalks:
     """Each instance's walk from its page without a cursor, along the cursors that pages name.
 
     For each cursor the last fetched page counts. All walks advance together by pointer jumping, so
-    none is ever held by one task and there is no limit on length.
+    none is ever held by one task and there is no limit on length. A walk whose pages prove to have
+    consecutive ids, as they do when one run lands them, needs no jumps.
     """
 
     def __init__(self, pages: DataFrame) -> None:
@@ -31,21 +32,24 @@ class CursorWalks:
             samples=F.coalesce(F.array_size(F.array_compact("times")), F.lit(0)),
             last_ms=F.array_max("times"),
         )
-        self._kept = stage(last_per_key(links, ["instance_id", "cursor"], ["page_id"]))
-        self._sizes = self._kept.groupBy("instance_id").agg(F.count("*").alias("kept_pages"))
+        kept = stage(last_per_key(links, ["instance_id", "cursor"], ["page_id"]))
+        named = kept.selectExpr("instance_id", "cursor AS next_cursor", "page_id AS successor")
+        self._links = stage(lookup(kept, named, ["instance_id", "next_cursor"]))
+        self._instances, count = stage_and_measure(
+            _per_instance(self._links),
+            pages=F.sum("kept_pages"),
+            consecutive=F.sum(F.when(F.col("is_consecutive"), F.col("kept_pages"))),
+        )
+        # Setting walks apart takes a pass over all pages, which pays only if it spares most.
+        self._mostly_consecutive = (count["consecutive"] or 0) * 2 > (count["pages"] or 0)
 
     def visited(self) -> DataFrame:
         """Each visited page once, with its 0-based `place` in the walk.
 
         `leads_on` tells whether its `next_cursor` names a page.
         """
-        kept = self._kept
-        pages = kept.selectExpr("instance_id", "cursor AS next_cursor", "page_id AS successor")
-        links = stage(lookup(kept, pages, ["instance_id", "next_cursor"]))
-        links = links.withColumn("node", F.col("page_id"))
-        places = follow_chains(links, links.where(F.col("cursor") == ""))
         return project(
-            links.join(places, "node"),
+            self._placed_by_id() if self._mostly_consecutive else _placed_by_jumping(self._links),
             *("instance_id", "place", "page_id", "next_cursor", "samples", "last_ms"),
             leads_on=F.col("successor").isNotNull(),
         )
@@ -64,7 +68,7 @@ class CursorWalks:
             F.max("last_ms").alias("last_ms"),
         )
         return (
-            self._sizes.join(walks, "instance_id", "left")
+            self._instances.join(walks, "instance_id", "left")
             .fillna({"outcome": "broken", "pages": 0, "samples": 0})
             .select(
                 "instance_id",
@@ -75,3 +79,41 @@ class CursorWalks:
                 millis_to_time(F.col("last_ms")).alias("last_sample_at"),
             )
         )
+
+    def _placed_by_id(self) -> DataFrame:
+        """Read the places in consecutive walks off the page ids, and jump along the others only."""
+        key = ["instance_id"]
+        starts = self._instances.where("is_consecutive").select(*key, "first_id")
+        others = stage(self._instances.where("NOT is_consecutive").select(*key))
+        return (
+            lookup(self._links, starts, key, "inner", match_nulls=True)
+            .withColumn("place", F.col("page_id") - F.col("first_id"))
+            .drop("first_id")
+            .unionByName(_placed_by_jumping(stage(with_keys_in(self._links, others, key))))
+        )
+
+
+def _placed_by_jumping(links: DataFrame) -> DataFrame:
+    nodes = links.withColumn("node", F.col("page_id"))
+    places = follow_chains(nodes, nodes.where(F.col("cursor") == ""))
+    return nodes.join(places, "node").drop("node")
+
+
+def _per_instance(links: DataFrame) -> DataFrame:
+    """Each instance's number of `kept_pages`, their `first_id`, and whether it `is_consecutive`.
+
+    It is if its walk starts at that id and every page but the last leads to the next id.
+    """
+    page, pages = F.col("page_id"), F.count("*")
+    first, last = F.min(page), F.max(page)
+    leads_to_next = F.col("successor").eqNullSafe(F.try_add(page, F.lit(1)))
+    is_consecutive = (
+        (F.min(F.when(F.col("cursor") == "", page)) == first)
+        & (F.min(F.when(~leads_to_next, page)) == last)
+        & (F.try_subtract(last, first) == pages - 1)
+    )
+    return links.groupBy("instance_id").agg(
+        pages.alias("kept_pages"),
+        first.alias("first_id"),
+        F.coalesce(is_consecutive, F.lit(False)).alias("is_consecutive"),
+    )

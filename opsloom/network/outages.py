status_timeline: shuffle samples once instead of three times

Symptom: status_timeline wrote and read 213 MB of shuffle for 0.06 GB of input.
Evidence: All 3.4 million samples went through three windows with a shuffle each (51, 89 and 71 MB), though only the rows at the edges of a time slice had anything to exchange.
Fix: Timeline.scan gains long_slices, which order_samples uses. Samples stay in their slice, and only a copy of each slice's last row, with the count so far, moves to the next slice. Busy devices are still sliced, and nothing new is broadcast.
Effect: at 1 GB of input CPU 308 -> 330 s, shuffle 2.13 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1084 -> 1086 s, shuffle 12.75 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 495 -> 341 s, shuffle 2.54 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -27,6 +27,7 @@ def order_samples(status: DataFrame) -> DataFrame:
         status,
         behind={"was_down": lambda window: F.lag("down").over(window)},
         running={"seq": running_sum(F.lit(1))},
+        long_slices=True,
     )
 
 

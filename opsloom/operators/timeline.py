@@ -9,6 +9,9 @@ A window partitioned by device alone sorts all of a busy device's samples in a s
 
 No window holds more than one slice of a key, or a fixed number of rows per slice. The plan has no
 self-join, so the input is computed once.
+
+Each of those windows shuffles all rows. Where slices are long, `scan` can shuffle them once
+instead, and hand only a copy of each slice's last row on to the next slice.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from opsloom.functions.columns import named
+
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -72,13 +77,21 @@ class Timeline:
         behind: Mapping[str, Callable[[WindowSpec], Column]] | None = None,
         reach: int = 1,
         running: Mapping[str, Running] | None = None,
+        long_slices: bool = False,
     ) -> DataFrame:
         """Add columns that depend on the earlier rows of each row's key.
 
         Each entry of `behind` builds a window expression that looks at most `reach` rows back.
         Each entry of `running` aggregates from the key's first row.
+
+        `long_slices` gives the same result with less shuffling if slices hold more than a few rows.
+        It needs a `time_slice` and a `reach` of 1.
         """
         behind, running = behind or {}, running or {}
+        if long_slices:
+            if self.time_slice is None or reach != 1:
+                raise ValueError("long_slices needs a time_slice and a reach of 1.")
+            return self._scan_in_place(rows, behind, running)
         inside, across = self._inside_slice(), self._across_edges()
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -156,6 +169,53 @@ class Timeline:
         )
         return (self._numbered(periods) if numbered else periods).drop("_slice", "_place", "_lane")
 
+    def _scan_in_place(
+        self,
+        rows: DataFrame,
+        behind: Mapping[str, Callable[[WindowSpec], Column]],
+        running: Mapping[str, Running],
+    ) -> DataFrame:
+        """Scan each slice together with the row before it, which brings the totals so far."""
+        by_slice, inside = [*self.keys, "_slice"], self._inside_slice()
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        amounts = {f"_amount_{name}": run for name, run in running.items()}
+        others = [name for name in rows.columns if name not in self.keys]
+        # Without a struct, Spark can find the last row by hashing rather than sorting.
+        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
+        dealt = self.sliced(rows).repartition(*by_slice)
+        handed_on = (
+            dealt.groupBy(*by_slice)
+            .agg(
+                *[F.max_by(named(name), order).alias(name) for name in others],
+                *[run.aggregate(run.value).alias(name) for name, run in amounts.items()],
+            )
+            .withColumns(
+                {
+                    **{name: run.aggregate(name).over(slices) for name, run in amounts.items()},
+                    "_slice": F.lead("_slice").over(slices),
+                    "_is_copy": F.lit(True),
+                }
+            )
+            .where(F.col("_slice").isNotNull())
+        )
+        own = dealt.withColumns(
+            {**{name: run.value for name, run in amounts.items()}, "_is_copy": F.lit(False)}
+        )
+        # Combining with null makes a sum of only nulls zero.
+        totals = {
+            name: run.combine(F.lit(None), run.aggregate(F.col(f"_amount_{name}")).over(so_far))
+            for name, run in running.items()
+        }
+        # A union keeps the partitioning that its sides share, so the window needs no shuffle.
+        return (
+            own.unionByName(handed_on.repartition(*by_slice))
+            .withColumns({**{name: build(inside) for name, build in behind.items()}, **totals})
+            .where("NOT _is_copy")
+            .drop("_slice", "_is_copy", *amounts)
+        )
+
     def _numbered(self, periods: DataFrame) -> DataFrame:
         across, place = self._across_edges(), F.col("_place")
         same_slice = F.lag("_slice").over(across) == F.col("_slice")

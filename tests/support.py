@@ -71,6 +71,24 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute `rows`, and count the rows that the shuffles of the executed plan wrote."""
+
+    def written(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        if kind == "ShuffleExchangeExec":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
     """Pass the plan of everything that is written within the block to `inspect`."""

@@ -63,6 +63,26 @@ def test_scan_equals_a_loop_over_each_key(rows, width):
     assert rows_of(scanned, "key", "tie", "third_last", "total", "top") == in_order(expected)
 
 
+@pytest.mark.parametrize("width", [width for width in WIDTHS if width])
+def test_a_scan_of_long_slices_gives_the_same_rows(rows, width):
+    def scan(**options):
+        return timeline(width).scan(
+            rows,
+            behind={"state_before": lambda window: F.lag("state", 1, "none").over(window)},
+            running={"total": running_sum(F.col("amount")), "top": running_max(F.col("amount"))},
+            **options,
+        )
+
+    scanned, expected = scan(long_slices=True), scan()
+    assert scanned.dtypes == expected.dtypes and rows_of(scanned) == rows_of(expected)
+
+
+@pytest.mark.parametrize(("width", "reach"), [(None, 1), (17, 2)])
+def test_long_slices_need_a_time_slice_and_look_one_row_back(rows, width, reach):
+    with pytest.raises(ValueError, match="long_slices"):
+        timeline(width).scan(rows, reach=reach, long_slices=True)
+
+
 @pytest.mark.parametrize("width", WIDTHS)
 def test_periods_equal_the_runs_of_each_key(rows, width):
     periods = timeline(width).periods(rows, ["state"], numbered=True)

sample_gaps: stop reshuffling samples to meet per-instance figures

Symptom: sample_gaps wrote and read 441 MB of shuffle for 0.06 GB of input.
Evidence: Besides being sorted, all sample times moved three more times to meet a few values: 54 MB for the slice widths, 162 MB for the slice edges and 81 MB for the medians.
Fix: Widths come from a broadcast table of at most 16,384 hash buckets, only each slice's last time moves to the next slice, and steps shorter than the shortest gap stay out of the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 511 -> 368 s, shuffle 4.61 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.05 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 571 -> 152 MB; at 6 GB of input CPU 1845 -> 1691 s, shuffle 27.77 -> 10.33 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 5.93 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 587 -> 537 MB; with hot keys, at 1 GB of input CPU 438 -> 465 s, shuffle 4.18 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.95 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 539 -> 152 MB.

@@ -9,28 +9,38 @@ from opsloom.functions.times import millis_to_time
 from opsloom.network.samples import sample_timeline, slice_width
 from opsloom.operators.joins import lookup
 from opsloom.operators.projection import project
-from opsloom.session import stage
+from opsloom.session import stage, stage_and_measure
+
+# Instances share this many slice widths, so the table of widths is small at any number of them.
+_WIDTH_BUCKETS = 2**14
 
 
 def sample_gaps(pages: DataFrame, factor: int = 3) -> DataFrame:
     """The steps between an instance's sample times that exceed `factor` times its median step."""
-    widths = pages.groupBy("instance_id").agg(slice_width(F.count("*")).alias("slice_ms"))
+    bucket = F.pmod(F.hash("instance_id"), F.lit(_WIDTH_BUCKETS)).alias("bucket")
+    sizes = pages.groupBy("instance_id").count()
+    widths = sizes.groupBy(bucket).agg(slice_width(F.max("count")).alias("slice_ms"))
+    distinct_pages = pages.select("instance_id", "times").distinct().select("*", bucket)
     instants = (
-        lookup(pages.select("instance_id", "times").distinct(), widths, ["instance_id"])
+        lookup(distinct_pages, F.broadcast(widths), ["bucket"])
         .select("instance_id", "slice_ms", F.explode("times").alias("time_ms"))
         .where(F.col("time_ms").isNotNull())
     )
+    before = {"before_ms": lambda window: F.lag("time_ms").over(window)}
     steps = stage(
         sample_timeline("instance_id", order=("time_ms",))
-        .scan(instants, behind={"before_ms": lambda window: F.lag("time_ms").over(window)})
+        .scan(instants, behind=before, long_slices=True)
         .where(F.col("before_ms") < F.col("time_ms"))
         .select("instance_id", "time_ms", (F.col("time_ms") - F.col("before_ms")).alias("gap_ms"))
     )
-    gaps = lookup(steps, _median_steps(steps), ["instance_id"], "inner").where(
-        F.col("gap_ms") > F.col("usual_ms") * factor
+    gap_lengths, found = stage_and_measure(
+        _median_steps(steps).where(F.col("gap_ms") > F.col("usual_ms") * factor),
+        shortest=F.min("gap_ms"),
     )
+    # No shorter step is a gap of any instance, so none needs to enter the join.
+    long_steps = steps.where(F.col("gap_ms") >= F.lit(found["shortest"]))
     return project(
-        gaps,
+        lookup(long_steps, gap_lengths, ["instance_id", "gap_ms"], "inner"),
         "instance_id",
         gap_start=millis_to_time(F.col("time_ms") - F.col("gap_ms")),
         gap_end=millis_to_time(F.col("time_ms")),
@@ -40,18 +50,16 @@ def sample_gaps(pages: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def _median_steps(steps: DataFrame) -> DataFrame:
-    """Each instance's lower median step.
+    """Each instance's lower median step `usual_ms`, beside each of its distinct lengths `gap_ms`.
 
     Its steps add up to the time it spans, so a year has at most 251,000 distinct lengths in
     milliseconds. That bounds the window, whatever the number of samples.
     """
     instance = Window.partitionBy("instance_id")
     reached = F.sum("count").over(instance.orderBy("gap_ms")) * 2 >= F.sum("count").over(instance)
-    return (
-        steps.groupBy("instance_id", "gap_ms")
-        .count()
-        .withColumn("in_upper_half", reached)
-        .where("in_upper_half")
-        .groupBy("instance_id")
-        .agg(F.min("gap_ms").alias("usual_ms"))
+    return project(
+        steps.groupBy("instance_id", "gap_ms").count().withColumn("in_upper_half", reached),
+        "instance_id",
+        "gap_ms",
+        usual_ms=F.min(F.when(F.col("in_upper_half"), F.col("gap_ms"))).over(instance),
     )

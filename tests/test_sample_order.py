@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from unittest import mock
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from opsloom.functions.times import DAY_MS
-from opsloom.network import outages, samples
+from opsloom.network import gaps, outages, samples
 from opsloom.plans.network import queries
-from tests.support import frame, rows_of, shuffled_rows
+from opsloom.sources.landing import read_table
+from tests.support import frame, rows_of, shuffled_rows, with_settings
 
 PAGES = "page_id bigint, instance_id bigint, times array<bigint>, cells array<array<string>>"
 SOURCES = "instance_id bigint, device_id bigint, source_name string"
@@ -53,3 +58,42 @@ def test_a_status_carries_over_silent_months_repeated_pages_and_nulls(spark):
 def test_a_status_timeline_shuffles_its_samples_once(spark, sample_tables):
     timeline = queries.status_timeline(spark, sample_tables)
     assert 1 <= shuffled_rows(timeline) / timeline.count() < 1.2
+
+
+@pytest.mark.parametrize("share_a_width", [False, True])
+def test_gaps_span_silent_months_and_ignore_repeats_and_nulls(spark, monkeypatch, share_a_width):
+    if share_a_width:
+        monkeypatch.setattr(gaps, "_WIDTH_BUCKETS", 1)
+    delivered = [
+        *[(1, millis(3, 2, None, 1))] * 300,
+        (1, millis(3, 4, 7, 11, 12, 200)),
+        (1, []),
+        (1, None),
+        (2, millis(-90, -10, 0, 10, 20, 100)),
+        (3, millis(5, 5)),
+        (4, millis(0, 4, 8)),
+        (None, millis(1, 2, 3, 50)),
+    ]
+    pages = frame(spark, "instance_id bigint, times array<bigint>", delivered)
+    assert rows_of(gaps.sample_gaps(pages)) == [
+        (1, at(7), at(11), *millis(4, 1)),
+        (1, at(12), at(200), *millis(188, 1)),
+        (2, at(-90), at(-10), *millis(80, 10)),
+        (2, at(20), at(100), *millis(80, 10)),
+    ]
+
+
+@pytest.mark.parametrize("pages", [[], [(1, 1, millis(1, 2, 3), None)]])
+def test_no_pages_or_even_steps_give_no_gaps(spark, pages):
+    assert rows_of(gaps.sample_gaps(frame(spark, PAGES, pages))) == []
+
+
+def test_finding_gaps_shuffles_the_samples_once(spark, sample_tables):
+    pages, write = read_table(spark, sample_tables, "sample_pages"), DataFrameWriter.parquet
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(DataFrameWriter, "parquet", autospec=True) as writes:
+            writes.side_effect = write
+            found = gaps.sample_gaps(pages)
+        staged = [call.args[0]._df for call in writes.call_args_list]
+        shuffled = sum(map(shuffled_rows, [*staged, found]))
+    assert 1 <= shuffled / samples.explode_samples(pages).count() < 2
